@@ -80,8 +80,8 @@ def is_weekend(day: Column) -> Column:
 
 
 def period_start(period: Column) -> Column:
-    """The first day of a month written as ``YYYY-MM``."""
-    return F.concat(period, F.lit("-01")).cast("date")
+    """The first day of a month written as ``YYYY-MM``; null if that is no month."""
+    return period.try_cast("date")
 
 
 def month_index(year: Column, month: Column) -> Column:

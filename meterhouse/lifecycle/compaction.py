@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.lifecycle.inspection import files_with_partition, partition_sizes
-from meterhouse.operators.rewrite import take_files
+from meterhouse.operators.rewrite import gathered, take_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import Segment, segments_in
@@ -43,10 +43,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Sna
 def rewrite_all(table: VersionedTable) -> Snapshot:
     """Write all rows again in evenly sized files, under the table's present schema and layout."""
     base = table.snapshot()
-    rows = table.read(base.version)
-    if not (base.layout and base.layout.by_time):
-        rows = rows.hint("rebalance", *([base.layout.column] if base.layout else []))
-    return table.commit("compact", base, add=table.stage(rows), keep=())
+    return table.commit("compact", base, add=table.stage(gathered(table.read(base.version), base.layout)), keep=())
 
 
 def measure_compaction(
@@ -79,12 +76,13 @@ def _merge_small_files(
     files = files_with_partition(table.spark, [segment for segment in snapshot.segments if segment.layout == layout])
     files = files.fillna({"partition": ""})
     is_small = F.col("size_bytes") * SMALL_FILES_PER_TARGET < target_bytes
-    small = files.where(is_small).groupBy("partition").agg(F.sum("size_bytes"), F.count("*").alias("files"))
-    file_counts = {name: math.ceil(size / target_bytes) for name, size, _ in small.where("files > 1").collect()}
-    if not file_counts:
+    fragmented = [name for name, _ in files.where(is_small).groupBy("partition").count().where("count > 1").collect()]
+    if not fragmented:
         return None
-    rows, rest = take_files(snapshot, files.withColumn("chosen", is_small & F.col("partition").isin(*file_counts)))
-    return replace(snapshot, segments=(*rest, *_write_files(table, rows, layout, file_counts)))
+    taken = take_files(snapshot, files.withColumn("chosen", is_small & F.col("partition").isin(fragmented)))
+    sizes = taken.files.groupBy("partition").sum("size_bytes").collect()
+    file_counts = {name: math.ceil(size / target_bytes) for name, size in sizes}
+    return replace(snapshot, segments=(*taken.rest, *_write_files(table, taken.rows, layout, file_counts)))
 
 
 def _write_files(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.ranking import greatest_per_key
-from meterhouse.operators.rewrite import delete_keys, upsert
-from meterhouse.plans.models import fact_rows
+from meterhouse.operators.rewrite import delete_keys, replace_keys, upsert
+from meterhouse.plans.models import BY_PICKUP_MONTH, fact_rows
 from meterhouse.plans.rules import ALL_RULES, passes
 from meterhouse.sources.datasets import TRIP_KEY
 from meterhouse.sources.snapshots import Snapshot
@@ -14,26 +15,45 @@ from meterhouse.sources.tables import VersionedTable
 IS_UPSERT = "change_type = 'upsert'"
 IS_DELETE = "change_type = 'delete'"
 
+# Of a trip's changes the one made last wins, and then the one with the greatest id.
+PRECEDENCE = ["changed_at", "change_id"]
+
 
 def keyed_fact_rows(trips: DataFrame) -> DataFrame:
     """The rows of a fact table that can take corrections: it also has the cab, and so the whole trip key."""
     return fact_rows(trips, also=["medallion_id"])
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """For each trip key, the change made last, then the one with the greatest id.
-
-    Only deletes count, and upserts that pass the cleaning rules. Changes without a whole key are ignored.
-    """
-    counts = F.expr(IS_DELETE) | (F.expr(IS_UPSERT) & passes(ALL_RULES))
-    return greatest_per_key(changes.where(counts).dropna(subset=TRIP_KEY), TRIP_KEY, ["changed_at", "change_id"])
+def counting_changes(changes: DataFrame) -> DataFrame:
+    """The deletes, and the upserts that pass the cleaning rules. Changes without a whole key are ignored."""
+    return changes.where(F.expr(IS_DELETE) | (F.expr(IS_UPSERT) & passes(ALL_RULES))).dropna(subset=TRIP_KEY)
 
 
 def merge_corrections(fact: VersionedTable, changes: DataFrame) -> Snapshot:
     """Let the latest valid upsert of each trip replace that trip's rows in a keyed fact table, or add it."""
-    return upsert(fact, keyed_fact_rows(winning_changes(changes.where(IS_UPSERT))), TRIP_KEY)
+    winners = greatest_per_key(counting_changes(changes).where(IS_UPSERT), TRIP_KEY, PRECEDENCE)
+    return upsert(fact, keyed_fact_rows(winners), TRIP_KEY)
 
 
 def delete_voided(table: VersionedTable, changes: DataFrame) -> Snapshot:
     """Delete every row of each trip that the feed voids."""
     return delete_keys(table, changes.where(IS_DELETE).select(*TRIP_KEY))
+
+
+def apply_changes(trips: VersionedTable, applied: VersionedTable, changes: DataFrame) -> None:
+    """Apply one stretch of the feed to a table of trips, whatever came before it and however often it is repeated.
+
+    ``applied`` keeps every change that took effect, deletes included. Only a change that beats those of its trip is
+    applied, so a late older upsert cannot revive a deleted trip. It is recorded last: a run that stops short of that
+    applies the same changes again, which leaves the same rows.
+    """
+    arriving = counting_changes(changes)
+    applied.create(arriving.schema.toNullable(), BY_PICKUP_MONTH)
+    earlier = possible_matches(applied, arriving, TRIP_KEY).withColumn("_applied", F.lit(True))
+    contenders = arriving.withColumn("_applied", F.lit(False)).unionByName(earlier)
+    winners = greatest_per_key(contenders, TRIP_KEY, [*PRECEDENCE, "_applied"]).where("NOT _applied").drop("_applied")
+    if staged := applied.stage(BY_PICKUP_MONTH.gather(winners)):
+        winners = applied.read_staged(staged)
+        upserts = trips.stage(winners.where(IS_UPSERT).select(*trips.snapshot().schema.names))
+        replace_keys(trips, winners.select(*TRIP_KEY), upserts, "merge")
+        applied.append_segments(staged)

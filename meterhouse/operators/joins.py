@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.limits import MAX_BROADCAST_ROWS
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -18,10 +19,19 @@ def lookup_join(
     well gives the join shuffles of its own, and a cheap number to sort by before long paths or wide rows.
     """
     types = dict(rows.dtypes)
-    twins = {key: f"_lookup_{key}" for key in on}
-    values = [name for name in lookup.columns if name not in twins]
-    right = lookup.select(*(F.col(key).try_cast(types[key]).alias(twin) for key, twin in twins.items()), *values)
-    equal = F.equal_null if nulls_match else operator.eq
-    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
-    same_key = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
-    return rows.join(right, [same_hash, *same_key], how).drop(*twins.values())
+    left, right = [f"`{key}`" for key in on], [f"`_lookup_{key}`" for key in on]
+    renamed = lookup.selectExpr(
+        *(f"try_cast(`{key}` AS {types[key]}) AS {twin}" for key, twin in zip(on, right, strict=True)),
+        *(f"`{name}`" for name in lookup.columns if name not in on),
+    )
+    same_hash = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+    same_key = [f"{key} {'<=>' if nulls_match else '='} {twin}" for key, twin in zip(left, right, strict=True)]
+    return rows.join(renamed, F.expr(" AND ".join([same_hash, *same_key])), how).drop(*renamed.columns[: len(on)])
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have narrow ``rows`` broadcast in a join if their ``count`` is within ``MAX_BROADCAST_ROWS``.
+
+    Spark can find that out for itself, but only once it has begun to shuffle the other side too.
+    """
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS.of(rows.sparkSession) else rows

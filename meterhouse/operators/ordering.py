@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import seconds_between, wall_time
 from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.limits import MAX_GROUP_ROWS, large_groups
 
-MAX_GROUP_ROWS_SETTING = "spark.meterhouse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_RANGES = 20_000
 
 _RANGE = "_range"
@@ -37,13 +36,12 @@ class Ordering:
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], column: str) -> Ordering:
-        """Count the groups of ``rows``, and cut at quantiles of those above ``spark.meterhouse.maxGroupRows``."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit)
+        """Count the groups of ``rows``, and cut at quantiles of those above ``MAX_GROUP_ROWS``."""
+        large = large_groups(rows, keys)
         large_rows = large.agg(F.sum("count")).first()[0]
         if not large_rows:
             return cls(column)
-        ranges = min(math.ceil(2 * large_rows / limit), MAX_RANGES)
+        ranges = min(math.ceil(2 * large_rows / MAX_GROUP_ROWS.of(rows.sparkSession)), MAX_RANGES)
         members = lookup_join(rows, large, keys, "left_semi", nulls_match=True)
         fractions = [step / ranges for step in range(1, ranges)]
         cuts = _with_position(members, column).approxQuantile(_POSITION, fractions, 0.25 / ranges)

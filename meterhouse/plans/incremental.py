@@ -1,11 +1,11 @@
-"""Keeping a derived table in step with its source, at a cost that follows the change rather than the table."""
+"""Keeping a table of trips in step with its source, at a cost that follows the change rather than the table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.rewrite import replace_partitions
-from meterhouse.sources.layouts import Layout
+from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays
 from meterhouse.sources.segments import read_segments
 from meterhouse.sources.snapshots import Snapshot, UnknownVersion
 from meterhouse.sources.tables import VERSION, NotAppendOnly, VersionedTable
@@ -16,40 +16,35 @@ SOURCE_VERSION = "source_version"
 
 
 def refresh_table(
-    target: VersionedTable, source: VersionedTable, model: Model, layout: Layout, version: int | None = None
+    target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None
 ) -> set[str | None]:
-    """Make ``target`` equal to ``model`` of a version of ``source``, and return the partitions that this touched.
+    """Make ``target`` equal to ``model`` of a version of ``source``, and return the pickup months that this touched.
 
-    The model has to work row by row and leave the layout's column as it is. If the source only gained rows, their
-    results are appended. If it also lost some, the partitions in which old or new rows fall are computed again. The
-    source's version is committed together with the rows, so repeating a refresh changes nothing.
+    The model has to work row by row and leave the pickup as it is. If the source only gained rows, their results are
+    appended. If it also lost some, the months in which old or new rows fall are computed again. The source's version
+    is committed together with the rows, so repeating a refresh changes nothing.
     """
-    wanted = source.snapshot(version)
-    built = _built_from(target, source)
+    layout, wanted = BY_PICKUP_MONTH, source.snapshot(version)
+    built = source.log.find(target.snapshot().progress.get(SOURCE_VERSION)) if target.exists() else None
     progress = {SOURCE_VERSION: wanted.version}
+
+    def build(trips: DataFrame) -> DataFrame:
+        return model(trips if wanted.layout == layout else gather_strays(trips))
+
     if built is None or built.schema != wanted.schema:
-        target.replace(model(source.read(wanted.version)), layout, progress=progress)
+        target.replace(build(source.read(wanted.version)), layout, progress=progress)
         return {segment.partition for segment in target.snapshot().added}
     if built.version == wanted.version:
         return set()
     if (appended := _appended_rows(source, built, wanted)) is not None:
-        return {segment.partition for segment in target.append(model(appended), progress=progress).added}
+        return {segment.partition for segment in target.append(build(appended), progress=progress).added}
 
     changed = set(built.segments) ^ set(wanted.segments)
-    partitions = layout.partitions_of(model(read_segments(source.spark, changed, wanted.schema)))
-    inputs = [segment for segment in wanted.segments if segment.layout != layout or segment.partition in partitions]
-    rows = model(read_segments(source.spark, inputs, wanted.schema)).where(layout.within(partitions))
-    replace_partitions(target, rows, layout, also_clear=partitions, progress=progress)
-    return partitions
-
-
-def _built_from(target: VersionedTable, source: VersionedTable) -> Snapshot | None:
-    """The snapshot of the source that the target reflects, if that is known and can still be read."""
-    version = target.snapshot().progress.get(SOURCE_VERSION) if target.exists() else None
-    try:
-        return None if version is None else source.snapshot(version)
-    except UnknownVersion:
-        return None
+    months = set(layout.row_counts(model(read_segments(source.spark, changed, wanted.schema))))
+    inputs = [segment for segment in wanted.segments if segment.layout != layout or segment.partition in months]
+    rows = build(read_segments(source.spark, inputs, wanted.schema).where(layout.within(months)))
+    replace_partitions(target, rows, layout, also_clear=months, progress=progress)
+    return months
 
 
 def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) -> DataFrame | None:

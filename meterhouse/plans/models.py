@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import ratio, trip_key
-from meterhouse.functions.wallclock import day_name, day_of, hour_of, is_weekend, minutes_between
+from meterhouse.functions.wallclock import day_name, day_of, hour_of, is_weekend, minutes_between, period_start
 from meterhouse.operators.ranking import greatest_per_key
 from meterhouse.plans.rules import ALL_RULES, FACT_RULES, STAGING_RULES, Rule, first_fault, passes
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP, TRIP_KEY
@@ -66,6 +66,19 @@ def fact_rows(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return trip_facts(trips).select(*also, *FACT_COLUMNS)
 
 
+def gather_strays(trips: DataFrame) -> DataFrame:
+    """Arrange delivered trips to be stored by pickup month, while shuffling only about one in a hundred.
+
+    Nearly all trips of a delivery lie in its own month, and can be written by the task that reads them. Late rows and
+    wrong clocks add a few trips of many other months to every input split, which would each make a tiny file. These
+    are read a second time and gathered by month. Trips that do not name their delivery are all gathered.
+    """
+    if DELIVERY not in trips.columns:
+        return BY_PICKUP_MONTH.gather(trips)
+    in_own_month = BY_PICKUP_MONTH.partition().eqNullSafe(period_start(F.col(DELIVERY)))
+    return trips.where(in_own_month).unionByName(BY_PICKUP_MONTH.gather(trips.where(~in_own_month)))
+
+
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """The raw trips that never become facts, each with the ``layer`` and the ``reason`` of the first rule it breaks."""
     fault = F.col("_fault")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meterhouse.sources.datasets import DROPOFF, PICKUP
 
 # The limits of a believable trip. Meters began to report in 2009; the marts cover the years from 2024 on.
-FIRST_STAGED_DAY = "2009-01-01"
-FIRST_FACT_DAY = "2024-01-01"
+FIRST_STAGED_YEAR = 2009
+FIRST_FACT_YEAR = 2024
 MAX_FARE = 500
 MAX_MILES = 100
 
@@ -32,27 +32,43 @@ class Rule:
         return F.expr(f"({self.requirement}) IS {'NOT TRUE' if self.null_is_fault else 'FALSE'}")
 
 
-STAGING_RULES = (
-    Rule("null_time", "staging", f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"),
-    Rule("cross_year", "staging", f"year({PICKUP}) = year({DROPOFF})"),
-    Rule("inverted", "staging", f"{PICKUP} <= {DROPOFF}"),
-    Rule("before_2009", "staging", f"{PICKUP} >= TIMESTAMP_NTZ '{FIRST_STAGED_DAY}'"),
-)
-FACT_RULES = (
-    Rule("fare", "intermediate", f"fare_amount > 0 AND fare_amount <= {MAX_FARE}", null_is_fault=True),
-    Rule("distance", "intermediate", f"trip_distance > 0 AND trip_distance <= {MAX_MILES}", null_is_fault=True),
-    # NaN ranks above every number, but Parquet statistics ignore it. Naming it keeps its row group from being skipped.
-    Rule("tip", "intermediate", "tip_amount >= 0 OR isnan(tip_amount)", null_is_fault=True),
-    Rule("before_2024", "intermediate", f"{PICKUP} >= TIMESTAMP_NTZ '{FIRST_FACT_DAY}'"),
-)
-ALL_RULES = STAGING_RULES + FACT_RULES
+def staging_rules(first_year: int = FIRST_STAGED_YEAR) -> tuple[Rule, ...]:
+    """The rules on timestamps, which a raw trip has to meet to be staged."""
+    return (
+        Rule("null_time", "staging", f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"),
+        Rule("cross_year", "staging", f"year({PICKUP}) = year({DROPOFF})"),
+        Rule("inverted", "staging", f"{PICKUP} <= {DROPOFF}"),
+        _not_before(first_year, "staging"),
+    )
+
+
+def fact_rules(
+    first_year: int = FIRST_FACT_YEAR, max_fare: float = MAX_FARE, max_miles: float = MAX_MILES
+) -> tuple[Rule, ...]:
+    """The rules on amounts and age, which a staged trip has to meet to become a fact."""
+    return (
+        Rule("fare", "intermediate", f"fare_amount > 0 AND fare_amount <= {max_fare}", null_is_fault=True),
+        Rule("distance", "intermediate", f"trip_distance > 0 AND trip_distance <= {max_miles}", null_is_fault=True),
+        # NaN ranks above every number, but Parquet statistics ignore it. Naming it keeps its row group in the scan.
+        Rule("tip", "intermediate", "tip_amount >= 0 OR isnan(tip_amount)", null_is_fault=True),
+        _not_before(first_year, "intermediate"),
+    )
 
 
 def passes(rules: Sequence[Rule]) -> Column:
     """The condition that a row meets all the rules, in a form that Spark can push down to the scan."""
-    return F.expr(" AND ".join(f"({rule.requirement})" for rule in rules))
+    return F.expr(" AND ".join(f"({rule.requirement})" for rule in rules) or "true")
 
 
 def first_fault(rules: Sequence[Rule]) -> Column:
     """The number, from 1, of the first rule that a row breaks; null if it breaks none."""
     return F.coalesce(*(F.when(rule.is_broken(), number) for number, rule in enumerate(rules, start=1)))
+
+
+def _not_before(year: int, layer: str) -> Rule:
+    return Rule(f"before_{year}", layer, f"{PICKUP} >= TIMESTAMP_NTZ '{year:04d}-01-01'")
+
+
+STAGING_RULES = staging_rules()
+FACT_RULES = fact_rules()
+ALL_RULES = STAGING_RULES + FACT_RULES

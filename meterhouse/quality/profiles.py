@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import month_of, months_between, period_start
-from meterhouse.plans.rules import ALL_RULES, FIRST_FACT_DAY, Rule
+from meterhouse.plans.rules import ALL_RULES, FIRST_FACT_YEAR, Rule
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP
 from meterhouse.sources.frames import small_frame
 
@@ -45,7 +45,7 @@ def value_ranges(trips: DataFrame) -> DataFrame:
         "sum(if(tip_amount < 0, 1, 0)) AS neg_tip_count",
         f"min({PICKUP}) AS min_pickup",
         f"max({PICKUP}) AS max_pickup",
-        f"count_if({PICKUP} < TIMESTAMP_NTZ '{FIRST_FACT_DAY}') AS before_2024_count",
+        f"count_if({PICKUP} < TIMESTAMP_NTZ '{FIRST_FACT_YEAR}-01-01') AS before_{FIRST_FACT_YEAR}_count",
     )
 
 

@@ -8,18 +8,22 @@ from meterhouse.sources.frames import small_frame
 
 LISTING_SCHEMA = "object_path string, object_uri string, size_bytes bigint, modified_at timestamp_ntz"
 
+MAX_LISTING_TASKS = 1_000
 
-def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+
+def list_files(spark: SparkSession, *paths: str, split_by_size: bool = False) -> DataFrame:
     """One row per file at or below ``paths``, without reading any content. ``modified_at`` is in UTC.
 
     These are the files that Spark would read: empty ones, and names that start with ``.`` or ``_``, are left out.
+    With ``split_by_size`` there is a task for each split of their content, which suits work on that content.
     """
     if not paths:
         return small_frame(spark, [], LISTING_SCHEMA)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.select(
+    listing = files.select(
         F.col("path").alias("object_path"),
         F.col("_metadata.file_path").alias("object_uri"),
         F.col("length").alias("size_bytes"),
         utc_wall_time(F.col("modificationTime")).alias("modified_at"),
     )
+    return listing if split_by_size else listing.coalesce(MAX_LISTING_TASKS)

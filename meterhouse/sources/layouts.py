@@ -41,10 +41,17 @@ class Layout:
             return month_of(source) if self.grain == "month" else day_of(source)
         return F.nullif(source.cast("string"), F.lit(""))
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The names of the partitions that ``rows`` fall in."""
-        found = rows.select(self.partition().alias("name")).distinct()
-        return {name for (name,) in found.select(F.col("name").cast("string")).collect()}
+    def row_counts(self, rows: DataFrame) -> dict[str | None, int]:
+        """The partitions that ``rows`` fall in, each with its number of rows."""
+        counts = rows.groupBy(self.partition().alias("name")).count()
+        return dict(counts.selectExpr("CAST(name AS string)", "count").collect())
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows of each partition together, so that writing them leaves few files.
+
+        A large partition is spread over as many tasks as its size needs.
+        """
+        return rows.withColumn(self.label, self.partition()).hint("rebalance", self.label).drop(self.label)
 
     def within(self, partitions: set[str | None]) -> Column:
         """Whether a row falls in one of the named partitions; never null."""

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterhouse.functions.paths import folder_of
 from meterhouse.sources.files import list_files
@@ -20,6 +20,7 @@ from meterhouse.sources.layouts import Layout
 from meterhouse.sources.locations import Location
 
 FILE_URI = "_file_uri"
+ROW_IN_FILE = "_row_in_file"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,13 +48,8 @@ class Segment:
 
 def write_partitioned(rows: DataFrame, folder: Location, layouts: Sequence[Layout], columns: Sequence[str]) -> None:
     """Write ``columns`` of ``rows`` to a new folder, with one level of subfolders for each layout."""
-    labels = [layout.label for layout in layouts]
     rows = rows.select(*columns, *(layout.partition().alias(layout.label) for layout in layouts))
-    if any(layout.by_time for layout in layouts):
-        # Wrong clocks put a few rows of many months in every input split. Rebalancing gathers these into few files,
-        # and splits a large month over as many tasks as its size needs.
-        rows = rows.hint("rebalance", *labels)
-    rows.write.partitionBy(*labels).parquet(str(folder))
+    rows.write.partitionBy(*(layout.label for layout in layouts)).parquet(str(folder))
 
 
 def partition_folders(folder: Location, layout: Layout) -> dict[str | None, Location]:
@@ -73,7 +69,7 @@ def segments_in(folder: Location, layout: Layout | None) -> list[Segment]:
 def read_segments(
     spark: SparkSession, segments: Iterable[Segment], schema: StructType, with_file: bool = False
 ) -> DataFrame:
-    """Read segments as one DataFrame of ``schema``; ``with_file`` adds each row's file as ``FILE_URI``.
+    """Read segments as one DataFrame of ``schema``; ``with_file`` adds each row's ``FILE_URI`` and ``ROW_IN_FILE``.
 
     Columns are matched by name. Those that a file lacks are null, others are ignored, and narrower numbers widen.
     """
@@ -81,7 +77,7 @@ def read_segments(
     for segment in segments:
         alike[segment.stored_names, bool(segment.retired_files)].append(segment)
     if not alike:
-        extra = [StructField(FILE_URI, StringType())] if with_file else []
+        extra = [StructField(FILE_URI, StringType()), StructField(ROW_IN_FILE, LongType())] if with_file else []
         return small_frame(spark, [], StructType([*schema.toNullable(), *extra]))
     return union_all(_scan(spark, group, schema, with_file) for group in alike.values())
 
@@ -99,6 +95,12 @@ def segment_path(file_path: Column, segments: Sequence[Segment]) -> Column:
     return F.when(folder.isin(paths), folder).when(file_path.isin(paths), file_path).otherwise(nested)
 
 
+def is_one_of(uri_column: str, uris: Iterable[str]) -> Column:
+    """Whether a file is among ``uris``. Unlike ``isin``, this hands Spark a long list in a single call."""
+    literals = ("'" + uri.replace("'", r"\'") + "'" for uri in uris)
+    return F.expr(f"{uri_column} IN ({', '.join(literals)})")
+
+
 def _scan(spark: SparkSession, segments: Sequence[Segment], schema: StructType, with_file: bool) -> DataFrame:
     stored = {name: name for name in schema.names} | dict(segments[0].stored_names)
     on_disk = StructType([StructField(stored[field.name], field.dataType) for field in schema if stored[field.name]])
@@ -111,9 +113,11 @@ def _scan(spark: SparkSession, segments: Sequence[Segment], schema: StructType,
             (F.col(stored[field.name]) if stored[field.name] else F.lit(None).cast(field.dataType)).alias(field.name)
             for field in schema
         ]
-    return rows.select(*columns, *([F.col("_metadata.file_path").alias(FILE_URI)] if with_file else []))
+    if with_file:
+        columns += [F.col("_metadata.file_path").alias(FILE_URI), F.col("_metadata.row_index").alias(ROW_IN_FILE)]
+    return rows.select(*columns)
 
 
 def _without_retired(rows: DataFrame, uri_column: str, segments: Sequence[Segment]) -> DataFrame:
     retired = [uri for segment in segments for uri in segment.retired_files]
-    return rows.where(~F.col(uri_column).isin(retired)) if retired else rows
+    return rows.where(~is_one_of(uri_column, retired)) if retired else rows

@@ -81,6 +81,13 @@ class SnapshotLog:
             raise UnknownVersion(f"Version {version} in {self._folder} has expired")
         return self._read(version)
 
+    def find(self, version: int | None) -> Snapshot | None:
+        """The snapshot of a version, if one is given and it can still be read."""
+        try:
+            return None if version is None else self.get(version)
+        except UnknownVersion:
+            return None
+
     def newest_first(self) -> Iterator[Snapshot]:
         """The snapshots that have not expired."""
         expired = set(self._expired.names())

@@ -48,7 +48,8 @@ def utc_now() -> datetime:
 class VersionedTable:
     """A handle on the table in one folder. It keeps no state of its own, so any number of them may be open.
 
-    The writing methods pass further keyword arguments on to ``commit``.
+    The writing methods pass further keyword arguments on to ``commit``. They never shuffle: each task writes a file
+    for every partition that it has rows of, so rows that are scattered should go through ``Layout.gather`` first.
     """
 
     def __init__(self, location: Location):
@@ -108,6 +109,16 @@ class VersionedTable:
         snapshot = self.snapshot()
         return read_segments(self.spark, snapshot.added, snapshot.schema)
 
+    def read_written_since(self, version: int | None) -> DataFrame:
+        """The current rows in the folders that ``version`` did not have; all rows if there is no such version."""
+        current, earlier = self.snapshot(), self.log.find(version)
+        known = set(earlier.segments if earlier else ())
+        return read_segments(self.spark, (part for part in current.segments if part not in known), current.schema)
+
+    def read_staged(self, segments: Iterable[Segment]) -> DataFrame:
+        """The rows that ``stage`` wrote, whether or not they have been committed."""
+        return read_segments(self.spark, segments, self.snapshot().schema)
+
     def read_range(self, column: str, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= column < end``. Partitions outside the range are not even listed."""
 
@@ -158,13 +169,13 @@ class VersionedTable:
         return self._write(conform(rows, snapshot.schema), snapshot.layout)
 
     def stage_batches(self, rows: DataFrame, by: str) -> dict[str | None, list[Segment]]:
-        """Stage one batch for each value of the column ``by``, in a single pass. The table need not have that column."""
+        """Stage one batch for each value of the column ``by``, in one pass. The table need not have that column."""
         snapshot, batches, folder = self.snapshot(), Layout("staged_batch", "value"), self.new_data_folder()
         columns = snapshot.schema.names
         rows = rows.withColumn(batches.column, F.col(by))
         rows = conform(rows if by in columns else rows.drop(by), snapshot.schema, also=[batches.column])
         write_partitioned(rows, folder, [batches, *filter(None, [snapshot.layout])], columns)
-        return {name: segments_in(batch, snapshot.layout) for name, batch in partition_folders(folder, batches).items()}
+        return {name: segments_in(place, snapshot.layout) for name, place in partition_folders(folder, batches).items()}
 
     def commit(
         self,
