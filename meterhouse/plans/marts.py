@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from meterhouse.plans.incremental import refresh_table
-from meterhouse.plans.models import BY_PICKUP_MONTH, calendar, enriched_trips, fact_rows, staged_trips
+from meterhouse.plans.models import BY_PICKUP_MONTH, calendar, enriched_trips, fact_rows, gather_strays, staged_trips
 from meterhouse.quality.checks import DataTest, enforce_tests
 from meterhouse.sources.datasets import PICKUP
 from meterhouse.sources.snapshots import ConcurrentWrite
@@ -53,8 +53,8 @@ def build_marts(
 
 def refresh_marts(warehouse: Warehouse, raw_version: int | None = None) -> DataFrame:
     """Carry the changes of the raw table into the stored models, test them, and return the test report."""
-    refresh_table(warehouse.staging, warehouse.raw, staged_trips, BY_PICKUP_MONTH, raw_version)
-    refresh_table(warehouse.fact, warehouse.staging, fact_rows, BY_PICKUP_MONTH)
+    refresh_table(warehouse.staging, warehouse.raw, staged_trips, raw_version)
+    refresh_table(warehouse.fact, warehouse.staging, fact_rows)
     warehouse.calendar.replace(calendar(warehouse.spark))
     return check_marts(warehouse)
 
@@ -71,6 +71,6 @@ def trip_models(staging: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
-    warehouse.staging.replace(staged_trips(raw), BY_PICKUP_MONTH)
+    warehouse.staging.replace(staged_trips(gather_strays(raw)), BY_PICKUP_MONTH)
     warehouse.fact.replace(fact_rows(warehouse.staging.read()), BY_PICKUP_MONTH)
     warehouse.calendar.replace(calendar(warehouse.spark))

@@ -15,7 +15,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table: the raw trips whose timestamps make sense, stored by pickup month."""
-    staged = models.staged_trips(read_trips(spark, data_dir))
+    staged = models.staged_trips(models.gather_strays(read_trips(spark, data_dir)))
     return Warehouse.temporary(spark).staging.replace(staged, models.BY_PICKUP_MONTH).read()
 
 
@@ -26,7 +26,7 @@ def int_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the trip fact table, stored by pickup month."""
-    facts = models.fact_rows(read_trips(spark, data_dir))
+    facts = models.fact_rows(models.gather_strays(read_trips(spark, data_dir)))
     stored = Warehouse.temporary(spark).fact.replace(facts, models.BY_PICKUP_MONTH).read()
     enforce_tests({"fct_trips": stored}, FACT_TESTS)
     return stored

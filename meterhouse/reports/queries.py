@@ -88,4 +88,4 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_delivery(trips: DataFrame) -> list[tuple[str, DataFrame]]:
-    return [(name, trips.where(F.col(DELIVERY) == name)) for name in sorted(BY_DELIVERY.partitions_of(trips))]
+    return [(name, trips.where(F.col(DELIVERY) == name)) for name in sorted(BY_DELIVERY.row_counts(trips))]

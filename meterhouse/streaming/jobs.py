@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.wallclock import hour_start
-from meterhouse.lifecycle.corrections import IS_UPSERT, winning_changes
-from meterhouse.operators.joins import lookup_join
-from meterhouse.operators.rewrite import replace_keys, segments_that_may_match
+from meterhouse.lifecycle.corrections import apply_changes
+from meterhouse.operators.matching import unseen_rows
 from meterhouse.plans.marts import TRIP_TESTS, trip_models
-from meterhouse.plans.models import BY_PICKUP_MONTH, fact_rows, staged_trips, trip_facts
+from meterhouse.plans.models import BY_PICKUP_MONTH, fact_rows, gather_strays, staged_trips, trip_facts
 from meterhouse.quality.checks import enforce_tests
 from meterhouse.quality.monitors import rejection_rates
 from meterhouse.reports.metrics import metrics
@@ -35,9 +34,9 @@ def start_mart_refresh(deliveries: FileStream, staging: VersionedTable, fact: Ve
     fact.create(fact_rows(staged).schema.toNullable(), BY_PICKUP_MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        deliveries.append_once(staging, batch, batch_id)
+        deliveries.append_once(staging, gather_strays(batch), batch_id)
         new_in_staging = staging.read_last_write()
-        deliveries.append_once(fact, fact_rows(batch), batch_id)
+        deliveries.append_once(fact, fact_rows(new_in_staging), batch_id)
         enforce_tests(trip_models(new_in_staging, fact.read_last_write()), TRIP_TESTS)
 
     return deliveries.start(staged, "append", refresh)
@@ -55,27 +54,15 @@ def start_deduplication(
     table.create(staged.schema.toNullable(), layout)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        snapshot = table.snapshot()
-        seen = read_segments(batch.sparkSession, segments_that_may_match(snapshot, batch), snapshot.schema)
-        unseen = lookup_join(batch.distinct(), seen, batch.columns, "left_anti", nulls_match=True)
+        unseen = unseen_rows(table, batch)
         deliveries.append_once(table, unseen, batch_id)
 
     return deliveries.start(staged, "append", append_unseen)
 
 
-def start_change_merge(feed: FileStream, trips: VersionedTable) -> StreamingQuery:
-    """Apply arriving upserts and deletes to a stored table of trips, however late or often they come.
-
-    The state holds the winning change of each changed trip, deletes included, so a late older upsert cannot revive a
-    deleted trip. Applying a winner again leaves the rows as they are, which makes a repeated batch harmless.
-    """
-
-    def merge(winners: DataFrame, _batch_id: int) -> None:
-        winners = checkpoint(winners)
-        upserts = winners.where(IS_UPSERT).select(*trips.snapshot().schema.names)
-        replace_keys(trips, winners.select(*TRIP_KEY), upserts, "merge")
-
-    return feed.start(winning_changes(feed.read()), "update", merge)
+def start_change_merge(feed: FileStream, trips: VersionedTable, applied: VersionedTable) -> StreamingQuery:
+    """Apply arriving upserts and deletes to a stored table of trips, however late or often they come."""
+    return feed.start(feed.read(), "append", lambda changes, _batch_id: apply_changes(trips, applied, changes))
 
 
 def start_hourly_windows(deliveries: FileStream, zones: DataFrame, table: VersionedTable) -> StreamingQuery:

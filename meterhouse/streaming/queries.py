@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.plans.models import BY_PICKUP_MONTH, trip_facts
+from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays, trip_facts
 from meterhouse.sources.datasets import DELIVERY, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA, read_input, read_trips
 from meterhouse.sources.scratch import RunFolder
 from meterhouse.sources.warehouse import Warehouse
@@ -51,9 +51,10 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, arrivals: int = 3)
     changes = read_input(spark, data_dir, "trip_changes")
     replay, feed = _replay(changes, _stretch_of_feed(changes, arrivals), TRIP_CHANGE_SCHEMA)
     trip_columns = changes.drop("change_id", "changed_at", "change_type").columns
-    valid = trip_facts(read_trips(spark, data_dir)).select(*trip_columns)
-    trips = Warehouse.temporary(spark).table("marts.current_trips").replace(valid, BY_PICKUP_MONTH)
-    replay.run(lambda: jobs.start_change_merge(feed, trips))
+    valid = trip_facts(gather_strays(read_trips(spark, data_dir))).select(*trip_columns)
+    warehouse = Warehouse.temporary(spark)
+    trips = warehouse.table("marts.current_trips").replace(valid, BY_PICKUP_MONTH)
+    replay.run(lambda: jobs.start_change_merge(feed, trips, warehouse.table("audit.applied_changes")))
     return trips.read()
 
 
