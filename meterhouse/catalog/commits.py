@@ -33,9 +33,14 @@ class CommitLog:
 
     @cached_property
     def order(self) -> Ordering:
-        """The order of versions. It suits a file's rows too, as a file has no more of them than its table has commits."""
+        """The order of a table's snapshots."""
         return Ordering.measured(self.snapshots, TABLE, "version_no")
 
+    @cached_property
+    def file_order(self) -> Ordering:
+        """The order of a file's log rows. Only a table with very many commits can have very many of them."""
+        return Ordering.measured(self.events(), TABLE_FILE, "version_no") if self.order.cuts else self.order
+
     def events(self, snapshots: DataFrame | None = None) -> DataFrame:
         """The committed log rows, with the columns of their row in ``snapshots`` and the flag ``is_add``."""
         log = self.file_log.withColumn("is_add", F.col("file_action") == "add")
@@ -58,8 +63,8 @@ class CommitLog:
         the paths that became live. Sizes are running sums of these changes, so no snapshot's files are ever listed.
         """
         events = self.events().select("snapshot_id", *TABLE_FILE, "version_no", "is_add", "file_size", "record_count")
-        events = self.order.with_previous(events, TABLE_FILE, "earlier", ["is_add", "file_size", "record_count"])
-        events = self.order.with_running_sums(events, TABLE_FILE, {"adds": F.col("is_add").cast("int")})
+        events = self.file_order.with_previous(events, TABLE_FILE, "earlier", ["is_add", "file_size", "record_count"])
+        events = self.file_order.with_running_sums(events, TABLE_FILE, {"adds": F.col("is_add").cast("int")})
         effects = {
             "live_files": "if(is_add, 1, 0) - if(earlier.is_add, 1, 0)",
             "live_bytes": "if(is_add, file_size, 0) - if(earlier.is_add, earlier.file_size, 0)",

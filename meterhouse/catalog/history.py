@@ -76,7 +76,7 @@ def snapshot_files(log: CommitLog) -> DataFrame:
         F.expr("sort_array(collect_list(struct(age, snapshot_id, version_no))) AS snapshots")
     )
     spans = (
-        log.order.with_next(log.events(aged), TABLE_FILE, "later", ["age"])
+        log.file_order.with_next(log.events(aged), TABLE_FILE, "later", ["age"])
         .where("is_add")
         .selectExpr(
             *TABLE_FILE,

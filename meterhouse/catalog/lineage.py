@@ -7,7 +7,7 @@ from meterhouse.catalog.commits import TABLE
 from meterhouse.operators.ancestry import trace_ancestry
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.ordering import Ordering
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 
 def lineage(snapshots: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def lineage(snapshots: DataFrame) -> DataFrame:
     Nearly every snapshot builds on the version before it. Such unbroken runs are found with a window, and only the
     few links between runs have to be followed in repeated joins.
     """
-    members = checkpoint(_in_runs(snapshots))
+    members = materialize(_in_runs(snapshots))
     parents = members.selectExpr(*TABLE, "snapshot_id AS parent_id", "run AS parent", "place AS parent_place")
-    links = checkpoint(
+    links = materialize(
         lookup_join(members.where("place = 0"), parents, [*TABLE, "parent_id"]).select("run", "parent", "parent_place")
     )
     heads = members.where("is_current").select("run", "place")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from meterhouse.catalog import history, landed, storage, upkeep
 from meterhouse.catalog.commits import CommitLog
 from meterhouse.catalog.lineage import lineage
+from meterhouse.catalog.stored import commit_log_of
 from meterhouse.ingest.periods import Period
-from meterhouse.sources.datasets import read_input
+from meterhouse.lifecycle.loads import append_deliveries, reload_deliveries
+from meterhouse.plans.models import BY_DELIVERY
+from meterhouse.sources.datasets import read_input, read_trips
 from meterhouse.sources.warehouse import Warehouse
 
 # The moment at which the reports are drawn up, unless the caller names another, and the last month due by then.
@@ -74,6 +77,16 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_history(_commit_log(spark, data_dir))
 
 
+def stored_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries and their reissues into a table, and list its versions with their real files and rows."""
+    trips = read_trips(spark, data_dir)
+    raw = Warehouse.temporary(spark).raw.create(trips.schema, BY_DELIVERY)
+    append_deliveries(raw, trips)
+    reload_deliveries(raw, read_input(spark, data_dir, "reissued_trips"))
+    versions = history.snapshot_history(commit_log_of([raw]))
+    return versions.select("table_name", "version_no", "operation", "is_current", "total_files", "total_records")
+
+
 def version_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the data files and row counts that make up each snapshot."""
     return history.snapshot_files(_commit_log(spark, data_dir))

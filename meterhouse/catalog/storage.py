@@ -57,7 +57,7 @@ def damaged_files(objects: DataFrame, log: CommitLog) -> DataFrame:
 def usage_breakdown(objects: DataFrame, log: CommitLog) -> DataFrame:
     """Each table's objects and bytes by ``usage``: live, history, metadata or unreferenced."""
     path = F.col("object_path")
-    logged = log.last_events().groupBy(F.col("file_path").alias("object_path")).agg(F.bool_or("is_add").alias("live"))
+    logged = log.last_events().selectExpr("file_path AS object_path", "is_add")
     usage = (
         F.when(F.col("live"), "live")
         .when(F.col("live").isNotNull(), "history")
@@ -66,7 +66,10 @@ def usage_breakdown(objects: DataFrame, log: CommitLog) -> DataFrame:
     )
     table_bytes = F.sum("total_bytes").over(Window.partitionBy("table_name"))
     return (
-        objects.join(logged, "object_path", "left")
+        objects.unionByName(logged, allowMissingColumns=True)
+        .groupBy(path)
+        .agg(F.max("size_bytes").alias("size_bytes"), F.bool_or("is_add").alias("live"))
+        .where("size_bytes IS NOT NULL")
         .groupBy(table_of(path).alias("table_name"), usage.alias("usage"))
         .agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_bytes"))
         .withColumn("byte_share", F.try_divide("total_bytes", table_bytes))

@@ -29,7 +29,7 @@ def expired_files(log: CommitLog, now: datetime, retention: timedelta) -> DataFr
     protected = _is_protected(now - retention).cast("int")
     timeline = log.order.reversed().with_running_sums(log.snapshots, TABLE, {"protected_onward": protected})
     timeline = log.order.with_previous(timeline, TABLE, "earlier", ["version_no"])
-    spans = log.order.with_next(log.events(timeline), TABLE_FILE, "ending", ["protected_onward", "earlier"])
+    spans = log.file_order.with_next(log.events(timeline), TABLE_FILE, "ending", ["protected_onward", "earlier"])
     files = (
         spans.where("is_add")
         .groupBy(*TABLE_FILE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.ingest.deliveries import export_deliveries
+from meterhouse.ingest.deliveries import offered_deliveries
 from meterhouse.ingest.landing import LandingArea
 from meterhouse.ingest.raw import Ingestion, register, signal_by_file
 from meterhouse.ingest.validation import load_text_batch
@@ -26,12 +26,12 @@ from meterhouse.sources.warehouse import Warehouse
 def ingest_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and register each monthly delivery, run the job again, and show that the second run added nothing."""
     trips, run = read_trips(spark, data_dir), RunFolder(spark)
-    source, periods = export_deliveries(trips, run / "source")
     landing, raw = LandingArea(run / "landing"), Warehouse(run / "warehouse").raw
     ingestion = Ingestion(landing, raw, on_written=signal_by_file(run / "signals"))
-    ingestion.run(source, periods)
-    after_first_run = raw.create(trips.schema).snapshot().version
-    ingestion.run(source, periods)
+    with offered_deliveries(trips) as (source, periods):
+        ingestion.run(source, periods)
+        after_first_run = raw.create(trips.schema).snapshot().version
+        ingestion.run(source, periods)
 
     folders = [(str(period), landing.folder_name(period)) for period in periods]
     deliveries = (
@@ -53,14 +53,15 @@ def replay_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, run = read_trips(spark, data_dir), RunFolder(spark)
     raw = Warehouse(run / "warehouse").raw
     ingestion = Ingestion(LandingArea(run / "landing"), raw)
-    ingestion.run(*export_deliveries(trips, run / "source"))
+    with offered_deliveries(trips) as (source, periods):
+        ingestion.run(source, periods)
     raw.create(trips.schema).drop()
     ingestion.replay()
     return raw.create(trips.schema).read()
 
 
 def scan_with_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register files of two layouts in one raw table, and show what each delivery gives under the first one's schema."""
+    """Register files of two layouts in one raw table, and show what each delivery gives under the first schema."""
     raw = Warehouse.temporary(spark).raw
     for name in ("taxi_trips", "archive_trips"):
         register(raw, input_location(spark, data_dir, name))
@@ -84,7 +85,7 @@ def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the trips that came as text, store the good rows, quarantine the rest, and return both with their verdict."""
+    """Type the trips that came as text, store the good rows, quarantine the rest, and return each one's verdict."""
     warehouse = Warehouse.temporary(spark)
     accepted, quarantine = warehouse.table("raw.typed_trips"), warehouse.table("quarantine.text_trips")
     load_text_batch(read_input(spark, data_dir, "text_trips"), StructType.fromDDL(TRIP_CONTRACT), accepted, quarantine)

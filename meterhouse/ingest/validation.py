@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.parsing import parse_as, stripped
+from meterhouse.sources.layouts import Layout
+from meterhouse.sources.segments import partition_folders, segments_in, write_partitioned
 from meterhouse.sources.tables import VersionedTable
 
+_BY_VERDICT = Layout("verdict", "value")
+
 
 def validate(batch: DataFrame, contract: StructType) -> DataFrame:
     """Convert the text columns that ``contract`` declares; absent and malformed values become null.
 
-    Adds ``original``, a struct of the text as it came, and ``bad_columns``, the comma-separated names of the columns
-    that are malformed, or absent though required.
+    Adds ``bad_columns``, the comma-separated names of the columns that are malformed, or absent though required. A row
+    that has any also gets ``original``, a struct of its text as it came.
     """
     typed = batch.withColumn("original", F.struct(*contract.names)).withColumns(
         {field.name: parse_as(stripped(F.col(field.name)), field.dataType.simpleString()) for field in contract}
@@ -21,15 +25,28 @@ def validate(batch: DataFrame, contract: StructType) -> DataFrame:
     for field in contract:
         needs_value = stripped(F.col("original")[field.name]).isNotNull() if field.nullable else F.lit(True)
         faults.append(F.when(F.col(field.name).isNull() & needs_value, field.name))
-    return typed.withColumn("bad_columns", F.concat_ws(",", *faults))
+    judged = typed.withColumn("bad_columns", F.concat_ws(",", *faults))
+    return judged.withColumn("original", F.expr("if(bad_columns = '', NULL, original)"))
 
 
 def load_text_batch(
     batch: DataFrame, contract: StructType, accepted: VersionedTable, quarantine: VersionedTable
 ) -> None:
-    """Append the good rows of a batch, typed, to one table, and the others, with their text and faults, to another."""
+    """Append the good rows of a batch, typed, to one table, and the others, with their text and faults, to another.
+
+    Parsing is most of the work, so both kinds are written in one pass, and the folder of the bad ones is handed over.
+    """
     checked = validate(batch, contract)
-    good = checked.where("bad_columns = ''").drop("original", "bad_columns")
-    bad = checked.where("bad_columns <> ''").hint("rebalance")
-    quarantine.create(bad.schema.toNullable()).append(bad)
-    accepted.create(good.schema.toNullable()).append(good)
+    accepted.create(checked.drop("original", "bad_columns").schema.toNullable())
+    quarantine.create(checked.schema.toNullable())
+
+    folder, verdict = accepted.new_data_folder(), F.expr("if(bad_columns = '', 'good', 'bad')")
+    write_partitioned(checked.withColumn(_BY_VERDICT.column, verdict), folder, [_BY_VERDICT], checked.columns)
+    written = partition_folders(folder, _BY_VERDICT)
+    if "bad" in written:
+        quarantine.data_folder.make_folder()
+        quarantined = quarantine.new_data_folder()
+        written["bad"].move_to(quarantined)
+        quarantine.append_segments(segments_in(quarantined, None))
+    if "good" in written:
+        accepted.append_segments(segments_in(written["good"], None))

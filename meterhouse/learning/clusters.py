@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import HOURS_PER_DAY
 from meterhouse.sources.frames import small_frame
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 ZONE = "pu_location_id"
 
@@ -40,7 +40,7 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     ``cluster_no`` counts from 1 in order of each cluster's least zone id, and ``distance`` is the squared Euclidean
     distance to the cluster's mean profile.
     """
-    zones = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
+    zones = materialize(profiles).withColumn("features", array_to_vector("profile"))
     columns = [ZONE, "trip_count", "peak_hour"]
     clusters = min(clusters, zones.select("profile").distinct().count())
     if clusters < 2:

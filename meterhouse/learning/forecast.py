@@ -14,7 +14,7 @@ from meterhouse.functions.wallclock import (
     wall_time,
 )
 from meterhouse.sources.datasets import PICKUP
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 ZONE = "pu_location_id"
 
@@ -35,7 +35,7 @@ def forecast_week(facts: DataFrame, history_from: date, week_from: date) -> Data
     it at that hour of a workday or weekend day, and at that very hour of the week, each as far as its counts bear out.
     Quiet zones thus borrow the city's shape, and busy ones keep their own.
     """
-    counts = checkpoint(_count_by_slot(facts, history_from, week_from))
+    counts = materialize(_count_by_slot(facts, history_from, week_from))
     city = counts.groupBy("slot").agg(F.sum("past").alias("city_past"))
     zones = counts.where("has_history").select(ZONE).distinct()
     grid = (

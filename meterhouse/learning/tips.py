@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import is_finite
 from meterhouse.functions.wallclock import is_weekend
 from meterhouse.operators.regression import least_squares
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 CARD_PAYMENT = 1
 
@@ -43,15 +43,16 @@ def with_tip_probability(training: DataFrame, trips: DataFrame) -> DataFrame:
     iterates over those counts, whose number hardly grows with the trips. Without training trips the answer is 0.5.
     """
     traits = _traits()
-    counts = checkpoint(training.withColumns(traits).groupBy(*traits, F.col("tipped").cast("double")).count())
+    counts = materialize(training.withColumns(traits).groupBy(*traits, F.col("tipped").cast("double")).count())
     training_trips = counts.agg(F.sum("count")).first()[0]
     if not training_trips:
         return trips.withColumn("tip_probability", F.lit(0.5))
     names = list(traits)
     encoder = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=FEATURE_SLOTS, outputCol="features")
     # The penalty weighs as much as a few trips, so it steadies rare zones and fades as the data grows.
+    penalty = 4 / training_trips
     regression = LogisticRegression(
-        labelCol="tipped", weightCol="count", family="binomial", regParam=4 / training_trips, standardization=False, tol=1e-4
+        labelCol="tipped", weightCol="count", family="binomial", regParam=penalty, standardization=False, tol=1e-4
     )
     scored = Pipeline(stages=[encoder, regression]).fit(counts).transform(trips.withColumns(traits))
     return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))

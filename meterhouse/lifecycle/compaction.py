@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.lifecycle.inspection import files_with_partition, partition_sizes
-from meterhouse.operators.rewrite import gathered, take_files
+from meterhouse.operators.rewrite import take_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import Segment, segments_in
@@ -41,9 +41,13 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Sna
 
 
 def rewrite_all(table: VersionedTable) -> Snapshot:
-    """Write all rows again in evenly sized files, under the table's present schema and layout."""
+    """Write all rows again under the table's present schema and layout.
+
+    Without a layout nothing is shuffled, as the scan already packs small files into splits of even size.
+    """
     base = table.snapshot()
-    return table.commit("compact", base, add=table.stage(gathered(table.read(base.version), base.layout)), keep=())
+    rows = table.read(base.version)
+    return table.commit("compact", base, add=table.stage(base.layout.gather(rows) if base.layout else rows), keep=())
 
 
 def measure_compaction(

@@ -18,10 +18,8 @@ IS_DELETE = "change_type = 'delete'"
 # Of a trip's changes the one made last wins, and then the one with the greatest id.
 PRECEDENCE = ["changed_at", "change_id"]
 
-
-def keyed_fact_rows(trips: DataFrame) -> DataFrame:
-    """The rows of a fact table that can take corrections: it also has the cab, and so the whole trip key."""
-    return fact_rows(trips, also=["medallion_id"])
+# What a fact table needs besides its usual columns to have the whole trip key, and so to take corrections.
+KEYED_FACT_COLUMNS = ["medallion_id"]
 
 
 def counting_changes(changes: DataFrame) -> DataFrame:
@@ -32,7 +30,7 @@ def counting_changes(changes: DataFrame) -> DataFrame:
 def merge_corrections(fact: VersionedTable, changes: DataFrame) -> Snapshot:
     """Let the latest valid upsert of each trip replace that trip's rows in a keyed fact table, or add it."""
     winners = greatest_per_key(counting_changes(changes).where(IS_UPSERT), TRIP_KEY, PRECEDENCE)
-    return upsert(fact, keyed_fact_rows(winners), TRIP_KEY)
+    return upsert(fact, fact_rows(winners, also=KEYED_FACT_COLUMNS), TRIP_KEY)
 
 
 def delete_voided(table: VersionedTable, changes: DataFrame) -> Snapshot:
@@ -49,8 +47,8 @@ def apply_changes(trips: VersionedTable, applied: VersionedTable, changes: DataF
     """
     arriving = counting_changes(changes)
     applied.create(arriving.schema.toNullable(), BY_PICKUP_MONTH)
-    earlier = possible_matches(applied, arriving, TRIP_KEY).withColumn("_applied", F.lit(True))
-    contenders = arriving.withColumn("_applied", F.lit(False)).unionByName(earlier)
+    earlier = possible_matches(applied, arriving, TRIP_KEY, BY_PICKUP_MONTH, BY_PICKUP_MONTH.row_counts(arriving))
+    contenders = arriving.withColumn("_applied", F.lit(False)).unionByName(earlier.withColumn("_applied", F.lit(True)))
     winners = greatest_per_key(contenders, TRIP_KEY, [*PRECEDENCE, "_applied"]).where("NOT _applied").drop("_applied")
     if staged := applied.stage(BY_PICKUP_MONTH.gather(winners)):
         winners = applied.read_staged(staged)

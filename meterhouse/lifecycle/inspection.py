@@ -2,23 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.sources.frames import small_frame, union_all
+from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import Segment, list_segment_files, read_segments
 from meterhouse.sources.tables import VersionedTable
 
 
-def rows_with_partition(table: VersionedTable) -> DataFrame:
-    """The current rows, each with the ``layout`` grain and the ``partition`` that it is stored under."""
+def partition_totals(table: VersionedTable, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of the current rows in each ``partition``, with the grain of the ``layout`` it belongs to."""
     snapshot = table.snapshot()
-    return union_all(
-        read_segments(table.spark, [segment for segment in snapshot.segments if segment.layout == layout], snapshot.schema)
-        .withColumn("layout", F.lit(layout and layout.grain).cast("string"))
-        .withColumn("partition", (layout.partition() if layout else F.lit(None)).cast("string"))
-        for layout in {snapshot.layout, *(segment.layout for segment in snapshot.segments)}
-    )
+
+    def totals_under(layout: Layout | None) -> DataFrame:
+        segments = [segment for segment in snapshot.segments if segment.layout == layout]
+        grain, partition = (layout.grain, layout.partition()) if layout else (None, F.lit(None))
+        return (
+            read_segments(table.spark, segments, snapshot.schema)
+            .groupBy(F.lit(grain).cast("string").alias("layout"), partition.alias("partition"))
+            .agg(*aggregates)
+            .withColumn("partition", F.col("partition").cast("string"))
+        )
+
+    return union_all(map(totals_under, {snapshot.layout, *(segment.layout for segment in snapshot.segments)}))
 
 
 def files_with_partition(spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:

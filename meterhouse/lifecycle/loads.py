@@ -1,4 +1,4 @@
-"""Adding batches to a table: plainly, after validation, or after an audit.
+"""Adding batches to a table: plainly, in place of earlier ones, after validation, or after an audit.
 
 Each job writes all its batches in one pass over the rows, and then commits them one by one.
 """
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.ingest.periods import Period
 from meterhouse.operators.rewrite import replace_partitions
-from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, fact_rows
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, fact_rows, gather_strays
 from meterhouse.quality.monitors import MAX_REJECTED_SHARE
 from meterhouse.sources.datasets import DELIVERY
 from meterhouse.sources.frames import small_frame
-from meterhouse.sources.segments import read_segments
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VERSION, VersionedTable
 
@@ -42,6 +41,17 @@ def reload_deliveries(table: VersionedTable, reissued: DataFrame) -> Snapshot:
     return replace_partitions(table, reissued, BY_DELIVERY)
 
 
+def reload_facts(fact: VersionedTable, reissued: DataFrame) -> set[str | None]:
+    """Carry republished deliveries into a fact table that keeps ``load_month``. Returns the pickup months it touched.
+
+    Only files with rows of these deliveries are replaced. A few late trips in a neighbouring month therefore cost one
+    small file, not that whole month.
+    """
+    before, facts = fact.snapshot(), fact_rows(gather_strays(reissued), also=[DELIVERY])
+    after = replace_partitions(fact, facts, BY_DELIVERY, also_clear=BY_DELIVERY.row_counts(reissued).keys())
+    return {segment.partition for segment in set(before.segments) ^ set(after.segments)}
+
+
 def append_valid_batches(table: VersionedTable, rows: DataFrame, batch_column: str) -> DataFrame:
     """Append each numbered batch as a version, in ascending order. One with a null in a required column is refused.
 
@@ -74,7 +84,7 @@ def audit_and_publish(
     The facts of any other delivery go to ``held`` for review. Every decision is added to ``audits``, with the version
     of the fact table that readers saw after it. Deliveries that an earlier run published are skipped.
     """
-    facts = fact_rows(raw, also=[DELIVERY])
+    facts = fact_rows(gather_strays(raw), also=[DELIVERY])
     held.create(facts.schema, BY_DELIVERY)
     fact.create(facts.drop(DELIVERY).schema, BY_PICKUP_MONTH)
     published = list(fact.snapshot().progress.get(PUBLISHED_DELIVERIES, []))
@@ -84,14 +94,25 @@ def audit_and_publish(
     decisions = []
     for delivery, raw_rows in sorted(raw.where(is_new).groupBy(DELIVERY).count().collect()):
         segments = staged.get(delivery, [])
-        written = read_segments(fact.spark, segments, fact.snapshot().schema)
+        written = fact.read_staged(segments)
         rejected_rows = raw_rows - written.count()
         passed = rejected_rows / raw_rows <= max_rejected_share
         if passed:
             published.append(delivery)
-            fact.append_segments(segments, progress={PUBLISHED_DELIVERIES: published})
+            audit = {DELIVERY: delivery, "raw_rows": raw_rows, "rejected_rows": rejected_rows}
+            fact.append_segments(segments, progress={PUBLISHED_DELIVERIES: published}, summary=audit)
         else:
             replace_partitions(held, written.withColumn(DELIVERY, F.lit(delivery)), BY_DELIVERY, also_clear={delivery})
         decisions.append((delivery, raw_rows, rejected_rows, passed, fact.snapshot().version))
     entries = small_frame(fact.spark, decisions, AUDIT_SCHEMA)
     audits.create(entries.schema).append(entries.coalesce(1))
+
+
+def publish_held(fact: VersionedTable, held: VersionedTable, delivery: str) -> None:
+    """Publish a delivery that its audit held back, once someone has approved it. A repeat changes nothing."""
+    published = fact.snapshot().progress.get(PUBLISHED_DELIVERIES, [])
+    if delivery not in {segment.partition for segment in held.snapshot().segments}:
+        raise LookupError(f"No trips of {delivery} are being held")
+    if delivery not in published:
+        facts = gather_strays(held.read().where(BY_DELIVERY.within({delivery}))).drop(DELIVERY)
+        fact.append(facts, progress={PUBLISHED_DELIVERIES: [*published, delivery]}, summary={DELIVERY: delivery})

@@ -12,9 +12,9 @@ from meterhouse.ingest.periods import Period
 from meterhouse.lifecycle import corrections, loads
 from meterhouse.lifecycle.compaction import rewrite_all
 from meterhouse.lifecycle.evolution import alter_layout, alter_schema
-from meterhouse.lifecycle.inspection import rows_with_partition
-from meterhouse.plans.incremental import refresh_table
-from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_DAY, BY_PICKUP_MONTH, fact_rows, gather_strays, staged_trips
+from meterhouse.lifecycle.inspection import partition_totals
+from meterhouse.plans.marts import store_facts
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_DAY, fact_rows, gather_strays, staged_trips
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP, read_input, read_trips
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.tables import VERSION
@@ -70,13 +70,9 @@ def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry republished deliveries into the fact table, rewriting only the pickup months that they touch."""
-    warehouse = Warehouse.temporary(spark)
-    raw, fact = warehouse.raw.replace(read_trips(spark, data_dir), BY_DELIVERY), warehouse.fact
-    refresh_table(fact, raw, fact_rows)
-    before = fact.snapshot().version
-    loads.reload_deliveries(raw, read_input(spark, data_dir, "reissued_trips"))
-    affected = refresh_table(fact, raw, fact_rows)
-    is_after = F.col(VERSION) > before
+    fact = store_facts(Warehouse.temporary(spark).fact, read_trips(spark, data_dir), also=[DELIVERY])
+    is_after = F.col(VERSION) > fact.snapshot().version
+    affected = loads.reload_facts(fact, read_input(spark, data_dir, "reissued_trips"))
     return (
         fact.read_versions()
         .groupBy(_pickup_month())
@@ -91,9 +87,8 @@ def refresh_fact_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected and new trips into the fact table by cab and pickup, twice, and return the table."""
-    facts = corrections.keyed_fact_rows(gather_strays(read_trips(spark, data_dir)))
-    fact = Warehouse.temporary(spark).fact.replace(facts, BY_PICKUP_MONTH)
-    changes = read_input(spark, data_dir, "trip_changes")
+    trips, changes = read_trips(spark, data_dir), read_input(spark, data_dir, "trip_changes")
+    fact = store_facts(Warehouse.temporary(spark).fact, trips, also=corrections.KEYED_FACT_COLUMNS)
     corrections.merge_corrections(fact, changes)
     corrections.merge_corrections(fact, changes)
     return fact.read()
@@ -129,10 +124,10 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_partitioning(spark: SparkSession, data_dir: str, daily_from: str = "2025-03") -> DataFrame:
     """Switch the fact table from monthly to daily partitions at a delivery, without rewriting the earlier ones."""
     trips, is_later = read_trips(spark, data_dir), F.col(DELIVERY) >= daily_from
-    fact = Warehouse.temporary(spark).fact.replace(fact_rows(gather_strays(trips.where(~is_later))), BY_PICKUP_MONTH)
+    fact = store_facts(Warehouse.temporary(spark).fact, trips.where(~is_later))
     alter_layout(fact, BY_PICKUP_DAY)
-    fact.append(BY_PICKUP_DAY.gather(fact_rows(trips.where(is_later))))
-    partitions = rows_with_partition(fact).groupBy("layout", "partition").agg(_rows("trip_count"), _fares())
+    fact.append(fact_rows(gather_strays(trips.where(is_later), BY_PICKUP_DAY)))
+    partitions = partition_totals(fact, _rows("trip_count"), _fares())
     return partitions.selectExpr("layout", "CAST(partition AS date) AS partition_start", "trip_count", "fare_total")
 
 
@@ -177,8 +172,7 @@ def pruned_read(
     end: datetime = datetime(2025, 3, 10),
 ) -> DataFrame:
     """Read a range of pickup times from the stored fact table, touching only the months that it needs."""
-    fact = Warehouse.temporary(spark).fact.replace(fact_rows(gather_strays(read_trips(spark, data_dir))), BY_PICKUP_MONTH)
-    return fact.read_range(PICKUP, start, end)
+    return store_facts(Warehouse.temporary(spark).fact, read_trips(spark, data_dir)).read_range(PICKUP, start, end)
 
 
 def _morning_after(period: Period) -> datetime:

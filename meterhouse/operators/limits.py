@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -22,8 +21,8 @@ class Limit:
 # The rows of one group that a window function may give to a single task.
 MAX_GROUP_ROWS = Limit("spark.meterhouse.maxGroupRows", 100_000)
 
-# The keys, hashes or group summaries that may be broadcast. Each is a few numbers wide.
-MAX_BROADCAST_ROWS = Limit("spark.meterhouse.maxBroadcastRows", 1_000_000)
+# The keys or hashes that may be broadcast. Each takes about 100 bytes in a hash table.
+MAX_BROADCAST_ROWS = Limit("spark.meterhouse.maxBroadcastRows", 2_000_000)
 
 # The files of one folder that a table may list as retired, rather than rewrite the whole folder.
 MAX_RETIRED_FILES = Limit("spark.meterhouse.maxRetiredFiles", 20_000)

@@ -1,45 +1,48 @@
 """Comparing a batch with a stored table, at a cost that follows the batch rather than the table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS
+from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import read_segments
 from meterhouse.sources.tables import VersionedTable
 
 
-def possible_matches(table: VersionedTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows that equal a row of ``batch`` in the columns ``on``, and perhaps others. Nothing is shuffled.
+def possible_matches(
+    table: VersionedTable, batch: DataFrame, on: Sequence[str], layout: Layout, batch_sizes: Mapping[str | None, int]
+) -> DataFrame:
+    """The stored rows that equal a row of ``batch`` in the columns ``on``, and perhaps others. None is shuffled.
 
-    Partitions that the batch has no row for are not read. Those that it has only a few late rows for are thinned out
-    by the hashes of these rows, of which at most ``MAX_BROADCAST_ROWS`` are broadcast. The rest are returned whole.
+    ``batch_sizes`` are the batch's row counts under ``layout``, whose column is one of ``on``. Partitions that the
+    batch has no row for are not read. Those that it has only a few late rows for are thinned out by the hashes of these
+    rows, of which at most ``MAX_BROADCAST_ROWS`` are broadcast. The rest are returned whole.
     """
     spark, snapshot = batch.sparkSession, table.snapshot()
-    layout = snapshot.layout
-    if layout is None or layout.column not in on or not snapshot.segments:
-        return read_segments(spark, snapshot.segments, snapshot.schema)
-
-    counts, limit = layout.row_counts(batch), MAX_BROADCAST_ROWS.of(spark)
-    smallest_first = sorted(counts, key=counts.get)
-    totals = accumulate(map(counts.get, smallest_first))
+    smallest_first, limit = sorted(batch_sizes, key=batch_sizes.get), MAX_BROADCAST_ROWS.of(spark)
+    totals = accumulate(map(batch_sizes.get, smallest_first))
     sparse = {partition for partition, total in zip(smallest_first, totals, strict=True) if total <= limit}
-    dense = counts.keys() - sparse
+    dense = batch_sizes.keys() - sparse
 
     whole = [segment for segment in snapshot.segments if segment.layout != layout or segment.partition in dense]
     sifted = [segment for segment in snapshot.segments if segment.layout == layout and segment.partition in sparse]
-    hashes = F.broadcast(batch.where(layout.within(sparse)).select(F.xxhash64(*on).alias("_hash")).distinct())
+    late = batch.where(layout.within({segment.partition for segment in sifted}))
+    hashes = F.broadcast(late.select(F.xxhash64(*on).alias("_hash")).distinct())
     thinned = read_segments(spark, sifted, snapshot.schema).join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
     return read_segments(spark, whole, snapshot.schema).unionByName(thinned)
 
 
-def unseen_rows(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that the table does not hold. Null equals null, NaN NaN, and 0.0 equals -0.0.
+def unseen_rows(table: VersionedTable, batch: DataFrame, layout: Layout) -> DataFrame:
+    """The distinct rows of ``batch`` that the table does not hold, arranged to be written under ``layout``.
 
-    This is one aggregation, so a row that is sent very many times is reduced before the shuffle.
+    Null equals null, NaN equals NaN and 0.0 equals -0.0. This is one aggregation, so a row that is sent very many times
+    is reduced before the shuffle.
     """
-    stored = possible_matches(table, batch, batch.columns).withColumn("_stored", F.lit(True))
+    sizes = layout.row_counts(batch)
+    stored = possible_matches(table, batch, batch.columns, layout, sizes).withColumn("_stored", F.lit(True))
     both = batch.withColumn("_stored", F.lit(False)).unionByName(stored)
-    return both.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+    unseen = both.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored")
+    return layout.gather(unseen.drop("_stored"), in_place=layout.in_bulk(sizes))

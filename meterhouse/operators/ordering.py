@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.wallclock import seconds_between, wall_time
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.limits import MAX_GROUP_ROWS, large_groups
+from meterhouse.sources.scratch import materialize
 
 MAX_RANGES = 20_000
 
@@ -98,10 +99,15 @@ class Ordering:
         hand_on: Callable[[str, WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        """Add the window expressions ``within``, completed by what the earlier ranges hand on.
+
+        ``summaries`` aggregate one range, ``hand_on`` is a window expression over these summaries, and ``combine``
+        joins a row's own value to the one handed on.
+        """
         if not self.cuts:
             return rows.withColumns(within)
         cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=_POSITION, outputCol=_RANGE)
-        ranged = cutter.transform(_with_position(rows, self.column)).drop(_POSITION)
+        ranged = materialize(cutter.transform(_with_position(rows, self.column)).drop(_POSITION))
         carried = {name: f"_carried_{name}" for name in within}
         ranges = Window.partitionBy(*keys).orderBy(self._sorted(_RANGE))
         carries = (

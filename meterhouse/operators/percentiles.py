@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 # The smallest positive double is 2 ** -1074, so adding this makes the logarithm of any magnitude positive.
 _LOG_OFFSET = 1075
@@ -23,7 +23,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, percent
     one that holds the wanted position, and then one by one within that fine bucket.
     """
     value = F.col("value")
-    counts = checkpoint(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
+    counts = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
     counts = counts.withColumns({"coarse": _bucket(value, _COARSE), "fine": _bucket(value, _FINE)})
 
     histogram = (
@@ -36,7 +36,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, percent
     found = _narrow(histogram, keys, "coarse")
     for outer, inner in (("coarse", "fine"), ("fine", "value")):
         histogram = (
-            lookup_join(counts, found, [*keys, outer], "inner", nulls_match=True)
+            lookup_join(counts, materialize(found), [*keys, outer], "inner", nulls_match=True)
             .groupBy(*keys, "value_count", "percent", "position", inner)
             .agg(F.sum("weight").alias("weight"))
         )

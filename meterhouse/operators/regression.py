@@ -7,20 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
+from meterhouse.sources.scratch import materialize
 
 # A feature counts as a combination of the others if they leave less than this share of its variance unexplained.
 COLLINEARITY_LIMIT = 1e-12
 
+# A fit counts as close if it leaves less than this share of the target's variance unexplained.
+CLOSE_FIT_LIMIT = 1e-3
+
 
 def least_squares(rows: DataFrame, keys: Sequence[str], target: str, features: Sequence[str]) -> DataFrame:
     """Fit ``target`` on a constant and ``features`` in each group. None of these may be null.
 
     The result has ``row_count``, ``intercept``, ``<feature>_coef`` and ``rmse``; all but the count are null where the
-    fit is not unique. One pass aggregates the covariances that determine the fit. A second one measures the
-    residuals, which would lose their precision if a close fit took them from the covariances too.
+    fit is not unique. One pass aggregates the covariances that determine all of these. Only the residuals of a close
+    fit would lose their precision that way, so if there is such a fit, a second pass measures them.
     """
-    variables = [*features, target]
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))[:-1]
+    variables, size = [*features, target], len(features)
+    pairs = combinations_with_replacement(range(size + 1), 2)
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         *(F.avg(name).alias(f"mean_{name}") for name in variables),
@@ -28,16 +32,24 @@ def least_squares(rows: DataFrame, keys: Sequence[str], target: str, features: S
         *(F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
     )
 
-    coefficients = {name: f"{name}_coef" for name in features}
-    fits = moments.withColumns(dict(zip(coefficients.values(), _solve(len(features)), strict=True)))
-    at_means = sum(F.col(coefficient) * F.col(f"mean_{name}") for name, coefficient in coefficients.items())
-    intercept = (F.col(f"mean_{target}") - at_means).alias("intercept")
-    fits = fits.select(*keys, "row_count", intercept, *coefficients.values())
+    coefficients = [f"{name}_coef" for name in features]
+    columns = [*keys, "row_count", "intercept", *coefficients]
+    variance = F.col(f"cov_{size}_{size}")
+    unexplained = variance - _dot(coefficients, [f"cov_{i}_{size}" for i in range(size)])
+    fits = materialize(
+        moments.withColumns(dict(zip(coefficients, _solve(size), strict=True)))
+        .withColumn("intercept", F.col(f"mean_{target}") - _dot(coefficients, [f"mean_{name}" for name in features]))
+        .select(*columns, F.sqrt(unexplained).alias("rmse"), (unexplained < CLOSE_FIT_LIMIT * variance).alias("close"))
+    )
+
+    residual = F.col(target) - F.col("intercept") - _dot(coefficients, features)
+    scored = lookup_join(rows.select(*keys, *variables), fits.where("close"), keys, "inner", nulls_match=True)
+    measured = scored.groupBy(*columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    return fits.where("close IS NOT TRUE").drop("close").unionByName(measured)
+
 
-    fitted = F.col("intercept") + sum(F.col(coefficient) * F.col(name) for name, coefficient in coefficients.items())
-    residual = F.col(target) - fitted
-    scored = lookup_join(rows.select(*keys, *variables), fits, keys, "inner", nulls_match=True)
-    return scored.groupBy(*fits.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+def _dot(left: Sequence[str], right: Sequence[str]) -> Column:
+    return sum(F.col(one) * F.col(other) for one, other in zip(left, right, strict=True))
 
 
 def _solve(size: int) -> list[Column]:

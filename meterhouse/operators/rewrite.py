@@ -4,7 +4,7 @@ Only the files that hold an affected row are written again, and each change is o
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from meterhouse.functions.paths import uri_to_path
 from meterhouse.operators.joins import broadcast_if_few, lookup_join
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_RETIRED_FILES
 from meterhouse.sources.layouts import Layout
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.segments import FILE_URI, ROW_IN_FILE, Segment, is_one_of, read_segments, segment_path
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
@@ -37,7 +37,7 @@ class TakenFiles:
 
 def delete_keys(table: VersionedTable, keys: DataFrame) -> Snapshot:
     """Delete the rows that equal a row of ``keys`` in its columns. If there are none, nothing is committed."""
-    return replace_keys(table, checkpoint(keys.dropna().distinct()), [], "delete")
+    return replace_keys(table, materialize(keys.dropna().distinct()), [], "delete")
 
 
 def upsert(table: VersionedTable, rows: DataFrame, on: Sequence[str]) -> Snapshot:
@@ -63,13 +63,13 @@ def replace_keys(table: VersionedTable, keys: DataFrame, staged: Sequence[Segmen
     if taken is None:
         return table.commit(operation, base, add=staged) if staged else base
     survivors = lookup_join(taken.rows, keys, on, "left_anti")
-    if key_count > MAX_BROADCAST_ROWS.of(table.spark):
-        survivors = gathered(survivors, base.layout)
+    if base.layout and key_count > MAX_BROADCAST_ROWS.of(table.spark):
+        survivors = base.layout.gather(survivors, in_place=base.layout.in_bulk(base.partition_bytes))
     return table.commit(operation, base, add=[*table.stage(survivors), *staged], keep=taken.rest)
 
 
 def replace_partitions(
-    table: VersionedTable, rows: DataFrame, by: Layout, also_clear: set[str | None] = frozenset(), **details
+    table: VersionedTable, rows: DataFrame, by: Layout, also_clear: Set[str | None] = frozenset(), **details
 ) -> Snapshot:
     """Let ``rows`` replace everything in the partitions that they fall in, and empty those in ``also_clear``.
 
@@ -103,7 +103,7 @@ def take_files(snapshot: Snapshot, files: DataFrame) -> TakenFiles | None:
     that loses only some of its files lists those as retired. One whose list would outgrow ``MAX_RETIRED_FILES`` is
     taken whole instead, so no more names than that are ever fetched for it.
     """
-    spark, files = files.sparkSession, checkpoint(files)
+    spark, files = files.sparkSession, materialize(files)
     counts = files.groupBy("segment_path").agg(F.count_if("chosen").alias("chosen"), F.count("*")).where("chosen > 0")
     limit = MAX_RETIRED_FILES.of(spark)
     room = {segment.path: limit - len(segment.retired_files) for segment in snapshot.segments}
@@ -117,8 +117,9 @@ def take_files(snapshot: Snapshot, files: DataFrame) -> TakenFiles | None:
     in_whole = F.col("segment_path").isin([segment.path for segment in whole])
     rows = read_segments(spark, whole, snapshot.schema)
     if partial:
+        retiring = files.where(F.col("chosen") & ~in_whole).select("segment_path", "object_uri")
         uris = defaultdict(list)
-        for path, uri in sorted(files.where(F.col("chosen") & ~in_whole).select("segment_path", "object_uri").collect()):
+        for path, uri in sorted(retiring.collect()):
             uris[path].append(uri)
         rest += [replace(segment, retired_files=(*segment.retired_files, *uris[segment.path])) for segment in partial]
         is_chosen = is_one_of(FILE_URI, (uri for names in uris.values() for uri in names))

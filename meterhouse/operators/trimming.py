@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 
 # Keeps a value that lies exactly on the limit from being removed by rounding error.
 TOLERANCE = 1e-9
@@ -25,17 +25,18 @@ def trim_outliers(
     def is_outlier(name: str) -> Column:
         return F.abs(F.col(name) - F.col("mean")) > deviations * F.col("deviation") + TOLERANCE
 
-    values = checkpoint(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
-    groups = checkpoint(_describe(values, keys).withColumns({"row_count": F.col("kept_count"), "passes": F.lit(0)}))
+    values = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
+    untrimmed = {"row_count": F.col("kept_count"), "passes": F.lit(0).cast("bigint")}
+    groups = materialize(_describe(values, keys).withColumns(untrimmed))
     has_outliers = is_outlier("low") | is_outlier("high")
-    for passes in range(1, max_passes + 1):
-        unsettled = groups.where(has_outliers)
+    stays = F.expr("value BETWEEN low AND high") & ~is_outlier("value")
+    for _ in range(max_passes):
+        unsettled = groups.where(has_outliers).withColumn("passes", F.col("passes") + 1)
         if unsettled.isEmpty():
             break
-        left = lookup_join(values, unsettled, keys, "inner", nulls_match=True).where("value BETWEEN low AND high")
-        trimmed = _describe(left.where(~is_outlier("value")), [*keys, "row_count"]).withColumn("passes", F.lit(passes))
-        groups = checkpoint(groups.where(~has_outliers).unionByName(trimmed))
-    return groups.select(*keys, "row_count", "kept_count", F.col("passes").cast("bigint"), "mean", "low", "high")
+        kept = lookup_join(values, unsettled, keys, "inner", nulls_match=True).where(stays)
+        groups = materialize(groups.where(~has_outliers).unionByName(_describe(kept, [*keys, *untrimmed])))
+    return groups.select(*keys, "row_count", "kept_count", "passes", "mean", "low", "high")
 
 
 def _describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:

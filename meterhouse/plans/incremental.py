@@ -1,11 +1,17 @@
-"""Keeping a table of trips in step with its source, at a cost that follows the change rather than the table."""
+"""Keeping a table of trips in step with its source, at a cost that follows the change rather than the table.
+
+A model here has to work row by row and leave the pickup and the delivery as they are. Its results are stored by pickup
+month, and the source's version is committed together with them.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.rewrite import replace_partitions
-from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, gather_strays
+from meterhouse.sources.datasets import DELIVERY
 from meterhouse.sources.segments import read_segments
 from meterhouse.sources.snapshots import Snapshot, UnknownVersion
 from meterhouse.sources.tables import VERSION, NotAppendOnly, VersionedTable
@@ -15,36 +21,32 @@ Model = Callable[[DataFrame], DataFrame]
 SOURCE_VERSION = "source_version"
 
 
-def refresh_table(
-    target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None
-) -> set[str | None]:
-    """Make ``target`` equal to ``model`` of a version of ``source``, and return the pickup months that this touched.
+def rebuild_table(target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None) -> None:
+    """Replace ``target`` with ``model`` of a version of ``source``, by default the current one."""
+    wanted = source.snapshot(version)
+    rows = model(_arranged(source.read(wanted.version), wanted))
+    target.replace(rows, BY_PICKUP_MONTH, progress={SOURCE_VERSION: wanted.version})
 
-    The model has to work row by row and leave the pickup as it is. If the source only gained rows, their results are
-    appended. If it also lost some, the months in which old or new rows fall are computed again. The source's version
-    is committed together with the rows, so repeating a refresh changes nothing.
-    """
-    layout, wanted = BY_PICKUP_MONTH, source.snapshot(version)
-    built = source.log.find(target.snapshot().progress.get(SOURCE_VERSION)) if target.exists() else None
-    progress = {SOURCE_VERSION: wanted.version}
 
-    def build(trips: DataFrame) -> DataFrame:
-        return model(trips if wanted.layout == layout else gather_strays(trips))
+def refresh_table(target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None) -> None:
+    """Give ``target`` the rows that ``rebuild_table`` would, with as little writing as the source's changes allow.
 
+    If the source only gained rows, their results are appended. If it also lost some, the deliveries concerned are
+    computed again, or the pickup months if the target does not tell deliveries apart. A repeat changes nothing.
+    """
+    wanted = source.snapshot(version)
+    built = source.log.find(target.snapshot().progress.get(SOURCE_VERSION)) if target.exists() else None
     if built is None or built.schema != wanted.schema:
-        target.replace(build(source.read(wanted.version)), layout, progress=progress)
-        return {segment.partition for segment in target.snapshot().added}
-    if built.version == wanted.version:
-        return set()
-    if (appended := _appended_rows(source, built, wanted)) is not None:
-        return {segment.partition for segment in target.append(build(appended), progress=progress).added}
+        rebuild_table(target, source, model, wanted.version)
+    elif built.version != wanted.version:
+        if (appended := _appended_rows(source, built, wanted)) is not None:
+            target.append(model(_arranged(appended, wanted)), progress={SOURCE_VERSION: wanted.version})
+        else:
+            _recompute_changed(target, model, built, wanted)
+
 
-    changed = set(built.segments) ^ set(wanted.segments)
-    months = set(layout.row_counts(model(read_segments(source.spark, changed, wanted.schema))))
-    inputs = [segment for segment in wanted.segments if segment.layout != layout or segment.partition in months]
-    rows = build(read_segments(source.spark, inputs, wanted.schema).where(layout.within(months)))
-    replace_partitions(target, rows, layout, also_clear=months, progress=progress)
-    return months
+def _arranged(trips: DataFrame, source: Snapshot) -> DataFrame:
+    return trips if source.layout == BY_PICKUP_MONTH else gather_strays(trips)
 
 
 def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) -> DataFrame | None:
@@ -55,3 +57,13 @@ def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) ->
         return source.read_appended(built.version, wanted.version).drop(VERSION)
     except (NotAppendOnly, UnknownVersion):
         return None
+
+
+def _recompute_changed(target: VersionedTable, model: Model, built: Snapshot, wanted: Snapshot) -> None:
+    """Replace the partitions of ``target`` that draw on a folder in which the source's two snapshots differ."""
+    by = BY_DELIVERY if DELIVERY in target.snapshot().schema.names else BY_PICKUP_MONTH
+    changed = {replace(segment, retired_files=()) for segment in set(built.segments) ^ set(wanted.segments)}
+    touched = set(by.row_counts(model(read_segments(target.spark, changed, wanted.schema))))
+    inputs = [segment for segment in wanted.segments if segment.layout != by or segment.partition in touched]
+    rows = model(_arranged(read_segments(target.spark, inputs, wanted.schema).where(by.within(touched)), wanted))
+    replace_partitions(target, rows, by, also_clear=touched, progress={SOURCE_VERSION: wanted.version})

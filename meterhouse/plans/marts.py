@@ -2,17 +2,19 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from meterhouse.plans.incremental import refresh_table
+from meterhouse.plans.incremental import rebuild_table, refresh_table
 from meterhouse.plans.models import BY_PICKUP_MONTH, calendar, enriched_trips, fact_rows, gather_strays, staged_trips
 from meterhouse.quality.checks import DataTest, enforce_tests
 from meterhouse.sources.datasets import PICKUP
 from meterhouse.sources.snapshots import ConcurrentWrite
+from meterhouse.sources.tables import VersionedTable
 from meterhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,16 +34,16 @@ MART_TESTS = (
 )
 
 
-def build_marts(
-    warehouse: Warehouse, raw: DataFrame, retries: int = 2, retry_delay: timedelta = timedelta(seconds=30)
-) -> DataFrame:
-    """Rebuild all stored models from ``raw``, test them, and return the test report.
+def build_marts(warehouse: Warehouse, retries: int = 2, retry_delay: timedelta = timedelta(seconds=30)) -> DataFrame:
+    """Rebuild all stored models from the raw table, test them, and return the test report.
 
     A build that fails is tried again. A data test that fails is not: it raises ``DataTestsFailed``.
     """
     for retries_left in range(retries, -1, -1):
         try:
-            _rebuild(warehouse, raw)
+            rebuild_table(warehouse.staging, warehouse.raw, staged_trips)
+            rebuild_table(warehouse.fact, warehouse.staging, fact_rows)
+            warehouse.calendar.replace(calendar(warehouse.spark))
             break
         except (PySparkException, Py4JJavaError, OSError, ConcurrentWrite) as error:
             if not retries_left:
@@ -52,25 +54,34 @@ def build_marts(
 
 
 def refresh_marts(warehouse: Warehouse, raw_version: int | None = None) -> DataFrame:
-    """Carry the changes of the raw table into the stored models, test them, and return the test report."""
+    """Carry the changes of the raw table into the stored models, test the new rows, and return the test report."""
     refresh_table(warehouse.staging, warehouse.raw, staged_trips, raw_version)
     refresh_table(warehouse.fact, warehouse.staging, fact_rows)
     warehouse.calendar.replace(calendar(warehouse.spark))
-    return check_marts(warehouse)
+    return check_marts(warehouse, skip_tested=True)
+
+
+def check_marts(warehouse: Warehouse, skip_tested: bool = False) -> DataFrame:
+    """Run the data tests on the stored models and return their report. Raises ``DataTestsFailed`` on a failure.
+
+    A run that passes is recorded in ``audit.passed_tests`` with the versions that it saw. The tests on trips judge each
+    row alone, so ``skip_tested`` may leave out the folders that those versions already had.
+    """
+    passed = warehouse.table("audit.passed_tests")
+    tested = passed.snapshot().progress if skip_tested and passed.exists() else {}
+    tables = (warehouse.staging, warehouse.fact)
+    versions = {table.name: table.snapshot().version for table in tables}
+    models = trip_models(*(table.read_written_since(tested.get(table.name)) for table in tables))
+    report = enforce_tests(models | {"dim_date": warehouse.calendar.read()}, MART_TESTS)
+    passed.create(report.schema.toNullable()).append(report.coalesce(1), progress=versions)
+    return report
 
 
-def check_marts(warehouse: Warehouse) -> DataFrame:
-    """Run the data tests on the stored models and return their report. Raises ``DataTestsFailed`` on a failure."""
-    models = trip_models(warehouse.staging.read(), warehouse.fact.read()) | {"dim_date": warehouse.calendar.read()}
-    return enforce_tests(models, MART_TESTS)
+def store_facts(table: VersionedTable, trips: DataFrame, also: Sequence[str] = ()) -> VersionedTable:
+    """Make the facts of delivered trips the whole of a table, by pickup month and with the columns in ``also``."""
+    return table.replace(fact_rows(gather_strays(trips), also), BY_PICKUP_MONTH)
 
 
 def trip_models(staging: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     """The trip models under the names that the tests use. The enriched model is a view and is never stored."""
     return {"stg_trips": staging, "int_trips_enriched": enriched_trips(staging), "fct_trips": fact}
-
-
-def _rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
-    warehouse.staging.replace(staged_trips(gather_strays(raw)), BY_PICKUP_MONTH)
-    warehouse.fact.replace(fact_rows(warehouse.staging.read()), BY_PICKUP_MONTH)
-    warehouse.calendar.replace(calendar(warehouse.spark))

@@ -66,17 +66,15 @@ def fact_rows(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return trip_facts(trips).select(*also, *FACT_COLUMNS)
 
 
-def gather_strays(trips: DataFrame) -> DataFrame:
-    """Arrange delivered trips to be stored by pickup month, while shuffling only about one in a hundred.
+def gather_strays(trips: DataFrame, layout: Layout = BY_PICKUP_MONTH) -> DataFrame:
+    """Arrange delivered trips to be stored by pickup time, while shuffling only about one in a hundred.
 
     Nearly all trips of a delivery lie in its own month, and can be written by the task that reads them. Late rows and
-    wrong clocks add a few trips of many other months to every input split, which would each make a tiny file. These
-    are read a second time and gathered by month. Trips that do not name their delivery are all gathered.
+    wrong clocks add a few trips of many other months to every input split, which would each make a tiny file. Only
+    these are gathered, unless the trips do not name their delivery.
     """
-    if DELIVERY not in trips.columns:
-        return BY_PICKUP_MONTH.gather(trips)
     in_own_month = BY_PICKUP_MONTH.partition().eqNullSafe(period_start(F.col(DELIVERY)))
-    return trips.where(in_own_month).unionByName(BY_PICKUP_MONTH.gather(trips.where(~in_own_month)))
+    return layout.gather(trips, in_place=in_own_month if DELIVERY in trips.columns else None)
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
@@ -102,12 +100,24 @@ def unique_trips(facts: DataFrame) -> DataFrame:
 
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """The calendar dimension: one row for each day from ``first`` to ``last``, both included."""
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    return spark.range(0, (last - first).days + 1, numPartitions=1).select(
-        day.alias("date_key"),
-        F.year(day).cast("bigint").alias("year"),
-        F.month(day).cast("bigint").alias("month"),
-        F.day(day).cast("bigint").alias("day"),
-        day_name(day).alias("day_name"),
-        is_weekend(day).alias("is_weekend"),
+    days = spark.range(0, (last - first).days + 1, numPartitions=1)
+    return _with_date_parts(days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key")))
+
+
+def covering_calendar(facts: DataFrame, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+    """The calendar dimension, extended at either end as far as it takes to hold the pickup date of every fact."""
+    days = F.sequence(F.least(F.min("pickup_date"), F.lit(first)), F.greatest(F.max("pickup_date"), F.lit(last)))
+    return _with_date_parts(facts.agg(days.alias("days")).select(F.explode("days").alias("date_key")))
+
+
+def _with_date_parts(days: DataFrame) -> DataFrame:
+    day = F.col("date_key")
+    return days.withColumns(
+        {
+            "year": F.year(day).cast("bigint"),
+            "month": F.month(day).cast("bigint"),
+            "day": F.day(day).cast("bigint"),
+            "day_name": day_name(day),
+            "is_weekend": is_weekend(day),
+        }
     )

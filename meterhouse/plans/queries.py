@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import wall_time
+from meterhouse.ingest.raw import register
 from meterhouse.plans import models, zones
-from meterhouse.plans.marts import FACT_TESTS, build_marts
+from meterhouse.plans.marts import FACT_TESTS, build_marts, store_facts
 from meterhouse.quality.checks import DataTest, enforce_tests
-from meterhouse.sources.datasets import TRIP_KEY, read_input, read_trips
+from meterhouse.sources.datasets import TRIP_KEY, input_location, read_input, read_trips
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -26,15 +27,22 @@ def int_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the trip fact table, stored by pickup month."""
-    facts = models.fact_rows(models.gather_strays(read_trips(spark, data_dir)))
-    stored = Warehouse.temporary(spark).fact.replace(facts, models.BY_PICKUP_MONTH).read()
+    stored = store_facts(Warehouse.temporary(spark).fact, read_trips(spark, data_dir)).read()
     enforce_tests({"fct_trips": stored}, FACT_TESTS)
     return stored
 
 
 def build_and_test_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging, fact and calendar, and report the data tests that decide whether the run succeeds."""
-    return build_marts(Warehouse.temporary(spark), read_trips(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    register(warehouse.raw, input_location(spark, data_dir, "taxi_trips"))
+    return build_marts(warehouse)
+
+
+def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the calendar dimension, extended past its usual end until it has the pickup date of every fact trip."""
+    days = models.covering_calendar(models.trip_facts(read_trips(spark, data_dir)))
+    return Warehouse.temporary(spark).calendar.replace(days).read()
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ FIRST_FACT_YEAR = 2024
 MAX_FARE = 500
 MAX_MILES = 100
 
+# The columns that the rules look at.
+JUDGED_COLUMNS = (PICKUP, DROPOFF, "fare_amount", "trip_distance", "tip_amount")
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -8,7 +8,7 @@ from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.temporal import as_of_join, build_history, extend_history
 from meterhouse.quality.checks import DataTest, enforce_tests
 from meterhouse.sources.datasets import PICKUP
-from meterhouse.sources.scratch import checkpoint
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import VersionedTable
 
 ZONE_KEY = ["location_id"]
@@ -53,10 +53,10 @@ def revenue_by_zone_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     first, so that the as-of join sees those sums and not the trips.
     """
     zone = "pu_location_id"
-    versions = checkpoint(history.select(F.col("location_id").alias(zone), "valid_from", "borough", "zone_name"))
+    versions = materialize(history.select(F.col("location_id").alias(zone), "valid_from", "borough", "zone_name"))
     change_days = versions.select(zone, day_of(F.col("valid_from")).alias("pickup_date"), F.lit(True).alias("changed"))
     moment = F.when(F.col("changed"), F.col(PICKUP)).otherwise(F.col("pickup_date").cast("timestamp_ntz"))
-    sums = checkpoint(
+    sums = materialize(
         lookup_join(facts, change_days.distinct(), [zone, "pickup_date"])
         .groupBy(zone, moment.alias("moment"))
         .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))

@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 5_000
 
 
 def row_counts(spark: SparkSession, layers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Count the rows that each named reader gives. One that fails is reported with its ``error``, and the rest go on."""
+    """Count the rows of each named reader. One that fails is reported with its ``error``, and the rest go on."""
     outcomes = []
     for layer, read in layers.items():
         try:

@@ -134,5 +134,5 @@ def trim_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the reissued deliveries with their originals row by row, and list every difference."""
     reissued = read_input(spark, data_dir, "reissued_trips")
-    was_reissued = F.col(DELIVERY).isin(sorted(BY_DELIVERY.row_counts(reissued)))
+    was_reissued = BY_DELIVERY.within(BY_DELIVERY.row_counts(reissued).keys())
     return differences(read_trips(spark, data_dir).where(was_reissued), reissued)

@@ -62,10 +62,11 @@ def metric_cube(facts: DataFrame, metric_names: Sequence[str], dimensions: Seque
         .agg(F.count("*").alias("_trips"), *(F.sum(F.expr(metric.term)).alias(name) for name, metric in chosen))
     )
     subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    return (sums.cube(*dimensions) if dimensions else sums).agg(
+    cube = (sums.cube(*dimensions) if dimensions else sums).agg(
         F.coalesce(F.nullif(subset, F.lit("")), F.lit("total")).alias("grouped_by"),
         *(metric.value(F.sum(name), F.sum("_trips")).alias(name) for name, metric in chosen),
-    ).select("grouped_by", *dimensions, *metric_names)
+    )
+    return cube.select("grouped_by", *dimensions, *metric_names)
 
 
 def _named(names: Sequence[str]) -> list[tuple[str, Metric]]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.ingest.deliveries import export_deliveries
+from meterhouse.ingest.deliveries import offered_deliveries
 from meterhouse.ingest.landing import LandingArea
 from meterhouse.plans.models import BY_DELIVERY, calendar, trip_facts
 from meterhouse.reports import demand, hourly, tipping
@@ -39,8 +39,8 @@ def incremental_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each delivery from landing through tested marts to a published hourly report, and return all editions."""
     run = RunFolder(spark)
-    source, periods = export_deliveries(read_trips(spark, data_dir), run / "source")
-    return deliver_and_report(LandingArea(run / "landing"), Warehouse(run / "warehouse"), source, periods).read()
+    with offered_deliveries(read_trips(spark, data_dir)) as (source, periods):
+        return deliver_and_report(LandingArea(run / "landing"), Warehouse(run / "warehouse"), source, periods).read()
 
 
 def metrics_by(

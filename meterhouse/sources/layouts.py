@@ -1,5 +1,6 @@
 """How a table's rows are split into folders. Readers and writers never see a partition column."""
 
+from collections.abc import Mapping, Set
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Literal
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import day_of, month_of
 
+# How many partitions one task writes side by side. A task with rows of more than these sorts the rest first.
+MAX_OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,19 +50,32 @@ class Layout:
         counts = rows.groupBy(self.partition().alias("name")).count()
         return dict(counts.selectExpr("CAST(name AS string)", "count").collect())
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def within(self, partitions: Set[str | None]) -> Column:
+        """Whether a row falls in one of the named partitions; never null."""
+        names = sorted(partitions - {None})
+        if self.by_time:
+            value, names = self.partition(), [F.lit(name).cast("date") for name in names]
+        else:
+            # Comparing the column itself lets the scan skip row groups by their statistics.
+            value = F.col(self.column).cast("string")
+        is_named = value.isNotNull() & value.isin(names)
+        return is_named | self.partition().isNull() if None in partitions else is_named
+
+    def in_bulk(self, sizes: Mapping[str | None, int]) -> Column:
+        """Whether a row falls in one of the few largest partitions, going by their ``sizes`` in rows or bytes."""
+        total = sum(sizes.values())
+        return self.within({name for name, size in sizes.items() if size * MAX_OPEN_FILES > total})
+
+    def gather(self, rows: DataFrame, in_place: Column | None = None) -> DataFrame:
         """Shuffle the rows of each partition together, so that writing them leaves few files.
 
-        A large partition is spread over as many tasks as its size needs.
+        A large partition is spread over as many tasks as its size needs. Rows that meet the condition ``in_place``,
+        which must never be null, are spared the shuffle at the price of a second scan.
         """
+        if in_place is not None:
+            return rows.where(in_place).unionByName(self.gather(rows.where(~in_place)))
         return rows.withColumn(self.label, self.partition()).hint("rebalance", self.label).drop(self.label)
 
-    def within(self, partitions: set[str | None]) -> Column:
-        """Whether a row falls in one of the named partitions; never null."""
-        names = [F.lit(name).cast("date" if self.by_time else "string") for name in sorted(partitions - {None})]
-        partition = self.partition()
-        return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(names))
-
     def overlaps(self, partition: str | None, start: datetime, end: datetime) -> bool:
         """Whether a time partition has any moment at or after ``start`` and before ``end``."""
         first = start.date().replace(day=1) if self.grain == "month" else start.date()

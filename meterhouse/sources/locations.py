@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._to_hadoop(self._path)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._to_hadoop(self._path)).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._to_hadoop(self._path))
@@ -57,6 +62,15 @@ class Location:
         self._fs.deleteOnExit(self._to_hadoop(str(folder)))
         return folder
 
+    @contextmanager
+    def short_lived_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a child folder with a name never used before, and remove it when the ``with`` block ends."""
+        folder = self.make_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._to_hadoop(str(folder)), True)
+
     def move_to(self, target: Location) -> None:
         """Give this file or folder another name. Raises ``FileExistsError`` rather than replace anything."""
         if not target.exists() and self._fs.rename(self._to_hadoop(self._path), self._to_hadoop(str(target))):

@@ -1,6 +1,7 @@
 """Working space on storage that every executor shares, so that losing an executor loses nothing."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +11,42 @@ from meterhouse.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PREFIX = "meterhouse"
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> Location:
     """The folder that the session names for checkpoints. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="meterhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return Location(spark, folder or tempfile.gettempdir())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder, and return that table.
+
+    This cuts their lineage. It also gives Spark their true size, by which it decides whether to broadcast them.
+    """
+    spark = rows.sparkSession
+    table = str(RunFolder(spark) / "rows")
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, which also cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def working_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder in the shared folder that lasts for one ``with`` block."""
+    return shared_folder(spark).short_lived_folder(_PREFIX)
 
 
 class RunFolder:
     """A new folder in the shared folder, for what one run writes. It lasts as long as the Spark application.
 
-    Everything in it was made by this run, which makes it the only place where the library deletes data files.
+    Everything in it was made by this run, which is why the library may delete data files here and nowhere else.
     """
 
     def __init__(self, spark: SparkSession):
-        self.location = Location(spark, shared_folder(spark)).make_temporary_folder("meterhouse")
+        self.location = shared_folder(spark).make_temporary_folder(_PREFIX)
 
     def __truediv__(self, name: str) -> Location:
         return self.location / name

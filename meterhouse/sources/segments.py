@@ -16,13 +16,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from meterhouse.functions.paths import folder_of
 from meterhouse.sources.files import list_files
 from meterhouse.sources.frames import small_frame, union_all
-from meterhouse.sources.layouts import Layout
+from meterhouse.sources.layouts import MAX_OPEN_FILES, Layout
 from meterhouse.sources.locations import Location
 
 FILE_URI = "_file_uri"
 ROW_IN_FILE = "_row_in_file"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Spark counts every file as several megabytes when it splits a scan, so many tiny folders would crowd the large files
+# into a few tasks. Folders below this size get a scan of their own.
+_TINY_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,7 @@ class Segment:
         path: The folder. It may lie outside the table, as a landed delivery does.
         layout: The layout it was written under, if any.
         partition: Its partition in that layout.
+        size_bytes: The size of its files, if the table wrote them.
         version: The table version that added it; ``None`` while it is only staged.
         stored_names: For each column renamed or added since, its present name and its name in these files, if any.
         retired_files: The URIs of those of its files whose rows have been rewritten elsewhere.
@@ -41,13 +47,20 @@ class Segment:
     path: str
     layout: Layout | None = None
     partition: str | None = None
+    size_bytes: int | None = None
     version: int | None = None
     stored_names: tuple[tuple[str, str | None], ...] = ()
     retired_files: tuple[str, ...] = ()
 
 
 def write_partitioned(rows: DataFrame, folder: Location, layouts: Sequence[Layout], columns: Sequence[str]) -> None:
-    """Write ``columns`` of ``rows`` to a new folder, with one level of subfolders for each layout."""
+    """Write ``columns`` of ``rows`` to a new folder, with one level of subfolders for each layout.
+
+    By default Spark sorts all rows by partition first. That is switched off, unless the session has its own choice.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
     rows = rows.select(*columns, *(layout.partition().alias(layout.label) for layout in layouts))
     rows.write.partitionBy(*(layout.label for layout in layouts)).parquet(str(folder))
 
@@ -61,9 +74,8 @@ def partition_folders(folder: Location, layout: Layout) -> dict[str | None, Loca
 
 def segments_in(folder: Location, layout: Layout | None) -> list[Segment]:
     """The segments that a finished write left in ``folder``."""
-    if layout is None:
-        return [Segment(str(folder))]
-    return [Segment(str(location), layout, name) for name, location in partition_folders(folder, layout).items()]
+    places = partition_folders(folder, layout) if layout else {None: folder}
+    return [Segment(str(place), layout, name, place.size_bytes()) for name, place in places.items()]
 
 
 def read_segments(
@@ -75,7 +87,8 @@ def read_segments(
     """
     alike = defaultdict(list)
     for segment in segments:
-        alike[segment.stored_names, bool(segment.retired_files)].append(segment)
+        is_tiny = segment.size_bytes is not None and segment.size_bytes < _TINY_BYTES
+        alike[segment.stored_names, bool(segment.retired_files), is_tiny].append(segment)
     if not alike:
         extra = [StructField(FILE_URI, StringType()), StructField(ROW_IN_FILE, LongType())] if with_file else []
         return small_frame(spark, [], StructType([*schema.toNullable(), *extra]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -55,6 +56,15 @@ class Snapshot:
         """The segments that this commit brought."""
         return [segment for segment in self.segments if segment.version == self.version]
 
+    @property
+    def partition_bytes(self) -> Counter[str | None]:
+        """Roughly how large each partition of the present layout is; retired files still count."""
+        sizes = Counter()
+        for segment in self.segments:
+            if segment.layout == self.layout:
+                sizes[segment.partition] += segment.size_bytes or 0
+        return sizes
+
 
 class SnapshotLog:
     """The snapshots stored in one folder. Its files are only ever added, never changed or removed."""

@@ -1,6 +1,7 @@
 """Streams of arriving Parquet files, and replaying a stored table as such a stream."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.locations import Location
-from meterhouse.sources.segments import partition_folders, write_partitioned
+from meterhouse.sources.segments import Segment, partition_folders, write_partitioned
 from meterhouse.sources.tables import VersionedTable
 
 
@@ -36,16 +37,23 @@ class FileStream:
         return reader.option("maxFileAge", "36500d").parquet(str(self.inbox))
 
     def start(self, rows: DataFrame, output_mode: str, write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each micro-batch of ``rows`` to ``write_batch``, one at a time. After a crash the last one comes again."""
+        """Pass each micro-batch of ``rows`` to ``write_batch``, one at a time. After a crash the last comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", str(self.checkpoint))
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
-    def append_once(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-        """Append the rows of a micro-batch, unless the table has them: the batch's id is committed together with them."""
-        bookmark = f"last_batch:{self.checkpoint}"
-        if table.snapshot().progress.get(bookmark, -1) < batch_id:
-            table.append(rows, progress={bookmark: batch_id})
+    def commit_once(self, table: VersionedTable, staged: Sequence[Segment], batch_id: int) -> None:
+        """Append what a micro-batch staged, unless the table has that batch: its id is committed with the rows.
+
+        A job that has lost its checkpoint reads all files again. That would double the table, so it is refused.
+        """
+        base, bookmark = table.snapshot(), f"stream:{self.checkpoint}"
+        query_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
+        fed_by, last_batch_id = base.progress.get(bookmark, (query_id, -1))
+        if fed_by != query_id:
+            raise RuntimeError(f"{self.checkpoint} is not the checkpoint that {table.name} was fed from")
+        if last_batch_id < batch_id:
+            table.commit("append", base, add=staged, progress={bookmark: (query_id, batch_id)})
 
 
 class Replay:

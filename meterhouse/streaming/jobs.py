@@ -16,10 +16,8 @@ from meterhouse.plans.models import BY_PICKUP_MONTH, fact_rows, gather_strays, s
 from meterhouse.quality.checks import enforce_tests
 from meterhouse.quality.monitors import rejection_rates
 from meterhouse.reports.metrics import metrics
-from meterhouse.sources.datasets import DELIVERY, PICKUP, TRIP_KEY
+from meterhouse.sources.datasets import DELIVERY, PICKUP
 from meterhouse.sources.layouts import Layout
-from meterhouse.sources.scratch import checkpoint
-from meterhouse.sources.segments import read_segments
 from meterhouse.sources.tables import VersionedTable
 from meterhouse.streaming.arrivals import FileStream
 
@@ -34,10 +32,12 @@ def start_mart_refresh(deliveries: FileStream, staging: VersionedTable, fact: Ve
     fact.create(fact_rows(staged).schema.toNullable(), BY_PICKUP_MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        deliveries.append_once(staging, gather_strays(batch), batch_id)
-        new_in_staging = staging.read_last_write()
-        deliveries.append_once(fact, fact_rows(new_in_staging), batch_id)
-        enforce_tests(trip_models(new_in_staging, fact.read_last_write()), TRIP_TESTS)
+        for_staging = staging.stage(gather_strays(batch))
+        new_trips = staging.read_staged(for_staging)
+        for_fact = fact.stage(fact_rows(new_trips))
+        deliveries.commit_once(staging, for_staging, batch_id)
+        deliveries.commit_once(fact, for_fact, batch_id)
+        enforce_tests(trip_models(new_trips, fact.read_staged(for_fact)), TRIP_TESTS)
 
     return deliveries.start(staged, "append", refresh)
 
@@ -54,14 +54,16 @@ def start_deduplication(
     table.create(staged.schema.toNullable(), layout)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = unseen_rows(table, batch)
-        deliveries.append_once(table, unseen, batch_id)
+        deliveries.commit_once(table, table.stage(unseen_rows(table, batch, layout)), batch_id)
 
     return deliveries.start(staged, "append", append_unseen)
 
 
 def start_change_merge(feed: FileStream, trips: VersionedTable, applied: VersionedTable) -> StreamingQuery:
-    """Apply arriving upserts and deletes to a stored table of trips, however late or often they come."""
+    """Apply arriving upserts and deletes to a stored table of trips, however late or often they come.
+
+    The state is the table ``applied``, which keeps the changes that took effect.
+    """
     return feed.start(feed.read(), "append", lambda changes, _batch_id: apply_changes(trips, applied, changes))
 
 

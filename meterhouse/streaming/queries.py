@@ -1,11 +1,15 @@
 """The streaming jobs, run over a dataset folder that is replayed as arriving files, with restarts in between."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays, trip_facts
+from meterhouse.plans.rules import JUDGED_COLUMNS
 from meterhouse.sources.datasets import DELIVERY, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA, read_input, read_trips
-from meterhouse.sources.scratch import RunFolder
+from meterhouse.sources.scratch import RunFolder, working_folder
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import jobs
 from meterhouse.streaming.arrivals import FileStream, Replay
@@ -13,55 +17,57 @@ from meterhouse.streaming.arrivals import FileStream, Replay
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh staging and fact as deliveries arrive, stopping after the first and restarting for the rest."""
-    replay, deliveries = _replay(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA)
     warehouse = Warehouse.temporary(spark)
-    for arrivals in (1, len(replay.waiting)):
-        replay.release(arrivals)
-        jobs.start_mart_refresh(deliveries, warehouse.staging, warehouse.fact).awaitTermination()
+    with _replayed(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
+        for arrivals in (1, len(replay.waiting)):
+            replay.release(arrivals)
+            jobs.start_mart_refresh(deliveries, warehouse.staging, warehouse.fact).awaitTermination()
     return warehouse.fact.read()
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage arriving trips so that rows sent twice, even in a later delivery, are written once."""
-    replay, deliveries = _replay(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA)
     table = Warehouse.temporary(spark).table("staging.distinct_trips")
-    replay.run(lambda: jobs.start_deduplication(deliveries, table))
+    with _replayed(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
+        replay.run(lambda: jobs.start_deduplication(deliveries, table))
     return table.read()
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips, revenue and tips per clock hour and pickup borough current as deliveries arrive."""
-    replay, deliveries = _replay(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA)
+    trips = read_trips(spark, data_dir).select(DELIVERY, "pu_location_id", *JUDGED_COLUMNS)
     zones = read_input(spark, data_dir, "taxi_zones")
     table = Warehouse.temporary(spark).table("reports.hourly_windows")
-    replay.run(lambda: jobs.start_hourly_windows(deliveries, zones, table))
+    with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
+        replay.run(lambda: jobs.start_hourly_windows(deliveries, zones, table))
     return table.read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch row counts and rejection rates per delivery and vendor as files arrive, and flag a vendor gone bad."""
-    replay, deliveries = _replay(read_trips(spark, data_dir), F.col(DELIVERY), RAW_TRIP_SCHEMA)
+    trips = read_trips(spark, data_dir).select(DELIVERY, "vendor_id", *JUDGED_COLUMNS)
     table = Warehouse.temporary(spark).table("audit.load_monitor")
-    replay.run(lambda: jobs.start_load_monitor(deliveries, table))
+    with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
+        replay.run(lambda: jobs.start_load_monitor(deliveries, table))
     return table.read()
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Apply the feed of corrections and deletions to the stored trips as it arrives, and return those trips."""
-    changes = read_input(spark, data_dir, "trip_changes")
-    replay, feed = _replay(changes, _stretch_of_feed(changes, arrivals), TRIP_CHANGE_SCHEMA)
+    changes, warehouse = read_input(spark, data_dir, "trip_changes"), Warehouse.temporary(spark)
+    trips, applied = warehouse.table("marts.current_trips"), warehouse.table("audit.applied_changes")
     trip_columns = changes.drop("change_id", "changed_at", "change_type").columns
-    valid = trip_facts(gather_strays(read_trips(spark, data_dir))).select(*trip_columns)
-    warehouse = Warehouse.temporary(spark)
-    trips = warehouse.table("marts.current_trips").replace(valid, BY_PICKUP_MONTH)
-    replay.run(lambda: jobs.start_change_merge(feed, trips, warehouse.table("audit.applied_changes")))
+    trips.replace(trip_facts(gather_strays(read_trips(spark, data_dir))).select(*trip_columns), BY_PICKUP_MONTH)
+    with _replayed(changes, _stretch_of_feed(changes, arrivals), TRIP_CHANGE_SCHEMA) as (replay, feed):
+        replay.run(lambda: jobs.start_change_merge(feed, trips, applied))
     return trips.read()
 
 
-def _replay(rows: DataFrame, arrival: Column, schema: str) -> tuple[Replay, FileStream]:
-    run = RunFolder(rows.sparkSession)
-    replay = Replay(rows, arrival, run.location)
-    return replay, FileStream(replay.inbox, schema, run / "checkpoint")
+@contextmanager
+def _replayed(rows: DataFrame, arrival: Column, schema: str) -> Iterator[tuple[Replay, FileStream]]:
+    with working_folder(rows.sparkSession) as folder:
+        replay = Replay(rows, arrival, folder)
+        yield replay, FileStream(replay.inbox, schema, RunFolder(rows.sparkSession) / "checkpoint")
 
 
 def _stretch_of_feed(changes: DataFrame, stretches: int) -> Column:
