@@ -1,6 +1,5 @@
 """The scheduled upkeep of a stored table: compaction, expiry of old versions, and finding the files no one needs."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,7 +13,6 @@ from meterhouse.lifecycle.inspection import partition_sizes
 from meterhouse.sources.files import list_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.scratch import RunFolder
-from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable, utc_now
 
 
@@ -59,26 +57,25 @@ def maintain(
     runs = VersionedTable(table.location / "maintenance" / "runs").create(changes.schema.toNullable())
     runs.append(changes)
 
-    expired = expire_versions(table, now - policy.retention)
+    expire_versions(table, now - policy.retention)
     removable = VersionedTable(table.location / "maintenance" / "removable_files")
-    removable.replace(removable_files(table, expired, now - policy.min_orphan_age).hint("rebalance"))
+    removable.replace(removable_files(table, now - policy.min_orphan_age).hint("rebalance"))
     if owner:
         owner.remove(removable.read())
     return MaintenanceReport(runs.read_last_write(), removable.read())
 
 
-def expire_versions(table: VersionedTable, cutoff: datetime) -> list[Snapshot]:
-    """Expire the versions committed before ``cutoff``, except the current one, and return their snapshots."""
-    expired = [snapshot for snapshot in table.history()[:-1] if snapshot.committed_at < cutoff]
-    for snapshot in expired:
-        table.log.expire(snapshot.version)
-    return expired
+def expire_versions(table: VersionedTable, cutoff: datetime) -> None:
+    """Expire the versions committed before ``cutoff``, except the current one."""
+    for snapshot in table.history()[:-1]:
+        if snapshot.committed_at < cutoff:
+            table.log.expire(snapshot.version)
 
 
-def removable_files(table: VersionedTable, expired: Sequence[Snapshot], orphans_before: datetime) -> DataFrame:
+def removable_files(table: VersionedTable, orphans_before: datetime) -> DataFrame:
     """The files in the table's own data folder that no readable version uses, each with its ``reason``.
 
-    The reason is ``expired`` for files in the folders of the ``expired`` snapshots. Any others are an ``orphan``, and
+    The reason is ``expired`` for files in the folders of expired versions. Any others are an ``orphan``, and
     are listed only if they were last changed before ``orphans_before``. Landed files lie elsewhere and never appear.
     """
     spark = table.spark
@@ -86,7 +83,7 @@ def removable_files(table: VersionedTable, expired: Sequence[Snapshot], orphans_
     for segment in {segment for snapshot in table.history() for segment in snapshot.segments}:
         retired = set(segment.retired_files)
         unused_by_all[segment.path] = unused_by_all.get(segment.path, retired) & retired
-    once_used = {segment.path for snapshot in expired for segment in snapshot.segments}
+    once_used = {segment.path for snapshot in table.log.expired() for segment in snapshot.segments}
     folders = small_frame(
         spark,
         [(path, path in unused_by_all, path in once_used) for path in once_used | unused_by_all.keys()],

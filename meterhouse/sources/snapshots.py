@@ -105,6 +105,10 @@ class SnapshotLog:
             if name.endswith(".json") and name not in expired:
                 yield _decode((self._folder / name).read_text())
 
+    def expired(self) -> Iterator[Snapshot]:
+        """The snapshots that have expired. Their files may be gone."""
+        return (_decode((self._folder / name).read_text()) for name in self._expired.names())
+
     def add(self, snapshot: Snapshot) -> None:
         """Store a snapshot, which makes it visible to readers all at once."""
         try:

@@ -47,7 +47,7 @@ class FileStream:
 
         A job that has lost its checkpoint reads all files again. That would double the table, so it is refused.
         """
-        base, bookmark = table.snapshot(), f"stream:{self.checkpoint}"
+        base, bookmark = table.snapshot(), f"stream:{self.inbox}"
         query_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
         fed_by, last_batch_id = base.progress.get(bookmark, (query_id, -1))
         if fed_by != query_id:

@@ -1,14 +1,19 @@
+"""Sessions, datasets and empty tables for the tests."""
+
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from meterhouse.ingest.deliveries import DeliverySource
+from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_RETIRED_FILES
 from meterhouse.session import get_session
 from meterhouse.sources.locations import Location
 from meterhouse.sources.tables import VersionedTable
 from meterhouse.sources.warehouse import Warehouse
+from tests.builders import local_path, trip, trips
 from tests.odd_dataset import write_empty_dataset, write_odd_dataset
 
 
@@ -18,7 +23,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -26,45 +32,31 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
-def configure(spark) -> Iterator:
-    """A function that changes settings of the session for one test."""
-    changed = set()
-
-    def apply(settings: dict[str, object]) -> None:
-        changed.update(settings)
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name in changed:
-        spark.conf.unset(name)
-
-
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+def cramped_spark(spark) -> SparkSession:
+    """A session whose limits are so low that a few rows take the paths meant for very large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(MAX_GROUP_ROWS.setting, 4)
+    session.conf.set(MAX_BROADCAST_ROWS.setting, 1)
+    session.conf.set(MAX_RETIRED_FILES.setting, 0)
+    return session
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_empty_dataset(tmp_path_factory.mktemp("empty"))
+def datasets(tmp_path_factory) -> dict[str, str]:
+    """The folders of a realistic dataset, of one made of edge cases, and of one without rows."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": write_odd_dataset(tmp_path_factory.mktemp("odd")),
+        "empty": write_empty_dataset(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request) -> str:
-    """Each dataset in turn: a realistic one, one made of edge cases, and one without rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request, datasets) -> str:
+    """Each dataset in turn."""
+    return datasets[request.param]
 
 
 @pytest.fixture
@@ -73,6 +65,17 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "a b+c%20"))
 
 
+@pytest.fixture
+def source(spark, folder) -> DeliverySource:
+    """One file each for January and February 2025, holding one trip with a fare of 10 and of 20."""
+    drop = local_path(folder / "drop")
+    drop.mkdir(parents=True)
+    for month in (1, 2):
+        delivery = trips(spark, trip(f"2025-0{month}-15 10:00", fare_amount=10.0 * month))
+        pq.write_table(delivery.toArrow(), drop / f"trips_2025-0{month}.parquet")
+    return DeliverySource(str(folder / "drop/trips_{period}.parquet"))
+
+
 @pytest.fixture
 def warehouse(folder) -> Warehouse:
     return Warehouse(folder / "warehouse")

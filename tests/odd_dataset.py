@@ -53,7 +53,7 @@ TEXT_NUMBERS = [
     *["2.50", "-0.123456789", "1234567890", "1.", ".5", "+1", "1e3", "NaN", "N/A", "1,5", "$3", "１２", "\t1", "1\n"],
     "9" * 5000,
 ]
-UNREADABLE_BODIES = ["", " ", "null", "{}", '"x"', "[1]", '["x", null]', '[["x"]]', '["x"', "['x']", '["x"] y', '["x",]']
+UNREADABLE_BODIES = ["", " ", "null", "{}", '"x"', "[1]", '["x",null]', '[["x"]]', '["x"', "['x']", '["x"] y', '["x",]']
 
 
 def write_odd_dataset(folder: Path, seed: int = 7) -> str:
@@ -73,7 +73,8 @@ def write_empty_dataset(folder: Path) -> str:
 def _tables(random: Random) -> dict[str, pa.Table]:
     trips = pa.concat_tables([_trips(random, 700, ["2025-01", "2025-03"]), _clean_trips(random, "2025-02")])
     trips = pa.concat_tables([trips, trips.slice(0, 80), _delivered_in(trips.slice(40, 80), "2025-03")])
-    reissued = pa.concat_tables([_delivered_in(trips.slice(0, 12), "2025-03"), _trips(random, 9, ["2025-03", "2025-06"])])
+    unchanged = _delivered_in(trips.slice(0, 12), "2025-03")
+    reissued = pa.concat_tables([unchanged, _trips(random, 9, ["2025-03", "2025-06"])])
     paths = _paths()
     snapshots = _snapshots(random)
     return {
@@ -159,7 +160,7 @@ def _archive(random: Random) -> pa.Table:
         "trip_distance": pa.array(random.choices([None, 0.1, 4.81], k=60), pa.float32()),
         "meter_note": pa.array(random.choices([None, "one\ntwo" * 500], k=60), TEXT),
     }
-    names = {"tpep_pickup_datetime": "pickup_datetime", "tpep_dropoff_datetime": "dropoff_datetime", "extra": "surcharge"}
+    names = {f"tpep_{end}_datetime": f"{end}_datetime" for end in ("pickup", "dropoff")} | {"extra": "surcharge"}
     kept = trips.drop_columns(["rate_code", "store_and_fwd_flag", "congestion_surcharge"])
     return _with_columns(kept, older).rename_columns(names)
 
@@ -226,7 +227,8 @@ def _paths() -> list[str]:
         "year=2023/month=1/f.parquet",
         'g\n"h".parquet',
     ]
-    owned = [*(f"data/{number}.parquet" for number in range(9)), "metadata/1.metadata.json", "metadata/s.avro", "metadata"]
+    owned = [f"data/{number}.parquet" for number in range(9)]
+    owned += ["metadata/1.metadata.json", "metadata/s.avro", "metadata"]
     registered = TABLES + [f"broken.t{number}" for number in range(len(UNREADABLE_BODIES))]
     return [
         *(f"landing/{table}/{name}" for table in TABLES for name in landed),

@@ -1,6 +1,11 @@
 """Every query that has a SQL statement beside it gives that statement's result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from meterhouse.registry import named_queries
 from meterhouse.sqltext import has_sql, load_sql
@@ -8,7 +13,50 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 
+# These queries take another path once a group or a set of keys outgrows a limit.
+SIZE_DEPENDENT = (
+    "catalog.expire_snapshots",
+    "catalog.snapshot_lineage",
+    "catalog.storage_growth",
+    "catalog.table_history",
+    "catalog.version_files",
+    "lifecycle.delete_voided_trips",
+    "lifecycle.merge_upsert_trips",
+    "plans.trips_by_zone_version",
+    "streaming.stream_dedupe_trips",
+    "streaming.stream_merge_changes",
+)
+
+
+class Case(NamedTuple):
+    query: str
+    dataset: str
+    session: str = "usual"
+
+
+CASES = [
+    *(Case(query, "odd", "cramped") for query in SIZE_DEPENDENT),
+    *(Case(query, dataset) for dataset in ("sample", "odd", "empty") for query in filter(has_sql, QUERIES)),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cramped_spark, datasets) -> Iterator[dict[Case, Future]]:
+    """The selected cases, run several at a time because each is a string of jobs too small to fill the cores."""
+    sessions = {"usual": spark, "cramped": cramped_spark}
+    # Two streams that start at the same moment would both try to set up the session's callbacks.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+
+    def compare(case: Case) -> None:
+        data_dir = datasets[case.dataset]
+        assert_matches_sql(QUERIES[case.query](sessions[case.session], data_dir), load_sql(case.query), data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
