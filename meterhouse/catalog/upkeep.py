@@ -9,6 +9,7 @@ from meterhouse.catalog.commits import TABLE, TABLE_FILE, CommitLog
 from meterhouse.functions.wallclock import wall_time
 from meterhouse.lifecycle.compaction import SMALL_FILES_PER_TARGET, TARGET_FILE_BYTES
 from meterhouse.operators.joins import lookup_join
+from meterhouse.sources.scratch import materialize
 
 
 def expired_snapshots(log: CommitLog, now: datetime, retention: timedelta) -> DataFrame:
@@ -30,7 +31,7 @@ def expired_files(log: CommitLog, now: datetime, retention: timedelta) -> DataFr
     timeline = log.order.reversed().with_running_sums(log.snapshots, TABLE, {"protected_onward": protected})
     timeline = log.order.with_previous(timeline, TABLE, "earlier", ["version_no"])
     spans = log.file_order.with_next(log.events(timeline), TABLE_FILE, "ending", ["protected_onward", "earlier"])
-    files = (
+    files = materialize(
         spans.where("is_add")
         .groupBy(*TABLE_FILE)
         .agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import is_finite
 from meterhouse.functions.wallclock import is_weekend
+from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.regression import least_squares
 from meterhouse.sources.scratch import materialize
 
@@ -40,7 +41,8 @@ def with_tip_probability(training: DataFrame, trips: DataFrame) -> DataFrame:
     """Add to ``trips`` the ``tip_probability`` that a logistic regression learns from ``tipped`` in ``training``.
 
     All traits are categories, so the training trips are first counted per combination of traits. The solver then
-    iterates over those counts, whose number hardly grows with the trips. Without training trips the answer is 0.5.
+    iterates over those counts, whose number hardly grows with the trips, and each combination is scored only once.
+    Without training trips the answer is 0.5.
     """
     traits = _traits()
     counts = materialize(training.withColumns(traits).groupBy(*traits, F.col("tipped").cast("double")).count())
@@ -54,8 +56,11 @@ def with_tip_probability(training: DataFrame, trips: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         labelCol="tipped", weightCol="count", family="binomial", regParam=penalty, standardization=False, tol=1e-4
     )
-    scored = Pipeline(stages=[encoder, regression]).fit(counts).transform(trips.withColumns(traits))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
+    model = Pipeline(stages=[encoder, regression]).fit(counts)
+
+    described, probability = trips.withColumns(traits), vector_to_array("probability")[1].alias("tip_probability")
+    scores = materialize(model.transform(described.select(names).distinct()).select(*names, probability))
+    return lookup_join(described, scores, names, nulls_match=True).drop(*names)
 
 
 def _traits() -> dict[str, Column]:

@@ -1,16 +1,19 @@
 """Comparing a batch with a stored table, at a cost that follows the batch rather than the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS
-from meterhouse.sources.layouts import Layout
+from meterhouse.sources.layouts import Layout, bulk_partitions
 from meterhouse.sources.segments import read_segments
 from meterhouse.sources.tables import VersionedTable
 
+# Thinning out a stored partition pays if it has at least this many bytes for each row that the batch has of it.
+_WORTHWHILE_BYTES_PER_ROW = 100
+
 
 def possible_matches(
     table: VersionedTable, batch: DataFrame, on: Sequence[str], layout: Layout, batch_sizes: Mapping[str | None, int]
@@ -22,15 +25,12 @@ def possible_matches(
     rows, of which at most ``MAX_BROADCAST_ROWS`` are broadcast. The rest are returned whole.
     """
     spark, snapshot = batch.sparkSession, table.snapshot()
-    smallest_first, limit = sorted(batch_sizes, key=batch_sizes.get), MAX_BROADCAST_ROWS.of(spark)
-    totals = accumulate(map(batch_sizes.get, smallest_first))
-    sparse = {partition for partition, total in zip(smallest_first, totals, strict=True) if total <= limit}
+    sparse = _worth_thinning(batch_sizes, snapshot.partition_bytes, MAX_BROADCAST_ROWS.of(spark))
     dense = batch_sizes.keys() - sparse
 
     whole = [segment for segment in snapshot.segments if segment.layout != layout or segment.partition in dense]
     sifted = [segment for segment in snapshot.segments if segment.layout == layout and segment.partition in sparse]
-    late = batch.where(layout.within({segment.partition for segment in sifted}))
-    hashes = F.broadcast(late.select(F.xxhash64(*on).alias("_hash")).distinct())
+    hashes = F.broadcast(batch.where(layout.within(sparse)).select(F.xxhash64(*on).alias("_hash")).distinct())
     thinned = read_segments(spark, sifted, snapshot.schema).join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
     return read_segments(spark, whole, snapshot.schema).unionByName(thinned)
 
@@ -38,11 +38,27 @@ def possible_matches(
 def unseen_rows(table: VersionedTable, batch: DataFrame, layout: Layout) -> DataFrame:
     """The distinct rows of ``batch`` that the table does not hold, arranged to be written under ``layout``.
 
-    Null equals null, NaN equals NaN and 0.0 equals -0.0. This is one aggregation, so a row that is sent very many times
-    is reduced before the shuffle.
+    Null equals null, NaN equals NaN and 0.0 equals -0.0. Rows are compared by aggregating them, so one that is sent
+    very many times is reduced before the shuffle.
     """
     sizes = layout.row_counts(batch)
-    stored = possible_matches(table, batch, batch.columns, layout, sizes).withColumn("_stored", F.lit(True))
-    both = batch.withColumn("_stored", F.lit(False)).unionByName(stored)
-    unseen = both.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored")
-    return layout.gather(unseen.drop("_stored"), in_place=layout.in_bulk(sizes))
+
+    def unseen_in(partitions: Set[str | None]) -> DataFrame:
+        rows = batch.where(layout.within(partitions))
+        stored = possible_matches(table, rows, batch.columns, layout, {name: sizes[name] for name in partitions})
+        both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+        distinct = both.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored"))
+        return distinct.where("NOT _stored").drop("_stored")
+
+    bulk = bulk_partitions(sizes)
+    return layout.gather(unseen_in(sizes.keys() - bulk)).unionByName(unseen_in(bulk))
+
+
+def _worth_thinning(
+    batch_sizes: Mapping[str | None, int], stored_bytes: Mapping[str | None, int], max_rows: int
+) -> set[str | None]:
+    """The partitions that the table has far more of than the batch, as many as ``max_rows`` of the batch cover."""
+    lopsided = [name for name, rows in batch_sizes.items() if stored_bytes[name] >= rows * _WORTHWHILE_BYTES_PER_ROW]
+    lopsided.sort(key=batch_sizes.get)
+    totals = accumulate(map(batch_sizes.get, lopsided))
+    return {name for name, total in zip(lopsided, totals, strict=True) if total <= max_rows}

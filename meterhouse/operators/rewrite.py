@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.paths import uri_to_path
 from meterhouse.operators.joins import broadcast_if_few, lookup_join
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_RETIRED_FILES
-from meterhouse.sources.layouts import Layout
+from meterhouse.sources.layouts import Layout, bulk_partitions
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.segments import FILE_URI, ROW_IN_FILE, Segment, is_one_of, read_segments, segment_path
 from meterhouse.sources.snapshots import Snapshot
@@ -64,7 +64,7 @@ def replace_keys(table: VersionedTable, keys: DataFrame, staged: Sequence[Segmen
         return table.commit(operation, base, add=staged) if staged else base
     survivors = lookup_join(taken.rows, keys, on, "left_anti")
     if base.layout and key_count > MAX_BROADCAST_ROWS.of(table.spark):
-        survivors = base.layout.gather(survivors, in_place=base.layout.in_bulk(base.partition_bytes))
+        survivors = base.layout.gather(survivors, in_place=base.layout.within(bulk_partitions(base.partition_bytes)))
     return table.commit(operation, base, add=[*table.stage(survivors), *staged], keep=taken.rest)
 
 

@@ -94,7 +94,8 @@ def unique_trips(facts: DataFrame) -> DataFrame:
     preference = [DELIVERY, "fare_amount", "tip_amount", "trip_distance", DROPOFF]
     keyed = facts.dropna(subset=TRIP_KEY)
     keyed = keyed.select(*TRIP_KEY, DROPOFF, DELIVERY, "trip_distance", "fare_amount", "tip_amount")
-    winners = greatest_per_key(keyed, TRIP_KEY, preference, count_as="copies")
+    # Spark sorts by the key for this, and deliveries are nearly in order of pickup already.
+    winners = greatest_per_key(keyed, [PICKUP, "medallion_id"], preference, count_as="copies")
     return winners.select(trip_key(*map(F.col, TRIP_KEY)).alias("trip_key"), "*")
 
 

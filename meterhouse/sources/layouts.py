@@ -61,11 +61,6 @@ class Layout:
         is_named = value.isNotNull() & value.isin(names)
         return is_named | self.partition().isNull() if None in partitions else is_named
 
-    def in_bulk(self, sizes: Mapping[str | None, int]) -> Column:
-        """Whether a row falls in one of the few largest partitions, going by their ``sizes`` in rows or bytes."""
-        total = sum(sizes.values())
-        return self.within({name for name, size in sizes.items() if size * MAX_OPEN_FILES > total})
-
     def gather(self, rows: DataFrame, in_place: Column | None = None) -> DataFrame:
         """Shuffle the rows of each partition together, so that writing them leaves few files.
 
@@ -73,7 +68,7 @@ class Layout:
         which must never be null, are spared the shuffle at the price of a second scan.
         """
         if in_place is not None:
-            return rows.where(in_place).unionByName(self.gather(rows.where(~in_place)))
+            return self.gather(rows.where(~in_place)).unionByName(rows.where(in_place))
         return rows.withColumn(self.label, self.partition()).hint("rebalance", self.label).drop(self.label)
 
     def overlaps(self, partition: str | None, start: datetime, end: datetime) -> bool:
@@ -81,3 +76,9 @@ class Layout:
         first = start.date().replace(day=1) if self.grain == "month" else start.date()
         last = (end - timedelta(microseconds=1)).date()
         return partition is not None and first.isoformat() <= partition <= last.isoformat()
+
+
+def bulk_partitions(sizes: Mapping[str | None, int]) -> set[str | None]:
+    """The partitions that are large enough for every task to write a file of each, by ``sizes`` in rows or bytes."""
+    total = sum(sizes.values())
+    return {name for name, size in sizes.items() if size * MAX_OPEN_FILES > total}

@@ -25,6 +25,9 @@ ROW_IN_FILE = "_row_in_file"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A row group is what each open file buffers and what one task has to read whole, so it is kept smaller than a file.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 # Spark counts every file as several megabytes when it splits a scan, so many tiny folders would crowd the large files
 # into a few tasks. Folders below this size get a scan of their own.
 _TINY_BYTES = 2**20
@@ -62,7 +65,8 @@ def write_partitioned(rows: DataFrame, folder: Location, layouts: Sequence[Layou
     if settings.get(_OPEN_FILES_SETTING, None) is None:
         settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
     rows = rows.select(*columns, *(layout.partition().alias(layout.label) for layout in layouts))
-    rows.write.partitionBy(*(layout.label for layout in layouts)).parquet(str(folder))
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(*(layout.label for layout in layouts)).parquet(str(folder))
 
 
 def partition_folders(folder: Location, layout: Layout) -> dict[str | None, Location]:

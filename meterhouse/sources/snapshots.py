@@ -72,16 +72,14 @@ class SnapshotLog:
     def __init__(self, folder: Location):
         self._folder = folder
         self._expired = folder / "expired"
-        self._latest_seen: int | None = None
+        self._latest: Snapshot | None = None
 
     def latest(self) -> Snapshot | None:
         """The newest snapshot, whoever wrote it."""
-        if self._latest_seen is None:
-            stored = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
-            self._latest_seen = max(stored, default=-1)
-        while (self._folder / _file_name(self._latest_seen + 1)).exists():
-            self._latest_seen += 1
-        return self._read(self._latest_seen) if self._latest_seen >= 0 else None
+        if self._latest is None or (self._folder / _file_name(self._latest.version + 1)).exists():
+            stored = [name for name in self._folder.names() if name.endswith(".json")]
+            self._latest = self._read(stored[-1]) if stored else None
+        return self._latest
 
     def get(self, version: int) -> Snapshot:
         """The snapshot of one version."""
@@ -89,7 +87,7 @@ class SnapshotLog:
             raise UnknownVersion(f"{self._folder} has no version {version}")
         if (self._expired / _file_name(version)).exists():
             raise UnknownVersion(f"Version {version} in {self._folder} has expired")
-        return self._read(version)
+        return self._read(_file_name(version))
 
     def find(self, version: int | None) -> Snapshot | None:
         """The snapshot of a version, if one is given and it can still be read."""
@@ -103,11 +101,11 @@ class SnapshotLog:
         expired = set(self._expired.names())
         for name in reversed(self._folder.names()):
             if name.endswith(".json") and name not in expired:
-                yield _decode((self._folder / name).read_text())
+                yield self._read(name)
 
     def expired(self) -> Iterator[Snapshot]:
         """The snapshots that have expired. Their files may be gone."""
-        return (_decode((self._folder / name).read_text()) for name in self._expired.names())
+        return map(self._read, self._expired.names())
 
     def add(self, snapshot: Snapshot) -> None:
         """Store a snapshot, which makes it visible to readers all at once."""
@@ -115,13 +113,14 @@ class SnapshotLog:
             self._folder.create_file(_file_name(snapshot.version), _encode(snapshot))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"Another writer has committed {taken}") from taken
+        self._latest = snapshot
 
     def expire(self, version: int) -> None:
         """Mark a version as no longer readable, which frees the files that only it needs."""
         self._expired.create_file(_file_name(version), "{}")
 
-    def _read(self, version: int) -> Snapshot:
-        return _decode((self._folder / _file_name(version)).read_text())
+    def _read(self, name: str) -> Snapshot:
+        return _decode((self._folder / name).read_text())
 
 
 def _file_name(version: int) -> str:

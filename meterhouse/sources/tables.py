@@ -46,7 +46,7 @@ def utc_now() -> datetime:
 
 
 class VersionedTable:
-    """A handle on the table in one folder. It keeps no state of its own, so any number of them may be open.
+    """A handle on the table in one folder. It sees the commits of other handles, so any number of them may be open.
 
     The writing methods pass further keyword arguments on to ``commit``. They never shuffle: each task writes a file
     for every partition that it has rows of, so rows that are scattered should go through ``Layout.gather`` first.
