@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.ordering import Ordering
+from meterhouse.operators.ordering import Ordering, previous, running_sum
 
 TABLE = ["table_name"]
 TABLE_FILE = ["table_name", "file_path"]
@@ -39,7 +39,9 @@ class CommitLog:
     @cached_property
     def file_order(self) -> Ordering:
         """The order of a file's log rows. Only a table with very many commits can have very many of them."""
-        return Ordering.measured(self.events(), TABLE_FILE, "version_no") if self.order.cuts else self.order
+        if not self.order.cuts:
+            return Ordering(TABLE_FILE, "version_no")
+        return Ordering.measured(self.events(), TABLE_FILE, "version_no")
 
     def events(self, snapshots: DataFrame | None = None) -> DataFrame:
         """The committed log rows, with the columns of their row in ``snapshots`` and the flag ``is_add``."""
@@ -63,8 +65,8 @@ class CommitLog:
         the paths that became live. Sizes are running sums of these changes, so no snapshot's files are ever listed.
         """
         events = self.events().select("snapshot_id", *TABLE_FILE, "version_no", "is_add", "file_size", "record_count")
-        events = self.file_order.with_previous(events, TABLE_FILE, "earlier", ["is_add", "file_size", "record_count"])
-        events = self.file_order.with_running_sums(events, TABLE_FILE, {"adds": F.col("is_add").cast("int")})
+        earlier, adds = previous("is_add", "file_size", "record_count"), running_sum(F.col("is_add").cast("int"))
+        events = self.file_order.add(events, earlier=earlier, adds=adds)
         effects = {
             "live_files": "if(is_add, 1, 0) - if(earlier.is_add, 1, 0)",
             "live_bytes": "if(is_add, file_size, 0) - if(earlier.is_add, earlier.file_size, 0)",
@@ -77,4 +79,4 @@ class CommitLog:
             *(F.expr(f"sum({effect}) AS {size}_change") for size, effect in effects.items()),
         )
         commits = self.snapshots.join(changes, "snapshot_id", "left").fillna(0, changes.columns[1:])
-        return self.order.with_running_sums(commits, TABLE, {size: F.col(f"{size}_change") for size in effects})
+        return self.order.add(commits, **{size: running_sum(F.col(f"{size}_change")) for size in effects})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.catalog.commits import TABLE, TABLE_FILE, CommitLog
 from meterhouse.functions.wallclock import day_of
 from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.ordering import following, group_size, running_sum
 
 SNAPSHOT = ["snapshot_id", "table_name", "version_no"]
 
@@ -15,7 +16,7 @@ PAGE_SIZE = 64
 
 def snapshot_history(log: CommitLog) -> DataFrame:
     """Every snapshot with its time, operation and size, when it was superseded, and whether it is current."""
-    return log.order.with_next(log.totals(), TABLE, "successor", ["committed_at"]).selectExpr(
+    return log.order.add(log.totals(), successor=following("committed_at")).selectExpr(
         *SNAPSHOT,
         "committed_at",
         "operation",
@@ -66,28 +67,28 @@ def compaction_effects(log: CommitLog) -> DataFrame:
 def snapshot_files(log: CommitLog) -> DataFrame:
     """One row per snapshot and file that is live at it, with the version that added the file.
 
-    Snapshots are numbered by age, from 0 for the current one, so a file is live over a range of ages. It is joined to
-    the pages of snapshots that this range overlaps, and takes a slice of each. No pair is formed only to be dropped,
-    and the result, which is far larger than the log, is never shuffled.
+    A table's snapshots are numbered from 0, so a file is live over a span of these numbers. It is joined to the pages
+    of snapshots that this span overlaps, and takes a slice of each. No pair is formed only to be dropped, and the
+    result, which is far larger than the log, is never shuffled.
     """
-    numbered = log.order.reversed().with_running_sums(log.snapshots.select(*SNAPSHOT), TABLE, {"age": F.lit(1)})
-    aged = numbered.withColumn("age", F.col("age") - 1)
-    pages = aged.groupBy(*TABLE, F.expr(f"age div {PAGE_SIZE} AS page")).agg(
-        F.expr("sort_array(collect_list(struct(age, snapshot_id, version_no))) AS snapshots")
+    counted = log.order.add(log.snapshots.select(*SNAPSHOT), number=running_sum(F.lit(1)), commits=group_size())
+    numbered = counted.withColumn("number", F.col("number") - 1)
+    pages = numbered.groupBy(*TABLE, F.expr(f"number div {PAGE_SIZE} AS page")).agg(
+        F.expr("sort_array(collect_list(struct(version_no, snapshot_id))) AS snapshots")
     )
     spans = (
-        log.file_order.with_next(log.events(aged), TABLE_FILE, "later", ["age"])
+        log.file_order.add(log.events(numbered), later=following("number"))
         .where("is_add")
         .selectExpr(
             *TABLE_FILE,
             "record_count",
             "version_no AS added_version",
-            "coalesce(later.age + 1, 0) AS youngest",
-            "age AS oldest",
+            "number AS first",
+            "coalesce(later.number, commits) - 1 AS last",
         )
-        .withColumn("page", F.expr(f"explode(sequence(youngest div {PAGE_SIZE}, oldest div {PAGE_SIZE}))"))
-        .withColumn("start", F.expr(f"CAST(greatest(youngest - page * {PAGE_SIZE}, 0) AS int)"))
-        .withColumn("stop", F.expr(f"CAST(least(oldest + 1 - page * {PAGE_SIZE}, {PAGE_SIZE}) AS int)"))
+        .withColumn("page", F.expr(f"explode(sequence(first div {PAGE_SIZE}, last div {PAGE_SIZE}))"))
+        .withColumn("start", F.expr(f"CAST(greatest(first - page * {PAGE_SIZE}, 0) AS int)"))
+        .withColumn("stop", F.expr(f"CAST(least(last + 1 - page * {PAGE_SIZE}, {PAGE_SIZE}) AS int)"))
     )
     return (
         lookup_join(spans, pages, [*TABLE, "page"], "inner")

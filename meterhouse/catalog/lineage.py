@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.catalog.commits import TABLE
 from meterhouse.operators.ancestry import trace_ancestry
 from meterhouse.operators.joins import lookup_join
-from meterhouse.operators.ordering import Ordering
+from meterhouse.operators.ordering import Ordering, following, last_known, previous, running_sum
 from meterhouse.sources.scratch import materialize
 
 
@@ -47,10 +47,9 @@ def _in_runs(snapshots: DataFrame) -> DataFrame:
     """Give each snapshot its ``run``, named after the run's first snapshot, and its ``place`` in it, from 0."""
     order = Ordering.measured(snapshots, TABLE, "version_no")
     columns = ["snapshot_id", *TABLE, "version_no", "parent_id"]
-    rows = order.with_previous(snapshots.select(*columns), TABLE, "earlier", ["snapshot_id"])
-    rows = order.with_running_sums(rows, TABLE, {"position": F.lit(1)})
+    neighbours = {"earlier": previous("snapshot_id"), "later": following("snapshot_id")}
+    rows = order.add(snapshots.select(*columns), position=running_sum(F.lit(1)), **neighbours)
     starting = F.expr("if(parent_id = earlier.snapshot_id, NULL, struct(snapshot_id, position))")
-    rows = order.with_last_known(rows, TABLE, "start", starting)
-    return order.with_next(rows, TABLE, "later", ["snapshot_id"]).selectExpr(
+    return order.add(rows, start=last_known(starting)).selectExpr(
         *columns, "start.snapshot_id AS run", "position - start.position AS place", "later IS NULL AS is_current"
     )

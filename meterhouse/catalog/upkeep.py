@@ -9,12 +9,13 @@ from meterhouse.catalog.commits import TABLE, TABLE_FILE, CommitLog
 from meterhouse.functions.wallclock import wall_time
 from meterhouse.lifecycle.compaction import SMALL_FILES_PER_TARGET, TARGET_FILE_BYTES
 from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.ordering import following, previous, running_sum
 from meterhouse.sources.scratch import materialize
 
 
 def expired_snapshots(log: CommitLog, now: datetime, retention: timedelta) -> DataFrame:
     """The snapshots that are past ``retention``, have no tag, and are not their table's current one."""
-    superseded = log.order.with_next(log.snapshots, TABLE, "later", ["version_no"]).where("later IS NOT NULL")
+    superseded = log.order.add(log.snapshots, later=following("version_no")).where("later IS NOT NULL")
     return superseded.where(~_is_protected(now - retention)).select("snapshot_id", *TABLE, "version_no", "committed_at")
 
 
@@ -28,14 +29,14 @@ def expired_files(log: CommitLog, now: datetime, retention: timedelta) -> DataFr
     two points tells whether one lies between them, without pairing files with snapshots.
     """
     protected = _is_protected(now - retention).cast("int")
-    timeline = log.order.reversed().with_running_sums(log.snapshots, TABLE, {"protected_onward": protected})
-    timeline = log.order.with_previous(timeline, TABLE, "earlier", ["version_no"])
-    spans = log.file_order.with_next(log.events(timeline), TABLE_FILE, "ending", ["protected_onward", "earlier"])
+    timeline = log.order.add(log.snapshots, protected_so_far=running_sum(protected), earlier=previous("version_no"))
+    timeline = timeline.withColumn("protected_before", F.col("protected_so_far") - protected)
+    spans = log.file_order.add(log.events(timeline), ending=following("protected_before", "earlier"))
     files = materialize(
         spans.where("is_add")
         .groupBy(*TABLE_FILE)
         .agg(
-            F.expr("bool_or(ending IS NULL OR protected_onward > ending.protected_onward) AS needed"),
+            F.expr("bool_or(ending IS NULL OR ending.protected_before > protected_before) AS needed"),
             F.expr("max(ending.earlier.version_no) AS last_version"),
             F.expr("max_by(file_size, version_no) AS file_size"),
         )

@@ -1,4 +1,4 @@
--- The text trips, typed and judged.
+-- The text trips, typed and checked.
 WITH fields AS (
     SELECT line_id, load_month, unnest(range(7)) AS position,
            unnest(['tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count', 'trip_distance',
@@ -6,7 +6,7 @@ WITH fields AS (
            coalesce(trim(unnest([tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
                                  fare_amount, tip_amount, payment_type]), ' '), '') AS text
     FROM text_trips
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN position < 2 THEN regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND text >= '1900'
                                AND try_cast(text AS TIMESTAMP)::VARCHAR IS NOT DISTINCT FROM text
@@ -26,4 +26,4 @@ SELECT line_id, load_month,
        coalesce(string_agg(field, ',' ORDER BY position) FILTER (NOT fits AND (text <> '' OR position = 0)), '')
            AS bad_columns,
        bad_columns = '' AS accepted
-FROM judged GROUP BY line_id, load_month
+FROM checked GROUP BY line_id, load_month

@@ -25,8 +25,8 @@ def validate(batch: DataFrame, contract: StructType) -> DataFrame:
     for field in contract:
         needs_value = stripped(F.col("original")[field.name]).isNotNull() if field.nullable else F.lit(True)
         faults.append(F.when(F.col(field.name).isNull() & needs_value, field.name))
-    judged = typed.withColumn("bad_columns", F.concat_ws(",", *faults))
-    return judged.withColumn("original", F.expr("if(bad_columns = '', NULL, original)"))
+    checked = typed.withColumn("bad_columns", F.concat_ws(",", *faults))
+    return checked.withColumn("original", F.expr("if(bad_columns = '', NULL, original)"))
 
 
 def load_text_batch(

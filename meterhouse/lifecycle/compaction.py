@@ -13,7 +13,7 @@ from meterhouse.lifecycle.inspection import files_with_partition, partition_size
 from meterhouse.operators.rewrite import take_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
-from meterhouse.sources.segments import Segment, segments_in
+from meterhouse.sources.segments import Segment
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
 
@@ -101,8 +101,4 @@ def _write_files(
     numbered = rows.withColumns({"_partition": partition, "_row": F.xxhash64(F.monotonically_increasing_id())})
     task = F.expr("CAST(_first_task + pmod(_row, _files) AS int)")
     spread = numbered.join(plan, "_partition").repartitionById(sum(file_counts.values()), task).select(*rows.columns)
-    folder = table.new_data_folder()
-    if layout:
-        spread = spread.withColumn(layout.label, layout.partition()).sortWithinPartitions(layout.label, layout.column)
-    spread.write.parquet(str(folder), partitionBy=layout and layout.label)
-    return segments_in(folder, layout)
+    return table.write_segments(spread.sortWithinPartitions(layout.column) if layout else spread, layout)

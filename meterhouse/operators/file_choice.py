@@ -1,0 +1,105 @@
+"""Choosing the data files of a table that have to be rewritten, and taking them out of a snapshot.
+
+A choice is a DataFrame with ``segment_path``, ``object_uri`` and ``chosen`` for every file of the segments in question.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.functions.paths import uri_to_path
+from meterhouse.operators.limits import MAX_RETIRED_FILES
+from meterhouse.sources.scratch import materialize
+from meterhouse.sources.segments import FILE_URI, ROW_IN_FILE, Segment, is_one_of, read_segments, segment_path
+from meterhouse.sources.snapshots import Snapshot
+
+_FILE_ID = "_file_id"
+
+
+@dataclass(frozen=True)
+class TakenFiles:
+    """Files that are taken out of a snapshot to be rewritten.
+
+    Attributes:
+        files: Their rows in the choice.
+        rows: Their content.
+        rest: The snapshot's segments without them.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+    rest: list[Segment]
+
+
+def with_file_ids(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Narrow rows that were read ``with_file`` down to ``columns`` and what ``choose_files`` needs.
+
+    That is a number for each row's file. A URI is longer than a whole trip, so only a file's first row keeps it.
+    """
+    uri = F.when(F.col(ROW_IN_FILE) == 0, F.col(FILE_URI))
+    return stored.select(*columns, F.xxhash64(FILE_URI).alias(_FILE_ID), uri.alias(FILE_URI))
+
+
+def choose_files(rows: DataFrame, affected: Column, segments: Sequence[Segment]) -> DataFrame:
+    """Choose the files with an ``affected`` row, given all rows of ``segments`` from ``with_file_ids``.
+
+    Should two files get the same number, both are chosen.
+    """
+    return (
+        rows.where(affected | F.col(FILE_URI).isNotNull())
+        .groupBy(_FILE_ID)
+        .agg(F.collect_list(FILE_URI).alias("uris"), F.bool_or(affected).alias("chosen"))
+        .select(F.explode("uris").alias("object_uri"), "chosen")
+        .withColumn("segment_path", segment_path(uri_to_path(F.col("object_uri")), segments))
+    )
+
+
+def take_files(snapshot: Snapshot, choice: DataFrame) -> TakenFiles | None:
+    """Take the chosen files out of a snapshot; ``None`` if none is chosen.
+
+    A segment that loses only some of its files lists those as retired. One whose list would outgrow
+    ``MAX_RETIRED_FILES`` is taken whole instead, so no more names than that are ever fetched for it.
+    """
+    spark, choice = choice.sparkSession, materialize(choice)
+    whole, partial = _segments_to_take(snapshot, choice)
+    if not whole and not partial:
+        return None
+    rows = read_segments(spark, whole, snapshot.schema)
+    rest = [segment for segment in snapshot.segments if segment not in whole and segment not in partial]
+    if partial:
+        retiring = _chosen_uris(choice, partial)
+        rest += [replace(part, retired_files=(*part.retired_files, *retiring[part.path])) for part in partial]
+        is_retiring = is_one_of(FILE_URI, chain.from_iterable(retiring.values()))
+        retiring_rows = read_segments(spark, partial, snapshot.schema, with_file=True).where(is_retiring)
+        rows = rows.unionByName(retiring_rows.drop(FILE_URI, ROW_IN_FILE))
+    return TakenFiles(choice.where(F.col("chosen") | _lies_in(whole)), rows, rest)
+
+
+def _segments_to_take(snapshot: Snapshot, choice: DataFrame) -> tuple[list[Segment], list[Segment]]:
+    """The segments that are taken whole, and those that only lose their chosen files."""
+    segments = {segment.path: segment for segment in snapshot.segments}
+    limit = MAX_RETIRED_FILES.of(choice.sparkSession)
+    counts = choice.groupBy("segment_path").agg(F.count_if("chosen").alias("chosen"), F.count("*"))
+    whole, partial = [], []
+    for path, chosen, files in counts.where("chosen > 0").collect():
+        if chosen == files or chosen + len(segments[path].retired_files) > limit:
+            whole.append(segments[path])
+        else:
+            partial.append(segments[path])
+    return whole, partial
+
+
+def _chosen_uris(choice: DataFrame, segments: Sequence[Segment]) -> dict[str, list[str]]:
+    chosen = choice.where(F.col("chosen") & _lies_in(segments)).select("segment_path", "object_uri")
+    uris = defaultdict(list)
+    for path, uri in sorted(chosen.collect()):
+        uris[path].append(uri)
+    return uris
+
+
+def _lies_in(segments: Sequence[Segment]) -> Column:
+    return F.col("segment_path").isin([segment.path for segment in segments])

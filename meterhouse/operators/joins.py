@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.limits import MAX_BROADCAST_ROWS
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -27,11 +25,3 @@ def lookup_join(
     same_hash = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
     same_key = [f"{key} {'<=>' if nulls_match else '='} {twin}" for key, twin in zip(left, right, strict=True)]
     return rows.join(renamed, F.expr(" AND ".join([same_hash, *same_key])), how).drop(*renamed.columns[: len(on)])
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Have narrow ``rows`` broadcast in a join if their ``count`` is within ``MAX_BROADCAST_ROWS``.
-
-    Spark can find that out for itself, but only once it has begun to shuffle the other side too.
-    """
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS.of(rows.sparkSession) else rows

@@ -1,15 +1,18 @@
 """Neighbours, running sums and carried values within groups of any size.
 
 A window function gives each group to a single task. Where a group is too large for that, the order column is cut
-into ranges. The window then runs within each range, and a second window over one summary row per range hands on
-what the earlier ranges contribute. The result is the same either way.
+into ranges. The window then runs within each range, and a second window over one summary row per range supplies
+what the other ranges contribute. The result is the same either way::
+
+    order = Ordering.measured(snapshots, ["table_name"], "version_no")
+    order.add(snapshots, earlier=previous("snapshot_id"), position=running_sum(F.lit(1)))
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.feature import Bucketizer
@@ -18,123 +21,146 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import seconds_between, wall_time
 from meterhouse.operators.joins import lookup_join
-from meterhouse.operators.limits import MAX_GROUP_ROWS, large_groups
+from meterhouse.operators.limits import MAX_GROUP_ROWS
 from meterhouse.sources.scratch import materialize
 
 MAX_RANGES = 20_000
 
 _RANGE = "_range"
 _POSITION = "_position"
+_CARRIED = "_carried"
+
+
+@dataclass(frozen=True)
+class WindowFunction:
+    """A window function, in the parts that let it be computed range by range.
+
+    Attributes:
+        within: The function itself, over the given window of rows.
+        summary: The aggregate that stands for one range, given the order column.
+        carried: What a range needs from the others, given that summary and the window of a group's ranges.
+        combine: The final value, given the one from ``within`` and the carried one.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carried: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(*columns: str) -> WindowFunction:
+    """A struct of ``columns`` from the row before, null for the first. The order must have no ties."""
+    value = F.struct(*columns)
+    return WindowFunction(
+        within=F.lag(value).over,
+        summary=lambda order: F.max_by(value, order),
+        carried=lambda summary, ranges: F.lag(summary).over(ranges),
+        combine=F.coalesce,
+    )
+
+
+def following(*columns: str) -> WindowFunction:
+    """A struct of ``columns`` from the row after, null for the last. The order must have no ties."""
+    value = F.struct(*columns)
+    return WindowFunction(
+        within=F.lead(value).over,
+        summary=lambda order: F.min_by(value, order),
+        carried=lambda summary, ranges: F.lead(summary).over(ranges),
+        combine=F.coalesce,
+    )
+
+
+def running_sum(term: Column) -> WindowFunction:
+    """The sum of a non-null term over the rows up to and including this one."""
+    return WindowFunction(
+        within=F.sum(term).over,
+        summary=lambda _order: F.sum(term),
+        carried=lambda summary, ranges: F.sum(summary).over(_earlier(ranges)),
+        combine=lambda own, earlier: own + F.zeroifnull(earlier),
+    )
+
+
+def last_known(value: Column) -> WindowFunction:
+    """The last non-null ``value`` up to this row, counting the rows that tie with it."""
+    return WindowFunction(
+        within=F.last(value, ignorenulls=True).over,
+        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
+        carried=lambda summary, ranges: F.last(summary, ignorenulls=True).over(_earlier(ranges)),
+        combine=F.coalesce,
+    )
+
+
+def group_size() -> WindowFunction:
+    """The number of rows in the whole group."""
+    return WindowFunction(
+        within=lambda rows: F.count("*").over(_whole(rows)),
+        summary=lambda _order: F.count("*"),
+        carried=lambda summary, ranges: F.sum(summary).over(_whole(ranges)),
+        combine=lambda _own, total: total,
+    )
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """An order by one column of numbers or wall-clock times, which is never null, and where to cut it into ranges."""
+    """The order of rows within their groups.
+
+    Attributes:
+        keys: The columns that form the groups.
+        column: A column of numbers or wall-clock times that is never null.
+        cuts: Where to cut that column into ranges; nowhere if all groups are small.
+    """
 
+    keys: Sequence[str]
     column: str
     cuts: tuple[float, ...] = ()
-    descending: bool = False
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], column: str) -> Ordering:
         """Count the groups of ``rows``, and cut at quantiles of those above ``MAX_GROUP_ROWS``."""
-        large = large_groups(rows, keys)
-        large_rows = large.agg(F.sum("count")).first()[0]
+        limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+        large_groups = rows.groupBy(*keys).count().where(F.col("count") > limit)
+        large_rows = large_groups.agg(F.sum("count")).first()[0]
         if not large_rows:
-            return cls(column)
-        ranges = min(math.ceil(2 * large_rows / MAX_GROUP_ROWS.of(rows.sparkSession)), MAX_RANGES)
-        members = lookup_join(rows, large, keys, "left_semi", nulls_match=True)
+            return cls(keys, column)
+        ranges = min(math.ceil(2 * large_rows / limit), MAX_RANGES)
+        members = lookup_join(rows, large_groups, keys, "left_semi", nulls_match=True)
         fractions = [step / ranges for step in range(1, ranges)]
         cuts = _with_position(members, column).approxQuantile(_POSITION, fractions, 0.25 / ranges)
-        return cls(column, tuple(sorted(set(cuts))))
-
-    def reversed(self) -> Ordering:
-        """The same order, backwards."""
-        return replace(self, descending=not self.descending)
-
-    def with_previous(self, rows: DataFrame, keys: Sequence[str], name: str, columns: Sequence[str]) -> DataFrame:
-        """Add a struct of ``columns`` from the group's row before, null for the first. The order must have no ties."""
-        value = F.struct(*columns)
-        return self._scan(
-            rows,
-            keys,
-            within={name: F.lag(value).over(self._rows_of(keys))},
-            summaries={name: self._last_of(value)},
-            hand_on=lambda summary, ranges: F.lag(summary).over(ranges),
-            combine=F.coalesce,
-        )
-
-    def with_next(self, rows: DataFrame, keys: Sequence[str], name: str, columns: Sequence[str]) -> DataFrame:
-        """Add a struct of ``columns`` from the group's row after, null for the last. The order must have no ties."""
-        return self.reversed().with_previous(rows, keys, name, columns)
-
-    def with_running_sums(self, rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the sum of a non-null term over the group's rows up to and including this one."""
-        return self._scan(
-            rows,
-            keys,
-            within={name: F.sum(term).over(self._rows_of(keys)) for name, term in terms.items()},
-            summaries={name: F.sum(term) for name, term in terms.items()},
-            hand_on=lambda summary, ranges: F.sum(summary).over(_earlier(ranges)),
-            combine=lambda own, earlier: own + F.zeroifnull(earlier),
-        )
-
-    def with_last_known(self, rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-        """Add the group's last non-null ``value`` up to this row, counting the rows that tie with it."""
-        return self._scan(
-            rows,
-            keys,
-            within={name: F.last(value, ignorenulls=True).over(self._rows_of(keys))},
-            summaries={name: self._last_of(value)},
-            hand_on=lambda summary, ranges: F.last(summary, ignorenulls=True).over(_earlier(ranges)),
-            combine=F.coalesce,
-        )
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        within: dict[str, Column],
-        summaries: dict[str, Column],
-        hand_on: Callable[[str, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Add the window expressions ``within``, completed by what the earlier ranges hand on.
-
-        ``summaries`` aggregate one range, ``hand_on`` is a window expression over these summaries, and ``combine``
-        joins a row's own value to the one handed on.
-        """
+        return cls(keys, column, tuple(sorted(set(cuts))))
+
+    def add(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
+        """Add one column to ``rows`` for each named function."""
         if not self.cuts:
-            return rows.withColumns(within)
+            return self._add_within(rows, self.keys, functions)
         cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=_POSITION, outputCol=_RANGE)
         ranged = materialize(cutter.transform(_with_position(rows, self.column)).drop(_POSITION))
-        carried = {name: f"_carried_{name}" for name in within}
-        ranges = Window.partitionBy(*keys).orderBy(self._sorted(_RANGE))
-        carries = (
-            ranged.groupBy(*keys, _RANGE)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(*keys, _RANGE, *(hand_on(name, ranges).alias(carry) for name, carry in carried.items()))
-        )
-        return (
-            lookup_join(ranged.withColumns(within), carries, [*keys, _RANGE], nulls_match=True)
-            .withColumns({name: combine(F.col(name), F.col(carry)) for name, carry in carried.items()})
-            .drop(_RANGE, *carried.values())
-        )
-
-    def _rows_of(self, keys: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*keys, *([_RANGE] if self.cuts else [])).orderBy(self._sorted(self.column))
+        range_key = [*self.keys, _RANGE]
+        partial = self._add_within(ranged, range_key, functions)
+        final = {name: function.combine(F.col(name), F.col(_CARRIED)[name]) for name, function in functions.items()}
+        joined = lookup_join(partial, self._carried(ranged, functions), range_key, nulls_match=True)
+        return joined.withColumns(final).drop(_RANGE, _CARRIED)
 
-    def _sorted(self, column: str) -> Column:
-        return F.desc(column) if self.descending else F.asc(column)
+    def _add_within(self, rows: DataFrame, keys: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(self.column)
+        return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
-    def _last_of(self, value: Column) -> Column:
-        return (F.min_by if self.descending else F.max_by)(value, F.when(value.isNotNull(), F.col(self.column)))
+    def _carried(self, ranged: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
+        """One row per group and range, with what each function needs from the group's other ranges."""
+        ranges = Window.partitionBy(*self.keys).orderBy(_RANGE)
+        summaries = (function.summary(F.col(self.column)).alias(name) for name, function in functions.items())
+        carried = (function.carried(F.col(name), ranges).alias(name) for name, function in functions.items())
+        per_range = ranged.groupBy(*self.keys, _RANGE).agg(*summaries)
+        return per_range.select(*self.keys, _RANGE, F.struct(*carried).alias(_CARRIED))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _with_position(rows: DataFrame, column: str) -> DataFrame:
     position = F.col(column)
     if dict(rows.dtypes)[column] == "timestamp_ntz":

@@ -1,40 +1,24 @@
 """Changing the rows of a versioned table: deletes, upserts and the replacement of partitions.
 
-Only the files that hold an affected row are written again, and each change is one commit.
+Each change first scans the columns that decide it, to find the files with an affected row. Only those files are
+written again, and the whole change is one commit.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence, Set
-from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.paths import uri_to_path
-from meterhouse.operators.joins import broadcast_if_few, lookup_join
-from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_RETIRED_FILES
+from meterhouse.operators.file_choice import choose_files, take_files, with_file_ids
+from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.limits import MAX_BROADCAST_ROWS
 from meterhouse.sources.layouts import Layout, bulk_partitions
 from meterhouse.sources.scratch import materialize
-from meterhouse.sources.segments import FILE_URI, ROW_IN_FILE, Segment, is_one_of, read_segments, segment_path
+from meterhouse.sources.segments import Segment, read_segments
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
 
 
-@dataclass(frozen=True)
-class TakenFiles:
-    """Files that are taken out of a snapshot to be rewritten.
-
-    Attributes:
-        files: One row for each of them.
-        rows: Their content.
-        rest: The snapshot's segments without them.
-    """
-
-    files: DataFrame
-    rows: DataFrame
-    rest: list[Segment]
-
-
 def delete_keys(table: VersionedTable, keys: DataFrame) -> Snapshot:
     """Delete the rows that equal a row of ``keys`` in its columns. If there are none, nothing is committed."""
     return replace_keys(table, materialize(keys.dropna().distinct()), [], "delete")
@@ -45,25 +29,31 @@ def upsert(table: VersionedTable, rows: DataFrame, on: Sequence[str]) -> Snapsho
 
     The new rows get files of their own, so merging the same keys again rewrites only those.
     """
-    staged = table.stage(gathered(rows, table.snapshot().layout))
+    layout = table.snapshot().layout
+    staged = table.stage(layout.gather(rows) if layout else rows)
     return replace_keys(table, table.read_staged(staged).select(*on), staged, "merge")
 
 
 def replace_keys(table: VersionedTable, keys: DataFrame, staged: Sequence[Segment], operation: str) -> Snapshot:
     """Remove the rows of the distinct ``keys`` and add the ``staged`` ones. ``keys`` is read more than once.
 
-    Few keys are broadcast, and then no stored row is shuffled. Otherwise the rows of the affected files are.
+    Up to ``MAX_BROADCAST_ROWS`` keys are broadcast, and then no stored row is shuffled. Beyond that, the rows of the
+    affected files are.
     """
     base, on = table.snapshot(), keys.columns
-    key_count, candidates = _locate(base, keys)
-    keys = broadcast_if_few(keys, key_count)
-    stored = read_segments(table.spark, candidates, base.schema, with_file=True)
-    matched = lookup_join(_with_file_ids(stored, on), keys.withColumn("_matched", F.lit(True)), on)
-    taken = take_files(base, _files_with(matched, F.col("_matched").isNotNull(), candidates))
+    candidates = _segments_with_partition_of(base, keys)
+    are_few = keys.count() <= MAX_BROADCAST_ROWS.of(table.spark)
+    if are_few:
+        keys = F.broadcast(keys)
+
+    stored = with_file_ids(read_segments(table.spark, candidates, base.schema, with_file=True), on)
+    matched = lookup_join(stored, keys.withColumn("_matched", F.lit(True)), on)
+    taken = take_files(base, choose_files(matched, F.col("_matched").isNotNull(), candidates))
     if taken is None:
         return table.commit(operation, base, add=staged) if staged else base
+
     survivors = lookup_join(taken.rows, keys, on, "left_anti")
-    if base.layout and key_count > MAX_BROADCAST_ROWS.of(table.spark):
+    if base.layout and not are_few:
         survivors = base.layout.gather(survivors, in_place=base.layout.within(bulk_partitions(base.partition_bytes)))
     return table.commit(operation, base, add=[*table.stage(survivors), *staged], keep=taken.rest)
 
@@ -81,78 +71,23 @@ def replace_partitions(
         partitions = {segment.partition for segment in added} | also_clear
     else:
         partitions = by.row_counts(table.read_staged(added)).keys() | also_clear
+
     keep = base.segments
     if mixed := [segment for segment in base.segments if segment.layout != by]:
-        stored = _with_file_ids(read_segments(table.spark, mixed, base.schema, with_file=True), [by.column])
-        if taken := take_files(base, _files_with(stored, by.within(partitions), mixed)):
+        stored = with_file_ids(read_segments(table.spark, mixed, base.schema, with_file=True), [by.column])
+        if taken := take_files(base, choose_files(stored, by.within(partitions), mixed)):
             added += table.stage(taken.rows.where(~by.within(partitions)))
             keep = taken.rest
     keep = [segment for segment in keep if segment.layout != by or segment.partition not in partitions]
     return table.commit("overwrite", base, add=added, keep=keep, **details)
 
 
-def gathered(rows: DataFrame, layout: Layout | None) -> DataFrame:
-    """Shuffle rows so that writing them under ``layout`` leaves few files, of similar size."""
-    return layout.gather(rows) if layout else rows.hint("rebalance")
-
-
-def take_files(snapshot: Snapshot, files: DataFrame) -> TakenFiles | None:
-    """Take the chosen files out of a snapshot; ``None`` if none is chosen.
-
-    ``files`` has ``segment_path``, ``object_uri`` and ``chosen`` for every file of the segments in question. A segment
-    that loses only some of its files lists those as retired. One whose list would outgrow ``MAX_RETIRED_FILES`` is
-    taken whole instead, so no more names than that are ever fetched for it.
-    """
-    spark, files = files.sparkSession, materialize(files)
-    counts = files.groupBy("segment_path").agg(F.count_if("chosen").alias("chosen"), F.count("*")).where("chosen > 0")
-    limit = MAX_RETIRED_FILES.of(spark)
-    room = {segment.path: limit - len(segment.retired_files) for segment in snapshot.segments}
-    is_whole = {path: chosen == total or chosen > room[path] for path, chosen, total in counts.collect()}
-    if not is_whole:
-        return None
-    whole = [segment for segment in snapshot.segments if is_whole.get(segment.path) is True]
-    partial = [segment for segment in snapshot.segments if is_whole.get(segment.path) is False]
-    rest = [segment for segment in snapshot.segments if segment.path not in is_whole]
-
-    in_whole = F.col("segment_path").isin([segment.path for segment in whole])
-    rows = read_segments(spark, whole, snapshot.schema)
-    if partial:
-        retiring = files.where(F.col("chosen") & ~in_whole).select("segment_path", "object_uri")
-        uris = defaultdict(list)
-        for path, uri in sorted(retiring.collect()):
-            uris[path].append(uri)
-        rest += [replace(segment, retired_files=(*segment.retired_files, *uris[segment.path])) for segment in partial]
-        is_chosen = is_one_of(FILE_URI, (uri for names in uris.values() for uri in names))
-        parts = read_segments(spark, partial, snapshot.schema, with_file=True).where(is_chosen)
-        rows = rows.unionByName(parts.drop(FILE_URI, ROW_IN_FILE))
-    return TakenFiles(files.where(F.col("chosen") | in_whole), rows, rest)
-
-
-def _locate(snapshot: Snapshot, keys: DataFrame) -> tuple[int, list[Segment]]:
-    """The number of ``keys``, and the snapshot's segments less those whose partition none of them falls in."""
+def _segments_with_partition_of(snapshot: Snapshot, keys: DataFrame) -> list[Segment]:
+    """The snapshot's segments, less those whose partition shows that they hold none of ``keys``."""
     layouts = {segment.layout for segment in snapshot.segments} - {None}
-    counts = {layout: layout.row_counts(keys) for layout in layouts if layout.column in keys.columns}
-    segments = [
+    wanted = {layout: layout.row_counts(keys) for layout in layouts if layout.column in keys.columns}
+    return [
         segment
         for segment in snapshot.segments
-        if segment.layout not in counts or segment.partition in counts[segment.layout]
+        if segment.layout not in wanted or segment.partition in wanted[segment.layout]
     ]
-    return sum(next(iter(counts.values())).values()) if counts else keys.count(), segments
-
-
-def _with_file_ids(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` and a number for each row's file. A URI is longer than a trip, so only a file's first row has it."""
-    return stored.select(
-        *columns, F.xxhash64(FILE_URI).alias("_file"), F.expr(f"if({ROW_IN_FILE} = 0, {FILE_URI}, NULL) AS {FILE_URI}")
-    )
-
-
-def _files_with(rows: DataFrame, affected: Column, segments: Sequence[Segment]) -> DataFrame:
-    """One row per file that ``rows`` come from, which is ``chosen`` if it has an affected row."""
-    return (
-        rows.where(affected | F.col(FILE_URI).isNotNull())
-        .groupBy("_file")
-        .agg(F.collect_list(FILE_URI).alias("uris"), F.bool_or(affected).alias("chosen"))
-        .select(F.explode("uris").alias("object_uri"), "chosen")
-        .withColumn("segment_path", segment_path(uri_to_path(F.col("object_uri")), segments))
-    )

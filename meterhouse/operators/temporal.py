@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.ordering import Ordering
+from meterhouse.operators.ordering import Ordering, following, last_known, previous
 
 
 def build_history(extracts: DataFrame, keys: Sequence[str], seen_at: str, attributes: Sequence[str]) -> DataFrame:
@@ -17,8 +17,8 @@ def build_history(extracts: DataFrame, keys: Sequence[str], seen_at: str, attrib
     seen = extracts.select(*keys, F.col(seen_at).alias("valid_from"), F.struct(*attributes).alias("state"))
     order = Ordering.measured(seen, keys, "valid_from")
     states = seen.groupBy(*keys, "valid_from").agg(F.max("state").alias("state"))
-    starts = order.with_previous(states, keys, "earlier", ["state"]).where("NOT state <=> earlier.state")
-    return order.with_next(starts, keys, "later", ["valid_from"]).select(
+    starts = order.add(states, earlier=previous("state")).where("NOT state <=> earlier.state")
+    return order.add(starts, later=following("valid_from")).select(
         *keys,
         "valid_from",
         F.col("later.valid_from").alias("valid_to"),
@@ -46,6 +46,5 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], moment
         *keys, F.col("valid_from").alias(moment), F.struct(*attributes).alias("_starting")
     )
     timeline = rows.unionByName(starts, allowMissingColumns=True)
-    order = Ordering.measured(timeline, keys, moment)
-    filled = order.with_last_known(timeline, keys, "_version", F.col("_starting"))
+    filled = Ordering.measured(timeline, keys, moment).add(timeline, _version=last_known(F.col("_starting")))
     return filled.where("_starting IS NULL").select(*rows.columns, "_version.*")

@@ -64,7 +64,7 @@ def refresh_marts(warehouse: Warehouse, raw_version: int | None = None) -> DataF
 def check_marts(warehouse: Warehouse, skip_tested: bool = False) -> DataFrame:
     """Run the data tests on the stored models and return their report. Raises ``DataTestsFailed`` on a failure.
 
-    A run that passes is recorded in ``audit.passed_tests`` with the versions that it saw. The tests on trips judge each
+    A run that passes is recorded in ``audit.passed_tests`` with the versions that it saw. The tests on trips take each
     row alone, so ``skip_tested`` may leave out the folders that those versions already had.
     """
     passed = warehouse.table("audit.passed_tests")

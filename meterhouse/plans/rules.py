@@ -15,7 +15,7 @@ MAX_FARE = 500
 MAX_MILES = 100
 
 # The columns that the rules look at.
-JUDGED_COLUMNS = (PICKUP, DROPOFF, "fare_amount", "trip_distance", "tip_amount")
+CHECKED_COLUMNS = (PICKUP, DROPOFF, "fare_amount", "trip_distance", "tip_amount")
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,7 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``n_records``. Keys with a null part are not judged."""
+    """The keys that occur more than once, with their ``n_records``. Keys with a null part are left out."""
     for column in key:
         rows = rows.where(F.col(column).isNotNull())
     return rows.groupBy(*key).agg(F.count("*").alias("n_records")).where("n_records > 1")

@@ -1,6 +1,6 @@
 -- The rows that each cleaning rule catches and leaves, per delivery.
 -- uses: plans.trip_faults
-WITH judged AS (
+WITH checked AS (
     SELECT load_month, faults,
            ['null_time', 'cross_year', 'inverted', 'before_2009', 'fare', 'distance', 'tip', 'before_2024'] AS rules,
            if(len(faults) = 0, 9, list_position(rules, faults[1])) AS first_fault,
@@ -11,4 +11,4 @@ SELECT load_month, rule_no, rules[rule_no] AS rule,
        count(*) FILTER (list_contains(faults, rules[rule_no])) AS matching_rows,
        count(*) FILTER (first_fault = rule_no) AS removed_rows,
        count(*) FILTER (first_fault > rule_no) AS remaining_rows
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL

@@ -47,7 +47,7 @@ def freshness(raw: DataFrame, max_age: timedelta = timedelta(days=1)) -> DataFra
 
 
 def volume_alerts(facts: DataFrame, first: date, last: date, weeks: int = 4, tolerance: float = 0.5) -> DataFrame:
-    """Judge each day's trip count against the mean of the same weekday in the ``weeks`` before.
+    """Compare each day's trip count with the mean of the same weekday in the ``weeks`` before.
 
     ``status`` is low or high beyond ``tolerance`` of that baseline, and unknown until enough weeks have passed.
     """

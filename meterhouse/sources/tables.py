@@ -163,10 +163,16 @@ class VersionedTable:
         """A place for one write."""
         return self.data_folder / uuid.uuid4().hex
 
+    def write_segments(self, rows: DataFrame, layout: Layout | None) -> list[Segment]:
+        """Write rows as they are, under any layout, to a new folder of the table."""
+        folder = self.new_data_folder()
+        write_partitioned(rows, folder, [layout] if layout else [], ["*"])
+        return segments_in(folder, layout)
+
     def stage(self, rows: DataFrame) -> list[Segment]:
         """Write rows where readers do not see them until they are committed. They have to fit the table's schema."""
         snapshot = self.snapshot()
-        return self._write(conform(rows, snapshot.schema), snapshot.layout)
+        return self.write_segments(conform(rows, snapshot.schema), snapshot.layout)
 
     def stage_batches(self, rows: DataFrame, by: str) -> dict[str | None, list[Segment]]:
         """Stage one batch for each value of the column ``by``, in one pass. The table need not have that column."""
@@ -218,7 +224,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, layout: Layout | None = None, **details) -> VersionedTable:
         """Make ``rows`` the whole table, with their schema and the given layout. A missing table is created."""
         before, schema = self.log.latest(), rows.schema.toNullable()
-        segments = self._write(rows, layout)
+        segments = self.write_segments(rows, layout)
         base = before if before and before.operation != "drop" else self.create(schema, layout).snapshot()
         fresh = replace(base, schema=schema, layout=layout, progress={})
         self.commit("overwrite", fresh, add=segments, keep=(), **details)
@@ -238,11 +244,6 @@ class VersionedTable:
         self.log.add(restored)
         return restored
 
-    def _write(self, rows: DataFrame, layout: Layout | None) -> list[Segment]:
-        folder = self.new_data_folder()
-        write_partitioned(rows, folder, [layout] if layout else [], ["*"])
-        return segments_in(folder, layout)
-
     def _read_labelled(self, labels: Mapping[Segment, tuple[int, ...]], schema: StructType) -> DataFrame:
         alike = defaultdict(list)
         for segment, versions in labels.items():

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays, trip_facts
-from meterhouse.plans.rules import JUDGED_COLUMNS
+from meterhouse.plans.rules import CHECKED_COLUMNS
 from meterhouse.sources.datasets import DELIVERY, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA, read_input, read_trips
 from meterhouse.sources.scratch import RunFolder, working_folder
 from meterhouse.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips, revenue and tips per clock hour and pickup borough current as deliveries arrive."""
-    trips = read_trips(spark, data_dir).select(DELIVERY, "pu_location_id", *JUDGED_COLUMNS)
+    trips = read_trips(spark, data_dir).select(DELIVERY, "pu_location_id", *CHECKED_COLUMNS)
     zones = read_input(spark, data_dir, "taxi_zones")
     table = Warehouse.temporary(spark).table("reports.hourly_windows")
     with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
@@ -45,7 +45,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch row counts and rejection rates per delivery and vendor as files arrive, and flag a vendor gone bad."""
-    trips = read_trips(spark, data_dir).select(DELIVERY, "vendor_id", *JUDGED_COLUMNS)
+    trips = read_trips(spark, data_dir).select(DELIVERY, "vendor_id", *CHECKED_COLUMNS)
     table = Warehouse.temporary(spark).table("audit.load_monitor")
     with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
         replay.run(lambda: jobs.start_load_monitor(deliveries, table))

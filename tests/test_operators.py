@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.ancestry import trace_ancestry
 from meterhouse.operators.compare import differences
 from meterhouse.operators.joins import lookup_join
-from meterhouse.operators.ordering import Ordering
+from meterhouse.operators.ordering import Ordering, following, group_size, last_known, previous, running_sum
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.operators.regression import least_squares
 from meterhouse.operators.trimming import trim_outliers
@@ -25,10 +25,14 @@ def test_windows_over_ranges_equal_windows_over_whole_groups(cramped_spark):
     order = Ordering.measured(rows, ["key"], "at")
     assert len(order.cuts) > 10
 
-    rows = order.with_previous(rows, ["key"], "earlier", ["at"])
-    rows = order.with_next(rows, ["key"], "later", ["at"])
-    rows = order.with_running_sums(rows, ["key"], {"total": F.col("at")})
-    rows = order.with_last_known(rows, ["key"], "round_number", F.expr("if(at % 10 = 0, at, NULL)"))
+    rows = order.add(
+        rows,
+        earlier=previous("at"),
+        later=following("at"),
+        total=running_sum(F.col("at")),
+        last_ten=last_known(F.expr("if(at % 10 = 0, at, NULL)")),
+        size=group_size(),
+    )
     expected = [
         (key, *row)
         for key, ats in groups.items()
@@ -38,10 +42,11 @@ def test_windows_over_ranges_equal_windows_over_whole_groups(cramped_spark):
             [*ats[1:], None],
             accumulate(ats),
             [max((seen for seen in ats if seen <= at and seen % 10 == 0), default=None) for at in ats],
+            [len(ats)] * len(ats),
             strict=True,
         )
     ]
-    assert_same_rows(rows.select("key", "at", "earlier.at", "later.at", "total", "round_number"), expected)
+    assert_same_rows(rows.select("key", "at", "earlier.at", "later.at", "total", "last_ten", "size"), expected)
 
 
 def test_ancestry_follows_a_long_chain_and_stops_at_a_cycle(spark):

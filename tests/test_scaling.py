@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.catalog import queries as catalog
-from meterhouse.operators.joins import broadcast_if_few, lookup_join
+from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.matching import possible_matches
+from meterhouse.operators.rewrite import delete_keys
 from meterhouse.plans.marts import store_facts
+from meterhouse.plans.models import BY_PICKUP_MONTH
 from meterhouse.plans.queries import int_trips_enriched, trips_by_zone_version
 from meterhouse.reports.queries import hourly_kpis
 from meterhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, working_folder
-from tests.builders import live_files, trip, trips
+from meterhouse.sources.warehouse import Warehouse
+from tests.builders import live_files, trip, trips, values
 
 
 @pytest.fixture
@@ -52,10 +56,22 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("count", "is_broadcast"), [(1, True), (2, False)])
-def test_keys_are_broadcast_only_within_the_limit(cramped_spark, plan_of, count, is_broadcast):
-    joined = cramped_spark.range(9).join(broadcast_if_few(cramped_spark.range(count), count), "id")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+@pytest.mark.parametrize(("key_count", "is_broadcast"), [(1, True), (2, False)])
+def test_keys_are_broadcast_only_within_the_limit(monkeypatch, cramped_spark, key_count, is_broadcast):
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    table = Warehouse.temporary(cramped_spark).raw.replace(cramped_spark.range(3))
+    delete_keys(table, cramped_spark.range(key_count))
+    assert table.read().count() == 3 - key_count
+    assert F.broadcast.called == is_broadcast
+
+
+def test_late_rows_are_matched_without_shuffling_their_stored_month(spark, table, plan_of):
+    stored = [trip(medallion_id=cab, extra=-0.0) for cab in range(50)] + [trip("2025-02-15 10:00")]
+    table.replace(trips(spark, *stored), BY_PICKUP_MONTH)
+    late = trips(spark, trip(medallion_id=7, extra=0.0))
+    matches = possible_matches(table, late, late.columns, BY_PICKUP_MONTH, BY_PICKUP_MONTH.row_counts(late))
+    assert values(matches, "medallion_id") == [7]
+    assert len(matches.inputFiles()) == 1 and "SortMergeJoin" not in plan_of(matches)
 
 
 def test_stray_trips_in_every_split_make_one_file_per_month(spark, table):
