@@ -81,7 +81,7 @@ def scan_with_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export 10,000 raw trips as a small Parquet sample with the source's schema, and read it back."""
-    return export_sample(read_trips(spark, data_dir), RunFolder(spark) / "sample")
+    return export_sample(input_location(spark, data_dir, "taxi_trips"), RunFolder(spark) / "sample")
 
 
 def validate_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def refresh_table(target: VersionedTable, source: VersionedTable, model: Model,
 
     If the source only gained rows, their results are appended. If it also lost some, the deliveries concerned are
     computed again, or the pickup months if the target does not tell deliveries apart. A repeat changes nothing.
+    Everything is rebuilt if the source's schema has changed, or if the version last built from has expired.
     """
     wanted = source.snapshot(version)
     built = source.log.find(target.snapshot().progress.get(SOURCE_VERSION)) if target.exists() else None

@@ -17,10 +17,10 @@ def hourly_report(facts: DataFrame) -> DataFrame:
     return _report_from(_hourly_sums(facts))
 
 
-def sampled_hourly_demand(facts: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Estimate trips and revenue for all 24 hours from a sample that takes each trip with chance ``1 / one_in``."""
-    drawn = facts.sample(1 / one_in, seed).groupBy("pickup_hour").agg(*metrics("trip_count", "total_revenue"))
-    hours = facts.sparkSession.range(0, HOURS_PER_DAY, numPartitions=1).toDF("pickup_hour")
+def sampled_hourly_demand(raw: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """Estimate trips and revenue for all 24 hours from a sample that takes each raw trip with chance ``1 / one_in``."""
+    drawn = trip_facts(raw.sample(1 / one_in, seed)).groupBy("pickup_hour").agg(*metrics("trip_count", "total_revenue"))
+    hours = raw.sparkSession.range(0, HOURS_PER_DAY, numPartitions=1).toDF("pickup_hour")
     return (
         hours.join(drawn, "pickup_hour", "left")
         .fillna(0)

@@ -23,7 +23,7 @@ def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate demand and revenue by hour of day from a random tenth of the trips, for quick exploration."""
-    return hourly.sampled_hourly_demand(_facts(spark, data_dir))
+    return hourly.sampled_hourly_demand(read_trips(spark, data_dir))
 
 
 def incremental_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

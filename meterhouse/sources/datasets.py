@@ -1,6 +1,7 @@
 """Input datasets: a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.sources.locations import Location
 
@@ -51,9 +52,10 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "taxi_trips")
 
 
-def export_sample(rows: DataFrame, target: Location, size: int = 10_000) -> DataFrame:
-    """Write any ``size`` rows as Parquet in a new folder, and return what is read back."""
-    spark = rows.sparkSession
-    # Fetching a limit stops once it has enough rows, whereas writing one starts a task for every input split.
-    spark.createDataFrame(rows.limit(size).toArrow(), rows.schema).coalesce(1).write.parquet(str(target))
-    return spark.read.parquet(str(target))
+def export_sample(source: Location, target: Location, size: int = 10_000) -> DataFrame:
+    """Write any ``size`` rows of a Parquet source to a new folder, and return what is read back."""
+    rows, file = source.spark.read.parquet(str(source)), F.col("_metadata.file_path")
+    # Writing a limit starts a task for every input split, so the scan is first narrowed to as few files as will do.
+    first_files = sorted({uri for (uri,) in rows.select(file).take(size)})
+    rows.where(file.isin(first_files)).limit(size).write.parquet(str(target))
+    return source.spark.read.parquet(str(target))

@@ -23,6 +23,14 @@ def widens_to(narrow: DataType, wide: DataType) -> bool:
     return source == target or any(source in row and target in row[row.index(source) :] for row in _WIDENINGS)
 
 
+def check_types(given: StructType, schema: StructType) -> None:
+    """Raise ``SchemaMismatch`` if a column that both have would lose values when read with the type in ``schema``."""
+    for field in given:
+        if field.name in schema.names and not widens_to(field.dataType, schema[field.name].dataType):
+            actual, declared = field.dataType.simpleString(), schema[field.name].dataType.simpleString()
+            raise SchemaMismatch(f"Column {field.name} is {actual}, but the table has {declared}")
+
+
 def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> DataFrame:
     """Give ``rows`` the column order and types of ``schema``, followed by the columns in ``also``.
 
@@ -32,11 +40,9 @@ def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> Da
     given = {field.name: field.dataType for field in rows.schema if field.name not in also}
     if given.keys() != set(schema.names):
         raise SchemaMismatch(f"Columns missing or unknown: {sorted(given.keys() ^ set(schema.names))}")
+    check_types(rows.schema, schema)
     adjusted = {}
     for field in schema:
-        if not widens_to(given[field.name], field.dataType):
-            actual, declared = given[field.name].simpleString(), field.dataType.simpleString()
-            raise SchemaMismatch(f"Column {field.name} is {actual}, but the table has {declared}")
         if not field.nullable:
             refusal = F.raise_error(f"Required column {field.name} is null")
             adjusted[field.name] = F.coalesce(F.col(field.name).cast(field.dataType), refusal)

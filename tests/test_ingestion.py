@@ -12,6 +12,7 @@ from meterhouse.ingest.periods import Period
 from meterhouse.ingest.raw import DeliveryFailed, Ingestion, registered_paths, signal_by_file
 from meterhouse.ingest.registry import PathRegistry
 from meterhouse.ingest.validation import load_text_batch
+from meterhouse.lifecycle.evolution import alter_schema
 from meterhouse.sources.frames import small_frame
 from tests.builders import Crash, crash, files_below, local_path, values
 from tests.comparison import assert_same_rows, rows_of
@@ -60,6 +61,18 @@ def test_a_missing_or_unreadable_delivery_fails_the_run(ingestion, source, conte
     assert values(ingestion.table.read()) == [20.0]
 
 
+def test_a_delivery_of_a_wider_type_waits_until_the_table_is_widened(spark, folder, ingestion):
+    source = DeliverySource(str(folder / "drifting/{period}"))
+    for period, zone in ((JANUARY, "1"), (FEBRUARY, "5000000000")):
+        spark.sql(f"SELECT {zone} AS zone").write.parquet(source.path(period))
+    with pytest.raises(DeliveryFailed, match="zone is bigint, but the table has int"):
+        ingestion.run(source, [JANUARY, FEBRUARY])
+    assert values(ingestion.table.read(), "zone") == [1]
+    alter_schema(ingestion.table, StructType.fromDDL("zone bigint"))
+    ingestion.run(source, [JANUARY, FEBRUARY])
+    assert values(ingestion.table.read(), "zone") == [1, 5_000_000_000]
+
+
 def test_a_half_copied_file_does_not_count_and_is_copied_again(ingestion, source):
     original, month = local_path(source.path(JANUARY)), local_path(ingestion.landing.folder(JANUARY))
     month.mkdir(parents=True)
