@@ -25,7 +25,7 @@ from meterhouse.sources.frames import small_frame
 from meterhouse.sources.locations import Location
 from meterhouse.sources.snapshots import ConcurrentWrite, UnknownVersion
 from meterhouse.sources.tables import MissingTable
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import Warehouse, checked_table_name
 
 Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], DataFrame]
@@ -143,15 +143,29 @@ def _outcomes(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     return small_frame(spark, rows, "load_month string, status string, error string")
 
 
+def _explained(parse: Callable[[str], object]) -> Callable[[str], object]:
+    """An argument type that shows why a value was refused, which argparse would leave out."""
+
+    def convert(text: str) -> object:
+        try:
+            return parse(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return convert
+
+
+_MONTH = _explained(Period.parse)
+
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
     "--landing": {"required": True, "help": "the folder where deliveries are kept"},
-    "--source": {"required": True, "type": DeliverySource, "help": "a delivery's path, with {period} for YYYY-MM"},
-    "months": {"nargs": "+", "type": Period.parse, "metavar": "YYYY-MM"},
-    "first": {"type": Period.parse, "help": "the first month, as YYYY-MM"},
-    "last": {"type": Period.parse, "help": "the last month, as YYYY-MM"},
+    "--source": {"required": True, "type": _explained(DeliverySource), "help": "a path with {period} for YYYY-MM"},
+    "months": {"nargs": "+", "type": _MONTH, "metavar": "YYYY-MM"},
+    "first": {"type": _MONTH, "help": "the first month, as YYYY-MM"},
+    "last": {"type": _MONTH, "help": "the last month, as YYYY-MM"},
     "statement": {},
-    "table": {"help": "a name such as marts.fct_trips"},
+    "table": {"type": _explained(checked_table_name), "help": "a name such as marts.fct_trips"},
     "version": {"type": int},
     "--target-mib": {"type": int, "default": _POLICY.target_file_bytes // _MIB, "help": "the size to merge files to"},
     "--retention-days": {"type": float, "default": _POLICY.retention.days, "help": "how long versions stay readable"},

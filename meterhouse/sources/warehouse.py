@@ -9,6 +9,14 @@ from meterhouse.sources.scratch import RunFolder
 from meterhouse.sources.tables import VersionedTable
 
 
+def checked_table_name(name: str) -> str:
+    """The name as it is. Raises ``ValueError`` unless it is two identifiers with a dot between them."""
+    namespace, _, table = name.partition(".")
+    if not (namespace.isidentifier() and table.isidentifier()):
+        raise ValueError(f"Expected a name of the form namespace.table, not {name!r}")
+    return name
+
+
 class Warehouse:
     """Finds tables by name. A namespace is a folder, and comes into being with its first table."""
 
@@ -27,10 +35,7 @@ class Warehouse:
 
     def table(self, name: str) -> VersionedTable:
         """A handle on a table, which need not exist yet."""
-        namespace, _, table = name.partition(".")
-        if not (namespace.isidentifier() and table.isidentifier()):
-            raise ValueError(f"Expected a name of the form namespace.table, not {name!r}")
-        return VersionedTable(self.root / namespace / table)
+        return VersionedTable(self.root / checked_table_name(name).replace(".", "/"))
 
     def table_names(self) -> list[str]:
         """The names of the tables that exist."""
