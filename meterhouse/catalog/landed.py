@@ -107,7 +107,10 @@ def repeated_content(objects: DataFrame) -> DataFrame:
 
 
 def uncovered_months(objects: DataFrame, through: Period) -> DataFrame:
-    """The ``year`` and ``month`` of each gap in a table's landing area, from its earliest month up to ``through``."""
+    """The ``year`` and ``month`` of each gap in a table's landing area, from its earliest month up to ``through``.
+
+    A table's covered months are gathered in a set, which the calendar keeps small however many files there are.
+    """
     year, month = (F.regexp_extract("object_path", _MONTH_FOLDER, group).try_cast("int") for group in (1, 2))
     first, last = (month_index(F.lit(y), F.lit(m)) for y, m in ((FIRST_DELIVERY_YEAR, 1), through))
     return (

@@ -14,6 +14,7 @@ from meterhouse.ingest.deliveries import DeliverySource
 from meterhouse.ingest.landing import LandingArea
 from meterhouse.ingest.periods import Period
 from meterhouse.ingest.raw import DeliveryFailed, Ingestion, Outcome, signal_by_file
+from meterhouse.lifecycle.loads import reload_deliveries
 from meterhouse.lifecycle.maintenance import MaintenancePolicy, maintain
 from meterhouse.plans.marts import build_marts, check_marts, refresh_marts
 from meterhouse.quality.checks import DataTestsFailed
@@ -23,6 +24,7 @@ from meterhouse.reports.hourly import hourly_report
 from meterhouse.session import get_session
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.locations import Location
+from meterhouse.sources.schemas import SchemaMismatch
 from meterhouse.sources.snapshots import ConcurrentWrite, UnknownVersion
 from meterhouse.sources.tables import MissingTable
 from meterhouse.sources.warehouse import Warehouse, checked_table_name
@@ -31,7 +33,7 @@ Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], DataFrame]
 
 # Failures that an operator can act on from their message alone. Any other ends with its stack trace.
-_EXPECTED_FAILURES = (ConcurrentWrite, DataTestsFailed, DeliveryFailed, MissingTable, UnknownVersion)
+_EXPECTED_FAILURES = (ConcurrentWrite, DataTestsFailed, DeliveryFailed, MissingTable, SchemaMismatch, UnknownVersion)
 
 _QUERIES = {name.rpartition(".")[2]: query for name, query in named_queries().items()}
 _POLICY = MaintenancePolicy()
@@ -69,6 +71,13 @@ def _replay(spark: SparkSession, options: Options) -> DataFrame:
     return _outcomes(spark, _ingestion(spark, options).replay())
 
 
+def _reload(spark: SparkSession, options: Options) -> DataFrame:
+    """Let republished deliveries replace their originals in the raw table."""
+    raw = _warehouse(spark, options).raw
+    reload_deliveries(raw, spark.read.parquet(options.reissue))
+    return raw.read_last_write().groupBy("load_month").count()
+
+
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild staging, fact and calendar from the raw table, and test them."""
     return build_marts(_warehouse(spark, options))
@@ -164,6 +173,7 @@ _ARGUMENTS = {
     "months": {"nargs": "+", "type": _MONTH, "metavar": "YYYY-MM"},
     "first": {"type": _MONTH, "help": "the first month, as YYYY-MM"},
     "last": {"type": _MONTH, "help": "the last month, as YYYY-MM"},
+    "reissue": {"help": "a Parquet file or folder of whole deliveries, with their load_month"},
     "statement": {},
     "table": {"type": _explained(checked_table_name), "help": "a name such as marts.fct_trips"},
     "version": {"type": int},
@@ -181,6 +191,7 @@ _COMMANDS: dict[str, tuple[Job, list[str]]] = {
     "ingest": (_ingest, ["--warehouse", "--landing", "--source", "months"]),
     "backfill": (_backfill, ["--warehouse", "--landing", "--source", "first", "last"]),
     "replay": (_replay, ["--warehouse", "--landing"]),
+    "reload": (_reload, ["--warehouse", "reissue"]),
     "build": (_build, ["--warehouse"]),
     "refresh": (_refresh, ["--warehouse"]),
     "test": (_test, ["--warehouse"]),

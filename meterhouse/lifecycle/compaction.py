@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.lifecycle.inspection import files_with_partition, partition_sizes
-from meterhouse.operators.rewrite import take_files
+from meterhouse.operators.file_choice import take_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import Segment

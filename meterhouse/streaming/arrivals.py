@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterhouse.session import changed_settings
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.locations import Location
 from meterhouse.sources.segments import Segment, partition_folders, write_partitioned
@@ -23,12 +24,15 @@ class FileStream:
         schema: The declared schema that every file is read with.
         checkpoint: Where this job keeps its progress and state.
         interval: How often to look for files, such as ``"1 minute"``. Without it the job takes what is there and stops.
+        partitions: How many parts the job's state has, if not the session's number of shuffle partitions. Each part
+            costs a few files per batch however little it holds, and the first start fixes their number.
     """
 
     inbox: Location
     schema: StructType | str
     checkpoint: Location
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self) -> DataFrame:
         """The rows of the arriving files, as a streaming DataFrame."""
@@ -40,7 +44,10 @@ class FileStream:
         """Pass each micro-batch of ``rows`` to ``write_batch``, one at a time. After a crash the last comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", str(self.checkpoint))
-        return writer.trigger(**trigger).foreachBatch(write_batch).start()
+        # A stream keeps a copy of the settings that it was started with.
+        settings = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        with changed_settings(rows.sparkSession, settings):
+            return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
     def commit_once(self, table: VersionedTable, staged: Sequence[Segment], batch_id: int) -> None:
         """Append what a micro-batch staged, unless the table has that batch: its id is committed with the rows.

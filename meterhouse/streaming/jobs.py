@@ -89,6 +89,6 @@ def _keep_stored(stream: FileStream, totals: DataFrame, table: VersionedTable) -
     table.create(totals.schema.toNullable())
 
     def store(result: DataFrame, _batch_id: int) -> None:
-        table.replace(result.hint("rebalance"))
+        table.replace(result)
 
     return stream.start(totals, "complete", store)

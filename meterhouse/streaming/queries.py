@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_input(spark, data_dir, "taxi_zones")
     table = Warehouse.temporary(spark).table("reports.hourly_windows")
     with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
-        replay.run(lambda: jobs.start_hourly_windows(deliveries, zones, table))
+        replay.run(lambda: jobs.start_hourly_windows(_with_small_state(deliveries), zones, table))
     return table.read()
 
 
@@ -48,7 +49,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_trips(spark, data_dir).select(DELIVERY, "vendor_id", *CHECKED_COLUMNS)
     table = Warehouse.temporary(spark).table("audit.load_monitor")
     with _replayed(trips, F.col(DELIVERY), RAW_TRIP_SCHEMA) as (replay, deliveries):
-        replay.run(lambda: jobs.start_load_monitor(deliveries, table))
+        replay.run(lambda: jobs.start_load_monitor(_with_small_state(deliveries), table))
     return table.read()
 
 
@@ -70,6 +71,11 @@ def _replayed(rows: DataFrame, arrival: Column, schema: str) -> Iterator[tuple[R
         yield replay, FileStream(replay.inbox, schema, RunFolder(rows.sparkSession) / "checkpoint")
 
 
+def _with_small_state(stream: FileStream) -> FileStream:
+    """The stream with one part of state for each core, which is plenty for one row per hour or vendor."""
+    return replace(stream, partitions=stream.inbox.spark.sparkContext.defaultParallelism)
+
+
 def _stretch_of_feed(changes: DataFrame, stretches: int) -> Column:
     """Which of some equal ranges of ids a change lies in. Ids are given in order of arrival."""
     first, last = changes.agg(F.min("change_id"), F.max("change_id")).fillna(0).first()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterhouse.cli import main
+from meterhouse.ingest.periods import Period
 from tests.builders import values
 
 
@@ -24,6 +25,7 @@ def test_from_deliveries_to_a_report_and_back_to_an_earlier_version(run, folder,
     assert "|fct_trips|tpep_pickup_datetime|not_null|1|0|true|" in run("build", *warehouse)
     assert "|2025-03|failed|" in run("backfill", *landing, "--source", source.pattern, "2025-01", "2025-03")
     assert "|2025-02|skipped|" in run("replay", *landing)
+    assert "|2025-01|1|" in run("reload", *warehouse, source.path(Period(2025, 1)))
     run("refresh", *warehouse)
     assert "|fct_trips|tpep_pickup_datetime|not_null|2|0|true|" in run("test", *warehouse)
     assert "|10|2|30.0|15.0|" in run("report", *warehouse)

@@ -1,6 +1,7 @@
 """Deliveries are loaded exactly once, however a run ends."""
 
 import shutil
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -118,6 +119,11 @@ def test_a_backfill_goes_on_past_a_gap_and_the_next_run_fills_it(warehouse, inge
     )
 
 
+def test_a_month_whose_store_cannot_be_reached_does_not_block_the_others(ingestion, source):
+    split_source = Mock(path=lambda period: "unreachable://trips" if period == JANUARY else source.path(period))
+    assert statuses(ingestion.attempt(split_source, [JANUARY, FEBRUARY])) == ["failed", "loaded"]
+
+
 def test_quarantined_text_is_kept_as_it_came_in_the_quarantine_folder(spark, warehouse, table):
     # The malformed fare is made up for the test.
     batch = small_frame(spark, [(1, " 7.5 "), (2, " $7 ")], "line_id bigint, fare_amount string")

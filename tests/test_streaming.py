@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result across crashes, restarts and any order of arrival."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -43,7 +44,7 @@ def test_a_crash_between_the_two_commits_of_a_refresh_doubles_nothing(monkeypatc
 def test_a_job_that_lost_its_checkpoint_refuses_to_load_everything_again(spark, folder, warehouse, deliveries):
     arrive(deliveries, trips(spark, trip()))
     jobs.start_mart_refresh(deliveries, warehouse.staging, warehouse.fact).awaitTermination()
-    forgetful = FileStream(deliveries.inbox, deliveries.schema, folder / "new checkpoint")
+    forgetful = replace(deliveries, checkpoint=folder / "new checkpoint")
     with pytest.raises(StreamingQueryException, match="not the checkpoint"):
         jobs.start_mart_refresh(forgetful, warehouse.staging, warehouse.fact).awaitTermination()
     assert values(warehouse.fact.read()) == [10.0]
@@ -59,6 +60,15 @@ def test_a_wrong_clock_pushes_out_no_late_trip(spark, table, deliveries):
     )
 
 
+def test_a_job_can_have_fewer_parts_of_state_than_its_session_has_partitions(spark, table, deliveries):
+    arrive(deliveries, trips(spark, trip()))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    job = jobs.start_load_monitor(replace(deliveries, partitions=2), table)
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_running_job_follows_arrivals_without_restarts(spark, folder, table):
     deliveries = FileStream(folder / "inbox", RAW_TRIP_SCHEMA, folder / "checkpoint", interval="100 milliseconds")
     deliveries.inbox.make_folder()
