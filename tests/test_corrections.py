@@ -1,11 +1,14 @@
 """Deletes, merges, reloads and audits change the right rows, and rewrite no more files than they must."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.catalog.history import snapshot_files
 from meterhouse.catalog.stored import commit_log_of
+from meterhouse.ingest.raw import register
 from meterhouse.lifecycle import corrections, loads
-from meterhouse.operators.rewrite import replace_partitions
+from meterhouse.operators.rewrite import delete_keys, replace_partitions
 from meterhouse.plans.marts import store_facts
 from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH
 from meterhouse.sources.frames import small_frame
@@ -35,6 +38,18 @@ def test_a_delete_rewrites_one_file_and_a_repeat_commits_nothing(spark, table):
     assert corrections.delete_voided(table, voided).version == deleted.version
 
 
+def test_a_delete_finds_a_row_in_the_last_split_of_a_registered_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    folder = Location(session, str(tmp_path))
+    pq.write_table(pa.table({"id": range(1000)}), tmp_path / "ids.parquet", row_group_size=100)
+    table = VersionedTable(folder / "ids")
+    register(table, folder / "ids.parquet")
+    assert table.read().rdd.getNumPartitions() > 2
+    delete_keys(table, session.range(999, 1000))
+    assert values(table.read(), "id") == list(range(999))
+
+
 def test_a_folder_that_may_not_retire_more_files_is_rewritten_whole(cramped_spark, folder):
     table = stored_in_two_tasks(VersionedTable(Location(cramped_spark, str(folder))))
     files = live_files(table)
