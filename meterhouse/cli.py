@@ -18,7 +18,7 @@ from meterhouse.lifecycle.loads import reload_deliveries
 from meterhouse.lifecycle.maintenance import MaintenancePolicy, maintain
 from meterhouse.plans.marts import build_marts, check_marts, refresh_marts
 from meterhouse.quality.checks import DataTestsFailed
-from meterhouse.registry import named_queries
+from meterhouse.query_index import named_queries
 from meterhouse.reports.editions import deliver_and_report
 from meterhouse.reports.hourly import hourly_report
 from meterhouse.session import get_session

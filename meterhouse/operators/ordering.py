@@ -39,7 +39,7 @@ class WindowFunction:
         within: The function itself, over the given window of rows.
         summary: The aggregate that stands for one range, given the order column.
         carried: What a range needs from the others, given that summary and the window of a group's ranges.
-        combine: The final value, given the one from ``within`` and the carried one.
+        combine: The final value, given that of ``within`` and the carried one, which is null for a lone range.
     """
 
     within: Callable[[WindowSpec], Column]
@@ -96,7 +96,7 @@ def group_size() -> WindowFunction:
         within=lambda rows: F.count("*").over(_whole(rows)),
         summary=lambda _order: F.count("*"),
         carried=lambda summary, ranges: F.sum(summary).over(_whole(ranges)),
-        combine=lambda _own, total: total,
+        combine=lambda own, total: F.coalesce(total, own),
     )
 
 
@@ -145,12 +145,17 @@ class Ordering:
         return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
     def _carried(self, ranged: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
-        """One row per group and range, with what each function needs from the group's other ranges."""
+        """What each function needs from the other ranges, for each range of the groups that have several."""
         ranges = Window.partitionBy(*self.keys).orderBy(_RANGE)
         summaries = (function.summary(F.col(self.column)).alias(name) for name, function in functions.items())
         carried = (function.carried(F.col(name), ranges).alias(name) for name, function in functions.items())
-        per_range = ranged.groupBy(*self.keys, _RANGE).agg(*summaries)
-        return per_range.select(*self.keys, _RANGE, F.struct(*carried).alias(_CARRIED))
+        return materialize(
+            ranged.groupBy(*self.keys, _RANGE)
+            .agg(*summaries)
+            .withColumn("_ranges", F.count("*").over(_whole(ranges)))
+            .where("_ranges > 1")
+            .select(*self.keys, _RANGE, F.struct(*carried).alias(_CARRIED))
+        )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

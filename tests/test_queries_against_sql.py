@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
-from meterhouse.registry import named_queries
+from meterhouse.query_index import named_queries
 from meterhouse.sqltext import has_sql, load_sql
 from tests.comparison import assert_matches_sql
 
