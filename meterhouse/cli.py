@@ -25,7 +25,7 @@ from meterhouse.session import get_session
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.locations import Location
 from meterhouse.sources.schemas import SchemaMismatch
-from meterhouse.sources.snapshots import ConcurrentWrite, UnknownVersion
+from meterhouse.sources.snapshots import ConcurrentWrite, MovedTable, UnknownVersion
 from meterhouse.sources.tables import MissingTable
 from meterhouse.sources.warehouse import Warehouse, checked_table_name
 
@@ -33,7 +33,15 @@ Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], DataFrame]
 
 # Failures that an operator can act on from their message alone. Any other ends with its stack trace.
-_EXPECTED_FAILURES = (ConcurrentWrite, DataTestsFailed, DeliveryFailed, MissingTable, SchemaMismatch, UnknownVersion)
+_EXPECTED_FAILURES = (
+    ConcurrentWrite,
+    DataTestsFailed,
+    DeliveryFailed,
+    MissingTable,
+    MovedTable,
+    SchemaMismatch,
+    UnknownVersion,
+)
 
 _QUERIES = {name.rpartition(".")[2]: query for name, query in named_queries().items()}
 _POLICY = MaintenancePolicy()

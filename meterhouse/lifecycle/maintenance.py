@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ class MaintenancePolicy:
 
     Attributes:
         target_file_bytes: The size that small files are merged towards.
-        retention: How long a version stays readable. The current one always does.
+        retention: How long a version stays readable after the next one has taken its place.
         min_orphan_age: How old an unreferenced file has to be to count as left over, not as a write in progress.
     """
 
@@ -50,9 +51,9 @@ def maintain(
     """
     if owner and not owner.holds(table.location):
         raise PermissionError(f"{table.location} was not made by this run")
-    now = now or utc_now()
     before = partition_sizes(table)
     compact(table, policy.target_file_bytes)
+    now = now or utc_now()
     changes = _side_by_side(before, partition_sizes(table)).withColumn("maintained_at", wall_time(now))
     runs = VersionedTable(table.location / "maintenance" / "runs").create(changes.schema.toNullable())
     runs.append(changes)
@@ -66,9 +67,9 @@ def maintain(
 
 
 def expire_versions(table: VersionedTable, cutoff: datetime) -> None:
-    """Expire the versions committed before ``cutoff``, except the current one."""
-    for snapshot in table.history()[:-1]:
-        if snapshot.committed_at < cutoff:
+    """Expire the versions that had been superseded by ``cutoff``. The table can still be read as of any time since."""
+    for snapshot, successor in pairwise(table.history()):
+        if successor.committed_at <= cutoff:
             table.log.expire(snapshot.version)
 
 
@@ -78,31 +79,31 @@ def removable_files(table: VersionedTable, orphans_before: datetime) -> DataFram
     The reason is ``expired`` for files in the folders of expired versions. Any others are an ``orphan``, and
     are listed only if they were last changed before ``orphans_before``. Landed files lie elsewhere and never appear.
     """
-    spark = table.spark
-    unused_by_all: dict[str, set[str]] = {}
-    for segment in {segment for snapshot in table.history() for segment in snapshot.segments}:
-        retired = set(segment.retired_files)
-        unused_by_all[segment.path] = unused_by_all.get(segment.path, retired) & retired
+    spark, in_use = table.spark, _folders_in_use(table)
     once_used = {segment.path for snapshot in table.log.expired() for segment in snapshot.segments}
-    folders = small_frame(
-        spark,
-        [(path, path in unused_by_all, path in once_used) for path in once_used | unused_by_all.keys()],
-        "folder string, in_use boolean, once_used boolean",
-    )
-    retired_files = small_frame(
-        spark, [(uri, True) for uris in unused_by_all.values() for uri in uris], "object_uri string, retired boolean"
-    )
+    folders = [(path, path in in_use, path in once_used) for path in once_used | in_use.keys()]
+    retired_files = [(uri, True) for uris in in_use.values() for uri in uris]
+    table.data_folder.make_folder()
     return (
-        list_files(spark, *([str(table.data_folder)] if table.data_folder.exists() else []))
+        list_files(spark, str(table.data_folder))
         .withColumn("folder", folder_of(F.col("object_path")))
-        .join(folders, "folder", "left")
-        .join(retired_files, "object_uri", "left")
+        .join(small_frame(spark, folders, "folder string, in_use boolean, once_used boolean"), "folder", "left")
+        .join(small_frame(spark, retired_files, "object_uri string, retired boolean"), "object_uri", "left")
         .where("in_use IS NOT TRUE OR retired")
         .where(F.col("once_used") | (F.col("modified_at") < wall_time(orphans_before)))
         .selectExpr("object_path", "size_bytes", "modified_at", "if(once_used, 'expired', 'orphan') AS reason")
     )
 
 
+def _folders_in_use(table: VersionedTable) -> dict[str, set[str]]:
+    """The folders of the readable versions, each with the files that all of those versions have retired."""
+    folders = {}
+    for segment in {segment for snapshot in table.history() for segment in snapshot.segments}:
+        retired = set(segment.retired_files)
+        folders[segment.path] = folders.get(segment.path, retired) & retired
+    return folders
+
+
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = before.selectExpr("partition", "files AS files_before", "bytes AS bytes_before").unionByName(
         after.selectExpr("partition", "files AS files_after", "bytes AS bytes_after"), allowMissingColumns=True

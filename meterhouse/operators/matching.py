@@ -30,8 +30,10 @@ def possible_matches(
 
     whole = [segment for segment in snapshot.segments if segment.layout != layout or segment.partition in dense]
     sifted = [segment for segment in snapshot.segments if segment.layout == layout and segment.partition in sparse]
-    hashes = F.broadcast(batch.where(layout.within(sparse)).select(F.xxhash64(*on).alias("_hash")).distinct())
-    thinned = read_segments(spark, sifted, snapshot.schema).join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    # Equal numbers of different widths hash differently, hence the casts.
+    row_hash = F.xxhash64(*(F.col(name).cast(snapshot.schema[name].dataType) for name in on))
+    hashes = F.broadcast(batch.where(layout.within(sparse)).select(row_hash.alias("_hash")).distinct())
+    thinned = read_segments(spark, sifted, snapshot.schema).join(hashes, row_hash == F.col("_hash"), "left_semi")
     return read_segments(spark, whole, snapshot.schema).unionByName(thinned)
 
 

@@ -20,6 +20,10 @@ class UnknownVersion(LookupError):
     """The version was never committed, or has expired."""
 
 
+class MovedTable(LookupError):
+    """The table is opened under another path than it was written under, which its snapshots do not describe."""
+
+
 class ConcurrentWrite(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
 
@@ -109,31 +113,35 @@ class SnapshotLog:
 
     def add(self, snapshot: Snapshot) -> None:
         """Store a snapshot, which makes it visible to readers all at once."""
+        text = json.dumps({"log_folder": str(self._folder), "snapshot": _encode(snapshot)})
         try:
-            self._folder.create_file(_file_name(snapshot.version), _encode(snapshot))
+            self._folder.create_file(_file_name(snapshot.version), text)
         except FileExistsError as taken:
             raise ConcurrentWrite(f"Another writer has committed {taken}") from taken
-        self._latest = snapshot
+        self._latest = _decode(json.loads(text)["snapshot"])
 
     def expire(self, version: int) -> None:
         """Mark a version as no longer readable, which frees the files that only it needs."""
         self._expired.create_file(_file_name(version), "{}")
 
     def _read(self, name: str) -> Snapshot:
-        return _decode((self._folder / name).read_text())
+        stored = json.loads((self._folder / name).read_text())
+        # Snapshots hold full paths. Under any other path, every live file would look like an orphan.
+        if stored["log_folder"] != str(self._folder):
+            raise MovedTable(f"{self._folder} was written as {stored['log_folder']}, and has to be opened as that")
+        return _decode(stored["snapshot"])
 
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _encode(snapshot: Snapshot) -> str:
+def _encode(snapshot: Snapshot) -> dict:
     plain = {"committed_at": snapshot.committed_at.isoformat(), "schema": snapshot.schema.jsonValue()}
-    return json.dumps(asdict(snapshot) | plain)
+    return asdict(snapshot) | plain
 
 
-def _decode(text: str) -> Snapshot:
-    stored = json.loads(text)
+def _decode(stored: dict) -> Snapshot:
     typed = {
         "committed_at": datetime.fromisoformat(stored["committed_at"]),
         "schema": StructType.fromJson(stored["schema"]),

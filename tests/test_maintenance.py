@@ -3,7 +3,7 @@
 import os
 import shutil
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,10 +12,12 @@ from meterhouse.ingest.landing import LandingArea
 from meterhouse.ingest.raw import Ingestion
 from meterhouse.lifecycle.compaction import compact, measure_compaction
 from meterhouse.lifecycle.maintenance import MaintenancePolicy, maintain
+from meterhouse.operators.rewrite import delete_keys
 from meterhouse.plans.models import BY_PICKUP_MONTH
 from meterhouse.sources.file_tasks import remove_files
+from meterhouse.sources.locations import Location
 from meterhouse.sources.scratch import RunFolder
-from meterhouse.sources.snapshots import UnknownVersion
+from meterhouse.sources.snapshots import MovedTable, UnknownVersion
 from meterhouse.sources.tables import VersionedTable
 from tests.builders import files_below, live_files, local_path, trip, trips, values
 from tests.comparison import assert_same_rows, rows_of
@@ -59,9 +61,27 @@ def test_a_table_of_this_run_loses_expired_files_and_old_orphans_only(spark):
     assert table.snapshot() == current
 
 
-def test_files_of_versions_within_retention_are_not_listed(table):
-    assert maintain(fragment(table), MaintenancePolicy()).removable_files.isEmpty()
-    assert values(table.read(1)) == [10.0, 20.0]
+def test_retention_counts_from_when_a_version_was_superseded(spark, table):
+    table.replace(trips(spark, trip()), at=datetime(2020, 1, 1))
+    long_current = table.append(trips(spark, trip()), at=datetime(2020, 2, 1))
+    assert maintain(table, MaintenancePolicy()).removable_files.isEmpty()
+    assert [snapshot.operation for snapshot in table.history()] == ["append", "compact"]
+    assert values(table.read(long_current.version)) == [10.0, 10.0]
+
+
+def test_a_retired_file_is_listed_once_no_version_reads_it(spark, table):
+    files = live_files(table.replace(spark.range(0, 4, numPartitions=2)))
+    delete_keys(table, spark.range(1))
+    merge_nothing = MaintenancePolicy(target_file_bytes=1)
+    assert maintain(table, merge_nothing).removable_files.isEmpty()
+    listed = maintain(table, merge_nothing, now=datetime(2999, 1, 1)).removable_files
+    assert list(map(local_path, values(listed, "object_path"))) == list(files - live_files(table))
+
+
+def test_a_table_under_another_path_is_refused_rather_than_taken_for_orphans(spark, tmp_path, table):
+    (tmp_path / "alias").symlink_to(local_path(fragment(table).location))
+    with pytest.raises(MovedTable):
+        maintain(VersionedTable(Location(spark, str(tmp_path / "alias"))), KEEP_ONLY_CURRENT)
 
 
 def test_any_other_table_only_gets_a_list(spark, table):

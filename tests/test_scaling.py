@@ -68,7 +68,7 @@ def test_keys_are_broadcast_only_within_the_limit(monkeypatch, cramped_spark, ke
 def test_late_rows_are_matched_without_shuffling_their_stored_month(spark, table, plan_of):
     stored = [trip(medallion_id=cab, extra=-0.0) for cab in range(50)] + [trip("2025-02-15 10:00")]
     table.replace(trips(spark, *stored), BY_PICKUP_MONTH)
-    late = trips(spark, trip(medallion_id=7, extra=0.0))
+    late = trips(spark, trip(medallion_id=7, extra=0.0)).withColumn("medallion_id", F.col("medallion_id").cast("int"))
     matches = possible_matches(table, late, late.columns, BY_PICKUP_MONTH, BY_PICKUP_MONTH.row_counts(late))
     assert values(matches, "medallion_id") == [7]
     assert len(matches.inputFiles()) == 1 and "SortMergeJoin" not in plan_of(matches)
