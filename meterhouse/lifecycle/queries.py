@@ -14,7 +14,7 @@ from meterhouse.lifecycle.compaction import rewrite_all
 from meterhouse.lifecycle.evolution import alter_layout, alter_schema
 from meterhouse.lifecycle.inspection import partition_totals
 from meterhouse.plans.marts import store_facts
-from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_DAY, fact_rows, gather_strays, staged_trips
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_DAY, fact_rows, staged_trips
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP, read_input, read_trips
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.tables import VERSION
@@ -25,6 +25,7 @@ ORDER_SCHEMA = "id bigint NOT NULL, name string, category string, amount double"
 # The archive's column names, and what those columns are called today.
 ARCHIVE_RENAMES = {"pickup_datetime": PICKUP, "dropoff_datetime": DROPOFF, "surcharge": "extra"}
 
+# The moments that the table is read at, unless the caller names others.
 AS_OF_TIMES = (
     datetime(2025, 1, 15),
     datetime(2025, 2, 1, 6),
@@ -126,7 +127,7 @@ def evolve_partitioning(spark: SparkSession, data_dir: str, daily_from: str = "2
     trips, is_later = read_trips(spark, data_dir), F.col(DELIVERY) >= daily_from
     fact = store_facts(Warehouse.temporary(spark).fact, trips.where(~is_later))
     alter_layout(fact, BY_PICKUP_DAY)
-    fact.append(fact_rows(gather_strays(trips.where(is_later), BY_PICKUP_DAY)))
+    fact.append(BY_PICKUP_DAY.gather(fact_rows(trips.where(is_later))))
     partitions = partition_totals(fact, _rows("trip_count"), _fares())
     return partitions.selectExpr("layout", "CAST(partition AS date) AS partition_start", "trip_count", "fare_total")
 

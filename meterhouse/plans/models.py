@@ -66,15 +66,15 @@ def fact_rows(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return trip_facts(trips).select(*also, *FACT_COLUMNS)
 
 
-def gather_strays(trips: DataFrame, layout: Layout = BY_PICKUP_MONTH) -> DataFrame:
-    """Arrange delivered trips to be stored by pickup time, while shuffling only about one in a hundred.
+def gather_strays(trips: DataFrame) -> DataFrame:
+    """Arrange delivered trips to be stored by pickup month, while shuffling only about one in a hundred.
 
     Nearly all trips of a delivery lie in its own month, and can be written by the task that reads them. Late rows and
     wrong clocks add a few trips of many other months to every input split, which would each make a tiny file. Only
     these are gathered, unless the trips do not name their delivery.
     """
     in_own_month = BY_PICKUP_MONTH.partition().eqNullSafe(period_start(F.col(DELIVERY)))
-    return layout.gather(trips, in_place=in_own_month if DELIVERY in trips.columns else None)
+    return BY_PICKUP_MONTH.gather(trips, in_place=in_own_month if DELIVERY in trips.columns else None)
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:

@@ -76,8 +76,9 @@ def test_late_rows_are_matched_without_shuffling_their_stored_month(spark, table
 
 def test_stray_trips_in_every_split_make_one_file_per_month(spark, table):
     delivered = trips(spark, *[trip()] * 8, *[trip("2024-06-01 10:00", load_month="2025-01")] * 8).repartition(4)
-    folders = [path.parent.name.rpartition("=")[2] for path in live_files(store_facts(table, materialize(delivered)))]
-    assert sorted(folders) == ["2024-06-01", *["2025-01-01"] * 4]
+    delivered = materialize(delivered)
+    folders = [path.parent.name.rpartition("=")[2] for path in live_files(store_facts(table, delivered))]
+    assert sorted(folders) == ["2024-06-01", *["2025-01-01"] * delivered.rdd.getNumPartitions()]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
