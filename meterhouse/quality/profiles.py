@@ -18,6 +18,9 @@ SKETCH_BITS = 14
 # Approximate quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 5_000
 
+# One task merges all partial sketches of a delivery, so beyond this many input splits a task sketches several.
+MAX_SKETCHING_TASKS = 10_000
+
 
 def row_counts(spark: SparkSession, layers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Count the rows of each named reader. One that fails is reported with its ``error``, and the rest go on."""
@@ -95,7 +98,8 @@ def measure_quantiles(trips: DataFrame, measures: Sequence[str], percents: Seque
 
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "values")
     return (
-        trips.groupBy(DELIVERY)
+        trips.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(DELIVERY)
         .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select(DELIVERY, F.inline("summaries"))
         .select(DELIVERY, "measure", "value_count", F.explode(by_percent).alias("percent", "estimate"))
@@ -113,8 +117,10 @@ def distinct_estimates(trips: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
         complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_BITS)
 
-    sketches = trips.groupBy(DELIVERY).agg(
-        F.count("*").alias("row_count"), *(sketch(columns).alias(name) for name, columns in keys.items())
+    sketches = (
+        trips.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(DELIVERY)
+        .agg(F.count("*").alias("row_count"), *(sketch(columns).alias(name) for name, columns in keys.items()))
     )
     overall = sketches.agg(
         F.lit("all").alias(DELIVERY),

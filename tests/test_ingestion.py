@@ -14,6 +14,7 @@ from meterhouse.ingest.raw import DeliveryFailed, Ingestion, registered_paths, s
 from meterhouse.ingest.registry import PathRegistry
 from meterhouse.ingest.validation import load_text_batch
 from meterhouse.lifecycle.evolution import alter_schema
+from meterhouse.sources.file_tasks import copy_parquet
 from meterhouse.sources.frames import small_frame
 from tests.builders import Crash, crash, files_below, local_path, values
 from tests.comparison import assert_same_rows, rows_of
@@ -83,6 +84,16 @@ def test_a_half_copied_file_does_not_count_and_is_copied_again(ingestion, source
     assert values(ingestion.table.read()) == [10.0]
 
 
+def test_a_copy_task_can_run_again_after_its_executor_was_lost(monkeypatch, spark, folder, source):
+    origin, target = source.path(JANUARY), str(folder / "landed/trips.parquet")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(shutil, "copyfileobj", crash)
+        copy_parquet(origin, target)
+    assert (folder / "landed").names() == []
+    assert copy_parquet(origin, target) == copy_parquet(origin, target) == 1
+    assert values(spark.read.parquet(str(folder / "landed"))) == [10.0]
+
+
 def test_a_stop_between_commit_and_registry_doubles_nothing(monkeypatch, ingestion, source):
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(PathRegistry, "publish", crash)
