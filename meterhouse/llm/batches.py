@@ -18,10 +18,14 @@ def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``max_bytes`` of ``text``, or else with one row."""
+    """The same rows in batches with at most ``max_bytes`` of ``text``, or else with one row.
+
+    Arrow holds on to freed memory, and a worker outlives its task, so that memory is handed back after each batch.
+    """
     for batch in batches:
         for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -45,7 +45,7 @@ def split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 4 * 2**20) -> DataFrame:
     """The index of all words of all documents. Write it as Parquet to search it any number of times.
 
     A row with a ``term`` holds its positions in a ``segment`` as ``gaps``. A row without one describes a document: its
