@@ -2,7 +2,7 @@
 
 import json
 import os
-from pathlib import Path
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,73 +13,93 @@ from meterhouse.llm.batches import bounded_runs, flat_bytes, strings_between
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 32 * 2**20
+_IDS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES = 12 * 2**20
 # The tokenizer keeps some hundred bytes of detail for each token of one call.
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**12
 
+# Texts are cut before these when they follow a word.
+_SPACES, _STOPS = " \n", ".,"
+# No word can hold this, as it would have been cut in the middle.
+_WORD_SEPARATOR = "! !"
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The JSON definition of a tokenizer; by default of ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """A tokenizer made ready for a ``BatchEncoder``; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _encodes_word_by_word(json.loads(tokenizer.to_str())):
+        tokenizer.add_special_tokens([_WORD_SEPARATOR])
+    return tokenizer
 
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its parts, cut before any space that ends a word."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
+
+def _encodes_word_by_word(settings: dict) -> bool:
+    """Whether a tokenizer gives the same ids for a text as for its parts, cut at the ends of its words."""
+    splitter, added_tokens = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in settings.get("added_tokens", []))
+        and not any(set(_SPACES + _STOPS) & set(token["content"]) or token["rstrip"] for token in added_tokens)
     )
 
 
 class BatchEncoder:
     """Gives exactly the tokenizer's ids, without special tokens, truncation or padding."""
 
-    def __init__(self, definition: str, word_by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_by_word = word_by_word
-        self._forget()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._separator_id = tokenizer.token_to_id(_WORD_SEPARATOR)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
+        if self._separator_id is None:
+            return [np.array(self._ids_of_text(text), np.uint32) for text in texts.to_pylist()]
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._word_by_word:
-            is_cut[2:-1] = _is_space_after_word(data)
+        is_cut = np.append(_ends_a_word(data), True)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = strings_between(data, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
         starts = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return np.split(ids.values.to_numpy(), starts[1:-1])
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(distinct_words, self._words).fill_null(-1).to_numpy().copy()
-        new = distinct_words.filter(places < 0)
+    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
+        """Words of earlier batches are looked up. When those take too much memory, only the present ones are kept."""
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        runs = bounded_runs(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[run]) for run in runs)])
         self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = distinct, ids
+        return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
-
-def _is_space_after_word(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on: is it a space after visible ASCII or after a character in U+00C0 to U+07FF?"""
-    second_last, last = data[:-2], data[1:-1]
-    return (data[2:] == 0x20) & (((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF)))
+        """A call costs more than a word, so many words go into one, with a special token that keeps them apart."""
+        joined = array("I")
+        for run in bounded_runs(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            joined.fromlist(self._ids_of_text(_WORD_SEPARATOR.join([*words[run].to_numpy(zero_copy_only=False), ""])))
+        ids = np.array(joined, np.uint32)
+        separators = np.flatnonzero(ids == self._separator_id)
+        offsets = np.concatenate(([0], separators - np.arange(len(separators))))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, separators))
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ends_a_word(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether no token can span the point before it.
+
+    That holds for a space after a visible character, of ASCII or from U+00C0 to U+07FF, and for a stop after a to z.
+    """
+    last, second_last = np.roll(data, 1), np.roll(data, 2)
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_space, is_stop = (np.logical_or(*(data == ord(char) for char in chars)) for chars in (_SPACES, _STOPS))
+    return (is_space & after_visible) | (is_stop & after_letter)
