@@ -58,13 +58,7 @@ def mark_all_loaded(
     A registry is one value, so the distinct paths of one table have to fit in a task.
     """
     broken = unreadable_registries(registries).select(*TABLE, "body")
-    paths = (
-        landed_files(objects)
-        .selectExpr(*TABLE, "object_path AS file_path", "true AS is_new")
-        .unionByName(registered_files(registries).withColumn("is_new", F.lit(False)))
-        .groupBy(*TABLE_FILE)
-        .agg(F.bool_and("is_new").alias("is_new"))
-    )
+    paths = _with_landed(registered_files(registries), objects)
     bodies = (
         paths.unionByName(registries.select(*TABLE), allowMissingColumns=True)
         .groupBy(*TABLE)
@@ -74,6 +68,21 @@ def mark_all_loaded(
     updated.replace(bodies.join(listed, TABLE, "left_anti").unionByName(listed, allowMissingColumns=True))
 
 
+def update_entries(
+    objects: DataFrame, registries: DataFrame, entries: VersionedTable, unreadable: VersionedTable
+) -> None:
+    """Store every registered or landed path as a row of its own, so that a table may have any number of them.
+
+    A path ``is_new`` unless its registry or an earlier run has it. Unreadable registries are listed in ``unreadable``
+    as they are, and their tables gain no entries.
+    """
+    blocked = unreadable.replace(unreadable_registries(registries).select(*TABLE, "body")).read().select(*TABLE)
+    known = registered_files(registries)
+    paths = _with_landed(known.union(entries.read().select(*TABLE_FILE)) if entries.exists() else known, objects)
+    marked = lookup_join(paths, blocked.withColumn("blocked", F.lit(True)), TABLE)
+    entries.replace(marked.where("blocked IS NULL OR NOT is_new").drop("blocked"))
+
+
 def registry_discrepancies(registries: DataFrame, log: CommitLog) -> DataFrame:
     """The landed paths that a table has taken in but its registry lacks, and the reverse, with their ``problem``.
 
@@ -122,3 +131,10 @@ def uncovered_months(objects: DataFrame, through: Period) -> DataFrame:
         .select(*TABLE, F.explode(F.array_except(F.sequence(F.array_min("covered"), last), "covered")).alias("gap"))
         .selectExpr(*TABLE, "gap div 12 AS year", "pmod(gap, 12) + 1 AS month")
     )
+
+
+def _with_landed(registered: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each registered or landed path of each table once, and whether it ``is_new`` to the registry."""
+    landed = landed_files(objects).selectExpr(*TABLE, "object_path AS file_path", "true AS is_new")
+    both = landed.unionByName(registered.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*TABLE_FILE).agg(F.bool_and("is_new").alias("is_new"))

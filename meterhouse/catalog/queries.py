@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.catalog import history, landed, storage, upkeep
 from meterhouse.catalog.commits import CommitLog
 from meterhouse.catalog.lineage import lineage
+from meterhouse.catalog.recovery import restore_points
 from meterhouse.catalog.stored import commit_log_of
 from meterhouse.ingest.periods import Period
 from meterhouse.lifecycle.loads import append_deliveries, reload_deliveries
@@ -34,6 +35,14 @@ def update_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable.selectExpr("table_name", "paths", "CAST(size(paths) AS bigint) AS path_count", "added_count")
 
 
+def registry_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark all landed files as loaded, and store the readable registries as one row per table and path."""
+    warehouse = Warehouse.temporary(spark)
+    entries, unreadable = warehouse.table("catalog.registry_entries"), warehouse.table("review.unreadable_registries")
+    landed.update_entries(_objects(spark, data_dir), _registries(spark, data_dir), entries, unreadable)
+    return entries.read()
+
+
 def audit_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a registry and its table disagree, as they do after a crash between the two writes."""
     return landed.registry_discrepancies(_registries(spark, data_dir), _commit_log(spark, data_dir))
@@ -67,6 +76,11 @@ def missing_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.damaged_files(_objects(spark, data_dir), _commit_log(spark, data_dir))
 
 
+def find_restore_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each table's newest version that can still be read in full, as the target for a recovery."""
+    return restore_points(_commit_log(spark, data_dir), _objects(spark, data_dir))
+
+
 def storage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each table's bytes into live data, history, metadata and leftovers, to show what upkeep could free."""
     return storage.usage_breakdown(_objects(spark, data_dir), _commit_log(spark, data_dir))

@@ -4,31 +4,27 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterhouse.catalog.commits import CommitLog
-from meterhouse.lifecycle.inspection import files_with_partition
-from meterhouse.sources.datasets import PICKUP
 from meterhouse.sources.frames import small_frame, union_all
-from meterhouse.sources.segments import FILE_URI, Segment, read_segments
-from meterhouse.sources.snapshots import Snapshot
+from meterhouse.sources.ledger import file_records
+from meterhouse.sources.segments import Segment
 from meterhouse.sources.tables import VersionedTable
 
 _VERSIONS_PER_TABLE = 10**10
 
 
 def commit_log_of(tables: Sequence[VersionedTable]) -> CommitLog:
-    """The readable versions of one or more tables, and the files that each version added or removed."""
-    snapshots, file_logs = [], []
-    for number, table in enumerate(tables):
-        history, first_id = table.history(), F.lit(number * _VERSIONS_PER_TABLE)
-        snapshots.append(_snapshots(table, history, first_id))
-        file_logs.append(_file_log(table, history, first_id))
-    return CommitLog(union_all(snapshots), union_all(file_logs))
+    """The readable versions of one or more tables, and the files that each added or removed. No row is read."""
+    first_ids = {table: F.lit(number * _VERSIONS_PER_TABLE) for number, table in enumerate(tables)}
+    return CommitLog(
+        union_all(_snapshots(table, first_id) for table, first_id in first_ids.items()),
+        union_all(_file_log(table, first_id) for table, first_id in first_ids.items()),
+    )
 
 
-def _snapshots(table: VersionedTable, history: Sequence[Snapshot], first_id: Column) -> DataFrame:
-    commits = [(snapshot.version, snapshot.parent, snapshot.committed_at, snapshot.operation) for snapshot in history]
+def _snapshots(table: VersionedTable, first_id: Column) -> DataFrame:
+    commits = [(commit.version, commit.parent, commit.committed_at, commit.operation) for commit in table.history()]
     schema = "version_no bigint, parent bigint, committed_at timestamp_ntz, operation string"
     return small_frame(table.spark, commits, schema).select(
         (first_id + F.col("version_no")).alias("snapshot_id"),
@@ -41,54 +37,30 @@ def _snapshots(table: VersionedTable, history: Sequence[Snapshot], first_id: Col
     )
 
 
-def _file_log(table: VersionedTable, history: Sequence[Snapshot], first_id: Column) -> DataFrame:
-    folders = {
-        segment.path: Segment(segment.path, partition=segment.partition, size_bytes=segment.size_bytes)
-        for snapshot in history
-        for segment in snapshot.segments
-    }
-    segments = list(folders.values())
-    files = files_with_partition(table.spark, segments)
-    schema = "version_no bigint, segment_path string, object_uri string, step int"
-    changes = small_frame(table.spark, _changes(history), schema)
-    whole_folders = changes.where("object_uri IS NULL").drop("object_uri").join(files, "segment_path")
-    return (
-        whole_folders.select(changes.columns)
-        .unionByName(changes.where("object_uri IS NOT NULL"))
-        .groupBy("version_no", "object_uri")
-        .agg(F.sum("step").alias("step"))
-        .where("step <> 0")
-        .join(files, "object_uri")
-        .join(_contents(table, segments), "object_uri", "left")
-        .select(
-            (first_id + F.col("version_no")).alias("snapshot_id"),
-            F.col("object_path").alias("file_path"),
-            F.expr("if(step > 0, 'add', 'remove') AS file_action"),
-            F.expr("left(partition, 7) AS partition_month"),
-            F.zeroifnull("record_count").alias("record_count"),
-            F.col("size_bytes").alias("file_size"),
-            "min_pickup",
-            "max_pickup",
-        )
+def _file_log(table: VersionedTable, first_id: Column) -> DataFrame:
+    changes = list(_changes(table))
+    folders = small_frame(
+        table.spark,
+        [(version, action, segment.path, segment.partition) for version, action, segment in changes],
+        "version_no bigint, file_action string, segment_path string, partition string",
+    )
+    return folders.join(file_records(table, (segment for *_, segment in changes)), "segment_path").select(
+        (first_id + F.col("version_no")).alias("snapshot_id"),
+        "file_path",
+        "file_action",
+        F.expr("left(partition, 7) AS partition_month"),
+        "record_count",
+        "file_size",
+        "min_pickup",
+        "max_pickup",
     )
 
 
-def _changes(history: Sequence[Snapshot]) -> Iterator[tuple[int, str, str | None, int]]:
-    """For each version, the folders and single files that it brought (1) or took away (-1)."""
-    before = set()
-    for snapshot in history:
-        now = {(segment.path, uri) for segment in snapshot.segments for uri in (None, *segment.retired_files)}
-        yield from ((snapshot.version, path, retired, -1 if retired else 1) for path, retired in now - before)
-        yield from ((snapshot.version, path, retired, 1 if retired else -1) for path, retired in before - now)
+def _changes(table: VersionedTable) -> Iterator[tuple[int, str, Segment]]:
+    """For each version, the folders that it added or removed."""
+    before = {}
+    for snapshot in table.history():
+        now = {segment.path: segment for segment in snapshot.segments}
+        yield from ((snapshot.version, "add", now[path]) for path in now.keys() - before.keys())
+        yield from ((snapshot.version, "remove", before[path]) for path in before.keys() - now.keys())
         before = now
-
-
-def _contents(table: VersionedTable, segments: Sequence[Segment]) -> DataFrame:
-    """The number of rows in each file that has any, and the bounds of their pickups if they are trips."""
-    schema = StructType([field for field in table.snapshot().schema if field.name == PICKUP])
-    pickup = (F.col(PICKUP) if schema.fields else F.lit(None)).try_cast("timestamp_ntz")
-    return (
-        read_segments(table.spark, segments, schema, with_file=True)
-        .groupBy(F.col(FILE_URI).alias("object_uri"))
-        .agg(F.count("*").alias("record_count"), F.min(pickup).alias("min_pickup"), F.max(pickup).alias("max_pickup"))
-    )

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterhouse.catalog.history import snapshot_history
 from meterhouse.catalog.stored import commit_log_of
+from meterhouse.ingest.acceptance import DeliveryChecks
 from meterhouse.ingest.backfill import backfill
 from meterhouse.ingest.deliveries import DeliverySource
 from meterhouse.ingest.landing import LandingArea
@@ -16,13 +18,16 @@ from meterhouse.ingest.periods import Period
 from meterhouse.ingest.raw import DeliveryFailed, Ingestion, Outcome, signal_by_file
 from meterhouse.lifecycle.loads import reload_deliveries
 from meterhouse.lifecycle.maintenance import MaintenancePolicy, maintain
-from meterhouse.plans.marts import build_marts, check_marts, refresh_marts
-from meterhouse.quality.checks import DataTestsFailed
+from meterhouse.plans.marts import STRICT_TESTS, ZONE_COLUMNS, build_marts, check_marts, refresh_marts
+from meterhouse.quality.checks import AnyTest, DataTestsFailed
+from meterhouse.quality.monitors import freshness
 from meterhouse.query_index import named_queries
 from meterhouse.reports.editions import deliver_and_report
 from meterhouse.reports.hourly import hourly_report
 from meterhouse.session import get_session
+from meterhouse.sources.datasets import TRIP_CONTRACT
 from meterhouse.sources.frames import small_frame
+from meterhouse.sources.ledger import damaged_files
 from meterhouse.sources.locations import Location
 from meterhouse.sources.schemas import SchemaMismatch
 from meterhouse.sources.snapshots import ConcurrentWrite, MovedTable, UnknownVersion
@@ -68,6 +73,11 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     return _outcomes(spark, _ingestion(spark, options).run(options.source, options.months))
 
 
+def _reissue(spark: SparkSession, options: Options) -> DataFrame:
+    """Land republished deliveries beside their originals, and let them replace those in the raw table."""
+    return _outcomes(spark, _ingestion(spark, options).run(options.source, options.months, reissue=True))
+
+
 def _backfill(spark: SparkSession, options: Options) -> DataFrame:
     """Load a range of months, going on past those that fail."""
     journal = _warehouse(spark, options).table("audit.backfills")
@@ -80,25 +90,33 @@ def _replay(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _reload(spark: SparkSession, options: Options) -> DataFrame:
-    """Let republished deliveries replace their originals in the raw table."""
+    """Let rows replace those of their load_month in the raw table, without landing them."""
     raw = _warehouse(spark, options).raw
     reload_deliveries(raw, spark.read.parquet(options.reissue))
     return raw.read_last_write().groupBy("load_month").count()
 
 
+def _deliveries(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the size and freshness of each delivery in the raw table."""
+    return freshness(_ingestion(spark, options).read()).orderBy("load_month")
+
+
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild staging, fact and calendar from the raw table, and test them."""
-    return build_marts(_warehouse(spark, options))
+    zones = spark.read.parquet(options.zones) if options.zones else None
+    return build_marts(_warehouse(spark, options), zones, STRICT_TESTS if options.zones else ())
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     """Carry the raw table's changes into the marts, and test the new rows."""
-    return refresh_marts(_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    return refresh_marts(warehouse, more_tests=_tests_of_last_build(warehouse))
 
 
 def _test(spark: SparkSession, options: Options) -> DataFrame:
     """Run the data tests on the stored marts."""
-    return check_marts(_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    return check_marts(warehouse, _tests_of_last_build(warehouse))
 
 
 def _report(spark: SparkSession, options: Options) -> DataFrame:
@@ -124,6 +142,11 @@ def _history(spark: SparkSession, options: Options) -> DataFrame:
     return snapshot_history(log).drop("snapshot_id").orderBy("version_no", ascending=False)
 
 
+def _verify(spark: SparkSession, options: Options) -> DataFrame:
+    """List the files of a table that have been lost or cut short since they were recorded."""
+    return damaged_files(_warehouse(spark, options).table(options.table))
+
+
 def _rollback(spark: SparkSession, options: Options) -> DataFrame:
     """Make an earlier version of a table current again."""
     restored = _warehouse(spark, options).table(options.table).rollback(options.version)
@@ -151,8 +174,17 @@ def _landing(spark: SparkSession, options: Options) -> LandingArea:
 
 
 def _ingestion(spark: SparkSession, options: Options) -> Ingestion:
-    raw = _warehouse(spark, options).raw
-    return Ingestion(_landing(spark, options), raw, on_written=signal_by_file(raw.location / "signals"))
+    warehouse, checks = _warehouse(spark, options), None
+    if (hours := getattr(options, "max_age_hours", None)) is not None:
+        results = warehouse.table("audit.delivery_checks")
+        checks = DeliveryChecks(StructType.fromDDL(TRIP_CONTRACT), timedelta(hours=hours), results)
+    signal = signal_by_file(warehouse.raw.location / "signals")
+    return Ingestion(_landing(spark, options), warehouse.raw, on_written=signal, checks=checks)
+
+
+def _tests_of_last_build(warehouse: Warehouse) -> Sequence[AnyTest]:
+    has_zones = warehouse.fact.exists() and set(ZONE_COLUMNS) <= set(warehouse.fact.snapshot().schema.names)
+    return STRICT_TESTS if has_zones else ()
 
 
 def _outcomes(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
@@ -178,6 +210,8 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
     "--landing": {"required": True, "help": "the folder where deliveries are kept"},
     "--source": {"required": True, "type": _explained(DeliverySource), "help": "a path with {period} for YYYY-MM"},
+    "--max-age-hours": {"type": float, "help": "refuse a delivery that is mistyped, empty, or staler than this"},
+    "--zones": {"help": "the zone lookup as Parquet; adds its dimension and the contract, rule and relationship tests"},
     "months": {"nargs": "+", "type": _MONTH, "metavar": "YYYY-MM"},
     "first": {"type": _MONTH, "help": "the first month, as YYYY-MM"},
     "last": {"type": _MONTH, "help": "the last month, as YYYY-MM"},
@@ -196,17 +230,20 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[str, tuple[Job, list[str]]] = {
-    "ingest": (_ingest, ["--warehouse", "--landing", "--source", "months"]),
-    "backfill": (_backfill, ["--warehouse", "--landing", "--source", "first", "last"]),
+    "ingest": (_ingest, ["--warehouse", "--landing", "--source", "--max-age-hours", "months"]),
+    "reissue": (_reissue, ["--warehouse", "--landing", "--source", "--max-age-hours", "months"]),
+    "backfill": (_backfill, ["--warehouse", "--landing", "--source", "--max-age-hours", "first", "last"]),
     "replay": (_replay, ["--warehouse", "--landing"]),
     "reload": (_reload, ["--warehouse", "reissue"]),
-    "build": (_build, ["--warehouse"]),
+    "deliveries": (_deliveries, ["--warehouse", "--landing"]),
+    "build": (_build, ["--warehouse", "--zones"]),
     "refresh": (_refresh, ["--warehouse"]),
     "test": (_test, ["--warehouse"]),
     "report": (_report, ["--warehouse"]),
     "publish": (_publish, ["--warehouse", "--landing", "--source", "months"]),
     "sql": (_sql, ["--warehouse", "statement"]),
     "history": (_history, ["--warehouse", "table"]),
+    "verify": (_verify, ["--warehouse", "table"]),
     "rollback": (_rollback, ["--warehouse", "table", "version"]),
     "maintain": (_maintain, ["--warehouse", "table", "--target-mib", "--retention-days", "--orphan-days"]),
     "query": (_query, ["name", "--data"]),

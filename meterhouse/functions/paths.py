@@ -28,8 +28,3 @@ def folder_of(path: Column) -> Column:
 def as_one_segment(path: Column) -> Column:
     """A relative path as a single name, with its slashes escaped so that different paths give different names."""
     return F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-
-
-def uri_to_path(uri: Column) -> Column:
-    """Undo the percent-encoding of a file URI. A plus sign stays one."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

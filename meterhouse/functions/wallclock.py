@@ -18,12 +18,6 @@ def wall_time(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def utc_wall_time(instant: Column) -> Column:
-    """What a clock in UTC shows at a zoned timestamp."""
-    seconds = F.unix_micros(instant).cast("decimal(18, 0)") / 1_000_000
-    return wall_time(date(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
-
-
 def day_of(moment: Column) -> Column:
     """The date of a timestamp."""
     return moment.cast("date")

@@ -60,6 +60,22 @@ def replay_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.create(trips.schema).read()
 
 
+def replay_reissued_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest deliveries that do not name their month, then their reissues twice, and rebuild the dropped raw table."""
+    trips, run = read_trips(spark, data_dir), RunFolder(spark)
+    raw, schema = Warehouse(run / "warehouse").raw, trips.drop(DELIVERY).schema
+    ingestion = Ingestion(LandingArea(run / "landing"), raw)
+    with offered_deliveries(trips, keep_month=False) as (source, periods):
+        ingestion.run(source, periods)
+    with offered_deliveries(read_input(spark, data_dir, "reissued_trips"), keep_month=False) as (source, periods):
+        ingestion.run(source, periods, reissue=True)
+        ingestion.run(source, periods, reissue=True)
+    raw.create(schema).drop()
+    ingestion.replay()
+    raw.create(schema)
+    return ingestion.read()
+
+
 def scan_with_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register files of two layouts in one raw table, and show what each delivery gives under the first schema."""
     raw = Warehouse.temporary(spark).raw
@@ -88,6 +104,7 @@ def validate_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the trips that came as text, store the good rows, quarantine the rest, and return each one's verdict."""
     warehouse = Warehouse.temporary(spark)
     accepted, quarantine = warehouse.table("raw.typed_trips"), warehouse.table("quarantine.text_trips")
-    load_text_batch(read_input(spark, data_dir, "text_trips"), StructType.fromDDL(TRIP_CONTRACT), accepted, quarantine)
+    batch, batch_id = read_input(spark, data_dir, "text_trips"), str(input_location(spark, data_dir, "text_trips"))
+    load_text_batch(batch, batch_id, StructType.fromDDL(TRIP_CONTRACT), accepted, quarantine)
     rows = accepted.read().withColumn("bad_columns", F.lit("")).unionByName(quarantine.read().drop("original"))
     return rows.withColumn("accepted", F.col("bad_columns") == "")

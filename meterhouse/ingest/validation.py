@@ -9,6 +9,8 @@ from meterhouse.sources.layouts import Layout
 from meterhouse.sources.segments import partition_folders, segments_in, write_partitioned
 from meterhouse.sources.tables import VersionedTable
 
+LOADED_BATCHES = "loaded_batches"
+
 _BY_VERDICT = Layout("verdict", "value")
 
 
@@ -30,23 +32,32 @@ def validate(batch: DataFrame, contract: StructType) -> DataFrame:
 
 
 def load_text_batch(
-    batch: DataFrame, contract: StructType, accepted: VersionedTable, quarantine: VersionedTable
+    batch: DataFrame, batch_id: str, contract: StructType, accepted: VersionedTable, quarantine: VersionedTable
 ) -> None:
     """Append the good rows of a batch, typed, to one table, and the others, with their text and faults, to another.
 
     Parsing is most of the work, so both kinds are written in one pass, and the folder of the bad ones is handed over.
+    Each table commits ``batch_id`` with its rows, so a run that is repeated, or resumed between the two, doubles none.
     """
     checked = validate(batch, contract)
     accepted.create(checked.drop("original", "bad_columns").schema.toNullable())
     quarantine.create(checked.schema.toNullable())
+    if batch_id in _loaded_batches(accepted) and batch_id in _loaded_batches(quarantine):
+        return
 
     folder, verdict = accepted.new_data_folder(), F.expr("if(bad_columns = '', 'good', 'bad')")
     write_partitioned(checked.withColumn(_BY_VERDICT.column, verdict), folder, [_BY_VERDICT], checked.columns)
     written = partition_folders(folder, _BY_VERDICT)
-    if "bad" in written:
+    if "bad" in written and batch_id not in _loaded_batches(quarantine):
         quarantine.data_folder.make_folder()
         quarantined = quarantine.new_data_folder()
         written["bad"].move_to(quarantined)
-        quarantine.append_segments(segments_in(quarantined, None))
-    if "good" in written:
-        accepted.append_segments(segments_in(written["good"], None))
+        written["bad"] = quarantined
+    for table, rows in ((quarantine, written.get("bad")), (accepted, written.get("good"))):
+        if batch_id not in (loaded := _loaded_batches(table)):
+            segments = segments_in(rows, None) if rows else []
+            table.append_segments(segments, progress={LOADED_BATCHES: [*loaded, batch_id]})
+
+
+def _loaded_batches(table: VersionedTable) -> list[str]:
+    return table.snapshot().progress.get(LOADED_BATCHES, [])

@@ -2,18 +2,19 @@
 
 import math
 import time
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.lifecycle.inspection import files_with_partition, partition_sizes
-from meterhouse.operators.file_choice import take_files
+from meterhouse.lifecycle.inspection import partition_sizes
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
-from meterhouse.sources.segments import Segment
+from meterhouse.sources.segments import Segment, list_segment_files, read_segments
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
 
@@ -23,10 +24,17 @@ TARGET_FILE_BYTES = 128 * 2**20
 SMALL_FILES_PER_TARGET = 4
 
 
+class _Folder(NamedTuple):
+    segment: Segment
+    small_files: int
+    size_bytes: int
+
+
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
     """Merge small files towards the target size until no partition has two, and commit that as one version.
 
-    Other files are not touched. If there is nothing to merge, nothing is committed.
+    A folder is written again whole or not at all, and one without a small file is never touched. If there is nothing
+    to merge, nothing is committed.
     """
     base = draft = table.snapshot()
     for layout in {segment.layout for segment in base.segments}:
@@ -77,16 +85,35 @@ def _merge_small_files(
     table: VersionedTable, snapshot: Snapshot, layout: Layout | None, target_bytes: int
 ) -> Snapshot | None:
     """The snapshot with the small files of one layout merged, not yet committed; ``None`` if no partition has two."""
-    files = files_with_partition(table.spark, [segment for segment in snapshot.segments if segment.layout == layout])
-    files = files.fillna({"partition": ""})
-    is_small = F.col("size_bytes") * SMALL_FILES_PER_TARGET < target_bytes
-    fragmented = [name for name, _ in files.where(is_small).groupBy("partition").count().where("count > 1").collect()]
-    if not fragmented:
+    segments = {segment.path: segment for segment in snapshot.segments if segment.layout == layout}
+    small_below = target_bytes / SMALL_FILES_PER_TARGET
+    files = list_segment_files(table.spark, segments.values()).groupBy("segment_path")
+    with_small_files = defaultdict(list)
+    sizes = files.agg(F.count_if(F.col("size_bytes") < small_below), F.sum("size_bytes"))
+    for path, small_files, size in sizes.collect():
+        if small_files:
+            with_small_files[segments[path].partition or ""].append(_Folder(segments[path], small_files, size))
+
+    taken, file_counts = [], {}
+    for partition, folders in with_small_files.items():
+        if chosen := _worth_merging(folders, small_below):
+            taken += [folder.segment for folder in chosen]
+            file_counts[partition] = math.ceil(sum(folder.size_bytes for folder in chosen) / target_bytes)
+    if not taken:
         return None
-    taken = take_files(snapshot, files.withColumn("chosen", is_small & F.col("partition").isin(fragmented)))
-    sizes = taken.files.groupBy("partition").sum("size_bytes").collect()
-    file_counts = {name: math.ceil(size / target_bytes) for name, size in sizes}
-    return replace(snapshot, segments=(*taken.rest, *_write_files(table, taken.rows, layout, file_counts)))
+    merged = _write_files(table, read_segments(table.spark, taken, snapshot.schema), layout, file_counts)
+    return replace(snapshot, segments=(*(segment for segment in snapshot.segments if segment not in taken), *merged))
+
+
+def _worth_merging(folders: list[_Folder], small_below: float) -> list[_Folder]:
+    """Which of a partition's folders with small files to merge, so that at most one such file is left.
+
+    The largest is spared if it has only one, and the others add up to a file that is not small.
+    """
+    *others, largest = sorted(folders, key=lambda folder: folder.size_bytes)
+    if largest.small_files == 1 and (not others or sum(folder.size_bytes for folder in others) >= small_below):
+        return others
+    return folders
 
 
 def _write_files(

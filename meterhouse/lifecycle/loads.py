@@ -1,24 +1,28 @@
 """Adding batches to a table: plainly, in place of earlier ones, after validation, or after an audit.
 
-Each job writes all its batches in one pass over the rows, and then commits them one by one.
+Each job writes all its batches in one pass over the rows, records their files, and then commits them one by one.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.ingest.periods import Period
 from meterhouse.operators.rewrite import replace_partitions
-from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, fact_rows, gather_strays
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, arrange_by_month, fact_rows
 from meterhouse.quality.monitors import MAX_REJECTED_SHARE
 from meterhouse.sources.datasets import DELIVERY
 from meterhouse.sources.frames import small_frame
+from meterhouse.sources.ledger import record_files
+from meterhouse.sources.segments import Segment
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VERSION, VersionedTable
 
 PUBLISHED_DELIVERIES = "published_deliveries"
+HELD_DELIVERIES = "held_deliveries"
 
 AUDIT_SCHEMA = f"{DELIVERY} string, raw_rows bigint, rejected_rows bigint, published boolean, {VERSION} bigint"
 
@@ -27,7 +31,7 @@ def append_deliveries(
     table: VersionedTable, trips: DataFrame, commit_time: Callable[[Period], datetime] | None = None
 ) -> None:
     """Append each ``load_month`` of ``trips`` as a version of its own, in ascending order."""
-    for delivery, segments in sorted(table.stage_batches(trips, DELIVERY).items()):
+    for delivery, segments in sorted(_stage_and_record(table, trips, DELIVERY).items()):
         at = commit_time(Period.parse(delivery)) if commit_time else None
         table.append_segments(segments, at=at, summary={DELIVERY: delivery})
 
@@ -38,16 +42,18 @@ def reload_deliveries(table: VersionedTable, reissued: DataFrame) -> Snapshot:
     This goes by delivery and not by pickup time: a delivery has stray rows of other months, and those must not
     displace what other deliveries brought.
     """
-    return replace_partitions(table, reissued, BY_DELIVERY)
+    reloaded = replace_partitions(table, reissued, BY_DELIVERY)
+    record_files(table, reloaded.added)
+    return reloaded
 
 
 def reload_facts(fact: VersionedTable, reissued: DataFrame) -> set[str | None]:
     """Carry republished deliveries into a fact table that keeps ``load_month``. Returns the pickup months it touched.
 
-    Only files with rows of these deliveries are replaced. A few late trips in a neighbouring month therefore cost one
-    small file, not that whole month.
+    Only folders with rows of these deliveries are replaced. Late trips lie in folders of their own, so those in a
+    neighbouring month cost one small folder, not that whole month.
     """
-    before, facts = fact.snapshot(), fact_rows(gather_strays(reissued), also=[DELIVERY])
+    before, facts = fact.snapshot(), fact_rows(arrange_by_month(reissued), also=[DELIVERY])
     after = replace_partitions(fact, facts, BY_DELIVERY, also_clear=BY_DELIVERY.row_counts(reissued).keys())
     return {segment.partition for segment in set(before.segments) ^ set(after.segments)}
 
@@ -62,7 +68,7 @@ def append_valid_batches(table: VersionedTable, rows: DataFrame, batch_column: s
     incomplete = F.expr(" OR ".join(f"`{name}` IS NULL" for name in required) or "false")
     batches = sorted(rows.groupBy(batch_column).agg(F.count("*"), F.count_if(incomplete)).collect())
     refused = [batch for batch, _, faults in batches if faults]
-    staged = table.stage_batches(rows.where(~F.col(batch_column).isin(refused)), batch_column)
+    staged = _stage_and_record(table, rows.where(~F.col(batch_column).isin(refused)), batch_column)
     outcomes = []
     for batch, size, faults in batches:
         if not faults:
@@ -84,12 +90,12 @@ def audit_and_publish(
     The facts of any other delivery go to ``held`` for review. Every decision is added to ``audits``, with the version
     of the fact table that readers saw after it. Deliveries that an earlier run published are skipped.
     """
-    facts = fact_rows(gather_strays(raw), also=[DELIVERY])
+    facts = fact_rows(raw, also=[DELIVERY])
     held.create(facts.schema, BY_DELIVERY)
     fact.create(facts.drop(DELIVERY).schema, BY_PICKUP_MONTH)
     published = list(fact.snapshot().progress.get(PUBLISHED_DELIVERIES, []))
     is_new = ~F.col(DELIVERY).isin(published)
-    staged = fact.stage_batches(facts.where(is_new), DELIVERY)
+    staged = _stage_and_record(fact, arrange_by_month(facts.where(is_new)), DELIVERY)
 
     decisions = []
     for delivery, raw_rows in sorted(raw.where(is_new).groupBy(DELIVERY).count().collect()):
@@ -102,17 +108,36 @@ def audit_and_publish(
             audit = {DELIVERY: delivery, "raw_rows": raw_rows, "rejected_rows": rejected_rows}
             fact.append_segments(segments, progress={PUBLISHED_DELIVERIES: published}, summary=audit)
         else:
-            replace_partitions(held, written.withColumn(DELIVERY, F.lit(delivery)), BY_DELIVERY, also_clear={delivery})
+            _hold(held, delivery, written)
         decisions.append((delivery, raw_rows, rejected_rows, passed, fact.snapshot().version))
     entries = small_frame(fact.spark, decisions, AUDIT_SCHEMA)
     audits.create(entries.schema).append(entries.coalesce(1))
 
 
 def publish_held(fact: VersionedTable, held: VersionedTable, delivery: str) -> None:
-    """Publish a delivery that its audit held back, once someone has approved it. A repeat changes nothing."""
+    """Publish the rows that an audit held back, once someone has approved them. A repeat changes nothing.
+
+    The approval is recorded in the commit that publishes the rows, so neither can exist without the other.
+    """
     published = fact.snapshot().progress.get(PUBLISHED_DELIVERIES, [])
-    if delivery not in {segment.partition for segment in held.snapshot().segments}:
-        raise LookupError(f"No trips of {delivery} are being held")
-    if delivery not in published:
-        facts = gather_strays(held.read().where(BY_DELIVERY.within({delivery}))).drop(DELIVERY)
-        fact.append(facts, progress={PUBLISHED_DELIVERIES: [*published, delivery]}, summary={DELIVERY: delivery})
+    if delivery in published:
+        return
+    if delivery not in held.snapshot().progress.get(HELD_DELIVERIES, []):
+        raise LookupError(f"{delivery} is not being held")
+    audited = held.read_staged(segment for segment in held.snapshot().segments if segment.partition == delivery)
+    staged = fact.stage(arrange_by_month(audited).drop(DELIVERY))
+    record_files(fact, staged)
+    approval = {DELIVERY: delivery, "approved": True}
+    fact.append_segments(staged, progress={PUBLISHED_DELIVERIES: [*published, delivery]}, summary=approval)
+
+
+def _hold(held: VersionedTable, delivery: str, facts: DataFrame) -> None:
+    waiting = sorted({*held.snapshot().progress.get(HELD_DELIVERIES, []), delivery})
+    rows = facts.withColumn(DELIVERY, F.lit(delivery))
+    replace_partitions(held, rows, BY_DELIVERY, also_clear={delivery}, progress={HELD_DELIVERIES: waiting})
+
+
+def _stage_and_record(table: VersionedTable, rows: DataFrame, by: str) -> dict[str | None, list[Segment]]:
+    staged = table.stage_batches(rows, by)
+    record_files(table, chain.from_iterable(staged.values()))
+    return staged

@@ -11,11 +11,14 @@ from meterhouse.functions.paths import folder_of
 from meterhouse.functions.wallclock import wall_time
 from meterhouse.lifecycle.compaction import TARGET_FILE_BYTES, compact
 from meterhouse.lifecycle.inspection import partition_sizes
-from meterhouse.sources.files import list_files
+from meterhouse.sources.files import is_hidden, list_files
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.scratch import RunFolder
 from meterhouse.sources.tables import VersionedTable, utc_now
 
+# What Hadoop keeps beside the data: the marker of a finished write, and checksums.
+_BOOKKEEPING_FILE = r"/(_SUCCESS|\.[^/]*\.crc)\z"
+
 
 @dataclass(frozen=True)
 class MaintenancePolicy:
@@ -76,34 +79,26 @@ def expire_versions(table: VersionedTable, cutoff: datetime) -> None:
 def removable_files(table: VersionedTable, orphans_before: datetime) -> DataFrame:
     """The files in the table's own data folder that no readable version uses, each with its ``reason``.
 
-    The reason is ``expired`` for files in the folders of expired versions. Any others are an ``orphan``, and
-    are listed only if they were last changed before ``orphans_before``. Landed files lie elsewhere and never appear.
+    The reason is ``expired`` for files in the folders of expired versions. Any others, such as empty files or those
+    that a killed write left under ``_temporary``, are an ``orphan``, and are listed only if they were last changed
+    before ``orphans_before``. Landed files lie elsewhere and never appear.
     """
-    spark, in_use = table.spark, _folders_in_use(table)
-    once_used = {segment.path for snapshot in table.log.expired() for segment in snapshot.segments}
-    folders = [(path, path in in_use, path in once_used) for path in once_used | in_use.keys()]
-    retired_files = [(uri, True) for uris in in_use.values() for uri in uris]
-    table.data_folder.make_folder()
+    uses = {segment.path: "expired" for snapshot in table.log.expired() for segment in snapshot.segments}
+    uses |= {segment.path: "live" for snapshot in table.history() for segment in snapshot.segments}
+    path, use = F.col("object_path"), F.col("use")
+    is_read = use.eqNullSafe("live") & ~is_hidden() & (F.col("size_bytes") > 0)
+    is_old = F.col("modified_at") < wall_time(orphans_before)
+    reason = F.when(use == "expired", "expired").when(~is_read & is_old, "orphan")
     return (
-        list_files(spark, str(table.data_folder))
-        .withColumn("folder", folder_of(F.col("object_path")))
-        .join(small_frame(spark, folders, "folder string, in_use boolean, once_used boolean"), "folder", "left")
-        .join(small_frame(spark, retired_files, "object_uri string, retired boolean"), "object_uri", "left")
-        .where("in_use IS NOT TRUE OR retired")
-        .where(F.col("once_used") | (F.col("modified_at") < wall_time(orphans_before)))
-        .selectExpr("object_path", "size_bytes", "modified_at", "if(once_used, 'expired', 'orphan') AS reason")
+        list_files(table.spark, str(table.data_folder))
+        .where(~path.rlike(_BOOKKEEPING_FILE))
+        .withColumn("folder", folder_of(path))
+        .join(small_frame(table.spark, uses.items(), "folder string, use string"), "folder", "left")
+        .select(path, "size_bytes", "modified_at", reason.alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 
-def _folders_in_use(table: VersionedTable) -> dict[str, set[str]]:
-    """The folders of the readable versions, each with the files that all of those versions have retired."""
-    folders = {}
-    for segment in {segment for snapshot in table.history() for segment in snapshot.segments}:
-        retired = set(segment.retired_files)
-        folders[segment.path] = folders.get(segment.path, retired) & retired
-    return folders
-
-
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = before.selectExpr("partition", "files AS files_before", "bytes AS bytes_before").unionByName(
         after.selectExpr("partition", "files AS files_after", "bytes AS bytes_after"), allowMissingColumns=True

@@ -13,11 +13,12 @@ from meterhouse.lifecycle import corrections, loads
 from meterhouse.lifecycle.compaction import rewrite_all
 from meterhouse.lifecycle.evolution import alter_layout, alter_schema
 from meterhouse.lifecycle.inspection import partition_totals
-from meterhouse.plans.marts import store_facts
+from meterhouse.lifecycle.versions import version_totals
+from meterhouse.plans.marts import build_marts, refresh_marts, store_facts
 from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_DAY, fact_rows, staged_trips
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP, read_input, read_trips
-from meterhouse.sources.frames import small_frame
-from meterhouse.sources.tables import VERSION
+from meterhouse.sources.frames import small_frame, union_all
+from meterhouse.sources.tables import VERSION, VersionedTable
 from meterhouse.sources.warehouse import Warehouse
 
 ORDER_SCHEMA = "id bigint NOT NULL, name string, category string, amount double"
@@ -39,7 +40,7 @@ def append_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append batches to a table with a required column, refuse those that lack it, and read each version back."""
     orders = Warehouse.temporary(spark).table("sales.orders").create(StructType.fromDDL(ORDER_SCHEMA))
     outcomes = loads.append_valid_batches(orders, read_input(spark, data_dir, "order_batches"), "batch_no")
-    totals = orders.read_versions().groupBy(VERSION).agg(_rows("table_rows"), F.sum("amount").alias("table_amount"))
+    totals = version_totals(orders, [_rows("table_rows"), F.sum("amount").alias("table_amount")])
     return outcomes.join(totals, VERSION, "left").selectExpr(
         "batch_no",
         "batch_rows",
@@ -56,10 +57,31 @@ def audit_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     fact, audits = warehouse.fact, warehouse.table("audit.deliveries")
     loads.audit_and_publish(read_trips(spark, data_dir), fact, warehouse.table("audit.held_trips"), audits)
-    visible = fact.read_versions().groupBy(VERSION).agg(_rows("visible_trips"), _fares("visible_revenue"))
+    visible = version_totals(fact, [_rows("visible_trips"), _fares("visible_revenue")])
     return audits.read().join(visible, VERSION, "left").drop(VERSION).fillna(0)
 
 
+def publish_held_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approve and publish each delivery that its audit held back, then approve all again, which changes nothing."""
+    warehouse = Warehouse.temporary(spark)
+    fact, held, audits = warehouse.fact, warehouse.table("audit.held_trips"), warehouse.table("audit.deliveries")
+    loads.audit_and_publish(read_trips(spark, data_dir), fact, held, audits)
+    for table, listed in ((held, loads.HELD_DELIVERIES), (fact, loads.PUBLISHED_DELIVERIES)):
+        for delivery in table.snapshot().progress.get(listed, []):
+            loads.publish_held(fact, held, delivery)
+
+    commits = [(snapshot.version, snapshot.summary[DELIVERY]) for snapshot in fact.history()]
+    visible = version_totals(fact, [_rows("visible_trips"), _fares("visible_revenue")])
+    publications = (
+        small_frame(spark, commits, f"{VERSION} bigint, {DELIVERY} string")
+        .join(fact.read_appended(after=0).groupBy(VERSION).agg(_rows("trip_count")), VERSION, "left")
+        .groupBy(DELIVERY)
+        .agg(F.min(VERSION).alias(VERSION), _rows("times_published"), F.sum("trip_count").alias("trip_count"))
+    )
+    decisions = audits.read().selectExpr(DELIVERY, "NOT published AS was_held").join(publications, DELIVERY)
+    return decisions.join(visible, VERSION, "left").select(*decisions.columns, *visible.columns[1:]).fillna(0)
+
+
 def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the republished deliveries in the raw table, twice, without doubling them or harming other months."""
     raw = Warehouse.temporary(spark).raw.replace(read_trips(spark, data_dir), BY_DELIVERY)
@@ -72,18 +94,39 @@ def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry republished deliveries into the fact table, rewriting only the pickup months that they touch."""
     fact = store_facts(Warehouse.temporary(spark).fact, read_trips(spark, data_dir), also=[DELIVERY])
-    is_after = F.col(VERSION) > fact.snapshot().version
+    before = fact.snapshot().version
     affected = loads.reload_facts(fact, read_input(spark, data_dir, "reissued_trips"))
-    return (
-        fact.read_versions()
-        .groupBy(_pickup_month())
-        .agg(
-            F.count_if(~is_after).alias("trips_before"),
-            F.count_if(is_after).alias("trips_after"),
-            F.sum(F.when(is_after, F.col("fare_amount"))).alias("fare_total"),
+    months = _compared_with(before, fact, _pickup_month())
+    months = months.withColumnsRenamed({"rows_before": "trips_before", "rows_after": "trips_after"})
+    return months.withColumn("affected", F.col("pickup_month").cast("string").isin(sorted(affected)))
+
+
+def refresh_marts_after_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the raw table back to before its last delivery and a reissue, and refresh the months that this changes."""
+    trips, warehouse = read_trips(spark, data_dir), Warehouse.temporary(spark)
+    raw = warehouse.raw.create(trips.schema, BY_DELIVERY)
+    loads.append_deliveries(raw, trips)
+    before_last_delivery = max(raw.snapshot().version - 1, 0)
+    loads.reload_deliveries(raw, read_input(spark, data_dir, "reissued_trips"))
+    build_marts(warehouse)
+    layers = {"staging": warehouse.staging, "fact": warehouse.fact}
+    built = {layer: table.snapshot() for layer, table in layers.items()}
+    raw.rollback(before_last_delivery)
+    refresh_marts(warehouse)
+
+    def changes_in(layer: str) -> DataFrame:
+        swapped = set(built[layer].segments) ^ set(layers[layer].snapshot().segments)
+        rewritten = {segment.partition for segment in swapped}
+        return _compared_with(built[layer].version, layers[layer], _pickup_month()).select(
+            F.lit(layer).alias("layer"),
+            "pickup_month",
+            "rows_before",
+            "rows_after",
+            F.round("fare_total", 2).alias("fare_total"),
+            F.col("pickup_month").cast("string").isin(sorted(rewritten)).alias("affected"),
         )
-        .withColumn("affected", F.col("pickup_month").cast("string").isin(sorted(affected)))
-    )
+
+    return union_all(map(changes_in, layers))
 
 
 def merge_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +142,9 @@ def delete_voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete voided trips from the staging table, and compare it with the version before, which stays readable."""
     staging = Warehouse.temporary(spark).staging.replace(staged_trips(read_trips(spark, data_dir)), BY_DELIVERY)
     before = staging.snapshot().version
-    after = corrections.delete_voided(staging, read_input(spark, data_dir, "trip_changes")).version
-    was_there, is_there = F.col(VERSION) == before, F.col(VERSION) == after
-    return (
-        staging.read_versions([before, after])
-        .groupBy(DELIVERY)
-        .agg(
-            F.count_if(was_there).alias("rows_before"),
-            (F.count_if(was_there) - F.count_if(is_there)).alias("rows_deleted"),
-            F.count_if(is_there).alias("rows_after"),
-            F.sum(F.when(is_there, F.col("fare_amount"))).alias("fare_total"),
-        )
+    corrections.delete_voided(staging, read_input(spark, data_dir, "trip_changes"))
+    return _compared_with(before, staging, F.col(DELIVERY)).selectExpr(
+        DELIVERY, "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after", "fare_total"
     )
 
 
@@ -138,7 +173,7 @@ def read_version(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Warehouse.temporary(spark).raw.create(trips.schema, BY_DELIVERY)
     loads.append_deliveries(raw, trips)
     loads.reload_deliveries(raw, read_input(spark, data_dir, "reissued_trips"))
-    return raw.read_versions().groupBy(VERSION, DELIVERY).agg(_rows(), _fares(), _tips())
+    return version_totals(raw, [_rows(), _fares(), _tips()], by=[DELIVERY])
 
 
 def read_as_of_time(spark: SparkSession, data_dir: str, times: Sequence[datetime] = AS_OF_TIMES) -> DataFrame:
@@ -148,7 +183,7 @@ def read_as_of_time(spark: SparkSession, data_dir: str, times: Sequence[datetime
     loads.append_deliveries(raw, trips, commit_time=_morning_after)
     snapshots = {time: raw.snapshot_at(time) for time in times}
     found = [(time, at and at.version, at and at.committed_at) for time, at in snapshots.items()]
-    totals = raw.read_versions(at.version for at in snapshots.values() if at).groupBy(VERSION).agg(_rows(), _fares())
+    totals = version_totals(raw, [_rows(), _fares()], versions=(at.version for at in snapshots.values() if at))
     return (
         small_frame(spark, found, f"as_of timestamp_ntz, {VERSION} bigint, committed_at timestamp_ntz")
         .join(totals, VERSION, "left")
@@ -176,6 +211,17 @@ def pruned_read(
     return store_facts(Warehouse.temporary(spark).fact, read_trips(spark, data_dir)).read_range(PICKUP, start, end)
 
 
+def _compared_with(earlier: int, table: VersionedTable, key: Column) -> DataFrame:
+    """For each key, its ``rows_before`` in an earlier version, and its ``rows_after`` and ``fare_total`` now."""
+    current = table.snapshot().version
+    totals = version_totals(table, [_rows(), _fares()], by=[key], versions=[earlier, current])
+    return totals.groupBy(totals.columns[1]).agg(
+        F.expr(f"sum(if({VERSION} = {earlier}, row_count, 0)) AS rows_before"),
+        F.expr(f"sum(if({VERSION} = {current}, row_count, 0)) AS rows_after"),
+        F.expr(f"sum(fare_total) FILTER (WHERE {VERSION} = {current}) AS fare_total"),
+    )
+
+
 def _morning_after(period: Period) -> datetime:
     return datetime(*period.plus(1), day=1, hour=6)
 

@@ -22,6 +22,3 @@ MAX_GROUP_ROWS = Limit("spark.meterhouse.maxGroupRows", 100_000)
 
 # The keys or hashes that may be broadcast. Each takes about 100 bytes in a hash table.
 MAX_BROADCAST_ROWS = Limit("spark.meterhouse.maxBroadcastRows", 2_000_000)
-
-# The files of one folder that a table may list as retired, rather than rewrite the whole folder.
-MAX_RETIRED_FILES = Limit("spark.meterhouse.maxRetiredFiles", 20_000)

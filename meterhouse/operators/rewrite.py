@@ -1,20 +1,20 @@
 """Changing the rows of a versioned table: deletes, upserts and the replacement of partitions.
 
-Each change first scans the columns that decide it, to find the files with an affected row. Only those files are
-written again, and the whole change is one commit.
+Each change first finds the folders with an affected row. Those are written again whole, the others are kept as they
+are, and the whole change is one commit.
 """
 
 from collections.abc import Sequence, Set
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.file_choice import choose_files, take_files, with_file_ids
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS
-from meterhouse.sources.layouts import Layout, bulk_partitions
+from meterhouse.sources.layouts import STRAY, Layout, bulk_partitions
+from meterhouse.sources.schemas import conform
 from meterhouse.sources.scratch import materialize
-from meterhouse.sources.segments import Segment, read_segments
+from meterhouse.sources.segments import FILE_URI, Segment, SegmentIndex, read_segments
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
 
@@ -27,35 +27,29 @@ def delete_keys(table: VersionedTable, keys: DataFrame) -> Snapshot:
 def upsert(table: VersionedTable, rows: DataFrame, on: Sequence[str]) -> Snapshot:
     """Let each of ``rows`` replace all stored rows of its key, or join them. Its keys must be unique and not null.
 
-    The new rows get files of their own, so merging the same keys again rewrites only those.
+    A row that already is its key's only stored row changes nothing. If all are, nothing is committed.
     """
-    layout = table.snapshot().layout
-    staged = table.stage(layout.gather(rows) if layout else rows)
-    return replace_keys(table, table.read_staged(staged).select(*on), staged, "merge")
+    base = table.snapshot()
+    incoming = materialize(conform(rows, base.schema))
+    change, digest = _KeyedChange(table, base, incoming.select(*on)), _digest(base.schema.names)
+    stored = change.stored_rows(digest.alias("_digest")).groupBy(*on).agg(
+        F.when(F.count("*") == 1, F.max("_digest")).alias("_only_row"),
+        F.collect_set(change.candidates.folder_of_row()).alias("_folders"),
+    )
+    effective = materialize(incoming.join(stored, list(on), "left").where(~F.col("_only_row").eqNullSafe(digest)))
+    folders = [uri for (uri,) in effective.select(F.explode_outer("_folders")).distinct().collect()]
+    if not folders:
+        return base
+    staged = table.stage(change.arranged(effective.select(*base.schema.names)))
+    return change.commit("merge", change.candidates.at(folders), effective.select(*on), staged)
 
 
 def replace_keys(table: VersionedTable, keys: DataFrame, staged: Sequence[Segment], operation: str) -> Snapshot:
-    """Remove the rows of the distinct ``keys`` and add the ``staged`` ones. ``keys`` is read more than once.
-
-    Up to ``MAX_BROADCAST_ROWS`` keys are broadcast, and then no stored row is shuffled. Beyond that, the rows of the
-    affected files are.
-    """
-    base, on = table.snapshot(), keys.columns
-    candidates = _segments_with_partition_of(base, keys)
-    are_few = keys.count() <= MAX_BROADCAST_ROWS.of(table.spark)
-    if are_few:
-        keys = F.broadcast(keys)
-
-    stored = with_file_ids(read_segments(table.spark, candidates, base.schema, with_file=True), on)
-    matched = lookup_join(stored, keys.withColumn("_matched", F.lit(True)), on)
-    taken = take_files(base, choose_files(matched, F.col("_matched").isNotNull(), candidates))
-    if taken is None:
-        return table.commit(operation, base, add=staged) if staged else base
-
-    survivors = lookup_join(taken.rows, keys, on, "left_anti")
-    if base.layout and not are_few:
-        survivors = base.layout.gather(survivors, in_place=base.layout.within(bulk_partitions(base.partition_bytes)))
-    return table.commit(operation, base, add=[*table.stage(survivors), *staged], keep=taken.rest)
+    """Remove the rows of the distinct ``keys`` and add the ``staged`` ones. ``keys`` is read more than once."""
+    base = table.snapshot()
+    change = _KeyedChange(table, base, keys)
+    affected = change.candidates.holding(change.stored_rows())
+    return change.commit(operation, affected, keys, staged) if affected or staged else base
 
 
 def replace_partitions(
@@ -72,22 +66,62 @@ def replace_partitions(
     else:
         partitions = by.row_counts(table.read_staged(added)).keys() | also_clear
 
-    keep = base.segments
+    replaced = {segment for segment in base.segments if segment.layout == by and segment.partition in partitions}
     if mixed := [segment for segment in base.segments if segment.layout != by]:
-        stored = with_file_ids(read_segments(table.spark, mixed, base.schema, with_file=True), [by.column])
-        if taken := take_files(base, choose_files(stored, by.within(partitions), mixed)):
-            added += table.stage(taken.rows.where(~by.within(partitions)))
-            keep = taken.rest
-    keep = [segment for segment in keep if segment.layout != by or segment.partition not in partitions]
+        stored = read_segments(table.spark, mixed, base.schema, with_file=True)
+        if affected := SegmentIndex(table.spark, mixed).holding(stored.where(by.within(partitions))):
+            added += table.stage(read_segments(table.spark, affected, base.schema).where(~by.within(partitions)))
+            replaced.update(affected)
+    keep = [segment for segment in base.segments if segment not in replaced]
     return table.commit("overwrite", base, add=added, keep=keep, **details)
 
 
-def _segments_with_partition_of(snapshot: Snapshot, keys: DataFrame) -> list[Segment]:
-    """The snapshot's segments, less those whose partition shows that they hold none of ``keys``."""
-    layouts = {segment.layout for segment in snapshot.segments} - {None}
-    wanted = {layout: layout.row_counts(keys) for layout in layouts if layout.column in keys.columns}
-    return [
-        segment
-        for segment in snapshot.segments
-        if segment.layout not in wanted or segment.partition in wanted[segment.layout]
-    ]
+class _KeyedChange:
+    """A change to the rows of some distinct keys, which one job counts and locates.
+
+    Up to ``MAX_BROADCAST_ROWS`` keys are broadcast, and then no stored row is shuffled. Beyond that, the rows of the
+    affected folders are.
+    """
+
+    def __init__(self, table: VersionedTable, base: Snapshot, keys: DataFrame):
+        self._table, self._base, self._keys = table, base, keys
+        in_use = {segment.layout for segment in base.segments} - {None}
+        layouts = [layout for layout in in_use if layout.column in keys.columns]
+        partitions = (F.collect_set(F.struct(layout.partition().cast("string"))) for layout in layouts)
+        n_keys, *found = keys.agg(F.count("*"), *partitions).first()
+        wanted = {layout: {name for (name,) in names} for layout, names in zip(layouts, found, strict=True)}
+        self._are_few = n_keys <= MAX_BROADCAST_ROWS.of(table.spark)
+        self.candidates = SegmentIndex(
+            table.spark,
+            (part for part in base.segments if part.layout not in wanted or part.partition in wanted[part.layout]),
+        )
+
+    def stored_rows(self, *columns: Column) -> DataFrame:
+        """The key, the ``FILE_URI`` and ``columns`` of each stored row that has one of the keys."""
+        stored = read_segments(self._table.spark, self.candidates.segments, self._base.schema, with_file=True)
+        return self._join(stored.select(*self._keys.columns, FILE_URI, *columns), self._keys, "left_semi")
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows that a shuffle has scattered, ready to be written to few files."""
+        return self._base.layout.gather(rows) if self._base.layout else rows
+
+    def commit(
+        self, operation: str, affected: Sequence[Segment], keys: DataFrame, staged: Sequence[Segment]
+    ) -> Snapshot:
+        """Write the ``affected`` folders again without the rows of ``keys``, and commit them with ``staged``."""
+        base, rewritten = self._base, []
+        if affected:
+            survivors = self._join(read_segments(self._table.spark, affected, base.schema), keys, "left_anti")
+            if base.layout and not self._are_few:
+                survivors = survivors.withColumn(STRAY, ~base.layout.within(bulk_partitions(base.partition_bytes)))
+            rewritten = self._table.stage(survivors)
+        keep = [segment for segment in base.segments if segment not in affected]
+        return self._table.commit(operation, base, add=[*rewritten, *staged], keep=keep)
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, F.broadcast(keys) if self._are_few else keys, keys.columns, how)
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """A hash of a row. Hashing skips nulls, so where they stand is hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

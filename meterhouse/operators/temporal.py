@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.ordering import Ordering, following, last_known, previous
+from meterhouse.sources.frames import union_all
 
 
 def build_history(extracts: DataFrame, keys: Sequence[str], seen_at: str, attributes: Sequence[str]) -> DataFrame:
@@ -28,11 +30,25 @@ def build_history(extracts: DataFrame, keys: Sequence[str], seen_at: str, attrib
 
 
 def extend_history(
-    history: DataFrame, extracts: DataFrame, keys: Sequence[str], seen_at: str, attributes: Sequence[str]
+    history: DataFrame,
+    applied: DataFrame,
+    extracts: DataFrame,
+    keys: Sequence[str],
+    seen_at: str,
+    attributes: Sequence[str],
 ) -> DataFrame:
-    """Bring a history up to date with newer extracts. Extracts that it was built from change nothing."""
+    """Bring a history up to date with further extracts, given those already ``applied``. Repeats change nothing.
+
+    A history keeps only where versions start, which is enough to append to it. A key with an extract that is older
+    than its last applied one is built again from all of its extracts.
+    """
     starts = history.select(*keys, F.col("valid_from").alias(seen_at), *attributes)
-    return build_history(starts.unionByName(extracts.select(*starts.columns)), keys, seen_at, attributes)
+    last_applied = applied.groupBy(*keys).agg(F.max(seen_at).alias("_last"))
+    first_new = extracts.groupBy(*keys).agg(F.min(seen_at).alias("_first"))
+    late_keys = lookup_join(first_new, last_applied, keys, "inner", nulls_match=True).where("_first <= _last")
+    reapplied = lookup_join(applied, late_keys, keys, "left_semi", nulls_match=True)
+    seen = union_all(part.select(*starts.columns) for part in (starts, reapplied, extracts))
+    return build_history(seen, keys, seen_at, attributes)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:

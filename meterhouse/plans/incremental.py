@@ -5,21 +5,22 @@ month, and the source's version is committed together with them.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.rewrite import replace_partitions
-from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, gather_strays
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, arrange_by_month
 from meterhouse.sources.datasets import DELIVERY
 from meterhouse.sources.segments import read_segments
 from meterhouse.sources.snapshots import Snapshot, UnknownVersion
-from meterhouse.sources.tables import VERSION, NotAppendOnly, VersionedTable
+from meterhouse.sources.tables import NotAppendOnly, VersionedTable
 
 Model = Callable[[DataFrame], DataFrame]
 
 SOURCE_VERSION = "source_version"
 
+_CHANGED_DELIVERIES = "changed_deliveries"
+
 
 def rebuild_table(target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None) -> None:
     """Replace ``target`` with ``model`` of a version of ``source``, by default the current one."""
@@ -47,7 +48,7 @@ def refresh_table(target: VersionedTable, source: VersionedTable, model: Model,
 
 
 def _arranged(trips: DataFrame, source: Snapshot) -> DataFrame:
-    return trips if source.layout == BY_PICKUP_MONTH else gather_strays(trips)
+    return trips if source.layout == BY_PICKUP_MONTH else arrange_by_month(trips)
 
 
 def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) -> DataFrame | None:
@@ -55,16 +56,22 @@ def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) ->
     if built.version > wanted.version:
         return None
     try:
-        return source.read_appended(built.version, wanted.version).drop(VERSION)
+        return read_segments(source.spark, source.appended_segments(built.version, wanted.version), wanted.schema)
     except (NotAppendOnly, UnknownVersion):
         return None
 
 
 def _recompute_changed(target: VersionedTable, model: Model, built: Snapshot, wanted: Snapshot) -> None:
-    """Replace the partitions of ``target`` that draw on a folder in which the source's two snapshots differ."""
+    """Replace the partitions of ``target`` that draw on a folder in which the source's two snapshots differ.
+
+    Such a folder may also hold rows that did not change. They are passed over if the source says which deliveries did.
+    """
     by = BY_DELIVERY if DELIVERY in target.snapshot().schema.names else BY_PICKUP_MONTH
-    changed = {replace(segment, retired_files=()) for segment in set(built.segments) ^ set(wanted.segments)}
-    touched = set(by.row_counts(model(read_segments(target.spark, changed, wanted.schema))))
+    changed = read_segments(target.spark, set(built.segments) ^ set(wanted.segments), wanted.schema)
+    if wanted.parent == built.version and _CHANGED_DELIVERIES in wanted.summary:
+        changed = changed.where(BY_DELIVERY.within(set(wanted.summary[_CHANGED_DELIVERIES])))
+    touched = set(by.row_counts(model(changed)))
     inputs = [segment for segment in wanted.segments if segment.layout != by or segment.partition in touched]
     rows = model(_arranged(read_segments(target.spark, inputs, wanted.schema).where(by.within(touched)), wanted))
-    replace_partitions(target, rows, by, also_clear=touched, progress={SOURCE_VERSION: wanted.version})
+    summary = {_CHANGED_DELIVERIES: sorted(touched, key=str)} if by == BY_DELIVERY else {}
+    replace_partitions(target, rows, by, also_clear=touched, progress={SOURCE_VERSION: wanted.version}, summary=summary)

@@ -2,17 +2,27 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from meterhouse.plans.incremental import rebuild_table, refresh_table
-from meterhouse.plans.models import BY_PICKUP_MONTH, calendar, enriched_trips, fact_rows, gather_strays, staged_trips
-from meterhouse.quality.checks import DataTest, enforce_tests
-from meterhouse.sources.datasets import PICKUP
+from meterhouse.plans.models import (
+    BY_PICKUP_MONTH,
+    FACT_COLUMNS,
+    arrange_by_month,
+    calendar,
+    enriched_trips,
+    fact_rows,
+    staged_trips,
+)
+from meterhouse.plans.zones import build_zone_dimension
+from meterhouse.quality.checks import AnyTest, ContractTest, DataTest, RelationshipTest, RuleTest, enforce_tests
+from meterhouse.sources.datasets import PICKUP, TRIP_CONTRACT
 from meterhouse.sources.snapshots import ConcurrentWrite
 from meterhouse.sources.tables import VersionedTable
 from meterhouse.sources.warehouse import Warehouse
@@ -33,55 +43,97 @@ MART_TESTS = (
     DataTest("dim_date", "date_key", "unique"),
 )
 
+ZONE_COLUMNS = ("pu_location_id", "do_location_id")
+
+# Tests that the cleaning rules do not make true, so that bad deliveries fail them. They need the zone dimension.
+STRICT_TESTS = (
+    ContractTest("fct_trips", TRIP_CONTRACT),
+    RuleTest("stg_trips", "fare_not_negative", "fare_amount >= 0"),
+    RelationshipTest("fct_trips", "pickup_date", "dim_date", "date_key"),
+    *(RelationshipTest("fct_trips", column, "dim_zones", "location_id") for column in ZONE_COLUMNS),
+)
+
+_PASSED_TESTS = "audit.passed_tests"
+
 
-def build_marts(warehouse: Warehouse, retries: int = 2, retry_delay: timedelta = timedelta(seconds=30)) -> DataFrame:
+def build_marts(
+    warehouse: Warehouse,
+    zones: DataFrame | None = None,
+    more_tests: Sequence[AnyTest] = (),
+    retries: int = 2,
+    retry_delay: timedelta = timedelta(seconds=30),
+) -> DataFrame:
     """Rebuild all stored models from the raw table, test them, and return the test report.
 
-    A build that fails is tried again. A data test that fails is not: it raises ``DataTestsFailed``.
+    Given the lookup of ``zones``, their dimension is built too and the facts keep both zone ids. A build that fails is
+    tried again. A data test that fails is not: it raises ``DataTestsFailed``.
     """
     for retries_left in range(retries, -1, -1):
         try:
             rebuild_table(warehouse.staging, warehouse.raw, staged_trips)
-            rebuild_table(warehouse.fact, warehouse.staging, fact_rows)
+            rebuild_table(warehouse.fact, warehouse.staging, partial(fact_rows, also=ZONE_COLUMNS if zones else ()))
             warehouse.calendar.replace(calendar(warehouse.spark))
+            if zones:
+                build_zone_dimension(warehouse.zones, zones)
             break
         except (PySparkException, Py4JJavaError, OSError, ConcurrentWrite) as error:
             if not retries_left:
                 raise
             logger.warning("The build failed and will be tried again in %s: %s", retry_delay, error)
             time.sleep(retry_delay.total_seconds())
-    return check_marts(warehouse)
+    return check_marts(warehouse, more_tests)
+
 
+def refresh_marts(
+    warehouse: Warehouse, raw_version: int | None = None, more_tests: Sequence[AnyTest] = ()
+) -> DataFrame:
+    """Carry the changes of the raw table into the stored models, test the new rows, and return the test report.
 
-def refresh_marts(warehouse: Warehouse, raw_version: int | None = None) -> DataFrame:
-    """Carry the changes of the raw table into the stored models, test the new rows, and return the test report."""
+    The calendar does not depend on the trips, so one that has passed its tests is kept.
+    """
+    fact, days = warehouse.fact, warehouse.calendar
+    stored_columns = fact.snapshot().schema.names if fact.exists() else []
+    further_columns = [name for name in stored_columns if name not in FACT_COLUMNS]
     refresh_table(warehouse.staging, warehouse.raw, staged_trips, raw_version)
-    refresh_table(warehouse.fact, warehouse.staging, fact_rows)
-    warehouse.calendar.replace(calendar(warehouse.spark))
-    return check_marts(warehouse, skip_tested=True)
+    refresh_table(fact, warehouse.staging, partial(fact_rows, also=further_columns))
+    if not days.exists() or _tested_versions(warehouse).get(days.name) != days.snapshot().version:
+        days.replace(calendar(warehouse.spark))
+    return check_marts(warehouse, more_tests, skip_tested=True)
 
 
-def check_marts(warehouse: Warehouse, skip_tested: bool = False) -> DataFrame:
+def check_marts(warehouse: Warehouse, more_tests: Sequence[AnyTest] = (), skip_tested: bool = False) -> DataFrame:
     """Run the data tests on the stored models and return their report. Raises ``DataTestsFailed`` on a failure.
 
-    A run that passes is recorded in ``audit.passed_tests`` with the versions that it saw. The tests on trips take each
-    row alone, so ``skip_tested`` may leave out the folders that those versions already had.
+    A run that passes is recorded in ``audit.passed_tests`` with the versions that it saw. ``skip_tested`` leaves out
+    the folders of trips that those versions already had, provided that the tests are the same and take each row alone.
     """
-    passed = warehouse.table("audit.passed_tests")
-    tested = passed.snapshot().progress if skip_tested and passed.exists() else {}
-    tables = (warehouse.staging, warehouse.fact)
+    tested, suite = _tested_versions(warehouse), list(map(repr, more_tests))
+    may_skip = skip_tested and tested.get("more_tests") == suite and all(test.kind != "unique" for test in more_tests)
+    tables = (warehouse.staging, warehouse.fact, warehouse.calendar)
     versions = {table.name: table.snapshot().version for table in tables}
-    models = trip_models(*(table.read_written_since(tested.get(table.name)) for table in tables))
-    report = enforce_tests(models | {"dim_date": warehouse.calendar.read()}, MART_TESTS)
-    passed.create(report.schema.toNullable()).append(report.coalesce(1), progress=versions)
+    report = enforce_tests(stored_models(warehouse, tested if may_skip else None), [*MART_TESTS, *more_tests])
+    passed = warehouse.table(_PASSED_TESTS).create(report.schema.toNullable())
+    passed.append(report.coalesce(1), progress={**versions, "more_tests": suite})
     return report
 
 
+def stored_models(warehouse: Warehouse, since: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+    """The models by name, as ``failing_rows`` takes them; of the trips, only those written ``since`` versions."""
+    trips = (table.read_written_since((since or {}).get(table.name)) for table in (warehouse.staging, warehouse.fact))
+    zones = {"dim_zones": warehouse.zones.read()} if warehouse.zones.exists() else {}
+    return {**trip_models(*trips), "dim_date": warehouse.calendar.read(), **zones}
+
+
 def store_facts(table: VersionedTable, trips: DataFrame, also: Sequence[str] = ()) -> VersionedTable:
     """Make the facts of delivered trips the whole of a table, by pickup month and with the columns in ``also``."""
-    return table.replace(fact_rows(gather_strays(trips), also), BY_PICKUP_MONTH)
+    return table.replace(fact_rows(arrange_by_month(trips), also), BY_PICKUP_MONTH)
 
 
 def trip_models(staging: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     """The trip models under the names that the tests use. The enriched model is a view and is never stored."""
     return {"stg_trips": staging, "int_trips_enriched": enriched_trips(staging), "fct_trips": fact}
+
+
+def _tested_versions(warehouse: Warehouse) -> Mapping:
+    passed = warehouse.table(_PASSED_TESTS)
+    return passed.snapshot().progress if passed.exists() else {}

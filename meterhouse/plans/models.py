@@ -11,7 +11,7 @@ from meterhouse.functions.wallclock import day_name, day_of, hour_of, is_weekend
 from meterhouse.operators.ranking import greatest_per_key
 from meterhouse.plans.rules import ALL_RULES, FACT_RULES, STAGING_RULES, Rule, first_fault, passes
 from meterhouse.sources.datasets import DELIVERY, DROPOFF, PICKUP, TRIP_KEY
-from meterhouse.sources.layouts import Layout
+from meterhouse.sources.layouts import STRAY, Layout
 
 BY_DELIVERY = Layout(DELIVERY, "value")
 BY_PICKUP_MONTH = Layout(PICKUP, "month")
@@ -63,18 +63,19 @@ def trip_facts(trips: DataFrame) -> DataFrame:
 
 def fact_rows(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows of the fact table for raw or staged trips, with the columns in ``also`` in front. Repeats stay."""
-    return trip_facts(trips).select(*also, *FACT_COLUMNS)
+    return trip_facts(trips).select(*also, *FACT_COLUMNS, *{STRAY}.intersection(trips.columns))
 
 
-def gather_strays(trips: DataFrame) -> DataFrame:
-    """Arrange delivered trips to be stored by pickup month, while shuffling only about one in a hundred.
+def arrange_by_month(trips: DataFrame) -> DataFrame:
+    """Arrange delivered trips to be stored by pickup month, in one scan and while shuffling about one in a hundred.
 
     Nearly all trips of a delivery lie in its own month, and can be written by the task that reads them. Late rows and
-    wrong clocks add a few trips of many other months to every input split, which would each make a tiny file. Only
-    these are gathered, unless the trips do not name their delivery.
+    wrong clocks add a few trips of many other months to every input split. These are marked ``STRAY``, for the table to
+    gather. Trips that do not name their delivery are all shuffled.
     """
-    in_own_month = BY_PICKUP_MONTH.partition().eqNullSafe(period_start(F.col(DELIVERY)))
-    return BY_PICKUP_MONTH.gather(trips, in_place=in_own_month if DELIVERY in trips.columns else None)
+    if DELIVERY not in trips.columns:
+        return BY_PICKUP_MONTH.gather(trips)
+    return trips.withColumn(STRAY, ~BY_PICKUP_MONTH.partition().eqNullSafe(period_start(F.col(DELIVERY))))
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:

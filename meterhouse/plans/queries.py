@@ -16,7 +16,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table: the raw trips whose timestamps make sense, stored by pickup month."""
-    staged = models.staged_trips(models.gather_strays(read_trips(spark, data_dir)))
+    staged = models.staged_trips(models.arrange_by_month(read_trips(spark, data_dir)))
     return Warehouse.temporary(spark).staging.replace(staged, models.BY_PICKUP_MONTH).read()
 
 
@@ -62,8 +62,7 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zone dimension, and give each fact trip the borough and zone name of its pickup and dropoff."""
-    table = Warehouse.temporary(spark).table("marts.dim_zones")
-    dimension = zones.build_zone_dimension(table, read_input(spark, data_dir, "taxi_zones"))
+    dimension = zones.build_zone_dimension(Warehouse.temporary(spark).zones, read_input(spark, data_dir, "taxi_zones"))
     facts = models.trip_facts(read_trips(spark, data_dir))
     trips = facts.select(*TRIP_KEY, "pu_location_id", "do_location_id", "fare_amount", "tip_amount")
     return zones.with_zone_names(trips, dimension)

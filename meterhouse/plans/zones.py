@@ -39,11 +39,18 @@ def zone_versions(extracts: DataFrame) -> DataFrame:
 
 
 def update_zone_history(table: VersionedTable, extracts: DataFrame) -> None:
-    """Start the stored history from ``extracts``, or extend it. Applying the same extracts again changes no row."""
+    """Start the stored history from ``extracts``, or update it, in whatever order they come and however often.
+
+    The applied extracts are kept beside the table, since one that comes late has to be sorted in among them.
+    """
+    extracts = extracts.select(*ZONE_KEY, "extracted_at", *ZONE_ATTRIBUTES)
+    applied = VersionedTable(table.location / "applied_extracts").create(extracts.schema.toNullable())
+    earlier = applied.read()
+    applied.append(extracts.subtract(earlier))
     if table.exists():
-        table.replace(extend_history(table.read(), extracts, ZONE_KEY, "extracted_at", ZONE_ATTRIBUTES))
+        table.replace(extend_history(table.read(), earlier, extracts, ZONE_KEY, "extracted_at", ZONE_ATTRIBUTES))
     else:
-        table.replace(zone_versions(extracts))
+        table.replace(zone_versions(applied.read()))
 
 
 def revenue_by_zone_version(facts: DataFrame, history: DataFrame) -> DataFrame:

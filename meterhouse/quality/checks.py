@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.operators.joins import lookup_join
 from meterhouse.sources.frames import small_frame, union_all
 
+Models = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class DataTest:
-    """A test on one column of a named model."""
+    """One column of a named model has no null, or no value twice."""
 
     model: str
     column: str
@@ -23,11 +26,63 @@ class DataTest:
         if self.kind not in ("not_null", "unique"):
             raise ValueError(f"Unknown kind of test {self.kind!r}")
 
-    def failing_rows(self, rows: DataFrame) -> DataFrame:
+    def failing_rows(self, models: Models) -> DataFrame:
         """The rows with a null, or the values that repeat."""
+        rows = models[self.model]
         return null_rows(rows, self.column) if self.kind == "not_null" else repeated_keys(rows, [self.column])
 
 
+@dataclass(frozen=True)
+class RelationshipTest:
+    """Every value of a column, nulls apart, is a value of a column of the ``parent`` model."""
+
+    model: str
+    column: str
+    parent: str
+    parent_column: str
+    kind: ClassVar[str] = "relationship"
+
+    def parent_keys(self, models: Models) -> DataFrame:
+        """The distinct values of the parent, under the name of the referring column."""
+        return models[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The rows that refer to nothing."""
+        referring = models[self.model].where(F.col(self.column).isNotNull())
+        return lookup_join(referring, self.parent_keys(models), [self.column], "left_anti")
+
+
+@dataclass(frozen=True)
+class RuleTest:
+    """A SQL ``condition`` is false for no row. The rule's name is reported as its ``column``."""
+
+    model: str
+    column: str
+    condition: str
+    kind: ClassVar[str] = "rule"
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The rows that break the rule."""
+        return models[self.model].where(f"NOT ({self.condition})")
+
+
+@dataclass(frozen=True)
+class ContractTest:
+    """A model has the declared columns with exactly their types, and no null in a required one."""
+
+    model: str
+    columns: str
+    column: ClassVar[None] = None
+    kind: ClassVar[str] = "contract"
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The rows of the ``contract_report`` for the columns that break the contract."""
+        return contract_report(models[self.model], StructType.fromDDL(self.columns)).where("status <> 'ok'")
+
+
+AnyTest = DataTest | RelationshipTest | RuleTest | ContractTest
+
+
 class DataTestsFailed(RuntimeError):
     """At least one data test failed. ``report`` has the outcome of all of them."""
 
@@ -111,28 +166,28 @@ def contract_report(rows: DataFrame, contract: StructType) -> DataFrame:
     return columns.withColumn("status", status).drop("required")
 
 
-def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def run_tests(models: Models, tests: Sequence[AnyTest]) -> DataFrame:
     """One row per test: ``model``, ``column_name``, ``test``, ``model_rows``, ``failures`` and ``passed``.
 
-    All not-null tests of a model share one pass over it.
+    All tests of a model share one pass over it, except those for uniqueness.
     """
     reports = []
     for model in dict.fromkeys(test.model for test in tests):
-        rows, own = models[model], [test for test in tests if test.model == model]
-        if required := [test.column for test in own if test.kind == "not_null"]:
-            reports.append(_labelled(null_counts(rows, required), model, "not_null"))
+        own = [test for test in tests if test.model == model]
+        if one_pass := [test for test in own if test.kind != "unique"]:
+            reports.append(_labelled(_failure_counts(models, model, one_pass), model))
         unique = [test.column for test in own if test.kind == "unique"]
-        reports += [_labelled(_repeat_count(rows, column), model, "unique") for column in unique]
+        reports += [_labelled(_repeat_count(models[model], column), model) for column in unique]
     return union_all(reports)
 
 
-def enforce_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def enforce_tests(models: Models, tests: Sequence[AnyTest]) -> DataFrame:
     """Run the tests now and return their report, or raise ``DataTestsFailed`` if any of them fails."""
     pending = run_tests(models, tests)
     outcomes = pending.collect()
     report = small_frame(pending.sparkSession, outcomes, pending.schema)
     if failed := [row for row in outcomes if not row.passed]:
-        details = ", ".join(f"{row.test} on {row.model}.{row.column_name} ({row.failures})" for row in failed)
+        details = ", ".join(f"{row.test} on {row.model}.{row.column_name or '*'} ({row.failures})" for row in failed)
         raise DataTestsFailed(f"Data tests failed: {details}", report)
     return report
 
@@ -145,23 +200,50 @@ def _null_counts(columns: Sequence[str]) -> Column:
     return F.map_from_arrays(F.lit(list(columns)), F.array(*map(_null_count, columns)))
 
 
+def _failure_counts(models: Models, model: str, tests: Sequence[AnyTest]) -> DataFrame:
+    rows, outcomes = models[model], []
+    for number, test in enumerate(tests):
+        match test:
+            case DataTest():
+                failures = _null_count(test.column)
+            case RuleTest():
+                failures = F.count_if(~F.expr(test.condition))
+            case ContractTest():
+                failures = _broken_columns(models[model], StructType.fromDDL(test.columns))
+            case RelationshipTest():
+                found = f"_has_parent_{number}"
+                rows = lookup_join(rows, test.parent_keys(models).withColumn(found, F.lit(True)), [test.column])
+                failures = F.count(test.column) - F.count(found)
+        labels = F.lit(test.column).cast("string").alias("column_name"), F.lit(test.kind).alias("test")
+        outcomes.append(F.struct(*labels, failures.alias("failures")))
+    counted = rows.agg(F.count("*").alias("row_count"), F.array(*outcomes).alias("outcomes"))
+    return counted.select("row_count", F.inline("outcomes"))
+
+
+def _broken_columns(rows: DataFrame, contract: StructType) -> Column:
+    as_declared = [field for field in contract if (field.name, field.dataType.simpleString()) in rows.dtypes]
+    with_nulls = ((_null_count(field.name) > 0).cast("bigint") for field in as_declared if not field.nullable)
+    return sum(with_nulls, F.lit(len(contract) - len(as_declared)).cast("bigint"))
+
+
 def _repeat_count(rows: DataFrame, column: str) -> DataFrame:
     return (
         rows.groupBy(F.col(column).alias("value"))
         .agg(F.count("*").alias("copies"))
         .agg(
             F.lit(column).alias("column_name"),
+            F.lit("unique").alias("test"),
             F.expr("coalesce(sum(copies), 0) AS row_count"),
             F.expr("count_if(value IS NOT NULL AND copies > 1) AS failures"),
         )
     )
 
 
-def _labelled(counts: DataFrame, model: str, kind: str) -> DataFrame:
+def _labelled(counts: DataFrame, model: str) -> DataFrame:
     return counts.select(
         F.lit(model).alias("model"),
         "column_name",
-        F.lit(kind).alias("test"),
+        "test",
         F.col("row_count").alias("model_rows"),
         "failures",
         F.expr("failures = 0 AS passed"),

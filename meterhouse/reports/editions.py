@@ -2,16 +2,19 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.ingest.deliveries import DeliverySource
 from meterhouse.ingest.landing import LandingArea
-from meterhouse.ingest.raw import Ingestion
+from meterhouse.ingest.raw import Ingestion, registered_deliveries
 from meterhouse.plans.incremental import SOURCE_VERSION
 from meterhouse.plans.marts import refresh_marts
-from meterhouse.reports.hourly import hourly_report
+from meterhouse.plans.models import fact_rows
+from meterhouse.reports.hourly import HourlySummary
 from meterhouse.sources.datasets import DELIVERY
+from meterhouse.sources.segments import Segment, read_segments
 from meterhouse.sources.snapshots import Snapshot
 from meterhouse.sources.tables import VersionedTable
 from meterhouse.sources.warehouse import Warehouse
@@ -24,17 +27,49 @@ def deliver_and_report(
 ) -> VersionedTable:
     """Ingest deliveries, and after each one refresh and test the marts and publish an edition of the hourly report.
 
-    Returns the table of all editions. A failed test stops the run before its edition is published. A rerun publishes
-    the edition that a stopped run still owed, and no other.
+    An edition covers the deliveries up to its month, in whatever order they came. Only the new delivery's facts are
+    read for it, as the hourly sums of the others are kept. Returns the table of all editions. A failed test stops the
+    run before its edition is published. A rerun publishes the edition that a stopped run still owed, and no other.
     """
     editions = warehouse.table("reports.hourly_editions").create(StructType.fromDDL(EDITION_SCHEMA))
+    summary = HourlySummary(warehouse.table("reports.hourly_summary"))
 
     def publish(raw: Snapshot) -> None:
         if DELIVERY not in raw.summary or editions.snapshot().progress.get(SOURCE_VERSION) == raw.version:
             return
         refresh_marts(warehouse, raw.version)
-        edition = hourly_report(warehouse.fact.read()).withColumn("through_month", F.lit(raw.summary[DELIVERY]))
+        for delivery in registered_deliveries(landing, raw):
+            month = str(delivery.period)
+            if summary.table.snapshot().progress.get(month) != delivery.path:
+                summary.take_in(month, _facts_of(delivery.path, warehouse, raw), progress={month: delivery.path})
+        through = raw.summary[DELIVERY]
+        edition = summary.report(through).withColumn("through_month", F.lit(through))
         editions.append(edition, progress={SOURCE_VERSION: raw.version})
 
     Ingestion(landing, warehouse.raw, on_written=publish).run(source, periods)
     return editions
+
+
+def _facts_of(delivery_path: str, warehouse: Warehouse, raw: Snapshot) -> DataFrame:
+    """The fact table's rows of one delivery.
+
+    They are its last write if that carried just this delivery. Otherwise other jobs have loaded in between and mixed
+    them with others, so they are derived again from the delivery's own files.
+    """
+    is_last_write = (
+        [segment.path for segment in raw.added] == [delivery_path]
+        and _last_write_mirrors(warehouse.staging, raw)
+        and _last_write_mirrors(warehouse.fact, warehouse.staging.snapshot())
+    )
+    if is_last_write:
+        return warehouse.fact.read_last_write()
+    return fact_rows(read_segments(warehouse.spark, [Segment(delivery_path)], raw.schema))
+
+
+def _last_write_mirrors(table: VersionedTable, source: Snapshot) -> bool:
+    """Whether the last write of a table was computed from the last write of its source, and from nothing else."""
+    last = table.snapshot()
+    before = table.log.find(last.parent)
+    if last.operation == source.operation == "append":
+        return before is not None and before.progress.get(SOURCE_VERSION) == source.parent
+    return last.operation == "overwrite" and len(source.added) == len(source.segments)

@@ -18,8 +18,9 @@ def hourly_report(facts: DataFrame) -> DataFrame:
 
 
 def sampled_hourly_demand(raw: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Estimate trips and revenue for all 24 hours from a sample that takes each raw trip with chance ``1 / one_in``."""
-    drawn = trip_facts(raw.sample(1 / one_in, seed)).groupBy("pickup_hour").agg(*metrics("trip_count", "total_revenue"))
+    """Estimate trips and revenue for all 24 hours from a sample that takes each fact with chance ``1 / one_in``."""
+    sample = trip_facts(raw).select("pickup_hour", "fare_amount").sample(1 / one_in, seed)
+    drawn = sample.groupBy("pickup_hour").agg(*metrics("trip_count", "total_revenue"))
     hours = raw.sparkSession.range(0, HOURS_PER_DAY, numPartitions=1).toDF("pickup_hour")
     return (
         hours.join(drawn, "pickup_hour", "left")
@@ -41,14 +42,15 @@ class HourlySummary:
     def __init__(self, table: VersionedTable):
         self.table = table.create(StructType.fromDDL(self.SCHEMA), BY_DELIVERY)
 
-    def take_in(self, delivery: str, raw: DataFrame) -> None:
-        """Let the raw trips of one delivery replace whatever it contributed before, even if none of them is valid."""
-        sums = _hourly_sums(trip_facts(raw)).withColumn(DELIVERY, F.lit(delivery))
-        replace_partitions(self.table, sums, BY_DELIVERY, also_clear={delivery})
+    def take_in(self, delivery: str, facts: DataFrame, **details) -> None:
+        """Let the facts of one delivery replace whatever it contributed before, even if there are none."""
+        sums = _hourly_sums(facts).withColumn(DELIVERY, F.lit(delivery))
+        replace_partitions(self.table, sums, BY_DELIVERY, also_clear={delivery}, **details)
 
-    def report(self) -> DataFrame:
-        """The hourly report over all deliveries taken in."""
-        return _report_from(self.table.read())
+    def report(self, through: str | None = None) -> DataFrame:
+        """The hourly report over the deliveries taken in, or over those up to and including a month."""
+        sums = self.table.read()
+        return _report_from(sums.where(F.col(DELIVERY) <= through) if through else sums)
 
 
 def _hourly_sums(facts: DataFrame) -> DataFrame:

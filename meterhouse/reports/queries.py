@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.ingest.deliveries import offered_deliveries
 from meterhouse.ingest.landing import LandingArea
-from meterhouse.plans.models import BY_DELIVERY, calendar, trip_facts
+from meterhouse.plans.models import calendar, trip_facts
+from meterhouse.plans.rules import CHECKED_COLUMNS
 from meterhouse.reports import demand, hourly, tipping
 from meterhouse.reports.editions import deliver_and_report
 from meterhouse.reports.metrics import metric_cube
@@ -29,10 +29,11 @@ def approx_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly report current as each delivery arrives, and as the republished ones then arrive twice."""
     summary = hourly.HourlySummary(Warehouse.temporary(spark).table("reports.hourly_summary"))
-    originals = _by_delivery(read_trips(spark, data_dir))
-    republished = _by_delivery(read_input(spark, data_dir, "reissued_trips"))
-    for delivery, trips in [*originals, *republished, *republished]:
-        summary.take_in(delivery, trips)
+    for table, arrivals in (("taxi_trips", 1), ("reissued_trips", 2)):
+        with offered_deliveries(read_input(spark, data_dir, table).select(DELIVERY, *CHECKED_COLUMNS)) as offered:
+            source, periods = offered
+            for period in periods * arrivals:
+                summary.take_in(str(period), trip_facts(spark.read.parquet(source.path(period))))
     return summary.report()
 
 
@@ -85,7 +86,3 @@ def hourly_tip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_facts(read_trips(spark, data_dir))
-
-
-def _by_delivery(trips: DataFrame) -> list[tuple[str, DataFrame]]:
-    return [(name, trips.where(F.col(DELIVERY) == name)) for name in sorted(BY_DELIVERY.row_counts(trips))]

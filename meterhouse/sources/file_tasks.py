@@ -1,4 +1,4 @@
-"""Copying and deleting files inside Spark tasks. This is the only Python that runs on the executors.
+"""Listing, describing, copying and deleting files inside Spark tasks. No trip passes through Python.
 
 The module travels with the tasks, so the executors need PyArrow but not this package. It must import nothing from it.
 """
@@ -8,16 +8,22 @@ import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_metadata
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.parquet import FileMetaData, read_metadata
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_OUTCOME_SCHEMA = "label string, row_count bigint, error string"
+LISTING_SCHEMA = "root string, object_path string, size_bytes bigint, modified_at timestamp_ntz"
+FILE_RECORD_SCHEMA = """
+    segment_path string, file_path string, file_size bigint, record_count bigint,
+    min_pickup timestamp_ntz, max_pickup timestamp_ntz
+"""
 
 _COPY_BUFFER_BYTES = 8 * 2**20
 _QUALIFIED_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
@@ -34,6 +40,41 @@ def lies_in(path: str, folder: str) -> bool:
     return path.startswith(f"{folder}/") and ".." not in path.split("/")
 
 
+def list_folders(in_depth: bool, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that has no size yet by what is there: the file itself, or the entries of the folder.
+
+    ``in_depth`` gives all files below a folder instead, and no folders. A path that does not exist gives nothing.
+    """
+    for batch in listing:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        for entry in batch.filter(batch["size_bytes"].is_null()).to_pylist():
+            store, path = open_store(entry["object_path"])
+            found = [store.get_file_info(path)]
+            if not found[0].is_file:
+                found = store.get_file_info(FileSelector(path, allow_not_found=True, recursive=in_depth))
+            entries = [
+                (entry["root"], entry["object_path"] + info.path[len(path) :], info.size, info.mtime)
+                for info in found
+                if info.is_file or (info.type == FileType.Directory and not in_depth)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(batch.schema)))
+
+
+def describe_files(time_column: str, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each listed Parquet file into a record with the row count and the bounds of a column from its footer."""
+    texts, numbers, times = ("segment_path", "file_path"), ("file_size", "record_count"), ("min_pickup", "max_pickup")
+    kinds = ((texts, pa.string()), (numbers, pa.int64()), (times, pa.timestamp("us")))
+    record = pa.struct([(name, kind) for names, kind in kinds for name in names])
+    for batch in listing:
+        records = []
+        for file in batch.to_pylist():
+            store, path = open_store(file["object_path"])
+            footer = read_metadata(path, filesystem=store)
+            place = file["segment_path"], file["object_path"], file["size_bytes"]
+            records.append((*place, footer.num_rows, *_time_bounds(footer, time_column)))
+        yield pa.RecordBatch.from_struct_array(pa.array(records, record))
+
+
 def copy_files(transfers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each ``origin`` to its ``target``, and give its ``label`` with its ``row_count`` or with an ``error``."""
     schema = pa.schema([("label", pa.string()), ("row_count", pa.int64()), ("error", pa.string())])
@@ -71,3 +112,15 @@ def remove_files(own_folder: str, rows: Iterable[tuple[str]]) -> None:
         store, path = open_store(qualified_path)
         if store.get_file_info(path).is_file:
             store.delete_file(path)
+
+
+def _time_bounds(footer: FileMetaData, column: str) -> tuple[datetime | None, datetime | None]:
+    """The first and last time in a column; unknown unless the footer states them for every row group with a value."""
+    if column not in footer.schema.names:
+        return None, None
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    statistics = [group.column(footer.schema.names.index(column)).statistics for group in groups if group.num_rows]
+    if any(known is None or known.logical_type.type != "TIMESTAMP" for known in statistics):
+        return None, None
+    times = [time for known in statistics if known.has_min_max for time in (known.min, known.max)]
+    return min(times, default=None), max(times, default=None)

@@ -1,29 +1,31 @@
-"""Data files as rows of a DataFrame, so that listing, copying and checking them is spread over the executors."""
+"""Files as rows of a DataFrame, so that listing, copying and checking them is spread over the executors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.wallclock import utc_wall_time
+from meterhouse.sources.file_tasks import LISTING_SCHEMA, list_folders
 from meterhouse.sources.frames import small_frame
 
-LISTING_SCHEMA = "object_path string, object_uri string, size_bytes bigint, modified_at timestamp_ntz"
 
-MAX_LISTING_TASKS = 1_000
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row for every file at or below ``paths``, be it empty, hidden or left behind by a failed write.
 
+    The columns are the ``root`` that it was found under, ``object_path``, ``size_bytes``, and ``modified_at`` in UTC.
+    The entries directly in each path are listed first, and are then dealt out to be searched in depth.
+    """
+    roots = small_frame(spark, [(path, path, None, None) for path in paths], LISTING_SCHEMA)
+    entries = roots.mapInArrow(partial(list_folders, False), LISTING_SCHEMA)
+    spread = entries.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(partial(list_folders, True), LISTING_SCHEMA)
 
-def list_files(spark: SparkSession, *paths: str, split_by_size: bool = False) -> DataFrame:
-    """One row per file at or below ``paths``, without reading any content. ``modified_at`` is in UTC.
 
-    These are the files that Spark would read: empty ones, and names that start with ``.`` or ``_``, are left out.
-    With ``split_by_size`` there is a task for each split of their content, which suits work on that content.
-    """
-    if not paths:
-        return small_frame(spark, [], LISTING_SCHEMA)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    listing = files.select(
-        F.col("path").alias("object_path"),
-        F.col("_metadata.file_path").alias("object_uri"),
-        F.col("length").alias("size_bytes"),
-        utc_wall_time(F.col("modificationTime")).alias("modified_at"),
-    )
-    return listing if split_by_size else listing.coalesce(MAX_LISTING_TASKS)
+def path_below_root() -> Column:
+    """The part of a listed file's path after its root; empty if the root is the file itself."""
+    return F.substr(F.col("object_path"), F.length("root") + 2)
+
+
+def is_hidden() -> Column:
+    """Whether Spark skips a listed file when it reads the root, as it does ``_SUCCESS`` and all in ``_temporary``."""
+    return path_below_root().rlike(r"(\A|/)(\.|_[^/=]*(/|\z))")

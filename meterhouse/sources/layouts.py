@@ -13,6 +13,10 @@ from meterhouse.functions.wallclock import day_of, month_of
 # How many partitions one task writes side by side. A task with rows of more than these sorts the rest first.
 MAX_OPEN_FILES = 16
 
+# Rows that are handed to a table may carry this column, which is not stored. It is true for the few that lie outside
+# the partitions of most others, and that would otherwise leave a tiny file for each task and partition.
+STRAY = "_is_stray"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,14 +65,11 @@ class Layout:
         is_named = value.isNotNull() & value.isin(names)
         return is_named | self.partition().isNull() if None in partitions else is_named
 
-    def gather(self, rows: DataFrame, in_place: Column | None = None) -> DataFrame:
+    def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows of each partition together, so that writing them leaves few files.
 
-        A large partition is spread over as many tasks as its size needs. Rows that meet the condition ``in_place``,
-        which must never be null, are spared the shuffle at the price of a second scan.
+        A large partition is spread over as many tasks as its size needs.
         """
-        if in_place is not None:
-            return self.gather(rows.where(~in_place)).unionByName(rows.where(in_place))
         return rows.withColumn(self.label, self.partition()).hint("rebalance", self.label).drop(self.label)
 
     def overlaps(self, partition: str | None, start: datetime, end: datetime) -> bool:

@@ -71,6 +71,16 @@ class Location:
         finally:
             self._fs.delete(self._to_hadoop(str(folder)), True)
 
+    @contextmanager
+    def made_for_block(self) -> Iterator[Location]:
+        """Reserve this unused path for what a ``with`` block writes there, and remove that when the block ends."""
+        if self.exists():
+            raise FileExistsError(self._path)
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._to_hadoop(self._path), True)
+
     def move_to(self, target: Location) -> None:
         """Give this file or folder another name. Raises ``FileExistsError`` rather than replace anything."""
         if not target.exists() and self._fs.rename(self._to_hadoop(self._path), self._to_hadoop(str(target))):

@@ -24,15 +24,20 @@ def widens_to(narrow: DataType, wide: DataType) -> bool:
 
 
 def check_types(given: StructType, schema: StructType) -> None:
-    """Raise ``SchemaMismatch`` if a column that both have would lose values when read with the type in ``schema``."""
+    """Raise ``SchemaMismatch`` if a column that both have would lose values when read with the type in ``schema``.
+
+    Names are matched whatever their case, as Spark matches them when it reads.
+    """
+    declared_types = {field.name.lower(): field.dataType for field in schema}
     for field in given:
-        if field.name in schema.names and not widens_to(field.dataType, schema[field.name].dataType):
-            actual, declared = field.dataType.simpleString(), schema[field.name].dataType.simpleString()
-            raise SchemaMismatch(f"Column {field.name} is {actual}, but the table has {declared}")
+        declared = declared_types.get(field.name.lower(), field.dataType)
+        if not widens_to(field.dataType, declared):
+            actual = field.dataType.simpleString()
+            raise SchemaMismatch(f"Column {field.name} is {actual}, but the table has {declared.simpleString()}")
 
 
 def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> DataFrame:
-    """Give ``rows`` the column order and types of ``schema``, followed by the columns in ``also``.
+    """Give ``rows`` the column order and types of ``schema``, followed by those columns in ``also`` that they have.
 
     Missing or unknown columns and lossy conversions raise ``SchemaMismatch`` at once. A null in a required column
     fails the job that computes the rows.
@@ -48,4 +53,4 @@ def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> Da
             adjusted[field.name] = F.coalesce(F.col(field.name).cast(field.dataType), refusal)
         elif given[field.name] != field.dataType:
             adjusted[field.name] = F.col(field.name).cast(field.dataType)
-    return rows.withColumns(adjusted).select(*schema.names, *also)
+    return rows.withColumns(adjusted).select(*schema.names, *(name for name in also if name in rows.columns))

@@ -5,23 +5,23 @@ often a table is written and on the calendar, not on how many rows or files it h
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterhouse.functions.paths import folder_of
-from meterhouse.sources.files import list_files
+from meterhouse.sources.files import is_hidden, list_files
 from meterhouse.sources.frames import small_frame, union_all
-from meterhouse.sources.layouts import MAX_OPEN_FILES, Layout
+from meterhouse.sources.layouts import MAX_OPEN_FILES, STRAY, Layout
 from meterhouse.sources.locations import Location
 
 FILE_URI = "_file_uri"
-ROW_IN_FILE = "_row_in_file"
 
+_FOLDER_URI = "_folder_uri"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -44,7 +44,6 @@ class Segment:
         size_bytes: The size of its files, if the table wrote them.
         version: The table version that added it; ``None`` while it is only staged.
         stored_names: For each column renamed or added since, its present name and its name in these files, if any.
-        retired_files: The URIs of those of its files whose rows have been rewritten elsewhere.
     """
 
     path: str
@@ -53,20 +52,64 @@ class Segment:
     size_bytes: int | None = None
     version: int | None = None
     stored_names: tuple[tuple[str, str | None], ...] = ()
-    retired_files: tuple[str, ...] = ()
+
+
+class SegmentIndex:
+    """Tells which of some segments a row lies in, given the ``FILE_URI`` that it was read with."""
+
+    def __init__(self, spark: SparkSession, segments: Iterable[Segment]):
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uris = {segment: hadoop_path(segment.path).toUri().toString() for segment in segments}
+        self.segments = list(self._uris)
+
+    def folder_of_row(self) -> Column:
+        """The URI of a row's segment: the folder of its file, or the file itself if that was registered."""
+        file, uris = F.col(FILE_URI), list(self._uris.values())
+        nested = F.raise_error(F.concat(F.lit("Files in subfolders of a segment are not supported: "), file))
+        return F.when(folder_of(file).isin(uris), folder_of(file)).when(file.isin(uris), file).otherwise(nested)
+
+    def at(self, folder_uris: Iterable[str | None]) -> list[Segment]:
+        """The segments with the given values of ``folder_of_row``."""
+        wanted = set(folder_uris)
+        return [segment for segment, uri in self._uris.items() if uri in wanted]
+
+    def holding(self, rows: DataFrame) -> list[Segment]:
+        """The segments that any of ``rows`` lie in."""
+        return self.at(uri for (uri,) in rows.select(self.folder_of_row()).distinct().collect())
+
+    def label(self, rows: DataFrame, labels: Iterable[tuple], schema: str) -> DataFrame:
+        """Replace each row's file by the values that follow its segment in ``labels``, or else by nulls."""
+        records = [(self._uris[segment], *values) for segment, *values in labels]
+        by_folder = small_frame(rows.sparkSession, records, f"{_FOLDER_URI} string, {schema}")
+        located = rows.withColumn(_FOLDER_URI, self.folder_of_row()).drop(FILE_URI)
+        return located.join(by_folder, _FOLDER_URI, "left").drop(_FOLDER_URI)
 
 
 def write_partitioned(rows: DataFrame, folder: Location, layouts: Sequence[Layout], columns: Sequence[str]) -> None:
-    """Write ``columns`` of ``rows`` to a new folder, with one level of subfolders for each layout.
+    """Write ``columns`` of ``rows`` to a new folder, with one level of subfolders for each layout."""
+    _write(rows, folder, {layout.label: layout.partition() for layout in layouts}, columns)
+
 
-    By default Spark sorts all rows by partition first. That is switched off, unless the session has its own choice.
+def write_with_strays(
+    rows: DataFrame, folder: Location, layouts: Sequence[Layout], columns: Sequence[str]
+) -> list[Location]:
+    """Like ``write_partitioned``, but the rows marked ``STRAY`` end in few files. Returns the folders written to.
+
+    The rows are read once and not shuffled. Each task puts its strays into one file in a side folder, whatever their
+    partition under the last layout. Only that folder is read again and shuffled into partitions.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_OPEN_FILES_SETTING, None) is None:
-        settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
-    rows = rows.select(*columns, *(layout.partition().alias(layout.label) for layout in layouts))
-    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy(*(layout.label for layout in layouts)).parquet(str(folder))
+    *outer, inner = layouts
+    is_stray, outer_labels = F.col(STRAY), [layout.label for layout in outer]
+    routes = {"stray": is_stray} | {layout.label: layout.partition() for layout in outer}
+    with (folder / "stray=true").made_for_block() as aside:
+        _write(rows, folder, routes | {inner.label: F.when(~is_stray, inner.partition())}, columns)
+        if aside.exists():
+            labels = [StructField(layout.label, StringType()) for layout in layouts]
+            schema = StructType([*rows.select(*columns).schema, *labels])
+            strays = rows.sparkSession.read.schema(schema).parquet(str(aside))
+            partitions = {label: F.col(label) for label in outer_labels} | {inner.label: inner.partition()}
+            _write(inner.gather(strays), folder / "gathered", partitions, columns)
+    return [folder / "stray=false", folder / "gathered"]
 
 
 def partition_folders(folder: Location, layout: Layout) -> dict[str | None, Location]:
@@ -85,37 +128,33 @@ def segments_in(folder: Location, layout: Layout | None) -> list[Segment]:
 def read_segments(
     spark: SparkSession, segments: Iterable[Segment], schema: StructType, with_file: bool = False
 ) -> DataFrame:
-    """Read segments as one DataFrame of ``schema``; ``with_file`` adds each row's ``FILE_URI`` and ``ROW_IN_FILE``.
+    """Read segments as one DataFrame of ``schema``; ``with_file`` adds each row's ``FILE_URI``.
 
     Columns are matched by name. Those that a file lacks are null, others are ignored, and narrower numbers widen.
     """
     alike = defaultdict(list)
     for segment in segments:
         is_tiny = segment.size_bytes is not None and segment.size_bytes < _TINY_BYTES
-        alike[segment.stored_names, bool(segment.retired_files), is_tiny].append(segment)
+        alike[segment.stored_names, is_tiny].append(segment)
     if not alike:
-        extra = [StructField(FILE_URI, StringType()), StructField(ROW_IN_FILE, LongType())] if with_file else []
+        extra = [StructField(FILE_URI, StringType())] if with_file else []
         return small_frame(spark, [], StructType([*schema.toNullable(), *extra]))
     return union_all(_scan(spark, group, schema, with_file) for group in alike.values())
 
 
-def list_segment_files(spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
-    """The listing of the files that ``segments`` still use, each with the ``segment_path`` that it belongs to."""
-    files = _without_retired(list_files(spark, *(segment.path for segment in segments)), "object_uri", segments)
-    return files.withColumn("segment_path", segment_path(F.col("object_path"), segments))
-
+def list_segment_files(spark: SparkSession, segments: Iterable[Segment]) -> DataFrame:
+    """The listing of the data files of ``segments``, each with the ``segment_path`` that it belongs to."""
+    files = list_files(spark, *(segment.path for segment in segments))
+    return files.where(~is_hidden() & (F.col("size_bytes") > 0)).withColumnRenamed("root", "segment_path")
 
-def segment_path(file_path: Column, segments: Sequence[Segment]) -> Column:
-    """The path of the segment that a file belongs to: its folder, or the file itself if that was registered."""
-    paths, folder = [segment.path for segment in segments], folder_of(file_path)
-    nested = F.raise_error(F.concat(F.lit("Files in subfolders of a segment cannot be rewritten: "), file_path))
-    return F.when(folder.isin(paths), folder).when(file_path.isin(paths), file_path).otherwise(nested)
 
-
-def is_one_of(uri_column: str, uris: Iterable[str]) -> Column:
-    """Whether a file is among ``uris``. Unlike ``isin``, this hands Spark a long list in a single call."""
-    literals = ("'" + uri.replace("'", r"\'") + "'" for uri in uris)
-    return F.expr(f"{uri_column} IN ({', '.join(literals)})")
+def _write(rows: DataFrame, folder: Location, partitions: Mapping[str, Column], columns: Sequence[str]) -> None:
+    """Spark would first sort all rows by partition. That is switched off, unless the session has its own choice."""
+    settings = rows.sparkSession.conf
+    if settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    rows = rows.select(*columns, *(partition.alias(label) for label, partition in partitions.items()))
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partitions).parquet(str(folder))
 
 
 def _scan(spark: SparkSession, segments: Sequence[Segment], schema: StructType, with_file: bool) -> DataFrame:
@@ -123,7 +162,7 @@ def _scan(spark: SparkSession, segments: Sequence[Segment], schema: StructType,
     on_disk = StructType([StructField(stored[field.name], field.dataType) for field in schema if stored[field.name]])
     # A recursive lookup keeps folder names such as year=2025 from turning into columns.
     reader = spark.read.schema(on_disk).option("recursiveFileLookup", True)
-    rows = _without_retired(reader.parquet(*(segment.path for segment in segments)), "_metadata.file_path", segments)
+    rows = reader.parquet(*(segment.path for segment in segments))
     columns = ["*"]
     if segments[0].stored_names:
         columns = [
@@ -131,10 +170,5 @@ def _scan(spark: SparkSession, segments: Sequence[Segment], schema: StructType,
             for field in schema
         ]
     if with_file:
-        columns += [F.col("_metadata.file_path").alias(FILE_URI), F.col("_metadata.row_index").alias(ROW_IN_FILE)]
+        columns.append(F.col("_metadata.file_path").alias(FILE_URI))
     return rows.select(*columns)
-
-
-def _without_retired(rows: DataFrame, uri_column: str, segments: Sequence[Segment]) -> DataFrame:
-    retired = [uri for segment in segments for uri in segment.retired_files]
-    return rows.where(~is_one_of(uri_column, retired)) if retired else rows

@@ -62,7 +62,7 @@ class Snapshot:
 
     @property
     def partition_bytes(self) -> Counter[str | None]:
-        """Roughly how large each partition of the present layout is; retired files still count."""
+        """How large each partition of the present layout is, as far as the table wrote it."""
         sizes = Counter()
         for segment in self.segments:
             if segment.layout == self.layout:
@@ -100,12 +100,11 @@ class SnapshotLog:
         except UnknownVersion:
             return None
 
-    def newest_first(self) -> Iterator[Snapshot]:
-        """The snapshots that have not expired."""
+    def readable(self, newest_first: bool = False) -> Iterator[Snapshot]:
+        """The snapshots that have not expired, each loaded only when it is reached."""
         expired = set(self._expired.names())
-        for name in reversed(self._folder.names()):
-            if name.endswith(".json") and name not in expired:
-                yield self._read(name)
+        names = [name for name in self._folder.names() if name.endswith(".json") and name not in expired]
+        return map(self._read, sorted(names, reverse=newest_first))
 
     def expired(self) -> Iterator[Snapshot]:
         """The snapshots that have expired. Their files may be gone."""
@@ -155,6 +154,5 @@ def _decode_segment(stored: dict) -> Segment:
     typed = {
         "layout": stored["layout"] and Layout(**stored["layout"]),
         "stored_names": tuple(map(tuple, stored["stored_names"])),
-        "retired_files": tuple(stored["retired_files"]),
     }
     return Segment(**stored | typed)

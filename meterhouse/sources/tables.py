@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import chain, islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.wallclock import wall_time
-from meterhouse.sources.frames import union_all
-from meterhouse.sources.layouts import Layout
+from meterhouse.sources.layouts import STRAY, Layout
 from meterhouse.sources.locations import Location
 from meterhouse.sources.schemas import conform
-from meterhouse.sources.segments import Segment, partition_folders, read_segments, segments_in, write_partitioned
+from meterhouse.sources.segments import (
+    Segment,
+    SegmentIndex,
+    partition_folders,
+    read_segments,
+    segments_in,
+    write_partitioned,
+    write_with_strays,
+)
 from meterhouse.sources.snapshots import Snapshot, SnapshotLog
 
 VERSION = "version_no"
@@ -48,8 +56,9 @@ def utc_now() -> datetime:
 class VersionedTable:
     """A handle on the table in one folder. It sees the commits of other handles, so any number of them may be open.
 
-    The writing methods pass further keyword arguments on to ``commit``. They never shuffle: each task writes a file
-    for every partition that it has rows of, so rows that are scattered should go through ``Layout.gather`` first.
+    The writing methods pass further keyword arguments on to ``commit``. Each task writes a file for every partition
+    that it has rows of, so rows that are scattered should go through ``Layout.gather`` first, or be marked ``STRAY``
+    if they are few.
     """
 
     def __init__(self, location: Location):
@@ -78,7 +87,7 @@ class VersionedTable:
     def drop(self) -> None:
         """Forget the table and its history. No file is deleted."""
         self.commit("drop", self.snapshot(), keep=())
-        for snapshot in list(self.log.newest_first()):
+        for snapshot in self.log.readable():
             self.log.expire(snapshot.version)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -91,13 +100,22 @@ class VersionedTable:
         return latest
 
     def snapshot_at(self, moment: datetime) -> Snapshot | None:
-        """The last version committed at or before ``moment``, or ``None`` if nothing had been written by then."""
-        written = (snapshot for snapshot in self.log.newest_first() if snapshot.operation != "create")
-        return next((snapshot for snapshot in written if snapshot.committed_at <= moment), None)
+        """The last version committed at or before ``moment``, or ``None`` if nothing had been written by then.
 
-    def history(self) -> list[Snapshot]:
-        """The readable snapshots since the table's creation, oldest first."""
-        return [snapshot for snapshot in self.log.newest_first() if snapshot.operation != "create"][::-1]
+        Raises ``UnknownVersion`` if that version has expired.
+        """
+
+        def written_by_then(snapshots: Iterator[Snapshot]) -> Iterator[int]:
+            written = (snapshot for snapshot in snapshots if snapshot.operation != "create")
+            return (snapshot.version for snapshot in written if snapshot.committed_at <= moment)
+
+        readable = islice(written_by_then(self.log.readable(newest_first=True)), 1)
+        version = max(chain(readable, written_by_then(self.log.expired())), default=None)
+        return None if version is None else self.log.get(version)
+
+    def history(self) -> Iterator[Snapshot]:
+        """The readable snapshots since the table's creation, oldest first and loaded one at a time."""
+        return (snapshot for snapshot in self.log.readable() if snapshot.operation != "create")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later commits do not change the DataFrame."""
@@ -131,33 +149,29 @@ class VersionedTable:
         rows = read_segments(self.spark, filter(needed, snapshot.segments), snapshot.schema)
         return rows.where((F.col(column) >= wall_time(start)) & (F.col(column) < wall_time(end)))
 
-    def read_versions(self, versions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of several versions, by default all, told apart by ``VERSION``. Shared folders are scanned once."""
-        snapshots = self.history() if versions is None else list(map(self.snapshot, sorted(set(versions))))
-        schema = (snapshots[0] if snapshots else self.snapshot()).schema
-        if any(snapshot.schema != schema for snapshot in snapshots):
-            raise ValueError("Versions with different schemas have to be read one by one")
-        holders = defaultdict(tuple)
-        for snapshot in snapshots:
-            for segment in snapshot.segments:
-                holders[segment] += (snapshot.version,)
-        return self._read_labelled(holders, schema)
-
-    def read_appended(self, after: int, through: int | None = None) -> DataFrame:
-        """The rows appended after one version, up to and including another, each with the ``VERSION`` that brought it.
+    def appended_segments(self, after: int, through: int | None = None) -> list[Segment]:
+        """The folders appended after one version, up to and including another.
 
         Compactions contribute nothing. Any other change to the rows in that range raises ``NotAppendOnly``.
         """
         last = self.snapshot(through)
         if after > last.version:
             raise ValueError(f"Version {after} comes after version {last.version}")
-        appended = {}
+        appended = []
         for snapshot in map(self.snapshot, range(after + 1, last.version + 1)):
             if snapshot.operation == "append":
-                appended |= {segment: (snapshot.version,) for segment in snapshot.added}
+                appended += snapshot.added
             elif snapshot.operation not in _ROW_PRESERVING:
                 raise NotAppendOnly(f"Version {snapshot.version} of {self.location} is of type {snapshot.operation}")
-        return self._read_labelled(appended, last.schema)
+        return appended
+
+    def read_appended(self, after: int, through: int | None = None) -> DataFrame:
+        """The rows of the ``appended_segments``, each with the ``VERSION`` that brought it."""
+        last = self.snapshot(through)
+        appended = self.appended_segments(after, last.version)
+        rows = read_segments(self.spark, appended, last.schema, with_file=True)
+        versions = [(segment, segment.version) for segment in appended]
+        return SegmentIndex(self.spark, appended).label(rows, versions, f"{VERSION} bigint")
 
     def new_data_folder(self) -> Location:
         """A place for one write."""
@@ -165,23 +179,25 @@ class VersionedTable:
 
     def write_segments(self, rows: DataFrame, layout: Layout | None) -> list[Segment]:
         """Write rows as they are, under any layout, to a new folder of the table."""
-        folder = self.new_data_folder()
-        write_partitioned(rows, folder, [layout] if layout else [], ["*"])
-        return segments_in(folder, layout)
+        folders = self._write(rows, [], layout, [f"`{name}`" for name in rows.columns if name != STRAY])
+        return [segment for folder in folders for segment in segments_in(folder, layout)]
 
     def stage(self, rows: DataFrame) -> list[Segment]:
         """Write rows where readers do not see them until they are committed. They have to fit the table's schema."""
         snapshot = self.snapshot()
-        return self.write_segments(conform(rows, snapshot.schema), snapshot.layout)
+        return self.write_segments(conform(rows, snapshot.schema, also=[STRAY]), snapshot.layout)
 
     def stage_batches(self, rows: DataFrame, by: str) -> dict[str | None, list[Segment]]:
         """Stage one batch for each value of the column ``by``, in one pass. The table need not have that column."""
-        snapshot, batches, folder = self.snapshot(), Layout("staged_batch", "value"), self.new_data_folder()
+        snapshot, batches = self.snapshot(), Layout("staged_batch", "value")
         columns = snapshot.schema.names
         rows = rows.withColumn(batches.column, F.col(by))
-        rows = conform(rows if by in columns else rows.drop(by), snapshot.schema, also=[batches.column])
-        write_partitioned(rows, folder, [batches, *filter(None, [snapshot.layout])], columns)
-        return {name: segments_in(place, snapshot.layout) for name, place in partition_folders(folder, batches).items()}
+        rows = conform(rows if by in columns else rows.drop(by), snapshot.schema, also=[batches.column, STRAY])
+        staged = defaultdict(list)
+        for folder in self._write(rows, [batches], snapshot.layout, columns):
+            for name, place in partition_folders(folder, batches).items():
+                staged[name] += segments_in(place, snapshot.layout)
+        return dict(staged)
 
     def commit(
         self,
@@ -223,7 +239,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, layout: Layout | None = None, **details) -> VersionedTable:
         """Make ``rows`` the whole table, with their schema and the given layout. A missing table is created."""
-        before, schema = self.log.latest(), rows.schema.toNullable()
+        before, schema = self.log.latest(), rows.drop(STRAY).schema.toNullable()
         segments = self.write_segments(rows, layout)
         base = before if before and before.operation != "drop" else self.create(schema, layout).snapshot()
         fresh = replace(base, schema=schema, layout=layout, progress={})
@@ -244,13 +260,9 @@ class VersionedTable:
         self.log.add(restored)
         return restored
 
-    def _read_labelled(self, labels: Mapping[Segment, tuple[int, ...]], schema: StructType) -> DataFrame:
-        alike = defaultdict(list)
-        for segment, versions in labels.items():
-            alike[versions].append(segment)
-        return union_all(
-            read_segments(self.spark, segments, schema).withColumn(
-                VERSION, F.explode(F.lit(list(versions)).cast("array<bigint>"))
-            )
-            for versions, segments in (alike or {(): []}).items()
-        )
+    def _write(self, rows: DataFrame, outer: list[Layout], layout: Layout | None, columns: list[str]) -> list[Location]:
+        folder, layouts = self.new_data_folder(), [*outer, layout] if layout else outer
+        if layout and STRAY in rows.columns:
+            return write_with_strays(rows, folder, layouts, columns)
+        write_partitioned(rows, folder, layouts, columns)
+        return [folder]

@@ -27,6 +27,7 @@ class Warehouse:
         self.staging = self.table("staging.stg_trips")
         self.fact = self.table("marts.fct_trips")
         self.calendar = self.table("marts.dim_date")
+        self.zones = self.table("marts.dim_zones")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

@@ -12,7 +12,7 @@ from meterhouse.functions.wallclock import hour_start
 from meterhouse.lifecycle.corrections import apply_changes
 from meterhouse.operators.matching import unseen_rows
 from meterhouse.plans.marts import TRIP_TESTS, trip_models
-from meterhouse.plans.models import BY_PICKUP_MONTH, fact_rows, gather_strays, staged_trips, trip_facts
+from meterhouse.plans.models import BY_PICKUP_MONTH, arrange_by_month, fact_rows, staged_trips, trip_facts
 from meterhouse.quality.checks import enforce_tests
 from meterhouse.quality.monitors import rejection_rates
 from meterhouse.reports.metrics import metrics
@@ -32,7 +32,7 @@ def start_mart_refresh(deliveries: FileStream, staging: VersionedTable, fact: Ve
     fact.create(fact_rows(staged).schema.toNullable(), BY_PICKUP_MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        for_staging = staging.stage(gather_strays(batch))
+        for_staging = staging.stage(arrange_by_month(batch))
         new_trips = staging.read_staged(for_staging)
         for_fact = fact.stage(fact_rows(new_trips))
         deliveries.commit_once(staging, for_staging, batch_id)

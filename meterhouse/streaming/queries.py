@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.plans.models import BY_PICKUP_MONTH, gather_strays, trip_facts
+from meterhouse.plans.models import BY_PICKUP_MONTH, arrange_by_month, trip_facts
 from meterhouse.plans.rules import CHECKED_COLUMNS
 from meterhouse.sources.datasets import DELIVERY, RAW_TRIP_SCHEMA, TRIP_CHANGE_SCHEMA, read_input, read_trips
+from meterhouse.sources.layouts import STRAY
 from meterhouse.sources.scratch import RunFolder, working_folder
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import jobs
@@ -58,7 +59,8 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, arrivals: int = 3)
     changes, warehouse = read_input(spark, data_dir, "trip_changes"), Warehouse.temporary(spark)
     trips, applied = warehouse.table("marts.current_trips"), warehouse.table("audit.applied_changes")
     trip_columns = changes.drop("change_id", "changed_at", "change_type").columns
-    trips.replace(trip_facts(gather_strays(read_trips(spark, data_dir))).select(*trip_columns), BY_PICKUP_MONTH)
+    facts = trip_facts(arrange_by_month(read_trips(spark, data_dir)))
+    trips.replace(facts.select(*trip_columns, STRAY), BY_PICKUP_MONTH)
     with _replayed(changes, _stretch_of_feed(changes, arrivals), TRIP_CHANGE_SCHEMA) as (replay, feed):
         replay.run(lambda: jobs.start_change_merge(feed, trips, applied))
     return trips.read()

@@ -44,6 +44,11 @@ def changes(spark: SparkSession, *rows: dict) -> DataFrame:
     return _frame(spark, rows, TRIP_CHANGE_SCHEMA)
 
 
+def one_zone(spark: SparkSession) -> DataFrame:
+    """A zone lookup that has only the id 1."""
+    return spark.sql("SELECT 1L AS location_id, 'North' AS borough, 'Harbour' AS zone_name, 'Yellow' AS service_zone")
+
+
 def values(rows: DataFrame, column: str = "fare_amount") -> list:
     """The sorted values of one column."""
     return sorted(rows.select(column).toArrow()[0].to_pylist())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterhouse.ingest.deliveries import DeliverySource
-from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_RETIRED_FILES
+from meterhouse.operators.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from meterhouse.session import get_session
 from meterhouse.sources.locations import Location
 from meterhouse.sources.tables import VersionedTable
@@ -39,13 +39,14 @@ def cramped_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set(MAX_GROUP_ROWS.setting, 4)
     session.conf.set(MAX_BROADCAST_ROWS.setting, 1)
-    session.conf.set(MAX_RETIRED_FILES.setting, 0)
     return session
 
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """The folders of a realistic dataset, of one made of edge cases, and of one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample dataset sf0.01", pytrace=False)
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_odd_dataset(tmp_path_factory.mktemp("odd")),

@@ -29,8 +29,8 @@ def test_a_failure_reports_the_outcome_of_every_test(orders):
 
 
 def test_failing_rows_are_available(orders):
-    assert rows_of(DataTest("orders", "amount", "not_null").failing_rows(orders)) == [(2, None)]
-    assert rows_of(DataTest("orders", "id", "unique").failing_rows(orders)) == [(1, 2)]
+    assert rows_of(DataTest("orders", "amount", "not_null").failing_rows({"orders": orders})) == [(2, None)]
+    assert rows_of(DataTest("orders", "id", "unique").failing_rows({"orders": orders})) == [(1, 2)]
 
 
 def test_an_unknown_kind_of_test_is_refused():

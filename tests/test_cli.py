@@ -6,7 +6,7 @@ import pytest
 
 from meterhouse.cli import main
 from meterhouse.ingest.periods import Period
-from tests.builders import values
+from tests.builders import one_zone, trip, trips, values
 
 
 @pytest.fixture
@@ -37,6 +37,20 @@ def test_from_deliveries_to_a_report_and_back_to_an_earlier_version(run, folder,
     assert "|2025-01-01|1|" in run("maintain", *warehouse, "marts.fct_trips", "--retention-days", 0)
 
 
+def test_checks_and_strict_tests_end_a_job_and_a_reissue_mends_it(spark, run, folder, source):
+    warehouse, zones = ["--warehouse", folder / "warehouse"], folder / "zones"
+    landing = [*warehouse, "--landing", folder / "landing"]
+    assert "stale" in run("ingest", *landing, "--source", source.pattern, "--max-age-hours", 24, "2025-01", status=1)
+    one_zone(spark).write.parquet(str(zones))
+    for zone, status in ((2, 1), (1, 0)):
+        trips(spark, trip(pu_location_id=zone)).drop("load_month").write.parquet(str(folder / f"{zone}/2025-01"))
+        assert "|2025-01|loaded|" in run("reissue", *landing, "--source", folder / f"{zone}/{{period}}", "2025-01")
+        assert "relationship" in run("build", *warehouse, "--zones", zones, status=status)
+    assert "|pu_location_id|relationship|1|0|true|" in run("test", *warehouse)
+    assert "|2025-01|2025-02-01 00:00:00|1|" in run("deliveries", *landing)
+    assert ".parquet" not in run("verify", *warehouse, "raw.trips")
+
+
 def test_publishing_shows_the_editions(run, folder, source):
     places = ["--warehouse", folder / "warehouse", "--landing", folder / "landing", "--source", source.pattern]
     assert "|2025-01|10|1|10.0|20.0|" in run("publish", *places, "2025-01")

@@ -1,4 +1,4 @@
-"""Deletes, merges, reloads and audits change the right rows, and rewrite no more files than they must."""
+"""Deletes, merges, reloads and audits change the right rows, and rewrite no more folders than they must."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,14 +8,15 @@ from meterhouse.catalog.history import snapshot_files
 from meterhouse.catalog.stored import commit_log_of
 from meterhouse.ingest.raw import register
 from meterhouse.lifecycle import corrections, loads
-from meterhouse.operators.rewrite import delete_keys, replace_partitions
+from meterhouse.operators.rewrite import delete_keys, replace_partitions, upsert
 from meterhouse.plans.marts import store_facts
 from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH
+from meterhouse.sources.datasets import TRIP_KEY
 from meterhouse.sources.frames import small_frame
 from meterhouse.sources.layouts import Layout
 from meterhouse.sources.locations import Location
 from meterhouse.sources.tables import VersionedTable
-from tests.builders import change, changes, live_files, trip, trips, values
+from tests.builders import Crash, change, changes, files_below, live_files, trip, trips, values
 from tests.comparison import assert_same_rows
 
 JANUARY = [trip(medallion_id=cab, fare_amount=float(cab)) for cab in (1, 2, 3, 4)]
@@ -28,13 +29,16 @@ def stored_in_two_tasks(table: VersionedTable) -> VersionedTable:
     return table.replace(rows.repartitionById(2, rows.medallion_id.cast("int")), BY_PICKUP_MONTH)
 
 
-def test_a_delete_rewrites_one_file_and_a_repeat_commits_nothing(spark, table):
-    files = live_files(stored_in_two_tasks(table))
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_a_delete_rewrites_one_month_at_any_size_and_a_repeat_commits_nothing(request, folder, session):
+    spark = request.getfixturevalue(session)
+    table = stored_in_two_tasks(VersionedTable(Location(spark, str(folder))))
+    files = live_files(table)
     voided = changes(spark, change(1, 1, "delete", JANUARY[0]), change(2, 1, "delete", trip(medallion_id=None)))
     deleted = corrections.delete_voided(table, voided)
     assert values(table.read()) == [2.0, 3.0, 4.0, 20.0]
     assert values(table.read(deleted.parent)) == [1.0, 2.0, 3.0, 4.0, 20.0]
-    assert len(files) == 3 and len(files - live_files(table)) == 1
+    assert len(files) == 3 and [path.parent.name[-10:] for path in files & live_files(table)] == ["2025-02-01"]
     assert corrections.delete_voided(table, voided).version == deleted.version
 
 
@@ -50,15 +54,21 @@ def test_a_delete_finds_a_row_in_the_last_split_of_a_registered_file(spark, tmp_
     assert values(table.read(), "id") == list(range(999))
 
 
-def test_a_folder_that_may_not_retire_more_files_is_rewritten_whole(cramped_spark, folder):
-    table = stored_in_two_tasks(VersionedTable(Location(cramped_spark, str(folder))))
-    files = live_files(table)
-    corrections.delete_voided(table, changes(cramped_spark, change(1, 1, "delete", JANUARY[0])))
-    assert values(table.read()) == [2.0, 3.0, 4.0, 20.0]
-    assert len(files - live_files(table)) == 2
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_a_merge_commits_only_what_differs_from_the_stored_rows(request, folder, session):
+    spark = request.getfixturevalue(session)
+    march, swapped = trip("2025-03-15 10:00", extra=1.0), trip("2025-03-15 10:00", tolls_amount=1.0)
+    table = VersionedTable(Location(spark, str(folder)))
+    table.replace(trips(spark, trip(), trip(), FEBRUARY, march), BY_PICKUP_MONTH)
+    files, wanted = live_files(table), trips(spark, trip(), FEBRUARY, swapped)
+    merged = upsert(table, wanted, TRIP_KEY)
+    assert_same_rows(table.read(), wanted)
+    assert [path.parent.name[-10:] for path in files & live_files(table)] == ["2025-02-01"]
+    written = files_below(table.location)
+    assert upsert(table, wanted, TRIP_KEY).version == merged.version and files_below(table.location) == written
 
 
-def test_the_commit_log_follows_retired_files_and_rollbacks(spark, warehouse, table):
+def test_the_commit_log_follows_rewrites_and_rollbacks(spark, warehouse, table):
     corrections.delete_voided(stored_in_two_tasks(table), changes(spark, change(1, 1, "delete", JANUARY[0])))
     table.rollback(1)
     other = warehouse.table("tests.numbers").replace(spark.range(0, 7, numPartitions=1))
@@ -121,3 +131,18 @@ def test_a_held_delivery_stays_out_of_sight_until_it_is_approved(spark, warehous
         assert values(fact.read()) == [10.0, 20.0]
     with pytest.raises(LookupError):
         loads.publish_held(fact, held, "2025-03")
+
+
+def test_an_approval_that_stops_after_its_commit_is_not_repeated_even_without_rows(monkeypatch, spark, warehouse):
+    fact, held = warehouse.fact, warehouse.table("audit.held")
+    loads.audit_and_publish(trips(spark, trip(fare_amount=-1.0)), fact, held, warehouse.table("audit.deliveries"))
+
+    def commit_and_crash(*arguments, **details):
+        VersionedTable.commit(fact, *arguments, **details)
+        raise Crash
+
+    monkeypatch.setattr(fact, "commit", commit_and_crash)
+    with pytest.raises(Crash):
+        loads.publish_held(fact, held, "2025-01")
+    loads.publish_held(VersionedTable(fact.location), held, "2025-01")
+    assert [snapshot.summary for snapshot in fact.history()] == [{"load_month": "2025-01", "approved": True}]

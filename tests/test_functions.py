@@ -47,11 +47,6 @@ def test_weekdays(evaluate, day, name, weekend):
     assert evaluate(wallclock.day_name(moment), wallclock.is_weekend(moment)) == (name, weekend)
 
 
-def test_file_times_are_in_utc_whatever_the_session_zone(evaluate):
-    instant = F.lit("2025-03-09 02:30:00.25+00:00").cast("timestamp")
-    assert evaluate(wallclock.utc_wall_time(instant)) == (datetime(2025, 3, 9, 2, 30, 0, 250_000),)
-
-
 def test_a_ratio_needs_a_positive_base(evaluate):
     assert evaluate(*(measures.ratio(F.lit(3.0), F.lit(base)) for base in (2.0, 0.0, -1.0))) == (1.5, None, None)
 

@@ -1,11 +1,13 @@
 """Deliveries are loaded exactly once, however a run ends."""
 
 import shutil
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
 
+from meterhouse.ingest.acceptance import DeliveryChecks
 from meterhouse.ingest.backfill import backfill, backfill_status
 from meterhouse.ingest.deliveries import DeliverySource
 from meterhouse.ingest.landing import LandingArea
@@ -13,10 +15,12 @@ from meterhouse.ingest.periods import Period
 from meterhouse.ingest.raw import DeliveryFailed, Ingestion, registered_paths, signal_by_file
 from meterhouse.ingest.registry import PathRegistry
 from meterhouse.ingest.validation import load_text_batch
+from meterhouse.lifecycle.compaction import rewrite_all
 from meterhouse.lifecycle.evolution import alter_schema
+from meterhouse.sources.datasets import TRIP_CONTRACT
 from meterhouse.sources.file_tasks import copy_parquet
 from meterhouse.sources.frames import small_frame
-from tests.builders import Crash, crash, files_below, local_path, values
+from tests.builders import Crash, crash, files_below, local_path, trip, trips, values
 from tests.comparison import assert_same_rows, rows_of
 
 JANUARY, FEBRUARY, MARCH = Period(2025, 1).through(Period(2025, 3))
@@ -31,6 +35,13 @@ def statuses(outcomes) -> list[str]:
     return [outcome.status for outcome in outcomes]
 
 
+def offer(folder, name: str, period: Period, rows) -> DeliverySource:
+    """A source with one delivery, whose files do not name their month."""
+    source = DeliverySource(str(folder / name / "{period}"))
+    rows.drop("load_month").write.mode("overwrite").parquet(source.path(period))
+    return source
+
+
 def test_periods_run_across_years():
     assert list(map(str, Period.parse("2024-11").through(Period(2025, 1)))) == ["2024-11", "2024-12", "2025-01"]
 
@@ -75,6 +86,73 @@ def test_a_delivery_of_a_wider_type_waits_until_the_table_is_widened(spark, fold
     assert values(ingestion.table.read(), "zone") == [1, 5_000_000_000]
 
 
+def test_a_delivery_with_an_empty_part_fails_and_loads_in_full_once_repaired(spark, folder, ingestion, source):
+    in_parts = offer(folder, "parts", JANUARY, trips(spark, trip()))
+    part = local_path(in_parts.path(JANUARY)) / "second.parquet"
+    part.touch()
+    assert part.with_name("_SUCCESS").exists()
+    with pytest.raises(DeliveryFailed, match="second.parquet"):
+        ingestion.run(in_parts, [JANUARY])
+    assert ingestion.landing.landed_periods() == []
+    shutil.copy(local_path(source.path(FEBRUARY)), part)
+    assert statuses(ingestion.run(in_parts, [JANUARY])) == ["loaded"]
+    assert values(ingestion.table.read()) == [10.0, 20.0]
+
+
+def test_a_column_of_another_type_is_refused_whatever_the_case_of_its_name(spark, folder, ingestion):
+    ingestion.run(offer(folder, "first", JANUARY, spark.sql("SELECT 1D AS airport_fee")), [JANUARY])
+    with pytest.raises(DeliveryFailed, match="Airport_fee is string"):
+        ingestion.run(offer(folder, "second", FEBRUARY, spark.sql("SELECT 'none' AS Airport_fee")), [FEBRUARY])
+
+
+def test_a_reissue_replaces_its_month_once_and_survives_a_replay(spark, folder, ingestion):
+    original = offer(folder, "drop", JANUARY, trips(spark, trip()))
+    offer(folder, "drop", FEBRUARY, trips(spark, trip(fare_amount=20.0)))
+    ingestion.run(original, [JANUARY, FEBRUARY])
+    landed = files_below(ingestion.landing.root)
+    reissue = offer(folder, "reissue", JANUARY, trips(spark, trip(fare_amount=11.0)))
+    for expected in ("loaded", "skipped"):
+        assert statuses(ingestion.run(reissue, [JANUARY], reissue=True)) == [expected]
+        for as_reissue in (False, True):
+            assert statuses(ingestion.run(original, [JANUARY], as_reissue)) == ["skipped"]
+        assert values(ingestion.table.read()) == [11.0, 20.0]
+    ingestion.table.drop()
+    ingestion.replay()
+    months = ingestion.read().select("load_month", "issue_no", "fare_amount")
+    assert_same_rows(months, [("2025-01", 2, 11.0), ("2025-02", 1, 20.0)])
+    assert "load_month" not in ingestion.table.read().columns and landed < files_below(ingestion.landing.root)
+    assert ingestion.registry.paths() == {segment.path for segment in ingestion.table.snapshot().segments}
+
+
+def test_a_reissue_is_refused_rather_than_added_to_rewritten_rows(spark, folder, ingestion, source):
+    ingestion.run(source, [JANUARY])
+    rewrite_all(ingestion.table)
+    with pytest.raises(DeliveryFailed, match="have been rewritten"):
+        ingestion.run(offer(folder, "reissue", JANUARY, trips(spark, trip(fare_amount=11.0))), [JANUARY], reissue=True)
+    assert values(ingestion.table.read()) == [10.0]
+
+
+def test_a_refused_delivery_reaches_nothing_and_blocks_nothing(spark, folder, warehouse):
+    checks = DeliveryChecks(StructType.fromDDL(TRIP_CONTRACT), timedelta(days=1), warehouse.table("audit.checks"))
+    ingestion = Ingestion(LandingArea(folder / "landing"), warehouse.raw, checks=checks)
+    fresh = trips(spark, trip("2025-01-31 00:00"))
+    refused = {
+        "bad_schema": fresh.drop("tip_amount"),
+        "empty": fresh.limit(0),
+        "stale": trips(spark, trip("2025-01-30 23:59"), trip("2025-02-01 00:01")),
+    }
+    for status, rows in refused.items():
+        with pytest.raises(DeliveryFailed, match=status):
+            ingestion.run(offer(folder, "drop", JANUARY, rows), [JANUARY])
+        assert ingestion.replay() == [] and not warehouse.raw.exists() and not ingestion.registry.paths()
+    assert statuses(ingestion.run(offer(folder, "drop", JANUARY, fresh), [JANUARY])) == ["loaded"]
+    assert rows_of(ingestion.read().select("issue_no", "tip_amount")) == [(1, 2.0)]
+    assert_same_rows(
+        checks.results.read().select("status", "row_count", "age_seconds"),
+        [("bad_schema", 1, None), ("empty", 0, None), ("stale", 2, 86_460), ("accepted", 1, 86_400)],
+    )
+
+
 def test_a_half_copied_file_does_not_count_and_is_copied_again(ingestion, source):
     original, month = local_path(source.path(JANUARY)), local_path(ingestion.landing.folder(JANUARY))
     month.mkdir(parents=True)
@@ -139,7 +217,18 @@ def test_quarantined_text_is_kept_as_it_came_in_the_quarantine_folder(spark, war
     # The malformed fare is made up for the test.
     batch = small_frame(spark, [(1, " 7.5 "), (2, " $7 ")], "line_id bigint, fare_amount string")
     quarantine = warehouse.table("quarantine.text")
-    load_text_batch(batch, StructType.fromDDL("fare_amount double"), table, quarantine)
+    load_text_batch(batch, "first", StructType.fromDDL("fare_amount double"), table, quarantine)
     assert rows_of(table.read()) == [(1, 7.5)]
     assert rows_of(quarantine.read()) == [(2, None, {"fare_amount": " $7 "}, "fare_amount")]
     assert len(files_below(quarantine.location)) == 1
+
+
+def test_a_text_batch_is_loaded_once_even_if_its_run_stops_between_the_two_tables(monkeypatch, spark, warehouse, table):
+    batch = small_frame(spark, [(1, "7.5"), (2, "seven")], "line_id bigint, fare_amount string")
+    contract, quarantine = StructType.fromDDL("fare_amount double"), warehouse.table("quarantine.text")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(table, "append_segments", crash)
+        load_text_batch(batch, "first", contract, table, quarantine)
+    for _ in range(2):
+        load_text_batch(batch, "first", contract, table, quarantine)
+        assert (values(table.read(), "line_id"), values(quarantine.read(), "line_id")) == ([1], [2])

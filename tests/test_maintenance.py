@@ -32,10 +32,10 @@ def fragment(table: VersionedTable) -> VersionedTable:
     return table
 
 
-def leave_copy(table: VersionedTable, age: timedelta) -> Path:
+def leave_copy(table: VersionedTable, age: timedelta, name: str = "leftover.parquet") -> Path:
     """An uncommitted copy of a data file, as a failed write would leave it."""
-    copy = local_path(table.new_data_folder()) / "leftover.parquet"
-    copy.parent.mkdir()
+    copy = local_path(table.new_data_folder()) / name
+    copy.parent.mkdir(parents=True)
     shutil.copy(min(live_files(table)), copy)
     os.utime(copy, (time.time() - age.total_seconds(),) * 2)
     return copy
@@ -69,7 +69,21 @@ def test_retention_counts_from_when_a_version_was_superseded(spark, table):
     assert values(table.read(long_current.version)) == [10.0, 10.0]
 
 
-def test_a_retired_file_is_listed_once_no_version_reads_it(spark, table):
+def test_empty_files_and_those_of_a_killed_write_are_orphans_once_they_are_old(spark):
+    run = RunFolder(spark)
+    table = VersionedTable(run / "trips").replace(trips(spark, trip()))
+    in_progress = leave_copy(table, timedelta(0), "_temporary/0/attempt/part.parquet")
+    old = [leave_copy(table, timedelta(weeks=1), name) for name in ("_temporary/0/part.parquet", "empty.parquet")]
+    old[1].write_bytes(b"")
+    for path in local_path(table.data_folder).rglob("*"):
+        if path != in_progress:
+            os.utime(path, (1_741_487_400, 1_741_487_400))
+    listed = maintain(table, MaintenancePolicy(), owner=run).removable_files
+    assert rows_of(listed.select("reason", "modified_at")) == [("orphan", datetime(2025, 3, 9, 2, 30))] * 2
+    assert files_below(table.data_folder) == live_files(table) | {in_progress}
+
+
+def test_a_rewritten_folder_is_listed_once_no_version_reads_it(spark, table):
     files = live_files(table.replace(spark.range(0, 4, numPartitions=2)))
     delete_keys(table, spark.range(1))
     merge_nothing = MaintenancePolicy(target_file_bytes=1)
@@ -118,6 +132,16 @@ def test_compaction_aims_at_the_target_size_and_leaves_large_files_alone(spark,
     assert compact(table, target_bytes) == compacted
 
 
+def test_a_large_folder_is_not_rewritten_for_the_sake_of_its_last_small_file(spark, table):
+    def numbers(count: int, files: int):
+        return spark.range(0, count, numPartitions=files).selectExpr("xxhash64(id) AS number")
+
+    large = live_files(table.replace(numbers(40_000, 2).union(numbers(1, 1))))
+    table.append(numbers(10_000, 5))
+    compact(table, target_bytes=200_000)
+    assert len(large) == 3 and large < live_files(table) and len(live_files(table)) == 4
+
+
 def test_the_effect_of_a_compaction_is_measured(table):
     measured = measure_compaction(fragment(table), lambda rows: rows.groupBy().count(), repeats=1)
     assert rows_of(measured.select("stage", "file_count", "row_count")) == [("before", 3, 3), ("after", 2, 3)]

@@ -1,20 +1,23 @@
 """Building, refreshing, testing and publishing the marts."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.ingest.landing import LandingArea
+from meterhouse.ingest.raw import Ingestion
 from meterhouse.lifecycle.corrections import delete_voided
 from meterhouse.lifecycle.loads import reload_deliveries
 from meterhouse.plans import marts
 from meterhouse.plans.incremental import refresh_table
 from meterhouse.plans.models import BY_DELIVERY, calendar, fact_rows, staged_trips
+from meterhouse.plans.zones import update_zone_history, zone_versions
 from meterhouse.quality.checks import DataTestsFailed
 from meterhouse.reports.editions import deliver_and_report
 from meterhouse.sources.datasets import PICKUP
-from tests.builders import change, changes, trip, trips, values
+from meterhouse.sources.frames import small_frame
+from tests.builders import change, changes, one_zone, trip, trips, values
 from tests.comparison import assert_same_rows
 
 
@@ -80,3 +83,48 @@ def test_an_edition_waits_for_passing_tests_and_is_published_once(monkeypatch, f
     assert warehouse.table("reports.hourly_editions").read().isEmpty()
     for _ in range(2):
         assert_same_rows(run().read(), [("2025-01", 10, 1, 10.0, 20.0), ("2025-02", 10, 2, 30.0, 15.0)])
+
+
+def test_an_edition_leaves_out_later_months_that_came_earlier(folder, warehouse, source):
+    for month in (2, 1):
+        editions = deliver_and_report(LandingArea(folder / "landing"), warehouse, source, [(2025, month)])
+    assert_same_rows(editions.read(), [("2025-02", 10, 1, 20.0, 10.0), ("2025-01", 10, 1, 10.0, 20.0)])
+
+
+def test_an_edition_includes_months_that_another_job_ingested(folder, warehouse, source):
+    landing = LandingArea(folder / "landing")
+    Ingestion(landing, warehouse.raw).run(source, [(2025, 1)])
+    editions = deliver_and_report(landing, warehouse, source, [(2025, 2)])
+    assert_same_rows(editions.read(), [("2025-02", 10, 2, 30.0, 15.0)])
+
+
+def test_each_strict_test_stops_a_build_and_names_its_rows(spark, warehouse):
+    bad = [trip(fare_amount=-1.0), trip("2026-01-01 10:00"), trip(pu_location_id=2), *[trip(do_location_id=3)] * 2]
+    raw = trips(spark, trip(pu_location_id=1), *bad)
+    warehouse.raw.replace(raw.withColumn("payment_type", F.lit("card")))
+    with pytest.raises(DataTestsFailed, match="contract on fct_trips") as failure:
+        marts.build_marts(warehouse, one_zone(spark), marts.STRICT_TESTS)
+    failures = {None: 1, "fare_not_negative": 1, "pickup_date": 1, "pu_location_id": 1, "do_location_id": 2}
+    assert_same_rows(failure.value.report.where("NOT passed").select("column_name", "failures"), failures.items())
+    models = marts.stored_models(warehouse)
+    assert {test.column: test.failing_rows(models).count() for test in marts.STRICT_TESTS} == failures
+
+
+def test_a_refresh_with_further_tests_does_not_skip_the_older_rows(spark, warehouse):
+    warehouse.raw.replace(trips(spark, trip(pu_location_id=2)))
+    marts.build_marts(warehouse, one_zone(spark))
+    warehouse.raw.append(trips(spark, trip(pu_location_id=3)))
+    with pytest.raises(DataTestsFailed, match=r"pu_location_id \(2\)"):
+        marts.refresh_marts(warehouse, more_tests=marts.STRICT_TESTS)
+
+
+def test_a_late_extract_is_sorted_into_the_zone_history(spark, table):
+    def extracts(*seen: tuple[int, str]):
+        rows = [(1, datetime(2025, 1, day), "North", name, None) for day, name in seen]
+        schema = "location_id long, extracted_at timestamp_ntz, borough string, zone_name string, service_zone string"
+        return small_frame(spark, rows, schema)
+
+    for arrival in ([(1, "A"), (15, "A")], [(8, "B")], [(8, "B")]):
+        update_zone_history(table, extracts(*arrival))
+    assert_same_rows(table.read(), zone_versions(extracts((1, "A"), (8, "B"), (15, "A"))))
+    assert values(table.read().where("is_current"), "zone_name") == ["A"]

@@ -49,9 +49,10 @@ def test_limits_are_parameters(spark):
     assert values(models.enriched_trips(raw, rules.fact_rules(first_year=2020, max_fare=20))) == [10.0, 20.0]
 
 
-def test_staging_passes_unknown_columns_through(spark):
-    raw = trips(spark, trip()).selectExpr("*", "7 AS airport_fee")
-    assert_same_rows(models.staged_trips(models.gather_strays(raw)), raw)
+def test_staging_passes_unknown_columns_through(spark, table):
+    raw = trips(spark, trip(), trip(load_month="2025-03")).selectExpr("*", "7 AS airport_fee")
+    table.replace(models.staged_trips(models.arrange_by_month(raw)), models.BY_PICKUP_MONTH)
+    assert_same_rows(table.read(), raw)
 
 
 def test_the_calendar_includes_both_ends(spark):
@@ -68,9 +69,9 @@ def test_the_hourly_tip_is_a_mean_of_shares_and_revenue_is_fares_alone(spark):
 
 def test_a_reissue_without_valid_trips_clears_its_part_of_the_summary(spark, table):
     summary = HourlySummary(table)
-    summary.take_in("2025-01", trips(spark, trip("2025-01-15 10:00")))
-    summary.take_in("2025-02", trips(spark, trip("2025-02-15 11:00")))
-    summary.take_in("2025-01", trips(spark, trip(fare_amount=-1.0)))
+    summary.take_in("2025-01", models.trip_facts(trips(spark, trip("2025-01-15 10:00"))))
+    summary.take_in("2025-02", models.trip_facts(trips(spark, trip("2025-02-15 11:00"))))
+    summary.take_in("2025-01", models.trip_facts(trips(spark, trip(fare_amount=-1.0))))
     assert rows_of(summary.report()) == [(11, 1, 10.0, 20.0)]
 
 

@@ -15,14 +15,18 @@ QUERIES = named_queries()
 
 # These queries take another path once a group or a set of keys outgrows a limit.
 SIZE_DEPENDENT = (
+    "catalog.compaction_impact",
     "catalog.expire_snapshots",
+    "catalog.find_restore_points",
     "catalog.snapshot_lineage",
     "catalog.storage_growth",
     "catalog.table_history",
+    "catalog.version_file_changes",
     "catalog.version_files",
     "lifecycle.delete_voided_trips",
     "lifecycle.merge_upsert_trips",
     "plans.trips_by_zone_version",
+    "plans.zone_history",
     "streaming.stream_dedupe_trips",
     "streaming.stream_merge_changes",
 )

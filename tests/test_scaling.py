@@ -2,22 +2,32 @@
 
 import re
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.catalog import queries as catalog
+from meterhouse.lifecycle.loads import append_valid_batches
+from meterhouse.lifecycle.versions import version_totals
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.rewrite import delete_keys
 from meterhouse.plans.marts import store_facts
-from meterhouse.plans.models import BY_PICKUP_MONTH
+from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, trip_facts
 from meterhouse.plans.queries import int_trips_enriched, trips_by_zone_version
-from meterhouse.reports.queries import hourly_kpis
+from meterhouse.reports.hourly import HourlySummary
+from meterhouse.reports.queries import (
+    approx_hourly_demand,
+    hourly_kpis,
+    incremental_hourly_kpis,
+    landing_to_hourly_report,
+)
+from meterhouse.sources.datasets import read_input
 from meterhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, working_folder
 from meterhouse.sources.warehouse import Warehouse
-from tests.builders import live_files, trip, trips, values
+from tests.builders import files_below, live_files, trip, trips, values
 
 
 @pytest.fixture
@@ -74,11 +84,52 @@ def test_late_rows_are_matched_without_shuffling_their_stored_month(spark, table
     assert len(matches.inputFiles()) == 1 and "SortMergeJoin" not in plan_of(matches)
 
 
-def test_stray_trips_in_every_split_make_one_file_per_month(spark, table):
+def test_stray_trips_in_every_split_make_one_file_per_month_in_one_scan(spark, table):
     delivered = trips(spark, *[trip()] * 8, *[trip("2024-06-01 10:00", load_month="2025-01")] * 8).repartition(4)
-    delivered = materialize(delivered)
-    folders = [path.parent.name.rpartition("=")[2] for path in live_files(store_facts(table, delivered))]
+    delivered, rows_read = materialize(delivered), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    files = live_files(store_facts(table, delivered.mapInArrow(counted, delivered.schema)))
+    folders = [path.parent.name.rpartition("=")[2] for path in files]
     assert sorted(folders) == ["2024-06-01", *["2025-01-01"] * delivered.rdd.getNumPartitions()]
+    assert rows_read.value == 16 and files_below(table.location) == files
+
+
+def test_a_hundred_versions_take_one_scan_and_multiply_no_row(spark, table, plan_of):
+    rows = spark.range(0, 1000, numPartitions=1).withColumn("batch_no", F.expr("id div 10"))
+    append_valid_batches(table.create(rows.drop("batch_no").schema), rows, "batch_no")
+    totals, appended = version_totals(table, [F.count("*").alias("rows")]), table.read_appended(after=0)
+    steps = re.findall(r"^\(\d+\) (Scan parquet|HashAggregate|Generate)", plan_of(totals), re.MULTILINE)
+    assert steps[:4] == ["Scan parquet", "HashAggregate", "HashAggregate", "Generate"] and steps.count(steps[0]) == 1
+    assert plan_of(appended).count(") Scan parquet") == 1
+    assert values(totals, "rows") == list(range(10, 1001, 10))
+    assert appended.where("version_no = id div 10 + 1").count() == 1000
+
+
+def test_each_hourly_update_and_edition_reads_one_delivery(monkeypatch, spark, datasets):
+    reads, take_in = [], HourlySummary.take_in
+
+    def noting_files(summary, delivery, facts, **details):
+        files = spark.read.parquet(*map(unquote, facts.inputFiles()))
+        reads.append((delivery, files.count()))
+        take_in(summary, delivery, facts, **details)
+
+    def sizes(rows: DataFrame) -> list[tuple[str, int]]:
+        return sorted(BY_DELIVERY.row_counts(rows).items())
+
+    monkeypatch.setattr(HourlySummary, "take_in", noting_files)
+    incremental_hourly_kpis(spark, datasets["sample"])
+    landing_to_hourly_report(spark, datasets["sample"])
+    delivered, reissued = (read_input(spark, datasets["sample"], name) for name in ("taxi_trips", "reissued_trips"))
+    assert reads == sizes(delivered) + 2 * sizes(reissued) + sizes(trip_facts(delivered))
+
+
+def test_a_sample_is_drawn_after_the_filters_have_reached_the_scan(spark, datasets, plan_of):
+    assert "LessThanOrEqual(fare_amount,500.0)" in plan_of(approx_hourly_demand(spark, datasets["sample"]))
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -38,7 +38,7 @@ def test_a_crash_between_the_two_commits_of_a_refresh_doubles_nothing(monkeypatc
     for _ in range(2):
         jobs.start_mart_refresh(deliveries, staging, fact).awaitTermination()
         assert values(staging.read()) == values(fact.read()) == [10.0, 20.0]
-        assert len(fact.history()) == 2
+        assert len(list(fact.history())) == 2
 
 
 def test_a_job_that_lost_its_checkpoint_refuses_to_load_everything_again(spark, folder, warehouse, deliveries):

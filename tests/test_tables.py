@@ -7,15 +7,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterhouse.catalog.stored import commit_log_of
 from meterhouse.lifecycle.compaction import rewrite_all
 from meterhouse.lifecycle.evolution import alter_layout, alter_schema
+from meterhouse.lifecycle.loads import append_deliveries
+from meterhouse.lifecycle.maintenance import expire_versions
 from meterhouse.plans.models import BY_PICKUP_DAY, BY_PICKUP_MONTH
 from meterhouse.sources.datasets import PICKUP
 from meterhouse.sources.frames import small_frame
+from meterhouse.sources.ledger import damaged_files
 from meterhouse.sources.schemas import SchemaMismatch
 from meterhouse.sources.snapshots import ConcurrentWrite, UnknownVersion
 from meterhouse.sources.tables import VERSION, MissingTable, NotAppendOnly, VersionedTable
-from tests.builders import files_below, trip, trips, values
+from tests.builders import files_below, live_files, trip, trips, values
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -48,7 +52,7 @@ def test_staged_rows_are_invisible_until_committed(spark, orders):
 def test_a_write_that_fails_leaves_no_version(spark, orders):
     with pytest.raises(PySparkException, match="Required column id"):
         orders.append(batch(spark, 1, None))
-    assert orders.history() == [] and orders.read().isEmpty()
+    assert list(orders.history()) == [] and orders.read().isEmpty()
 
 
 @pytest.mark.parametrize("columns", [["id"], ["id", "name", "1 AS extra"], ["CAST(id AS bigint) AS id", "name"]])
@@ -74,6 +78,27 @@ def test_unknown_versions_and_tables_are_errors(warehouse, orders):
         warehouse.table("../elsewhere")
 
 
+def test_a_time_whose_version_has_expired_is_not_taken_for_an_empty_table(spark, orders):
+    for month in (1, 2):
+        orders.append(batch(spark, month), at=datetime(2025, month, 1))
+    expire_versions(orders, datetime(2025, 3, 1))
+    assert orders.snapshot_at(datetime(2024, 12, 15)) is None and orders.snapshot_at(datetime(2025, 2, 15)).version == 2
+    with pytest.raises(UnknownVersion, match="expired"):
+        orders.snapshot_at(datetime(2025, 1, 15))
+
+
+def test_files_are_recorded_at_their_load_so_a_history_needs_none_and_a_loss_shows(spark, table):
+    delivered = trips(spark, trip(), trip("2025-01-20 10:00"), trip("2025-02-15 10:00"))
+    append_deliveries(table.create(delivered.schema), delivered)
+    january = min(live_files(table))
+    january.unlink()
+    assert_same_rows(
+        commit_log_of([table]).file_log.select("snapshot_id", "record_count", "max_pickup"),
+        [(1, 2, datetime(2025, 1, 20, 10)), (2, 1, datetime(2025, 2, 15, 10))],
+    )
+    assert rows_of(damaged_files(table).drop("file_size")) == [(f"file:{january}", 2, None)]
+
+
 def test_a_dropped_table_comes_back_empty_and_loses_no_file(spark, warehouse, orders):
     written, files = orders.append(batch(spark, 1)), files_below(orders.location)
     orders.drop()
