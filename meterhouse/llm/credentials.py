@@ -47,7 +47,13 @@ DETECTORS = (
     Detector("access", IDENTIFIER, r"(?P<value>AKIA[A-Z0-9]+)", 20),
     Detector("hex", SECRET, r"(?P<value>[0-9a-f]{24,})"),
     Detector("url_password", SECRET, r"://[^\s/:@]+:(?P<value>[^\s/@]+)@", 3, weak=True),
-    Detector("short_key", SECRET, rf"(?:\b|_)(?i:pwd?|pass|passphrase|key){_IS_SET_TO}(?P<value>[^\s\"',;]+)", 6, weak=True),
+    Detector(
+        "short_key",
+        SECRET,
+        rf"(?:\b|_)(?i:pwd?|pass|passphrase|key){_IS_SET_TO}(?P<value>[^\s\"',;]+)",
+        6,
+        weak=True,
+    ),
     Detector("random", SECRET, r"(?P<value>[\w+/-]{32,}={0,2})", min_entropy=4.3, weak=True),
     Detector("url_user", IDENTIFIER, r"://(?P<value>[^\s/:@]+):[^\s/@]+@", weak=True),
     Detector(

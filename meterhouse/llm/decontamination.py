@@ -19,7 +19,8 @@ from meterhouse.sources.frames import union_all
 from meterhouse.sources.scratch import materialize
 
 _DOCUMENT = ["segment", "doc_no"]
-_MATCHES = pa.schema([*((name, pa.int64()) for name in (*_DOCUMENT, "doc_id", "start", "end")), ("item_id", pa.string())])
+_SPAN = (*_DOCUMENT, "doc_id", "start", "end")
+_MATCHES = pa.schema([*((name, pa.int64()) for name in _SPAN), ("item_id", pa.string())])
 _CANDIDATES_AT_ONCE = 2**19
 
 
@@ -100,7 +101,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop
 def _words_covered(ordered_spans: Column) -> Column:
     def extended(so_far: Column, span: Column) -> Column:
         end = F.greatest(so_far["end"], span["end"])
-        return F.struct((so_far["words"] + end - F.greatest(so_far["end"], span["start"])).alias("words"), end.alias("end"))
+        new_words = end - F.greatest(so_far["end"], span["start"])
+        return F.struct((so_far["words"] + new_words).alias("words"), end.alias("end"))
 
     return F.aggregate(ordered_spans, F.expr("named_struct('words', 0L, 'end', 0L)"), extended)["words"]
 
@@ -140,7 +142,8 @@ def _search_segment(phrases: list[_Phrases], item_ids: pa.Array, n_terms: int, s
     items, firsts, lasts = spans
     doc_nos = np.searchsorted(bounds, firsts, "right") - 1
     hit = documents.select([*_DOCUMENT, "doc_id"]).take(doc_nos)
-    return pa.table([*hit.columns, firsts - bounds[doc_nos], lasts + 1 - bounds[doc_nos], item_ids.take(items)], _MATCHES)
+    in_document = [firsts - bounds[doc_nos], lasts + 1 - bounds[doc_nos]]
+    return pa.table([*hit.columns, *in_document, item_ids.take(items)], schema=_MATCHES)
 
 
 def _occurrences(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
@@ -169,7 +172,7 @@ def _occurrences(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[
 def _tightest_spans(
     postings: _Postings, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrases whose terms follow in order from ``start`` within the slop, with the shortest span that holds them."""
+    """The phrases whose terms follow in order from ``start`` within the slop, each with its shortest span."""
     last = start - 1
     for offset in range(terms.shape[1]):
         last = postings.next_from(terms[phrase, offset], last + 1)

@@ -159,7 +159,7 @@ def _main_text(page: _Page, sharing: np.ndarray, compared: int, settings: Templa
         lengths = [block.text.count(" ") + 2 for block in blocks]
         in_article = np.repeat([block.zone == ARTICLE for block in blocks], lengths)
         covered = np.split(_template_tokens(in_article, repeated, site_wide), np.cumsum(lengths)[:-1])
-        kept = [_unique_words(block, cover[:-1], settings.min_run) for block, cover in zip(blocks, covered, strict=True)]
+        kept = [_unique_words(block, mask[:-1], settings.min_run) for block, mask in zip(blocks, covered, strict=True)]
         removed = sum(lengths) - len(blocks) - sum(map(len, kept))
         blocks = [Block(" ".join(words), zone) for words, zone in zip(kept, page.zones, strict=True) if words]
     return _joined(_marked_content(blocks)), removed

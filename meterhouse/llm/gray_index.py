@@ -51,7 +51,8 @@ class GrayIndex:
             close = np.bitwise_count((patterns[left] ^ patterns[right]) & masks[left] & masks[right]) <= max_distance
             left, right = left[close], right[close]
             for start in range(0, len(left), _PAIRS_AT_ONCE):
-                pending.append((height - 1, left[start : start + _PAIRS_AT_ONCE], right[start : start + _PAIRS_AT_ONCE]))
+                some = slice(start, start + _PAIRS_AT_ONCE)
+                pending.append((height - 1, left[some], right[some]))
 
     def clusters(self, max_distance: int) -> np.ndarray:
         """For each fingerprint, the lowest index that it reaches through close pairs."""

@@ -127,8 +127,9 @@ def _windows(rows: DataFrame, scales: Column) -> DataFrame:
     """The windows of each row that have enough known shingles to match anything at their scale."""
     hits = rows.select("row", F.inline("hits")).select("*", F.explode(scales).alias("scale"))
     second_half_of = F.floor(F.col("position") / F.col("scale.stride"))
-    placed = hits.where("width = scale.width").withColumn("window", F.explode(F.array(second_half_of, second_half_of + 1)))
-    gathered = placed.groupBy("row", "scale", "window").agg(F.collect_list(F.struct("position", "shingle")).alias("hits"))
+    both_windows = F.explode(F.array(second_half_of, second_half_of + 1))
+    placed = hits.where("width = scale.width").withColumn("window", both_windows)
+    gathered = placed.groupBy("row", "scale", "window").agg(F.expr("collect_list(struct(position, shingle)) AS hits"))
     windows = gathered.withColumn("shingles", F.sort_array(F.array_distinct("hits.shingle")))
     content = F.unhex(F.md5(F.to_json(F.struct("scale", "shingles"))))
     return windows.where(F.size("shingles") >= F.col("scale.min_shared")).withColumn("content", content)

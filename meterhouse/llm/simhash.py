@@ -136,7 +136,8 @@ def _split(members: DataFrame, max_distance: int) -> DataFrame:
     """
     varying_bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
     own_bits = f"filter({varying_bits}, (bit, rank) -> rank % {max_distance + 1} = part)"
-    masks = f"transform(sequence(0, {max_distance}), part -> aggregate({own_bits}, 0L, (mask, bit) -> mask | 1L << bit))"
+    own_mask = f"aggregate({own_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    masks = f"transform(sequence(0, {max_distance}), part -> {own_mask})"
     masked = members.select("node", "fingerprint", F.explode(F.expr(masks)).alias("mask"))
     pattern = F.col("fingerprint").bitwiseAND(F.col("mask"))
     return masked.select(F.xxhash64("node", "mask", pattern).alias("node"), "fingerprint")

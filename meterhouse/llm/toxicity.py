@@ -41,7 +41,7 @@ def fit_toxicity(
     Labels with a null in either column are ignored, and of conflicting ones toxic wins. Rows that repeat id and text
     count once. Without toxic examples the lexicon is empty and every score is low.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     examples = materialize(id_and_text(docs).join(broadcast_if_small(sample, max_training_rows), "doc_id"))
     lexicon = _learn_lexicon(materialize(_word_counts(examples)), min_support, min_weight)
@@ -75,7 +75,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     """For each ``word``, the ``clean`` documents that have it and its ``support`` among the toxic ones."""
     split = examples.select("doc_id", "toxic", plain_words(F.col("text")).alias("words"))
     per_document = split.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-    documents = per_document.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    documents = per_document.groupBy("word").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS clean"))
     pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
     followed = split.where("toxic = 1").select(F.inline(pairs)).toDF("word", "next").distinct()
     counts = documents.join(followed.groupBy("word").agg(F.count("*").alias("surroundings")), "word", "left")
@@ -88,7 +88,8 @@ def _learn_lexicon(counts: DataFrame, min_support: int, min_weight: float) -> Le
     The more such words a term has, the likelier it is that an unknown word near it is one more, and no misspelling.
     """
     weight = F.col("support") / (F.col("support") + F.col("clean") + 2)
-    weights = dict(counts.where((F.col("support") >= min_support) & (weight >= min_weight)).select("word", weight).collect())
+    chosen = counts.where((F.col("support") >= min_support) & (weight >= min_weight))
+    weights = dict(chosen.select("word", weight).collect())
 
     def nearest_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = FuzzyLexicon(weights)
@@ -98,7 +99,8 @@ def _learn_lexicon(counts: DataFrame, min_support: int, min_weight: float) -> Le
     compared = counts.where("clean > 0").select("word", F.arrow_udf(nearest_terms, "string")("word").alias("term"))
     lookalikes = dict(compared.where("word != term").groupBy("term").agg(F.collect_list("word")).collect())
     terms = {
-        term: Term(weights[term], Term().per_edit / (1 + len(lookalikes.get(term, ()))) ** 2) for term in sorted(weights)
+        term: Term(weights[term], Term().per_edit / (1 + len(lookalikes.get(term, ()))) ** 2)
+        for term in sorted(weights)
     }
     return Lexicon(terms, frozenset(word for words in lookalikes.values() for word in words))
 

@@ -35,7 +35,8 @@ def url_path(url: Column) -> Column:
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A few rules, given as (verdict, host, path), in the form that ``filter_urls`` takes."""
     entries = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(entries.cast("array<struct<verdict string, host string, path string>>")))
+    named = entries.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(named))
 
 
 def hosts_named_with(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
