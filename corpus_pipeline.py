@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a dataset folder, storing each result as Parquet in the shared folder."""
+    """Apply all stages to a dataset's ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
