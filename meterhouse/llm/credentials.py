@@ -8,6 +8,7 @@ part of a credential near them.
 import math
 import re
 from bisect import bisect_right
+from codecs import BOM_UTF32_BE
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -162,10 +163,13 @@ def _replaced(text: Column, stretches: Column, placeholder: str) -> Column:
     """In UTF-32 a position is found without scanning the text from its start, which many stretches would repeat."""
 
     def between_stretches(wide: Column) -> Column:
+        def decoded(start: Column, end: Column) -> Column:
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
         starts, ends = F.array_prepend(stretches["end"], 0), F.array_append(stretches["start"], F.length(text))
-        return F.zip_with(
-            starts, ends, lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
-        )
+        return F.zip_with(starts, ends, decoded)
 
     return F.array_join(computed_once(F.encode(text, "UTF-32"), between_stretches), placeholder)
 
