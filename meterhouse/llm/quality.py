@@ -20,8 +20,9 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # The fit holds one count per combination of votes, so at most 3 ** MAX_RULES.
 MAX_RULES = 12
 
-# Before any document is seen, each rule counts as having been right in four of five votes.
-_PRIOR_RIGHT, _PRIOR_WRONG = 4.0, 1.0
+# The right and wrong votes that each rule is credited with before any document is seen. A rule looks for one kind of
+# defect, so it is expected to pass nearly all good documents, and also many that are bad in some other way.
+_PRIOR_ON_GOOD, _PRIOR_ON_BAD = (19.0, 1.0), (4.0, 6.0)
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200, tolera
     if n_rules > MAX_RULES:
         raise ValueError(f"At most {MAX_RULES} rules can vote")
     counts = dict(sorted((tuple(votes), rows) for votes, rows in voted.groupBy("votes").count().collect()))
-    model = LabelModel(0.5, ((_accuracy(0, 0), _accuracy(0, 0)),) * n_rules)
+    model = LabelModel(0.5, ((_accuracy(0, 0, _PRIOR_ON_GOOD), _accuracy(0, 0, _PRIOR_ON_BAD)),) * n_rules)
     for _ in range(max_steps):
         previous, model = model, _improved(model, counts)
         moves = map(math.dist, previous.accuracies, model.accuracies)
@@ -145,11 +146,11 @@ def _improved(model: LabelModel, counts: Mapping[tuple[int, ...], int]) -> Label
             on_good[rule][vote] += good
             on_bad[rule][vote] += rows - good
     accuracies = tuple(
-        (_accuracy(good[GOOD], good[BAD]), _accuracy(bad[BAD], bad[GOOD]))
+        (_accuracy(good[GOOD], good[BAD], _PRIOR_ON_GOOD), _accuracy(bad[BAD], bad[GOOD], _PRIOR_ON_BAD))
         for good, bad in zip(on_good, on_bad, strict=True)
     )
     return LabelModel((all_good + 1) / (sum(counts.values()) + 2), accuracies)
 
 
-def _accuracy(right: float, wrong: float) -> float:
-    return (right + _PRIOR_RIGHT) / (right + wrong + _PRIOR_RIGHT + _PRIOR_WRONG)
+def _accuracy(right: float, wrong: float, prior: tuple[float, float]) -> float:
+    return (right + prior[0]) / (right + wrong + sum(prior))
