@@ -5,6 +5,7 @@ from collections.abc import Iterable
 # A state is the set of trie nodes that the input so far could mean, each with the fewest edits that it takes.
 _State = frozenset[tuple[int, int]]
 
+_START: _State = frozenset([(0, 0)])
 _REMEMBERED_STEPS = 200_000
 
 
@@ -31,7 +32,7 @@ class FuzzyLexicon:
 
     def nearest(self, word: str) -> tuple[int, str] | None:
         """The number of edits and the term that is closest to a word, first in order if tied, or None."""
-        state = frozenset([(0, 0)])
+        state = _START
         for char in word:
             following = self._steps.get((state, char))
             if following is None:
@@ -58,6 +59,8 @@ class FuzzyLexicon:
         pending = [(node, edits + 1) for node, edits in state]
         for node, edits in state:
             pending.extend((child, edits + (label != char)) for label, child in self._children[node].items())
+        if state == _START:
+            pending = [(node, edits) for node, edits in pending if edits == 0]
         fewest: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()
