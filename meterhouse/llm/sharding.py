@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.documents import id_and_text
+from meterhouse.llm.documents import computed_once, id_and_text
 from meterhouse.operators.joins import lookup_join
 from meterhouse.sources.frames import union_all
 from meterhouse.sources.scratch import materialize
@@ -74,24 +74,24 @@ def propagate_labels(
     distinct = memberships.dropna().distinct()
     shared = distinct.groupBy("group").count().where("count > 1").select("group")
     ties = materialize(lookup_join(distinct, shared, ["group"], "left_semi"))
-    linked = ties.select("node", F.lit(True).alias("linked")).distinct()
-    nodes = materialize(nodes.join(linked, "node", "left"))
+    nodes = materialize(nodes.join(ties.groupBy("node").agg(F.count("*").alias("groups")), "node", "left"))
+    is_linked = F.col("groups").isNotNull()
     n_linked, linked_size, total_size = nodes.agg(
-        F.count("linked"), F.sum(F.when(F.col("linked"), F.col("size"))), F.sum("size")
+        F.count_if(is_linked), F.sum(F.when(is_linked, F.col("size"))), F.sum("size")
     ).first()
     capacity = (total_size or 0) / shards * (1 + slack)
 
-    placed = materialize(_poured(nodes.where("linked"), linked_size or 0, [0] * shards))
+    placed = materialize(_poured(nodes.where(is_linked), linked_size or 0, [0] * shards))
     loads = _loads(placed, shards)
     for _ in range(max_steps):
         rooms = _constant([capacity - load for load in loads])
         moves = materialize(_admitted(_wishes(placed, ties, rooms), rooms))
-        moved = placed.join(moves, "node", "left").select("node", "size", F.coalesce("target", "shard").alias("shard"))
-        placed = materialize(moved)
+        moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+        placed = materialize(moved.drop("target"))
         loads = _loads(placed, shards)
         if moves.count() <= min_moving_share * n_linked:
             break
-    return union_all([placed, *_levelled(nodes.where("linked IS NULL"), loads, capacity)])
+    return union_all([placed, *_levelled(nodes.where(~is_linked), loads, capacity)]).drop("groups")
 
 
 def _wishes(placed: DataFrame, ties: DataFrame, rooms: Column) -> DataFrame:
@@ -103,7 +103,8 @@ def _wishes(placed: DataFrame, ties: DataFrame, rooms: Column) -> DataFrame:
     members = ties.join(placed, "node")
     per_shard = members.groupBy("group", F.col("shard").alias("target")).agg(F.count("*").alias("members"))
     tallies = per_shard.groupBy("group").agg(F.collect_list(F.struct("target", "members")).alias("tally"))
-    offers = lookup_join(members, tallies, ["group"]).select("node", "size", "shard", "group", F.inline("tally"))
+    candidates = lookup_join(members, tallies, ["group"]).withColumn("tally", _worth_weighing(rooms))
+    offers = candidates.select("node", "size", "shard", "group", F.inline("tally"))
     stays, has_room = F.col("target") == F.col("shard"), rooms[F.col("target")] >= F.col("size")
     options = offers.groupBy("node", "size", "shard", "target").agg(
         (F.sum("members") - F.when(stays, F.count("*") - 1).otherwise(0)).alias("pull"),
@@ -117,6 +118,23 @@ def _wishes(placed: DataFrame, ties: DataFrame, rooms: Column) -> DataFrame:
     return wishing.select("node", "size", "best.target", (F.col("best.pull") - F.col("neighbours")).alias("gain"))
 
 
+def _worth_weighing(rooms: Column) -> Column:
+    """The entries of a member's ``tally`` that can decide its wish.
+
+    If this is its only group, those are its own shard and the best one with room, however widely the group is spread.
+    """
+
+    def merit(entry: Column) -> Column:
+        return F.struct(entry["members"], F.xxhash64("group", entry["target"]), entry["target"].alias("target"))
+
+    def own_and(best: Column) -> Column:
+        return F.filter("tally", lambda entry: (entry["target"] == F.col("shard")) | (entry["target"] == best))
+
+    with_room = F.filter("tally", lambda entry: rooms[entry["target"]] >= F.col("size"))
+    narrowed = computed_once(F.array_max(F.transform(with_room, merit))["target"], own_and)
+    return F.when(F.col("groups") == 1, narrowed).otherwise(F.col("tally"))
+
+
 def _admitted(wishes: DataFrame, rooms: Column) -> DataFrame:
     """The wishes that fit their target's quota, taken by the magnitude of their gain."""
     queued = _with_total_before(wishes, ["target"], F.col("size"), rank=-F.floor(F.log2("gain")))
@@ -139,7 +157,7 @@ def _poured(nodes: DataFrame, size: int, loads: Sequence[int]) -> DataFrame:
     ends = _constant(list(accumulate(max(level - load, 0) for load in loads)))
     middle = F.col("before") + F.col("size") / 2
     shard = F.least(F.size(F.filter(ends, lambda end: end <= middle)), F.lit(len(loads) - 1))
-    return _with_total_before(nodes, [], F.col("size")).select("node", "size", shard.alias("shard"))
+    return _with_total_before(nodes, [], F.col("size")).select(*nodes.columns, shard.alias("shard"))
 
 
 def _with_total_before(rows: DataFrame, keys: list[str], weight: Column, rank: Column | int = 0) -> DataFrame:
