@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState
 
 
 def trace_ancestry(nodes: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
     Every node points at an ancestor, and each pass moves that pointer on to the ancestor's own. The distance
     doubles each time, so a chain of n links takes about log2(n) passes.
     """
-    pointers = materialize(
+    state = LoopState()
+    pointers = state.replace(
         nodes.selectExpr(
             "node",
             "coalesce(parent, node) AS ancestor",
@@ -31,7 +32,7 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
         # If a pass roots nothing, only cycles are left. Marks have been all around them once the reach covers them.
         if unrooted == unrooted_before and reach >= unrooted:
             break
-        pointers = materialize(_double(pointers))
+        pointers = state.replace(_double(pointers))
         reach, unrooted_before = 2 * reach, unrooted
     return pointers.selectExpr(
         "node", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth", "marked"

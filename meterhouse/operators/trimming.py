@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState, materialize
 
 # Keeps a value that lies exactly on the limit from being removed by rounding error.
 TOLERANCE = 1e-9
@@ -27,7 +27,8 @@ def trim_outliers(
 
     values = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
     untrimmed = {"row_count": F.col("kept_count"), "passes": F.lit(0).cast("bigint")}
-    groups = materialize(_describe(values, keys).withColumns(untrimmed))
+    state = LoopState()
+    groups = state.replace(_describe(values, keys).withColumns(untrimmed))
     has_outliers = is_outlier("low") | is_outlier("high")
     stays = F.expr("value BETWEEN low AND high") & ~is_outlier("value")
     for _ in range(max_passes):
@@ -35,7 +36,7 @@ def trim_outliers(
         if unsettled.isEmpty():
             break
         kept = lookup_join(values, unsettled, keys, "inner", nulls_match=True).where(stays)
-        groups = materialize(groups.where(~has_outliers).unionByName(_describe(kept, [*keys, *untrimmed])))
+        groups = state.replace(groups.where(~has_outliers).unionByName(_describe(kept, [*keys, *untrimmed])))
     return groups.select(*keys, "row_count", "kept_count", "passes", "mean", "low", "high")
 
 

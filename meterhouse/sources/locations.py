@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -55,32 +54,13 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._to_hadoop(self._path))
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def make_temporary_folder(self, prefix: str) -> OwnLocation:
         """Create a child folder with a name never used before, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = OwnLocation(self / f"{prefix}-{uuid.uuid4().hex}")
         folder.make_folder()
         self._fs.deleteOnExit(self._to_hadoop(str(folder)))
         return folder
 
-    @contextmanager
-    def short_lived_folder(self, prefix: str) -> Iterator[Location]:
-        """Create a child folder with a name never used before, and remove it when the ``with`` block ends."""
-        folder = self.make_temporary_folder(prefix)
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._to_hadoop(str(folder)), True)
-
-    @contextmanager
-    def made_for_block(self) -> Iterator[Location]:
-        """Reserve this unused path for what a ``with`` block writes there, and remove that when the block ends."""
-        if self.exists():
-            raise FileExistsError(self._path)
-        try:
-            yield self
-        finally:
-            self._fs.delete(self._to_hadoop(self._path), True)
-
     def move_to(self, target: Location) -> None:
         """Give this file or folder another name. Raises ``FileExistsError`` rather than replace anything."""
         if not target.exists() and self._fs.rename(self._to_hadoop(self._path), self._to_hadoop(str(target))):
@@ -105,3 +85,25 @@ class Location:
         except FileExistsError:
             self._fs.delete(self._to_hadoop(str(draft)), False)
             raise
+
+
+class OwnLocation(Location):
+    """A path that was unused when this run claimed it, so that whatever is there now may be removed.
+
+    As a context manager it is removed when the ``with`` block ends.
+    """
+
+    def __init__(self, unused: Location):
+        if unused.exists():
+            raise FileExistsError(str(unused))
+        vars(self).update(vars(unused))
+
+    def __enter__(self) -> OwnLocation:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete what this run has put here."""
+        self._fs.delete(self._to_hadoop(self._path), True)

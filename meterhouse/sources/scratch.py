@@ -1,13 +1,12 @@
 """Working space on storage that every executor shares, so that losing an executor loses nothing."""
 
 import tempfile
-from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.sources.file_tasks import lies_in, remove_files
-from meterhouse.sources.locations import Location
+from meterhouse.sources.locations import Location, OwnLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,15 +27,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage. It also gives Spark their true size, by which it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    table = str(RunFolder(spark) / "rows")
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return LoopState().replace(rows)
 
 
-def working_folder(spark: SparkSession) -> AbstractContextManager[Location]:
-    """A new folder in the shared folder that lasts for one ``with`` block."""
-    return shared_folder(spark).short_lived_folder(_PREFIX)
+def working_folder(spark: SparkSession) -> OwnLocation:
+    """A new folder in the shared folder. It lasts for one ``with`` block, or else as long as the application."""
+    return shared_folder(spark).make_temporary_folder(_PREFIX)
+
+
+class LoopState:
+    """A materialized table that a loop replaces in each pass, of which only the newest takes up space."""
+
+    def __init__(self):
+        self._folder: OwnLocation | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and return them as stored. The table before, which they may derive from, is then gone."""
+        spark, outdated = rows.sparkSession, self._folder
+        self._folder = working_folder(spark)
+        table = str(self._folder / "rows")
+        rows.write.parquet(table)
+        if outdated:
+            outdated.remove()
+        return spark.read.schema(rows.schema).parquet(table)
 
 
 class RunFolder:
@@ -46,7 +59,7 @@ class RunFolder:
     """
 
     def __init__(self, spark: SparkSession):
-        self.location = shared_folder(spark).make_temporary_folder(_PREFIX)
+        self.location = working_folder(spark)
 
     def __truediv__(self, name: str) -> Location:
         return self.location / name

@@ -17,7 +17,7 @@ from meterhouse.functions.paths import folder_of
 from meterhouse.sources.files import is_hidden, list_files
 from meterhouse.sources.frames import small_frame, union_all
 from meterhouse.sources.layouts import MAX_OPEN_FILES, STRAY, Layout
-from meterhouse.sources.locations import Location
+from meterhouse.sources.locations import Location, OwnLocation
 
 FILE_URI = "_file_uri"
 
@@ -101,7 +101,7 @@ def write_with_strays(
     *outer, inner = layouts
     is_stray, outer_labels = F.col(STRAY), [layout.label for layout in outer]
     routes = {"stray": is_stray} | {layout.label: layout.partition() for layout in outer}
-    with (folder / "stray=true").made_for_block() as aside:
+    with OwnLocation(folder / "stray=true") as aside:
         _write(rows, folder, routes | {inner.label: F.when(~is_stray, inner.partition())}, columns)
         if aside.exists():
             labels = [StructField(layout.label, StringType()) for layout in layouts]

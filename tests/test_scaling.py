@@ -25,7 +25,8 @@ from meterhouse.reports.queries import (
     landing_to_hourly_report,
 )
 from meterhouse.sources.datasets import read_input
-from meterhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, working_folder
+from meterhouse.sources.locations import Location, OwnLocation
+from meterhouse.sources.scratch import SHARED_FOLDER_SETTING, LoopState, materialize, shared_folder, working_folder
 from meterhouse.sources.warehouse import Warehouse
 from tests.builders import files_below, live_files, trip, trips, values
 
@@ -148,3 +149,16 @@ def test_a_working_folder_ends_with_its_block(spark):
     with working_folder(spark) as folder:
         folder.create_file("note", "")
     assert not folder.exists()
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    state = LoopState()
+    first = state.replace(spark.range(1, 2, numPartitions=1))
+    second = state.replace(first.selectExpr("id + 1 AS id"))
+    assert values(second, "id") == [2] and not Location(spark, first.inputFiles()[0]).exists()
+
+
+def test_a_path_that_is_in_use_cannot_be_claimed_for_removal(folder):
+    folder.make_folder()
+    with pytest.raises(FileExistsError):
+        OwnLocation(folder)
