@@ -1,6 +1,7 @@
 """Profiles that show what the trip tables hold and where their rows are lost."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,16 +19,22 @@ SKETCH_BITS = 14
 # Approximate quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 5_000
 
-# One task merges all partial sketches of a delivery, so beyond this many input splits a task sketches several.
+# One task merges all quantile summaries of a delivery, so beyond this many input splits a task summarizes several.
 MAX_SKETCHING_TASKS = 10_000
 
+# Distinct-value sketches are merged in two levels, first those of so many tasks at a time.
+SKETCHES_PER_MERGE = 1_000
+
 
 def row_counts(spark: SparkSession, layers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Count the rows of each named reader. One that fails is reported with its ``error``, and the rest go on."""
-    outcomes = []
+    """Count the rows of each named reader. One that fails is reported with its ``error``, and the rest go on.
+
+    Layers that share a reader are counted once.
+    """
+    outcomes, count = [], cache(lambda read: read().count())
     for layer, read in layers.items():
         try:
-            outcomes.append((layer, read().count(), True, None))
+            outcomes.append((layer, count(read), True, None))
         except (PySparkException, Py4JJavaError, LookupError, OSError, ValueError) as error:
             outcomes.append((layer, None, False, f"{type(error).__name__}: {error}"))
     return small_frame(spark, outcomes, "layer string, row_count bigint, readable boolean, error string")
@@ -118,9 +125,11 @@ def distinct_estimates(trips: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
         return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_BITS)
 
     sketches = (
-        trips.coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(DELIVERY)
+        trips.withColumn("_tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(DELIVERY, "_tasks")
         .agg(F.count("*").alias("row_count"), *(sketch(columns).alias(name) for name, columns in keys.items()))
+        .groupBy(DELIVERY)
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in keys))
     )
     overall = sketches.agg(
         F.lit("all").alias(DELIVERY),

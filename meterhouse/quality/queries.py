@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.operators.compare import differences
 from meterhouse.operators.trimming import trim_outliers
-from meterhouse.plans.models import BY_DELIVERY, calendar, enriched_trips, fact_rows, staged_trips, trip_facts
+from meterhouse.plans.models import BY_DELIVERY, calendar, fact_rows, staged_trips, trip_facts
 from meterhouse.quality import checks, monitors, profiles
 from meterhouse.sources.datasets import DELIVERY, TRIP_CONTRACT, TRIP_KEY, read_input, read_trips
 from meterhouse.sources.frames import union_all
@@ -39,11 +40,13 @@ def inverted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each layer. The table ``absent`` was never written, and shows how a failure is reported."""
     raw = read_trips(spark, data_dir)
+    # The fact table only narrows the columns of the intermediate model, so one count serves both.
+    facts = partial(fact_rows, raw)
     layers = {
         "raw": lambda: raw,
         "staging": lambda: staged_trips(raw),
-        "intermediate": lambda: enriched_trips(staged_trips(raw)),
-        "marts": lambda: fact_rows(raw),
+        "intermediate": facts,
+        "marts": facts,
         "absent": Warehouse.temporary(spark).table("marts.absent").read,
         "calendar": lambda: calendar(spark),
     }
