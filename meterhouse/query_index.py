@@ -1,7 +1,7 @@
 """The named queries: functions of a Spark session and a dataset folder that run one job from start to end."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("ingest", "plans", "quality", "reports", "lifecycle", "catalog", "streaming", "learning")
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
     """The public functions of each package's ``queries`` module, as ``package.function``."""
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"meterhouse.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
