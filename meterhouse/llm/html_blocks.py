@@ -31,6 +31,7 @@ _FURNITURE_NAMES = frozenset(
 # Class names such as "has-sidebar" or "tag-cookies" describe an element's setting or topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MAX_LINK_SHARE = 0.7
@@ -57,7 +58,9 @@ def content_blocks(html: str) -> list[Block]:
     """The blocks that may belong to the main text, in page order. Markup may be malformed or cut short."""
     parser = _BlockParser()
     parser.feed(html)
-    parser.close()
+    # A tag or comment that never ends is dropped, as browsers do. Closing would make text of it, in quadratic time.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
@@ -112,19 +115,20 @@ class _BlockParser(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+    # The main part is content even inside a wrapper with a name such as "content-sidebar".
+    if tag == "main" or attributes.get("role") == "main":
+        return _Element(tag, max(parent.zone, MAIN))
     if parent.in_furniture or tag in _FURNITURE_TAGS or (attributes and _is_declared_furniture(tag, attributes)):
         return _Element(tag, in_furniture=True)
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return _Element(tag, ARTICLE)
-    if tag == "main" or attributes.get("role") == "main":
-        return _Element(tag, max(parent.zone, MAIN))
     is_title = tag in _HEADINGS and parent.zone != UNMARKED and parent.tag in ("header", "hgroup")
     in_header_or_form = tag in ("header", "form") or (parent.in_header_or_form and not is_title)
     return _Element(tag, parent.zone, False, in_header_or_form, parent.in_link or "href" in attributes)
 
 
 def _is_declared_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body"):
         return False
     names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
     return (

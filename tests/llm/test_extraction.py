@@ -61,6 +61,9 @@ def test_shared_runs_equal_those_found_by_brute_force(depth):
         ('<body class="menu"><div class="has-sidebar">text</div><ul><li><a href="/">link</a></ul>', ["text"]),
         ('<p>text</p><section id="comments"><article>first!</article></section><p hidden>a', ["text"]),
         ("</div></b><![odd]><p>text", ["text"]),
+        ('<div class="content-sidebar"><main>1 < 2 &lt;</main>teaser</div>', ["1 < 2 <"]),
+        ("<p>text" + "<a " * 50_000, ["text"]),
+        ("<p>text" + "<!--" * 50_000, ["text"]),
         ("<b>" * 50_000 + "text", ["text"]),
     ],
     ids=lambda value: str(value)[:30],
