@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    edges = materialize(edges.distinct())
+    state = LoopState()
+    edges = state.replace(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = state.replace(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 
