@@ -7,7 +7,7 @@ from meterhouse.llm.credentials import DETECTORS, scan_credentials
 from meterhouse.llm.decontamination import find_contamination
 from meterhouse.llm.extraction import extract_main_text
 from meterhouse.llm.licenses import scan_licenses
-from meterhouse.llm.packing import pack_documents
+from meterhouse.llm.packing import pack_documents, with_checksums
 from meterhouse.llm.quality import judge_quality
 from meterhouse.llm.sharding import shard_documents
 from meterhouse.llm.simhash import near_duplicate_groups
@@ -43,12 +43,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pieces).drop("ids")
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32``, by which a reader can check their ``ids``."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
-
-
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and slot for every document. Shards are even in bytes, and equal texts lie together where they fit."""
     placed = shard_documents(read_input(spark, data_dir, "documents"), SHARDS)
