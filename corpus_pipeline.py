@@ -10,7 +10,7 @@ from meterhouse.llm import queries as production
 from meterhouse.llm.credentials import redact_credentials
 from meterhouse.llm.decontamination import find_contamination
 from meterhouse.llm.documents import without_ids
-from meterhouse.llm.packing import pack_documents
+from meterhouse.llm.packing import pack_documents, with_checksums
 from meterhouse.llm.quality import judge_quality
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.sources.datasets import read_input
@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per packed piece, with its token ids. Every row is packed, and a null text is just the end id."""
-    return production.with_checksums(pack_documents(docs, production.END_ID, capacity=production.SEQUENCE_TOKENS))
+    return with_checksums(pack_documents(docs, production.END_ID, capacity=production.SEQUENCE_TOKENS))
 
 
 STAGES = [
