@@ -1,8 +1,8 @@
 """The main text of web pages, found by removing what the pages of one host have in common.
 
 The token streams of a host's pages are joined, and a suffix array over them shows the long runs that distinct pages
-share. Those are the site's template, whatever its markup looks like. Reader comments and rotating adverts differ from
-page to page and so escape that test; they are recognised by their markup.
+share. Those are the site's template, whatever its markup looks like, and are removed. Reader comments and rare adverts
+are as unique as the article, so the runs that are left are finally checked against their markup.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import batch_of, bounded_batches
 from meterhouse.llm.documents import text_or_empty
-from meterhouse.llm.html_blocks import ARTICLE, MAIN, Block, content_blocks
+from meterhouse.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, visible_blocks
 from meterhouse.llm.suffix_array import pages_sharing
 from meterhouse.llm.urls import url_host
 
@@ -54,13 +54,14 @@ class Repetition:
 class TemplateSettings:
     """What counts as a site's template, and how many pages are compared at once.
 
-    A run has at least ``min_run`` tokens, which are words and ends of blocks. Articles quote and copy each other, so
-    inside one a run must be ``site_wide``; elsewhere it is enough that it is ``repeated``. A host is dealt into parts
-    of about ``part_pages`` pages or more, and one suffix array covers about ``cohort_chars`` characters of a part.
+    A run has at least ``min_run`` tokens, which are words and ends of blocks. Around an article, any run that two pages
+    share is template. Articles also quote each other, so inside one a run must be ``site_wide``, and where the markup
+    does not tell it must be ``frequent``. A host is dealt into parts of about ``part_pages`` pages or more, and one
+    suffix array covers about ``cohort_chars`` characters of a part.
     """
 
     min_run: int = 8
-    repeated: Repetition = Repetition(pages=2, share=0.1)
+    frequent: Repetition = Repetition(pages=2, share=0.1)
     site_wide: Repetition = Repetition(pages=5, share=0.7)
     part_pages: int = 400
     cohort_chars: int = 2 * 2**20
@@ -73,6 +74,10 @@ class _Page(NamedTuple):
     zones: bytes
     host_part: int
 
+    def blocks(self) -> list[Block]:
+        """The blocks that ``text`` and ``zones`` stand for."""
+        return list(map(Block, self.text.split(BLOCK_SEPARATOR), self.zones))
+
 
 def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The main text of each page's ``html``: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_template_words``.
@@ -109,7 +114,7 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         rows = []
         for page_id, url, html, host_part in zip(*batch.to_pydict().values(), strict=True):
-            blocks = content_blocks(html)
+            blocks = visible_blocks(html)
             rows.append((page_id, url, _joined(blocks), bytes(block.zone for block in blocks), host_part))
         yield batch_of(rows, _PARSED)
 
@@ -118,10 +123,10 @@ def _extract_partition(settings: TemplateSettings, batches: Iterator[pa.RecordBa
     pages = (_Page(**row) for batch in bounded_batches(batches, _BATCH_BYTES) for row in batch.to_pylist())
     for _, host_pages in groupby(pages, lambda page: page.host_part):
         for cohort in _cohorts(host_pages, settings.cohort_chars):
-            sharing = _sharing_by_text(list({page.text for page in cohort} - {""}), settings.min_run)
+            sharings, compared = _sharing_in(cohort, settings.min_run)
             rows = []
-            for page in cohort:
-                text, removed = _main_text(page, sharing[page.text], len(sharing), settings) if page.text else ("", 0)
+            for page, sharing in zip(cohort, sharings, strict=True):
+                text, removed = _main_text(page.blocks(), sharing, compared, settings)
                 rows.append((page.page_id, page.url, text, len(text), removed))
             yield batch_of(rows, _EXTRACTED)
 
@@ -139,59 +144,63 @@ def _cohorts(pages: Iterable[_Page], cohort_chars: int) -> Iterator[list[_Page]]
     yield complete + current
 
 
-def _sharing_by_text(texts: list[str], min_run: int) -> dict[str, np.ndarray]:
-    """For each token of each distinct text, the number of texts that share a run around it."""
-    if not texts:
-        return {}
-    streams = pa.array([text.replace(BLOCK_SEPARATOR, f"{_BLOCK_END} ") + _BLOCK_END for text in texts])
+def _sharing_in(cohort: list[_Page], min_run: int) -> tuple[list[np.ndarray], int]:
+    """For each token of each page, the distinct pages that share a run around it; and the number of distinct pages."""
+    contents = [_joined([block for block in page.blocks() if block.zone != FURNITURE]) for page in cohort]
+    originals = pa.array(contents).dictionary_encode()
+    streams = pa.array([page.text.replace(BLOCK_SEPARATOR, f"{_BLOCK_END} ") + _BLOCK_END for page in cohort])
     tokens = pc.split_pattern(streams, " ")
     token_ids = tokens.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(token_ids, tokens.value_parent_indices().to_numpy(), min_run)
-    return dict(zip(texts, np.split(sharing, tokens.offsets.to_numpy()[1:-1]), strict=True))
+    sharing = pages_sharing(token_ids, tokens.value_parent_indices().to_numpy(), originals.indices.to_numpy(), min_run)
+    return np.split(sharing, tokens.offsets.to_numpy()[1:-1]), len(originals.dictionary)
 
 
-def _main_text(page: _Page, sharing: np.ndarray, compared: int, settings: TemplateSettings) -> tuple[str, int]:
+def _main_text(blocks: list[Block], sharing: np.ndarray, compared: int, settings: TemplateSettings) -> tuple[str, int]:
     """The unique runs of a page's article, and the number of words removed as template."""
-    blocks = [Block(*pair) for pair in zip(page.text.split(BLOCK_SEPARATOR), page.zones, strict=True)]
-    repeated, site_wide = (sharing >= rule.among(compared) for rule in (settings.repeated, settings.site_wide))
-    removed = 0
-    if site_wide.any() or (repeated.any() and min(page.zones) != ARTICLE):
-        lengths = [block.text.count(" ") + 2 for block in blocks]
-        in_article = np.repeat([block.zone == ARTICLE for block in blocks], lengths)
-        covered = np.split(_template_tokens(in_article, repeated, site_wide), np.cumsum(lengths)[:-1])
-        kept = [_unique_words(block, mask[:-1], settings.min_run) for block, mask in zip(blocks, covered, strict=True)]
-        removed = sum(lengths) - len(blocks) - sum(map(len, kept))
-        blocks = [Block(" ".join(words), zone) for words, zone in zip(kept, page.zones, strict=True) if words]
-    return _joined(_marked_content(blocks)), removed
-
-
-def _template_tokens(in_article: np.ndarray, repeated: np.ndarray, site_wide: np.ndarray) -> np.ndarray:
+    if not blocks:
+        return "", 0
+    lengths = [block.text.count(" ") + 2 for block in blocks]
+    covered = _template_tokens(np.repeat([block.zone for block in blocks], lengths), sharing, compared, settings)
+    starts = np.cumsum(lengths) - lengths
+    unique, removed = list(blocks), 0
+    for at in np.flatnonzero(np.logical_or.reduceat(covered, starts)):
+        words = blocks[at].text.split(" ")
+        kept = _unique_words(words, covered[starts[at] : starts[at] + len(words)], settings.min_run)
+        unique[at] = Block(" ".join(kept), blocks[at].zone)
+        removed += len(words) - len(kept)
+    return _joined(_marked_content([block for block in unique if block.text])), removed
+
+
+def _template_tokens(zones: np.ndarray, sharing: np.ndarray, compared: int, settings: TemplateSettings) -> np.ndarray:
     """Which tokens are template. If most of a page's own text is shared, it is a near copy and that text stays."""
-    if in_article.any():
-        is_copy = site_wide[in_article].mean() > 0.5
-        return np.where(in_article, site_wide & ~is_copy, repeated)
-    is_copy = (repeated & ~site_wide).sum() > 4 * (~repeated).sum()
-    return site_wide if is_copy else repeated
+    frequent, site_wide = (sharing >= rule.among(compared) for rule in (settings.frequent, settings.site_wide))
+    if (own := zones == ARTICLE).any():
+        is_copy = site_wide[own].mean() > 0.5
+        return np.where(own, site_wide & ~is_copy, sharing > 1)
+    own = zones != FURNITURE
+    is_copy = (own & frequent & ~site_wide).sum() > 4 * (own & ~frequent).sum()
+    return np.where(own, site_wide if is_copy else frequent, sharing > 1)
 
 
-def _unique_words(block: Block, covered: np.ndarray, min_run: int) -> list[str]:
-    """The words that stay. A run that merely reaches a few words into a block does so by chance, and takes none."""
+def _unique_words(words: list[str], covered: np.ndarray, min_run: int) -> list[str]:
+    """The words of a block that stay. A run that reaches only a few words into it does so by chance, and takes none."""
     if covered.all():
         return []
     stays = np.ones(len(covered), bool)
     for start, stop in np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2):
         stays[start:stop] = stop - start < min_run
-    return list(compress(block.text.split(" "), stays.tolist()))
+    return list(compress(words, stays.tolist()))
 
 
 def _marked_content(blocks: list[Block]) -> list[Block]:
-    """The blocks in the narrowest zone that holds a fair share of the text; all blocks if there is none."""
-    enough = _MIN_MARKED_SHARE * sum(len(block.text) for block in blocks)
+    """Without furniture, the blocks in the narrowest zone that holds a fair share of the text, or else all."""
+    content = [block for block in blocks if block.zone != FURNITURE]
+    enough = _MIN_MARKED_SHARE * sum(len(block.text) for block in content)
     for zone in (ARTICLE, MAIN):
-        marked = [block for block in blocks if block.zone >= zone]
+        marked = [block for block in content if block.zone >= zone]
         if sum(len(block.text) for block in marked) >= enough:
             return marked
-    return blocks
+    return content
 
 
 def _joined(blocks: list[Block]) -> str:

@@ -1,4 +1,4 @@
-"""The visible blocks of text in a page, without those that its markup declares to be something other than content."""
+"""The visible blocks of text in a page, each with what the markup says about its part in the page."""
 
 import re
 from collections import Counter
@@ -14,12 +14,10 @@ _BLOCKS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+_INVISIBLE = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 
 # Elements, ARIA roles, and words in class names and ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -36,11 +34,11 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _MAX_LINK_SHARE = 0.7
 
-UNMARKED, MAIN, ARTICLE = 0, 1, 2
+FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
 
 class Block(NamedTuple):
-    """Text with single spaces, and whether it lies in an ``ARTICLE``, in the ``MAIN`` part, or is ``UNMARKED``."""
+    """Text with single spaces, and whether it is marked as ``FURNITURE``, as the ``MAIN`` part or as an ``ARTICLE``."""
 
     text: str
     zone: int
@@ -52,10 +50,11 @@ class _Element(NamedTuple):
     in_furniture: bool = False
     in_header_or_form: bool = False
     in_link: bool = False
+    invisible: bool = False
 
 
-def content_blocks(html: str) -> list[Block]:
-    """The blocks that may belong to the main text, in page order. Markup may be malformed or cut short."""
+def visible_blocks(html: str) -> list[Block]:
+    """The blocks of a page in order. Markup may be malformed or cut short."""
     parser = _BlockParser()
     parser.feed(html)
     # A tag or comment that never ends is dropped, as browsers do. Closing would make text of it, in quadratic time.
@@ -72,6 +71,7 @@ class _BlockParser(HTMLParser):
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
+        self._furniture_texts: list[str] = []
         self._link_chars = 0
         self._zone = UNMARKED
 
@@ -96,7 +96,11 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not (element.in_furniture or element.in_header_or_form):
+        if element.invisible:
+            return
+        if element.in_furniture or element.in_header_or_form:
+            self._furniture_texts.append(data)
+        else:
             self._texts.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
             self._zone = element.zone
@@ -106,15 +110,18 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        """Finish the block being read. Outside an article, one that consists of links is a menu."""
-        if self._texts:
-            text = " ".join("".join(self._texts).split())
-            if text and (self._zone == ARTICLE or self._link_chars <= _MAX_LINK_SHARE * len(text)):
-                self.blocks.append(Block(text, self._zone))
-            self._texts, self._link_chars = [], 0
+        """Finish the block being read. Furniture inside it, such as a button, follows as a block of its own."""
+        if text := " ".join("".join(self._texts).split()):
+            is_menu = self._zone != ARTICLE and self._link_chars > _MAX_LINK_SHARE * len(text)
+            self.blocks.append(Block(text, FURNITURE if is_menu else self._zone))
+        if text := " ".join("".join(self._furniture_texts).split()):
+            self.blocks.append(Block(text, FURNITURE))
+        self._texts, self._furniture_texts, self._link_chars = [], [], 0
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+    if parent.invisible or tag in _INVISIBLE:
+        return _Element(tag, invisible=True)
     # The main part is content even inside a wrapper with a name such as "content-sidebar".
     if tag == "main" or attributes.get("role") == "main":
         return _Element(tag, max(parent.zone, MAIN))

@@ -23,17 +23,18 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = intervals
 
 
-def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token, the most pages that share any run of ``min_run`` tokens around it; at least 1.
+def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, originals: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the most distinct pages that share any run of ``min_run`` tokens around it; at least 1.
 
     ``tokens`` are those of all pages one after the other, and ``page_of`` numbers their pages. No run spans two pages.
+    Pages that have the same number in ``originals`` count as one.
     """
     order, intervals = suffix_array(tokens, min_run)
     repeated = (np.bincount(intervals)[intervals] > 1) & (order + min_run <= len(tokens))
     starts, intervals = order[repeated], intervals[repeated]
     on_one_page = page_of[starts] == page_of[starts + min_run - 1]
     starts, intervals = starts[on_one_page], intervals[on_one_page]
-    pages = np.bincount(np.unique(intervals << 32 | page_of[starts]) >> 32)[intervals]
+    pages = np.bincount(np.unique(intervals << 32 | originals[page_of[starts]]) >> 32)[intervals]
     sharing = np.ones(len(tokens), np.int64)
     for offset in range(min_run):
         sharing[starts + offset] = np.maximum(sharing[starts + offset], pages)

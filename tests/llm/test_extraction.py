@@ -3,13 +3,14 @@
 import html
 import re
 from random import Random
+from statistics import median, mode
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.llm.extraction import TemplateSettings, extract_main_text
-from meterhouse.llm.html_blocks import content_blocks
+from meterhouse.llm.html_blocks import FURNITURE, visible_blocks
 from meterhouse.llm.queries import page_main_text
 from meterhouse.llm.suffix_array import pages_sharing, suffix_array
 from meterhouse.sources.datasets import read_input
@@ -48,7 +49,7 @@ def test_shared_runs_equal_those_found_by_brute_force(depth):
             for at in range(len(stream))
         ]
         page_of = np.repeat(range(len(streams)), list(map(len, streams)))
-        assert pages_sharing(np.array(tokens), page_of, depth).tolist() == expected
+        assert pages_sharing(np.array(tokens), page_of, np.arange(len(streams)), depth).tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -69,7 +70,7 @@ def test_shared_runs_equal_those_found_by_brute_force(depth):
     ids=lambda value: str(value)[:30],
 )
 def test_markup_is_read_as_a_browser_would(markup, texts):
-    assert [block.text for block in content_blocks(markup)] == texts
+    assert [block.text for block in visible_blocks(markup) if block.zone != FURNITURE] == texts
 
 
 def test_a_template_without_telling_markup_is_found_by_repetition_alone(spark):
@@ -114,4 +115,7 @@ def test_the_sample_gives_its_articles(spark, sample_dir):
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
 
     expected = [(page.page_id, article_of(page.html)) for page in read_input(spark, sample_dir, "pages").collect()]
-    assert_same_rows(page_main_text(spark, sample_dir).select("page_id", "text"), expected)
+    extracts = page_main_text(spark, sample_dir).collect()
+    assert_same_rows([(page.page_id, page.text) for page in extracts], expected)
+    largest_host = mode(page.url.split("/")[2] for page in extracts)
+    assert median(page.n_template_words for page in extracts if f"/{largest_host}/" in page.url) > 0
