@@ -16,7 +16,7 @@ from meterhouse.llm.batches import bounded_runs, joined_ranges
 from meterhouse.llm.documents import text_or_empty
 from meterhouse.llm.postings import build_index, decode_positions, split_terms
 from meterhouse.sources.frames import union_all
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState, materialize
 
 _DOCUMENT = ["segment", "doc_no"]
 _SPAN = (*_DOCUMENT, "doc_id", "start", "end")
@@ -78,24 +78,26 @@ def search_index(
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """Index the documents and search them for the items.
+    """Index the documents and search them for the items. The index is about their size, and is not kept.
 
     Returns for each row ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), the sorted ``item_ids`` that
     occur, and their ``spans`` in words. A null or empty text has no words and no hits. Every row gets its own result,
     also if it repeats another or its id is null. Other columns are ignored, and no rows give no rows.
     """
-    index = materialize(build_index(docs))
+    stored = LoopState()
+    index = stored.replace(build_index(docs))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "item_id")))
     found = search_index(index, items, window, slop).groupBy(*_DOCUMENT).agg(in_order.alias("spans"))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     every_row = index.where(F.col("term").isNull()).join(found, _DOCUMENT, "left")
-    return every_row.select(
+    result = every_row.select(
         "doc_id",
         "n_words",
         _words_covered(spans).alias("n_hit"),
         F.sort_array(F.array_distinct(spans["item_id"])).alias("item_ids"),
         spans.alias("spans"),
     )
+    return stored.replace(result)
 
 
 def _words_covered(ordered_spans: Column) -> Column:
