@@ -14,7 +14,7 @@ from meterhouse.llm.packing import pack_documents, with_checksums
 from meterhouse.llm.quality import judge_quality
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.sources.datasets import read_input
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a dataset's ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_input(spark, sf_dir, "documents")
+    stored = LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
