@@ -13,8 +13,8 @@ from meterhouse.llm.license_templates import TEMPLATES
 from meterhouse.operators.joins import lookup_join
 from meterhouse.sources.scratch import materialize
 
-# The templates and what is derived from them are broadcast. All texts of the SPDX list would fit.
-MAX_TEMPLATE_CHARS = 8_000_000
+# The templates, and the shingles and bands derived from them, are sent to every task.
+MAX_TEMPLATE_CHARS = 1_000_000
 MAX_TEMPLATES = 5_000
 
 ROWS_PER_BAND = 2
@@ -102,25 +102,33 @@ def _scales(known: DataFrame, min_containment: float, miss_probability: float) -
 
 
 def _known_shingles(text: Column, known: DataFrame) -> Column:
-    """The ``position``, ``width`` and text of each shingle whose first two words also open a shingle of a template."""
-    openings = known.select(F.explode("wanted").alias("shingle"), "width").agg(
-        *(F.collect_set(F.substring_index("shingle", " ", n_words)) for n_words in (1, 2)), F.collect_set("width")
-    )
-    first_words, first_pairs, widths = map(sorted, openings.first())
+    """The ``position``, ``width`` and text of each ``shingle`` that some template has.
+
+    Most positions are ruled out by their first word or two, before any shingle is spelled out.
+    """
+    vocabulary = sorted({shingle for (wanted,) in known.select("wanted").collect() for shingle in wanted})
+    if not vocabulary:
+        raise ValueError("The templates have no words")
+    widths = sorted({shingle.count(" ") + 1 for shingle in vocabulary})
+
+    def openings(n_words: int) -> list[str]:
+        return sorted({" ".join(shingle.split(" ")[:n_words]) for shingle in vocabulary})
 
     def in_words(words: Column) -> Column:
-        def shingle(position: Column, width: int) -> Column:
+        def spelled(position: Column, width: int) -> Column:
             return F.concat_ws(" ", F.slice(words, position + 1, width))
 
-        def at_each_width(position: Column) -> Column:
-            return F.array(*(F.struct(position, F.lit(width), shingle(position, width)) for width in widths))
+        def hit(position: Column, width: int) -> Column:
+            shingle = spelled(position, width)
+            return F.struct(position.alias("position"), F.lit(width).alias("width"), shingle.alias("shingle"))
 
-        opening = F.array_compact(F.transform(words, lambda word, position: F.when(word.isin(first_words), position)))
-        if 1 not in widths:
-            opening = F.filter(opening, lambda position: shingle(position, 2).isin(first_pairs))
-        return F.flatten(F.transform(opening, at_each_width))
+        starts = F.array_compact(F.transform(words, lambda word, position: F.when(word.isin(openings(1)), position)))
+        if widths[0] > 1:
+            starts = F.filter(starts, lambda position: spelled(position, 2).isin(openings(2)))
+        hits = F.flatten(F.transform(starts, lambda position: F.array(*(hit(position, width) for width in widths))))
+        return F.filter(hits, lambda found: found["shingle"].isin(vocabulary))
 
-    return computed_once(plain_words(text), in_words).cast("array<struct<position int, width int, shingle string>>")
+    return computed_once(plain_words(text), in_words)
 
 
 def _windows(rows: DataFrame, scales: Column) -> DataFrame:
