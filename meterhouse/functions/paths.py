@@ -28,3 +28,9 @@ def folder_of(path: Column) -> Column:
 def as_one_segment(path: Column) -> Column:
     """A relative path as a single name, with its slashes escaped so that different paths give different names."""
     return F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+
+
+def month_in_path(path: Column) -> Column:
+    """The month that a path's last folders ``year=YYYY/month=MM`` stand for, as ``YYYY-MM``."""
+    below_year = F.substring_index(path, "/year=", -1)
+    return F.concat_ws("-", F.substring(below_year, 1, 4), F.substring(below_year, len("YYYY/month=") + 1, 2))

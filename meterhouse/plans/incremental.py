@@ -4,14 +4,16 @@ A model here has to work row by row and leave the pickup and the delivery as the
 month, and the source's version is committed together with them.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.paths import month_in_path
 from meterhouse.operators.rewrite import replace_partitions
 from meterhouse.plans.models import BY_DELIVERY, BY_PICKUP_MONTH, arrange_by_month
 from meterhouse.sources.datasets import DELIVERY
-from meterhouse.sources.segments import read_segments
+from meterhouse.sources.segments import FILE_URI, Segment, read_segments
 from meterhouse.sources.snapshots import Snapshot, UnknownVersion
 from meterhouse.sources.tables import NotAppendOnly, VersionedTable
 
@@ -20,12 +22,13 @@ Model = Callable[[DataFrame], DataFrame]
 SOURCE_VERSION = "source_version"
 
 _CHANGED_DELIVERIES = "changed_deliveries"
+_MONTH_FOLDER = re.compile(r"/year=[0-9]{4}/month=[0-9]{2}(/|$)")
 
 
 def rebuild_table(target: VersionedTable, source: VersionedTable, model: Model, version: int | None = None) -> None:
     """Replace ``target`` with ``model`` of a version of ``source``, by default the current one."""
     wanted = source.snapshot(version)
-    rows = model(_arranged(source.read(wanted.version), wanted))
+    rows = model(_read_arranged(source.spark, wanted.segments, wanted))
     target.replace(rows, BY_PICKUP_MONTH, progress={SOURCE_VERSION: wanted.version})
 
 
@@ -41,22 +44,29 @@ def refresh_table(target: VersionedTable, source: VersionedTable, model: Model,
     if built is None or built.schema != wanted.schema:
         rebuild_table(target, source, model, wanted.version)
     elif built.version != wanted.version:
-        if (appended := _appended_rows(source, built, wanted)) is not None:
-            target.append(model(_arranged(appended, wanted)), progress={SOURCE_VERSION: wanted.version})
+        if (appended := _appended(source, built, wanted)) is not None:
+            rows = model(_read_arranged(source.spark, appended, wanted))
+            target.append(rows, progress={SOURCE_VERSION: wanted.version})
         else:
             _recompute_changed(target, model, built, wanted)
 
 
-def _arranged(trips: DataFrame, source: Snapshot) -> DataFrame:
-    return trips if source.layout == BY_PICKUP_MONTH else arrange_by_month(trips)
+def _read_arranged(spark: SparkSession, segments: Sequence[Segment], source: Snapshot) -> DataFrame:
+    """Folders of the source, ready to be stored by pickup month. Landed files need not name their month for that."""
+    if source.layout == BY_PICKUP_MONTH:
+        return read_segments(spark, segments, source.schema)
+    if DELIVERY in source.schema.names or not all(_MONTH_FOLDER.search(segment.path) for segment in segments):
+        return arrange_by_month(read_segments(spark, segments, source.schema))
+    trips = read_segments(spark, segments, source.schema, with_file=True)
+    return arrange_by_month(trips.withColumn(DELIVERY, month_in_path(trips[FILE_URI]))).drop(DELIVERY, FILE_URI)
 
 
-def _appended_rows(source: VersionedTable, built: Snapshot, wanted: Snapshot) -> DataFrame | None:
-    """The rows that the source gained between two snapshots, if nothing else happened to it."""
+def _appended(source: VersionedTable, built: Snapshot, wanted: Snapshot) -> list[Segment] | None:
+    """The folders that the source gained between two snapshots, if nothing else happened to it."""
     if built.version > wanted.version:
         return None
     try:
-        return read_segments(source.spark, source.appended_segments(built.version, wanted.version), wanted.schema)
+        return source.appended_segments(built.version, wanted.version)
     except (NotAppendOnly, UnknownVersion):
         return None
 
@@ -72,6 +82,6 @@ def _recompute_changed(target: VersionedTable, model: Model, built: Snapshot, wa
         changed = changed.where(BY_DELIVERY.within(set(wanted.summary[_CHANGED_DELIVERIES])))
     touched = set(by.row_counts(model(changed)))
     inputs = [segment for segment in wanted.segments if segment.layout != by or segment.partition in touched]
-    rows = model(_arranged(read_segments(target.spark, inputs, wanted.schema).where(by.within(touched)), wanted))
+    rows = model(_read_arranged(target.spark, inputs, wanted).where(by.within(touched)))
     summary = {_CHANGED_DELIVERIES: sorted(touched, key=str)} if by == BY_DELIVERY else {}
     replace_partitions(target, rows, by, also_clear=touched, progress={SOURCE_VERSION: wanted.version}, summary=summary)

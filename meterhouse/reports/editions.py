@@ -38,12 +38,13 @@ def deliver_and_report(
         if DELIVERY not in raw.summary or editions.snapshot().progress.get(SOURCE_VERSION) == raw.version:
             return
         refresh_marts(warehouse, raw.version)
-        for delivery in registered_deliveries(landing, raw):
-            month = str(delivery.period)
-            if summary.table.snapshot().progress.get(month) != delivery.path:
-                summary.take_in(month, _facts_of(delivery.path, warehouse, raw), progress={month: delivery.path})
+        paths = {str(delivery.period): delivery.path for delivery in registered_deliveries(landing, raw)}
+        for month, path in paths.items():
+            if summary.table.snapshot().progress.get(month) != path:
+                summary.take_in(month, _facts_of(path, warehouse, raw), progress={month: path})
         through = raw.summary[DELIVERY]
-        edition = summary.report(through).withColumn("through_month", F.lit(through))
+        report = summary.report({month for month in paths if month <= through})
+        edition = report.withColumn("through_month", F.lit(through))
         editions.append(edition, progress={SOURCE_VERSION: raw.version})
 
     Ingestion(landing, warehouse.raw, on_written=publish).run(source, periods)

@@ -1,5 +1,7 @@
 """Demand, revenue and tipping by hour of day, the main question that the tables exist to answer."""
 
+from collections.abc import Set
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,10 +49,10 @@ class HourlySummary:
         sums = _hourly_sums(facts).withColumn(DELIVERY, F.lit(delivery))
         replace_partitions(self.table, sums, BY_DELIVERY, also_clear={delivery}, **details)
 
-    def report(self, through: str | None = None) -> DataFrame:
-        """The hourly report over the deliveries taken in, or over those up to and including a month."""
+    def report(self, deliveries: Set[str] | None = None) -> DataFrame:
+        """The hourly report over the named deliveries, by default all that were taken in."""
         sums = self.table.read()
-        return _report_from(sums.where(F.col(DELIVERY) <= through) if through else sums)
+        return _report_from(sums if deliveries is None else sums.where(BY_DELIVERY.within(deliveries)))
 
 
 def _hourly_sums(facts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.ingest.deliveries import export_deliveries
 from meterhouse.ingest.landing import LandingArea
 from meterhouse.ingest.raw import Ingestion
 from meterhouse.lifecycle.corrections import delete_voided
@@ -98,6 +99,26 @@ def test_an_edition_includes_months_that_another_job_ingested(folder, warehouse,
     assert_same_rows(editions.read(), [("2025-02", 10, 2, 30.0, 15.0)])
 
 
+def test_an_edition_leaves_out_a_month_that_was_rolled_back(folder, warehouse, source):
+    landing = LandingArea(folder / "landing")
+    deliver_and_report(landing, warehouse, source, [(2025, 1)])
+    warehouse.raw.rollback(0)
+    editions = deliver_and_report(landing, warehouse, source, [(2025, 2)])
+    assert_same_rows(editions.read_last_write(), [("2025-02", 10, 1, 20.0, 10.0)])
+
+
+def test_files_that_do_not_name_their_month_are_staged_in_place_and_follow_a_reissue(spark, folder, warehouse):
+    ingestion = Ingestion(LandingArea(folder / "landing"), warehouse.raw)
+    for fare in (10.0, 11.0):
+        delivered = trips(spark, trip(fare_amount=fare), trip("2024-06-01 10:00", load_month="2025-01"))
+        ingestion.run(*export_deliveries(delivered, folder / str(fare), keep_month=False), reissue=True)
+        marts.refresh_marts(warehouse)
+        assert_same_rows(warehouse.staging.read(), delivered.drop("load_month"))
+        assert values(warehouse.fact.read()) == [10.0, fare]
+        shuffled = [part.partition for part in warehouse.staging.snapshot().segments if "stray=false" not in part.path]
+        assert shuffled == ["2024-06-01"]
+
+
 def test_each_strict_test_stops_a_build_and_names_its_rows(spark, warehouse):
     bad = [trip(fare_amount=-1.0), trip("2026-01-01 10:00"), trip(pu_location_id=2), *[trip(do_location_id=3)] * 2]
     raw = trips(spark, trip(pu_location_id=1), *bad)
