@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def version_totals(
         if snapshot.schema not in schemas:
             schemas.append(snapshot.schema)
         for segment in snapshot.segments:
-            spans = lifetimes[segment]
+            spans = lifetimes[replace(segment, version=None)]
             first = spans.pop()[0] if spans and spans[-1][1] == snapshot.version - 1 else snapshot.version
             spans.append((first, snapshot.version))
     if len(schemas) > 1:
