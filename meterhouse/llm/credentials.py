@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from meterhouse.llm.documents import broadcast_if_small, computed_once, id_and_text, text_or_empty
+from meterhouse.llm.documents import broadcast_if_small, computed_once, for_python, id_and_text, text_or_empty
 from meterhouse.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -89,7 +89,7 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
     A null or empty text has no spans. Every row is scanned by itself, also if it repeats another or its id is null.
     Other columns are ignored, and no rows give no rows.
     """
-    candidates = id_and_text(docs).select(
+    candidates = for_python(id_and_text(docs)).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.xxhash64("text").alias("text_hash"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterhouse.operators.limits import MAX_BROADCAST_ROWS
 from meterhouse.sources.scratch import materialize
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 
 def text_or_empty(column: Column) -> Column:
     """A text in which null is empty, and bytes that are not UTF-8 are replacement characters."""
@@ -19,6 +21,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(F.col("text")).alias("text"))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are, once the session hands them to Python in small batches, unless it has its own choice.
+
+    Spark's default is 64 MB, of which the JVM and the worker hold several copies for each running task.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
+    return rows
+
+
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)

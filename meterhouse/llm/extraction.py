@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import batch_of, bounded_batches
-from meterhouse.llm.documents import text_or_empty
+from meterhouse.llm.documents import for_python, text_or_empty
 from meterhouse.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, visible_blocks
 from meterhouse.llm.suffix_array import pages_sharing
 from meterhouse.llm.urls import url_host
@@ -90,7 +90,8 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     count as one, so copies and repeated rows each keep their text; ids may be null. Other columns are ignored, and no
     rows give no rows.
     """
-    parsed = _with_host_parts(pages, settings.part_pages).mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
+    hosted = for_python(_with_host_parts(pages, settings.part_pages))
+    parsed = hosted.mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
     by_host = parsed.repartition("host_part").sortWithinPartitions("host_part", F.xxhash64("page_id", "url"))
     return by_host.mapInArrow(partial(_extract_partition, settings), from_arrow_schema(_EXTRACTED))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import batch_of, bounded_batches
-from meterhouse.llm.documents import id_and_text
+from meterhouse.llm.documents import for_python, id_and_text
 from meterhouse.llm.tokenization import BatchEncoder, load_tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -129,7 +129,7 @@ def pack_documents(
     # A vocabulary has a fixed size. Broadcast, it is loaded once by each worker instead of once by each task.
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     pack = partial(_pack_partition, tokenizer, end_id, capacity, max_open)
-    return id_and_text(docs).mapInArrow(pack, from_arrow_schema(_PIECES))
+    return for_python(id_and_text(docs)).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import bounded_batches, flat_bytes, strings_between
-from meterhouse.llm.documents import id_and_text
+from meterhouse.llm.documents import for_python, id_and_text
 
 _INDEX = pa.schema(
     [
@@ -54,7 +54,7 @@ def build_index(docs: DataFrame, segment_bytes: int = 4 * 2**20) -> DataFrame:
     A null or empty text has no words, and one over ``segment_bytes`` is a segment by itself. Every row is indexed, also
     if it repeats another or its id is null. Other columns are ignored, and no rows give no rows.
     """
-    return id_and_text(docs).mapInArrow(partial(_index_partition, segment_bytes), from_arrow_schema(_INDEX))
+    return for_python(id_and_text(docs)).mapInArrow(partial(_index_partition, segment_bytes), from_arrow_schema(_INDEX))
 
 
 def decode_positions(gaps: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterhouse.llm.components import component_roots
-from meterhouse.llm.documents import broadcast_if_small, id_and_text, text_or_empty, without_ids
+from meterhouse.llm.documents import broadcast_if_small, for_python, id_and_text, text_or_empty, without_ids
 from meterhouse.llm.gray_index import GrayIndex
 from meterhouse.operators.joins import lookup_join
 from meterhouse.sources.frames import union_all
@@ -39,7 +39,8 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each row; the 64 bits stand in a signed long."""
-    return id_and_text(docs).select("doc_id", _fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    fingerprint = _fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    return for_python(id_and_text(docs)).select("doc_id", fingerprint)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 2, index_size: int = 2**15) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.documents import broadcast_if_small, id_and_text, plain_words
+from meterhouse.llm.documents import broadcast_if_small, for_python, id_and_text, plain_words
 from meterhouse.llm.fuzzy_lexicon import FuzzyLexicon
 from meterhouse.llm.toxic_terms import Lexicon, Term, toxic_hits
 from meterhouse.sources.scratch import materialize
@@ -45,7 +45,7 @@ def fit_toxicity(
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     examples = materialize(id_and_text(docs).join(broadcast_if_small(sample, max_training_rows), "doc_id"))
     lexicon = _learn_lexicon(materialize(_word_counts(examples)), min_support, min_weight)
-    hits = examples.select("doc_id", "toxic", toxic_hits(F.col("text"), lexicon).alias("hits"))
+    hits = for_python(examples).select("doc_id", "toxic", toxic_hits(F.col("text"), lexicon).alias("hits"))
     table = hits.select("doc_id", "toxic", *_features(F.col("hits"))).distinct().drop("doc_id").toArrow()
     toxic, *features = (column.to_numpy() for column in table.columns)
     return ToxicityModel(lexicon, _fit_logistic(np.column_stack(features), toxic))
@@ -57,7 +57,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing is shuffled. A null or empty text has no hits and gets the score of any such text. Every row is scored by
     itself, also if it repeats another or its id is null. Other columns are ignored, and no rows give no rows.
     """
-    found = id_and_text(docs).select("doc_id", toxic_hits(F.col("text"), model.lexicon).alias("hits"))
+    found = for_python(id_and_text(docs)).select("doc_id", toxic_hits(F.col("text"), model.lexicon).alias("hits"))
     log_odds = sum(factor * value for factor, value in zip(model.coefficients, _features(F.col("hits")), strict=True))
     return found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "hits")
 
