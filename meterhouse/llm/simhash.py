@@ -48,21 +48,23 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 2, index_size: in
 
     Each task searches a Gray-order index of about ``index_size`` fingerprints, and reports one link per fingerprint
     instead of all pairs. Which fingerprints must meet in an index is settled by the same masks and patterns as within
-    one: see ``_split``. A node that is still too large, as with a great many near copies, is split again.
+    one: see ``_masks``. A node that is still too large, as with a great many near copies, is split again.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
-    root = distinct.select("fingerprint", F.lit(0).alias("node"), F.lit(-1).cast("long").alias("varying"))
-    pending, settled = _split(root, max_distance), []
+    if not 0 <= max_distance < BITS // 2:
+        raise ValueError(f"The distance must be under {BITS // 2} bits, by which unrelated texts differ")
+    root_masks = distinct.sparkSession.range(-1, 0).toDF("varying").select(_masks(max_distance)).first()[0]
+    root = distinct.select("fingerprint", F.lit(0).alias("node"), F.lit(root_masks).cast("array<long>").alias("masks"))
+    pending, settled = _split(root), []
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     while True:
         nodes = pending.groupBy("node").agg(F.count("*").alias("members"), varying)
-        crowded = materialize(nodes.where(F.col("members") > max(index_size, 2**max_distance)).drop("members"))
+        too_large = nodes.where(F.col("members") > max(index_size, 2**max_distance))
+        crowded = materialize(too_large.select("node", _masks(max_distance)))
         if crowded.isEmpty():
             break
         marked = lookup_join(pending, crowded, ["node"])
-        settled.append(marked.where("varying IS NULL").drop("varying"))
-        pending = materialize(_split(marked.where("varying IS NOT NULL"), max_distance))
+        settled.append(marked.where("masks IS NULL").drop("masks"))
+        pending = materialize(_split(marked))
     members = union_all([*settled, pending])
     n_indexes = max(math.ceil(members.count() / index_size), distinct.sparkSession.sparkContext.defaultParallelism)
     dealt = members.select(F.pmod("node", F.lit(n_indexes)).alias("index"), "fingerprint")
@@ -129,17 +131,20 @@ def _fingerprint(text: Column, shingle_words: int) -> Column:
     return F.arrow_udf(of_batch, "long")(text)
 
 
-def _split(members: DataFrame, max_distance: int) -> DataFrame:
-    """Put each ``fingerprint`` of a ``node`` into several smaller nodes, so that every close pair shares one.
+def _masks(max_distance: int) -> Column:
+    """The ``varying`` bits of a node, dealt into one mask more than the distance allows differences.
 
-    The ``varying`` bits of the node are dealt into one mask more than the distance allows differences. Two close
-    fingerprints must then have the same pattern under one of the masks, and each mask and pattern is a new node.
+    Two close fingerprints of the node must then have the same pattern under one of the masks.
     """
     varying_bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
     own_bits = f"filter({varying_bits}, (bit, rank) -> rank % {max_distance + 1} = part)"
     own_mask = f"aggregate({own_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
-    masks = f"transform(sequence(0, {max_distance}), part -> {own_mask})"
-    masked = members.select("node", "fingerprint", F.explode(F.expr(masks)).alias("mask"))
+    return F.expr(f"transform(sequence(0, {max_distance}), part -> {own_mask}) AS masks")
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """Put each ``fingerprint`` of a ``node`` into one new node for each of its ``masks``, by its pattern there."""
+    masked = members.select("node", "fingerprint", F.explode("masks").alias("mask"))
     pattern = F.col("fingerprint").bitwiseAND(F.col("mask"))
     return masked.select(F.xxhash64("node", "mask", pattern).alias("node"), "fingerprint")
 
