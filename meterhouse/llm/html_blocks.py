@@ -22,14 +22,17 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+_HEADER_NAMES = frozenset(["header", "site-header"])
 # Class names such as "has-sidebar" or "tag-cookies" describe an element's setting or topic, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Python refuses to convert numbers with thousands of digits, and none of them is a character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MAX_LINK_SHARE = 0.7
@@ -56,7 +59,7 @@ class _Element(NamedTuple):
 def visible_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Markup may be malformed or cut short."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # A tag or comment that never ends is dropped, as browsers do. Closing would make text of it, in quadratic time.
     if not _MARKUP_START.match(parser.rawdata):
         parser.close()
@@ -83,7 +86,9 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _EMPTY:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            # In highlighted source code, a class such as "comment" names a colour.
+            in_code = self._open_tags["pre"] or self._open_tags["code"]
+            self._open.append(_child(self._open[-1], tag, {} if in_code else dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -129,8 +134,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         return _Element(tag, in_furniture=True)
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return _Element(tag, ARTICLE)
-    is_title = tag in _HEADINGS and parent.zone != UNMARKED and parent.tag in ("header", "hgroup")
-    in_header_or_form = tag in ("header", "form") or (parent.in_header_or_form and not is_title)
+    # A header inside the content is its own. Some sites wrap whole pages in a form, so marked content ends that too.
+    is_header = not _HEADER_NAMES.isdisjoint((tag, attributes.get("id"), attributes.get("class")))
+    in_header_or_form = parent.in_header_or_form or tag == "form" or (is_header and parent.zone == UNMARKED)
     return _Element(tag, parent.zone, False, in_header_or_form, parent.in_link or "href" in attributes)
 
 

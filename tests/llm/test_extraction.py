@@ -58,11 +58,13 @@ def test_shared_runs_equal_those_found_by_brute_force(depth):
         ("<p>a &amp;\n <b>b</b>c&nbsp;d<br>e<p>&#x41;&lt;p&gt;", ["a & bc d e", "A<p>"]),
         ('<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>z --><p>text', ["text"]),
         ('<div class="cookie-notice"><div>a</div>b</div><p id=adSlot>c<p>text<form><p>d</form>', ["text"]),
-        ("<header><h1>site</h1></header><article><header><h1>title</h1>by me</header>text", ["title", "text"]),
+        ("<header><h1>site</h1></header><article><header><h1>title</h1>lead</header>text", ["title", "lead", "text"]),
         ('<body class="menu"><div class="has-sidebar">text</div><ul><li><a href="/">link</a></ul>', ["text"]),
         ('<p>text</p><section id="comments"><article>first!</article></section><p hidden>a', ["text"]),
         ("</div></b><![odd]><p>text", ["text"]),
         ('<div class="content-sidebar"><main>1 < 2 &lt;</main>teaser</div>', ["1 < 2 <"]),
+        ('<div id="header">site</div><pre>x <span class="comment"># why</span></pre>', ["x # why"]),
+        ("&#xD800;&#" + "9" * 5000 + ";", ["\ufffd\ufffd"]),
         ("<p>text" + "<a " * 50_000, ["text"]),
         ("<p>text" + "<!--" * 50_000, ["text"]),
         ("<b>" * 50_000 + "text", ["text"]),
