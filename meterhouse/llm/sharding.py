@@ -84,7 +84,7 @@ def propagate_labels(
     placed = materialize(_poured(nodes.where(is_linked), linked_size or 0, [0] * shards))
     loads = _loads(placed, shards)
     for _ in range(max_steps):
-        rooms = _constant([capacity - load for load in loads])
+        rooms = _quotas(loads, capacity)
         moves = materialize(_admitted(_wishes(placed, ties, rooms), rooms))
         moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = materialize(moved.drop("target"))
@@ -94,6 +94,16 @@ def propagate_labels(
     return union_all([placed, *_levelled(nodes.where(~is_linked), loads, capacity)]).drop("groups")
 
 
+def _quotas(loads: Sequence[int], capacity: float) -> Column:
+    """How much each shard may take in during one step.
+
+    One with under half the mean room takes nothing. It would draw all the wishes of a large group, and refuse them.
+    """
+    rooms = [capacity - load for load in loads]
+    least = sum(rooms) / len(rooms) / 2
+    return _constant([room if room >= least else 0 for room in rooms])
+
+
 def _wishes(placed: DataFrame, ties: DataFrame, rooms: Column) -> DataFrame:
     """The nodes that would have more neighbours in a ``target`` shard with room for them, and that ``gain``.
 

@@ -35,6 +35,14 @@ def test_a_group_with_a_third_of_the_rows_fills_shards_without_overfilling_any(c
     assert Counter(row.shard for row in rows if row.doc_id % 3 == 0).most_common(3)[-1][1] == 60
 
 
+def test_small_groups_do_not_keep_asking_for_a_shard_that_a_large_one_fills(spark):
+    texts = [*["same"] * 150, *(f"{number // 3:04d}" for number in range(240)), *map("x{:03d}".format, range(610))]
+    rows = shard_documents(numbered(spark, texts), shards=10).collect()
+    spread = Counter(text for text, _ in {(texts[row.doc_id], row.shard) for row in rows})
+    assert spread.pop("same") <= 3 and sum(shards > 1 for shards in spread.values()) <= 8
+    assert shard_sizes(rows) == [100 * 20] * 10
+
+
 def test_links_pull_communities_together(spark):
     inside = [pair for first in range(0, 200, 5) for pair in combinations(range(first, first + 5), 2)]
     across = [(first, first + 7) for first in range(0, 190, 10)]
