@@ -5,6 +5,7 @@ through by mistake, the third the listed keys that the second lets through, and
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.sources.scratch import materialize
 
-# A cascade travels with every task. This is room for some ten million listed keys that occur in the universe.
-MAX_CASCADE_BYTES = 64 * 2**20
+# A cascade travels with every task, and takes from two to eight bytes for each listed key.
+MAX_CASCADE_KEYS = 4_000_000
 
 _WORD_BITS = 64
 
@@ -35,42 +36,49 @@ class BloomFilter:
 
 @dataclass(frozen=True)
 class BloomCascade:
-    """Filters that hold listed and unlisted keys in turn."""
+    """Filters that hold listed and unlisted keys in turn, for the keys that hash to one ``part`` of all ``parts``."""
 
     levels: tuple[BloomFilter, ...]
+    part: int
+    parts: int
 
     def contains(self, key: Column) -> Column:
-        """Whether a key of the universe is listed: the first level that lacks it decides."""
+        """Whether a key of the universe is listed and in this part: the first level that lacks it decides."""
         decisions = [F.when(~level.may_hold(key), depth % 2 == 1) for depth, level in enumerate(self.levels)]
-        return F.coalesce(*decisions, F.lit(len(self.levels) % 2 == 1))
+        is_listed = F.coalesce(*decisions, F.lit(len(self.levels) % 2 == 1))
+        return (_part_of(key, self.parts) == self.part) & is_listed
 
 
-def build_cascade(
-    listed: DataFrame, universe: DataFrame, error_rate: float = 1 / 16, max_bytes: int = MAX_CASCADE_BYTES
-) -> BloomCascade:
-    """Build the cascade that tells exactly which ``key`` of ``universe`` is also a ``key`` of ``listed``.
+def build_cascades(
+    listed: DataFrame, universe: DataFrame, error_rate: float = 1 / 16, max_keys: int = MAX_CASCADE_KEYS
+) -> Iterator[BloomCascade]:
+    """Build cascades that together tell exactly which ``key`` of ``universe`` is also a ``key`` of ``listed``.
 
-    ``error_rate`` is that of one level; a lower one takes more bits but fewer levels. Only bit arrays are fetched, and
-    their size follows the listed keys. It is checked first: a list that needs over ``max_bytes`` is refused.
-    Null keys are left out and repeated ones count once.
+    There is one for about every ``max_keys`` listed keys that occur, which bounds the bit arrays that are fetched at a
+    time. ``error_rate`` is that of one level; a lower one takes more bits but fewer levels. Null keys are left out and
+    repeated ones count once.
     """
     sides = listed.select("key", F.lit(True).alias("listed")).union(universe.select("key", F.lit(False)))
     tagged = sides.dropna().groupBy("key").agg(F.max("listed").alias("listed"), F.min("listed").alias("unused"))
     keys = materialize(tagged.where("NOT unused").drop("unused"))
-    inside, outside = keys.where("listed"), keys.where("NOT listed")
+    parts = max(math.ceil(keys.where("listed").count() / max_keys), 1)
+    for part in range(parts):
+        own = keys.where(_part_of(F.col("key"), parts) == part)
+        yield BloomCascade(_build_levels(own.where("listed"), own.where("NOT listed"), error_rate), part, parts)
+
+
+def _build_levels(inside: DataFrame, outside: DataFrame, error_rate: float) -> tuple[BloomFilter, ...]:
     n_outside = outside.count()
     levels: list[BloomFilter] = []
     while n_inside := inside.count():
         # The first level faces the whole universe. It is made so strict that no later level is larger.
         n_hashes = math.ceil(-math.log2(min(error_rate, n_inside / max(n_outside, 1))))
         n_words = math.ceil(n_inside * n_hashes / math.log(2) / _WORD_BITS)
-        if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ValueError(f"The listed keys need more than {max_bytes} bytes; allow more, or apply them in parts")
         first_seed = levels[-1].seeds.stop if levels else 0
         levels.append(_build_filter(inside, range(first_seed, first_seed + n_hashes), n_words))
         mistakes = materialize(outside.where(levels[-1].may_hold(F.col("key"))))
         inside, outside, n_outside = mistakes, inside, n_inside
-    return BloomCascade(tuple(levels))
+    return tuple(levels)
 
 
 def _build_filter(keys: DataFrame, seeds: range, n_words: int) -> BloomFilter:
@@ -87,3 +95,7 @@ def _bits_of(key: Column, seeds: range, n_words: int) -> Column:
 
 def _word_of(bit: Column) -> Column:
     return F.floor(bit / _WORD_BITS).cast("int")
+
+
+def _part_of(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))

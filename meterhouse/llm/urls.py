@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.bloom_cascade import build_cascade
+from meterhouse.llm.bloom_cascade import MAX_CASCADE_KEYS, BloomCascade, build_cascades
 from meterhouse.llm.documents import text_or_empty
+from meterhouse.sources.scratch import LoopState
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,7 +46,9 @@ def hosts_named_with(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORD
     return hosts.where(F.exists(F.split("host", "[.-]"), lambda word: word.isin(*words))).distinct()
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None, max_keys: int = MAX_CASCADE_KEYS
+) -> DataFrame:
     """Judge the ``url`` of each page. Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains if the page's path starts
@@ -53,7 +56,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | N
     blocked if it lies on or below a ``host`` of ``blocked_hosts``, which ``listed_host`` then names.
 
     Every entry that could fit a page is spelled out as a key, and a Bloom filter cascade over the keys of all pages
-    says which of them exist. The pages are read twice, for their address only, and must not change in between.
+    says which of them exist. The pages are read twice, for their address only, and must not change in between. If
+    more than ``max_keys`` entries fit some page, several cascades are applied one after the other.
 
     A null address, or one without ``://``, has an empty host and path and is allowed. Entries without a host, and
     rules with another verdict, are ignored; a null path fits all paths. Every row gets its own verdict, also if it
@@ -62,13 +66,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | N
     entries = _entries(rules, blocked_hosts)
     addresses = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     candidates = _candidates(entries)
-    cascade = build_cascade(
+    cascades = build_cascades(
         listed=entries.select(_key(F.struct("is_rule", "verdict", "host", "path")).alias("key")),
         universe=addresses.select(F.explode(F.transform(candidates, _key)).alias("key")),
+        max_keys=max_keys,
     )
-    fitting = F.filter(candidates, lambda candidate: cascade.contains(_key(candidate)))
-    winner = F.col("winner")
-    return addresses.withColumn("winner", F.array_max(fitting)).select(
+    winner, stored = F.col("winner"), LoopState()
+    judged = addresses.withColumn("winner", _best_listed(candidates, next(cascades)))
+    for cascade in cascades:
+        judged = stored.replace(judged).withColumn("winner", F.greatest(winner, _best_listed(candidates, cascade)))
+    return judged.select(
         *addresses.columns,
         F.when(winner["is_rule"], F.concat(winner["host"], winner["path"])).alias("rule"),
         F.coalesce(winner["verdict"], F.lit(ALLOW)).alias("verdict"),
@@ -107,6 +114,10 @@ def _candidates(entries: DataFrame) -> Column:
     return F.transform(as_constant, cut_to)
 
 
+def _best_listed(candidates: Column, cascade: BloomCascade) -> Column:
+    return F.array_max(F.filter(candidates, lambda candidate: cascade.contains(_key(candidate))))
+
+
 def _key(entry: Column) -> Column:
     """Neither host nor path of a page can hold ``#``, so different entries have different keys."""
     return F.concat_ws("#", entry["is_rule"].cast("string"), entry["verdict"], entry["host"], entry["path"])

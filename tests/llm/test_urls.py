@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.llm.bloom_cascade import build_cascade
+from meterhouse.llm.bloom_cascade import build_cascades
 from meterhouse.llm.queries import URL_RULES, url_verdicts
 from meterhouse.llm.urls import ALLOW, BLOCK, filter_urls, hosts_named_with, rule_table
 from meterhouse.sources.datasets import read_input
@@ -31,16 +31,17 @@ def expected_verdict(page_id, url):
 
 def test_a_cascade_of_sloppy_filters_is_exact_on_its_universe(spark):
     universe = spark.range(0, 3000, numPartitions=2).withColumn("key", F.col("id").cast("string"))
-    cascade = build_cascade(universe.where("id % 3 = 0"), universe, error_rate=1 / 4)
+    (cascade,) = build_cascades(universe.where("id % 3 = 0"), universe, error_rate=1 / 4)
     assert len(cascade.levels) > 3
     assert universe.where(cascade.levels[0].may_hold(F.col("key"))).count() > 1000
     assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 3 == 0)).isEmpty()
 
 
-def test_a_list_that_is_too_long_is_refused_before_it_is_fetched(spark):
-    keys = spark.range(1000).toDF("key")
-    with pytest.raises(ValueError, match="more than 100 bytes"):
-        build_cascade(keys, keys, max_bytes=100)
+def test_entries_that_are_too_many_for_one_cascade_give_the_same_verdicts(spark):
+    keys = spark.range(10).toDF("key")
+    assert len(list(build_cascades(keys, keys, max_keys=4))) == 3
+    judged = filter_urls(pages(spark, ODD_URLS), rule_table(spark, URL_RULES), max_keys=2)
+    assert_same_rows(judged.drop("listed_host"), [expected_verdict(*page) for page in enumerate(ODD_URLS)])
 
 
 @pytest.mark.parametrize("urls", [ODD_URLS, []], ids=["odd", "none"])
