@@ -19,13 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import batch_of, bounded_batches
 from meterhouse.llm.documents import for_python, id_and_text
-from meterhouse.llm.tokenization import BatchEncoder, load_tokenizer
+from meterhouse.llm.tokenization import BatchEncoder, load_tokenizer, token_sizes
 
 ID_TYPE = np.dtype("<u4")
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 2_600_000
 _SEQUENCES_PER_TASK = 2**32
 
 
@@ -126,9 +126,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one id")
+    tokenizer = load_tokenizer(tokenizer_file)
     # A vocabulary has a fixed size. Broadcast, it is loaded once by each worker instead of once by each task.
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
-    pack = partial(_pack_partition, tokenizer, end_id, capacity, max_open)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer)))
+    pack = partial(_pack_partition, vocabulary, end_id, capacity, max_open)
     return for_python(id_and_text(docs)).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
@@ -148,9 +149,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 
 def _pack_partition(
-    tokenizer: Broadcast, end_id: int, capacity: int, max_open: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, end_id: int, capacity: int, max_open: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, packer = BatchEncoder(tokenizer.value), SumOfSquaresPacker(capacity, max_open)
+    encoder, packer = BatchEncoder(*vocabulary.value), SumOfSquaresPacker(capacity, max_open)
     sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
     ending = np.array([end_id], ID_TYPE)
     for batch in bounded_batches(batches, _BATCH_BYTES):

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from meterhouse.llm.batches import bounded_runs, flat_bytes, strings_between
+from meterhouse.llm.batches import flat_bytes, strings_between
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -20,43 +21,53 @@ _BYTES_PER_CALL = 2**12
 
 # Texts are cut before these when they follow a word.
 _SPACES, _STOPS = " \n", ".,"
-# No word can hold this, as it would have been cut in the middle.
-_WORD_SEPARATOR = "! !"
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """A tokenizer made ready for a ``BatchEncoder``; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
+    """A tokenizer that neither truncates nor pads; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _encodes_word_by_word(json.loads(tokenizer.to_str())):
-        tokenizer.add_special_tokens([_WORD_SEPARATOR])
     return tokenizer
 
 
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None if the tokenizer has to see texts whole."""
+    if not _encodes_word_by_word(json.loads(tokenizer.to_str())):
+        return None
+    # A byte-level vocabulary spells each byte as one character; added tokens are plain text.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     """Whether a tokenizer gives the same ids for a text as for its parts, cut at the ends of its words."""
     splitter, added_tokens = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
+    model = settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(set(_SPACES + _STOPS) & set(token["content"]) or token["rstrip"] for token in added_tokens)
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in added_tokens)
+        and not any(set(_SPACES + _STOPS) & set(token["content"]) for token in added_tokens)
     )
 
 
 class BatchEncoder:
-    """Gives exactly the tokenizer's ids, without special tokens, truncation or padding."""
+    """Gives exactly the tokenizer's ids, without special tokens. ``sizes`` are its ``token_sizes``."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray | None):
         self._tokenizer = tokenizer
-        self._separator_id = tokenizer.token_to_id(_WORD_SEPARATOR)
+        self._sizes = sizes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        if self._separator_id is None:
+        if self._sizes is None:
             return [np.array(self._ids_of_text(text), np.uint32) for text in texts.to_pylist()]
         data, text_offsets = flat_bytes(texts)
         is_cut = np.append(_ends_a_word(data), True)
@@ -80,14 +91,15 @@ class BatchEncoder:
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        """A call costs more than a word, so many words go into one, with a special token that keeps them apart."""
+        """A call costs more than a word, so words are joined wherever no token can span two. Sizes part them again."""
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        opens_call = ~_ends_a_word(data)[starts] | (np.diff(starts // _BYTES_PER_CALL, prepend=-1) > 0)
         joined = array("I")
-        for run in bounded_runs(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            joined.fromlist(self._ids_of_text(_WORD_SEPARATOR.join([*words[run].to_numpy(zero_copy_only=False), ""])))
+        for text in strings_between(data, np.append(starts[opens_call], len(data))).to_pylist():
+            joined.fromlist(self._ids_of_text(text))
         ids = np.array(joined, np.uint32)
-        separators = np.flatnonzero(ids == self._separator_id)
-        offsets = np.concatenate(([0], separators - np.arange(len(separators))))
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, separators))
+        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._sizes[ids]), offsets, "right"), ids)
 
     def _ids_of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

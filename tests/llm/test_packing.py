@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from meterhouse.llm import tokenization
 from meterhouse.llm.packing import ID_TYPE, Piece, SumOfSquaresPacker, assemble_sequences, best_level, pack_documents
 from meterhouse.llm.queries import packed_pieces
-from meterhouse.llm.tokenization import DEFAULT_TOKENIZER, BatchEncoder, load_tokenizer
+from meterhouse.llm.tokenization import DEFAULT_TOKENIZER, BatchEncoder, load_tokenizer, token_sizes
 from tests.llm.corpus import numbered, prose
 
 TRICKY_PARTS = [*" \n\t.,!'sta1Aé×\u00a0\u0085\u2003漢\U0001f600\x00", "'ll", "! !", "<|endoftext|>", "\n\n"]
@@ -33,7 +33,10 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder() -> BatchEncoder:
-    return BatchEncoder(load_tokenizer())
+    tokenizer = load_tokenizer()
+    sizes = token_sizes(tokenizer)
+    assert sizes is not None
+    return BatchEncoder(tokenizer, sizes)
 
 
 def sequence_lengths(pieces) -> list[int]:
@@ -60,7 +63,8 @@ def test_forgetting_words_changes_no_ids(monkeypatch, encoder, ids_of):
 def test_a_tokenizer_that_normalizes_gets_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "Two  WORDS ! ! and more."
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert BatchEncoder(load_tokenizer(path)).encode(pa.array([text]))[0].tolist() == expected
+    tokenizer = load_tokenizer(path)
+    assert BatchEncoder(tokenizer, token_sizes(tokenizer)).encode(pa.array([text]))[0].tolist() == expected
 
 
 def test_the_chosen_level_leaves_the_smallest_sum_of_squares():
