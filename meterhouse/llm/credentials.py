@@ -42,6 +42,8 @@ class Detector:
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
+# Such as jdbc:postgresql. Without a bound, each key in a long run of "url:url:" would search the whole run for slashes.
+_SCHEME = r"(?:[a-z:+]{1,40}://)?"
 
 DETECTORS = (
     Detector("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}(?P<value>[\w+/.=-]+)", 6),
@@ -68,7 +70,7 @@ DETECTORS = (
     Detector(
         "host",
         ENDPOINT,
-        rf"(?:\b|_)(?i:host(?:_?name)?|server|endpoint|url){_IS_SET_TO}(?P<value>(?:[a-z:+]+://)?[\w.-]*\w(?::\d+)?)",
+        rf"(?:\b|_)(?i:host(?:_?name)?|server|endpoint|url){_IS_SET_TO}(?P<value>{_SCHEME}[\w.-]*\w(?::\d+)?)",
         4,
         weak=True,
     ),

@@ -1,6 +1,7 @@
 """Certain secrets are always found, weak ones only in company. All credentials are made up for the tests."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -57,6 +58,14 @@ def test_a_text_full_of_credentials_is_linked_and_redacted_whole(spark):
     assert redacted.first().text == "é user=? pwd=? " * 5000
 
 
+def test_a_long_run_of_keys_is_scanned_in_linear_time(spark):
+    """In quadratic time this text takes several minutes."""
+    started = time.monotonic()
+    found = scan_credentials(numbered(spark, ["url:" * 250_000 + " url=jdbc:mysql://db.example.org pwd=hunter22"]))
+    assert listed(found.first().spans) == ["host:1000005:1000032", "short_key:1000037:1000045"]
+    assert time.monotonic() - started < 60
+
+
 def test_awkward_rows_are_scanned(awkward_docs, awkward_rows):
     found = [(row.doc_id, listed(row.spans)) for row in scan_credentials(awkward_docs).collect()]
     assert_same_rows(found, [(doc_id, certain_secrets(text)) for doc_id, text in awkward_rows])
