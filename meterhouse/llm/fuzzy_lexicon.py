@@ -1,37 +1,68 @@
 """Looking up misspelled words in a lexicon, with Levenshtein automata that run along the lexicon's trie."""
 
+import re
 from collections.abc import Iterable
 
-# A state is the set of trie nodes that the input so far could mean, each with the fewest edits that it takes.
-_State = frozenset[tuple[int, int]]
+# A term that ends in this is a stem: it stands for all words that begin with it.
+ANY_ENDING = "*"
 
-_START: _State = frozenset([(0, 0)])
-_REMEMBERED_STEPS = 200_000
+# Soft hyphen and characters of no width, which break a word for a filter but not for a reader.
+INVISIBLE = "\u00ad\u200b\u200c\u200d"
+
+# Digits, signs and Cyrillic letters that are written for the Latin letters they resemble. A 1 may be an i or an l.
+_STAND_INS = str.maketrans("03457@$!аеіорсху", "oeastasiaeiopcxy", INVISIBLE)
+_STRETCHED = re.compile(r"(.)\1{2,}")
+_DISGUISE = re.compile(f"[1{''.join(map(chr, _STAND_INS))}]|{_STRETCHED.pattern}")
+
+# A state is the set of trie nodes that the input so far could mean. Each comes with the fewest edits that it takes
+# and, halfway through a swap, with the character that has to come next.
+_State = frozenset[tuple[int, int, str]]
+
+_START: _State = frozenset([(0, 0, "")])
+_REMEMBERED_STEPS = 50_000
 
 
 def edits_allowed(term: str) -> int:
-    """Short terms lie close to too many other words to allow any edit, and only long ones allow two."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    """Stems and short terms lie close to too many other words to allow any edit, and only long terms allow two."""
+    return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
+
+
+def plain_readings(word: str) -> set[str]:
+    """What a word may stand for if it has stand-ins for letters, invisible characters or stretched letters."""
+    if not (_DISGUISE.search(word) and any(map(str.isalpha, word))):
+        return set()
+    in_letters = (word.translate(_STAND_INS).replace("1", letter) for letter in "il")
+    return {_STRETCHED.sub(run, spelling) for spelling in in_letters for run in (r"\1", r"\1\1")}
 
 
 class FuzzyLexicon:
     """The intersection of a trie with the Levenshtein automata of its terms, made deterministic as it is used.
 
     Terms with a common prefix share their states, and a word is given up at the first character after which no term is
-    in reach. An edit inserts, deletes or replaces one character. The first character must be right: misspellings
-    hardly ever touch it, and unrelated words such as "crash" and "trash" often differ in nothing else.
+    in reach. An edit inserts, deletes or replaces one character, or swaps two neighbours (Schulz and Mihov, 2002). The
+    first character must be right: misspellings hardly ever touch it, and unrelated words such as "crash" and "trash"
+    often differ in nothing else.
     """
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
         self._budget = [0]
         self._term_at: dict[int, str] = {}
+        self._endings: set[int] = set()
         self._steps: dict[tuple[_State, str], _State] = {}
         for term in terms:
             self._add(term)
 
+    def match(self, word: str) -> tuple[int, str] | None:
+        """Like ``nearest``, but a disguised word is also read plainly. That is one edit, which every term allows."""
+        found = self.nearest(word)
+        for edits, term in filter(None, map(self.nearest, plain_readings(word))):
+            if edits + 1 <= max(edits_allowed(term), 1):
+                found = min(filter(None, (found, (edits + 1, term))), key=_closeness)
+        return found
+
     def nearest(self, word: str) -> tuple[int, str] | None:
-        """The number of edits and the term that is closest to a word, first in order if tied, or None."""
+        """The number of edits and the term that is closest to a word, or None. Whole terms go before stems."""
         state = _START
         for char in word:
             following = self._steps.get((state, char))
@@ -41,8 +72,8 @@ class FuzzyLexicon:
                 following = self._steps[state, char] = self._step(state, char)
             if not (state := following):
                 return None
-        ends = ((edits, self._term_at[node]) for node, edits in state if node in self._term_at)
-        return min((end for end in ends if end[0] <= edits_allowed(end[1])), default=None)
+        ends = ((edits, self._term_at[node]) for node, edits, due in state if node in self._term_at and not due)
+        return min((end for end in ends if end[0] <= edits_allowed(end[1])), key=_closeness, default=None)
 
     def _add(self, term: str) -> None:
         node = 0
@@ -54,17 +85,32 @@ class FuzzyLexicon:
             node = self._children[node][char]
             self._budget[node] = max(self._budget[node], edits_allowed(term))
         self._term_at[node] = term
+        if term.endswith(ANY_ENDING):
+            self._endings.add(node)
 
     def _step(self, state: _State, char: str) -> _State:
-        pending = [(node, edits + 1) for node, edits in state]
-        for node, edits in state:
-            pending.extend((child, edits + (label != char)) for label, child in self._children[node].items())
+        reached, swapping = [(node, edits) for node, edits, due in state if due == char], []
+        for node, edits in ((node, edits) for node, edits, due in state if not due):
+            reached.append((node, edits + (node not in self._endings)))
+            for label, child in self._children[node].items():
+                reached.append((child, edits + (label != char)))
+                if (below := self._children[child].get(char)) and edits < self._budget[below]:
+                    swapping.append((below, edits + 1, label))
         if state == _START:
-            pending = [(node, edits) for node, edits in pending if edits == 0]
+            return self._with_omissions([(node, edits) for node, edits in reached if edits == 0])
+        return self._with_omissions(reached).union(swapping)
+
+    def _with_omissions(self, pending: list[tuple[int, int]]) -> _State:
+        """The given nodes, and those below them that leaving out characters reaches, as far as their budgets allow."""
         fewest: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
-                pending.extend((child, edits + 1) for child in self._children[node].values())
-        return frozenset(fewest.items())
+                pending.extend((child, edits + (child not in self._endings)) for child in self._children[node].values())
+        return frozenset((node, edits, "") for node, edits in fewest.items())
+
+
+def _closeness(found: tuple[int, str]) -> tuple[int, bool, str]:
+    edits, term = found
+    return edits, term.endswith(ANY_ENDING), term

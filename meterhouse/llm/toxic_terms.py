@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from meterhouse.llm.fuzzy_lexicon import FuzzyLexicon
+from meterhouse.llm.fuzzy_lexicon import INVISIBLE, FuzzyLexicon
 
 # Words of English, German, French and Spanish that report or discuss speech, and words that address someone.
 REPORTING_WORDS = frozenset(
@@ -19,12 +19,17 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself dich dein euch toi vous tú eres usted".split())
 
-CONTEXT_WORDS = 6
+# A context window reaches so many words to each side, but no further than so many characters.
+CONTEXT_WORDS, CONTEXT_CHARS = 6, 200
 
+_TOKEN = re.compile(r"\S+")
 _WORD = re.compile(r"[^\W_]+")
+_MASKED_WORD = re.compile(rf"[$@]?[^\W_]++(?:[!$*@{INVISIBLE}]++[^\W_]++)*\$*")
+_NEXT_WORDS = re.compile(rf"[\W_]*+(?:[^\W_]++[\W_]*+){{0,{CONTEXT_WORDS}}}")
+_BLOCK_QUOTE = "> "
 _OPENING_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))[^"”»\n]*\Z""")
 _CLOSING_QUOTE = re.compile(r"""[^"„«\n]*?(?:[”“»]|(?<!\s)["'’](?!\w))""")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_CHARS = 3_000_000
 _HITS = pa.list_(
     pa.struct(
         [("start", pa.int32()), ("end", pa.int32()), ("term", pa.string()), ("edits", pa.int32())]
@@ -40,13 +45,27 @@ class Term(NamedTuple):
     per_edit: float = 0.8
 
 
+class _Match(NamedTuple):
+    start: int
+    end: int
+    edits: int
+    term: str
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Toxic terms in lower case, and ``innocent`` words that resemble them but are words of their own."""
+    """Toxic terms, and ``innocent`` words that resemble them but are words of their own.
+
+    A term is one word in lower case, or a stem such as ``idiot*``, which stands for all words that begin with it.
+    """
 
     terms: Mapping[str, Term]
     innocent: frozenset[str] = field(default_factory=frozenset)
 
+    def __post_init__(self):
+        if unusable := [term for term in self.terms if not _TOKEN.fullmatch(term)]:
+            raise ValueError(f"A term must be one word, unlike {unusable}")
+
 
 def toxic_hits(text: Column, lexicon: Lexicon) -> Column:
     """The hits in a text that is not null: ``start``, ``end``, ``term``, ``edits``, ``weight`` and ``abuse``."""
@@ -59,46 +78,75 @@ def toxic_hits(text: Column, lexicon: Lexicon) -> Column:
     return F.arrow_udf(of_batches, from_arrow_type(_HITS))(text)
 
 
-def abuse_score(before: str, after: str) -> float:
+def abuse_score(before: str, after: str, in_block_quote: bool = False) -> float:
     """From the words around a term, 1 if it is plainly used, and down to 0 if it is quoted or talked about."""
     words = set(_WORD.findall(f"{before} {after}".lower()))
-    in_quotes = bool(_OPENING_QUOTE.search(before) and _CLOSING_QUOTE.match(after))
     reported, addressed = (not words.isdisjoint(cues) for cues in (REPORTING_WORDS, ADDRESSING_WORDS))
-    if in_quotes:
+    if in_block_quote or (_OPENING_QUOTE.search(before) and _CLOSING_QUOTE.match(after)):
         return 0.0 if reported else 0.3
     return 0.5 if reported and not addressed else 1.0
 
 
 class HitFinder:
-    """Runs the automaton once for each distinct word, and looks at positions only in texts that have a hit."""
+    """Runs the automaton once for each distinct token, and looks at positions only in texts that have a hit.
+
+    A token is what stands between white space, so that it holds a word whole even if signs stand for some letters.
+    """
 
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
         self._automaton = FuzzyLexicon(lexicon.terms)
-        self._seen: set[str] = set()
-        self._matches: dict[str, tuple[int, str]] = {}
+        self._forget()
 
     def hits(self, text: str) -> list[tuple[int, int, str, int, float, float]]:
         """The hits of a text in order."""
-        if not self._has_match(set(_WORD.findall(text))):
+        if not self._has_match(set(text.split())):
             return []
-        words = list(_WORD.finditer(text))
+        found, line_start, end = [], 0, 0
+        for token in _TOKEN.finditer(text):
+            for match in self._matches.get(token[0], ()):
+                line_start = text.rfind("\n", end, token.start()) + 1 or line_start
+                start, end = token.start() + match.start, token.start() + match.end
+                weight, per_edit = self._lexicon.terms[match.term]
+                abuse = abuse_score(*_context(text, start, end), text.startswith(_BLOCK_QUOTE, line_start))
+                found.append((start, end, match.term, match.edits, weight * per_edit**match.edits, abuse))
+        return found
+
+    def _has_match(self, tokens: set[str]) -> bool:
+        if self._seen_chars > _REMEMBERED_CHARS:
+            self._forget()
+        new = tokens - self._seen
+        self._seen |= new
+        self._seen_chars += sum(map(len, new))
+        self._matches.update((token, matches) for token in new if (matches := self._matches_in(token)))
+        return not self._matches.keys().isdisjoint(tokens)
+
+    def _matches_in(self, token: str) -> list[_Match]:
+        """Signs between letters are taken for punctuation first, and for a mask only if that finds nothing."""
+        if token.isalnum():
+            return self._matches_at(token, [(0, len(token))])
+        found = []
+        for masked in _MASKED_WORD.finditer(token):
+            parts = [word.span() for word in _WORD.finditer(token, *masked.span())]
+            in_parts = [] if parts == [masked.span()] else self._matches_at(token, parts)
+            found += in_parts or self._matches_at(token, [masked.span()])
+        return found
+
+    def _matches_at(self, token: str, spans: list[tuple[int, int]]) -> list[_Match]:
         found = []
-        for at, word in enumerate(words):
-            if match := self._matches.get(word[0]):
-                edits, term = match
-                weight, per_edit = self._lexicon.terms[term]
-                left = words[at - CONTEXT_WORDS - 1].end() if at > CONTEXT_WORDS else 0
-                right = words[at + CONTEXT_WORDS + 1].start() if at + CONTEXT_WORDS + 1 < len(words) else len(text)
-                abuse = abuse_score(text[left : word.start()], text[word.end() : right])
-                found.append((*word.span(), term, edits, weight * per_edit**edits, abuse))
+        for start, end in spans:
+            word = token[start:end].lower()
+            if word not in self._lexicon.innocent and (match := self._automaton.match(word)):
+                found.append(_Match(start, end, *match))
         return found
 
-    def _has_match(self, words: set[str]) -> bool:
-        if len(self._seen) > _REMEMBERED_WORDS:
-            self._seen, self._matches = set(), {}
-        for word in words - self._seen:
-            self._seen.add(word)
-            if word.lower() not in self._lexicon.innocent and (match := self._automaton.nearest(word.lower())):
-                self._matches[word] = match
-        return not self._matches.keys().isdisjoint(words)
+    def _forget(self) -> None:
+        self._seen: set[str] = set()
+        self._seen_chars = 0
+        self._matches: dict[str, list[_Match]] = {}
+
+
+def _context(text: str, start: int, end: int) -> tuple[str, str]:
+    """The context window before and after a stretch of text."""
+    before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+    return _NEXT_WORDS.match(before[::-1])[0][::-1], _NEXT_WORDS.match(after)[0]

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.documents import broadcast_if_small, for_python, id_and_text, plain_words
-from meterhouse.llm.fuzzy_lexicon import FuzzyLexicon
+from meterhouse.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from meterhouse.llm.toxic_terms import Lexicon, Term, toxic_hits
 from meterhouse.sources.scratch import materialize
 
-# Without labels: the log odds of a text without hits, and what the strongest abusive hit, all abusive hits and all
-# quoted hits add. Fitting starts from these, and they hold for whatever the labelled documents say nothing about.
-DEFAULT_COEFFICIENTS = (-4.0, 2.0, 3.0, 0.5)
+# Without labels: the log odds of a text without hits, and what the strongest abusive hit, all abusive hits, their
+# density and all quoted hits add. Fitting starts from these, and they hold for whatever the labels say nothing about.
+DEFAULT_COEFFICIENTS = (-4.0, 2.0, 3.0, 0.0, 0.5)
 
+STEM_LENGTHS = (5, 6, 7)
+
+_DENSITY_CHARS = 1000
 _PRIOR_PRECISION = 0.25
 _NEWTON_STEPS = 50
 
@@ -36,7 +39,8 @@ def fit_toxicity(
 
     At most ``max_training_rows`` labels are used, chosen by a hash of their id; that bounds all that is fetched. A word
     becomes a term if toxic documents have it in ``min_support`` different surroundings, so that copies of one document
-    count once, and if its smoothed share of toxic documents, which is its weight, reaches ``min_weight``.
+    count once, and if its smoothed share of toxic documents, which is its weight, reaches ``min_weight``. The
+    common beginning of several words becomes a stem by the same test, and then also catches forms never labelled.
 
     Labels with a null in either column are ignored, and of conflicting ones toxic wins. Rows that repeat id and text
     count once. Without toxic examples the lexicon is empty and every score is low.
@@ -45,8 +49,7 @@ def fit_toxicity(
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     examples = materialize(id_and_text(docs).join(broadcast_if_small(sample, max_training_rows), "doc_id"))
     lexicon = _learn_lexicon(materialize(_word_counts(examples)), min_support, min_weight)
-    hits = for_python(examples).select("doc_id", "toxic", toxic_hits(F.col("text"), lexicon).alias("hits"))
-    table = hits.select("doc_id", "toxic", *_features(F.col("hits"))).distinct().drop("doc_id").toArrow()
+    table = _with_hits(examples, lexicon).select("doc_id", "toxic", *_features()).distinct().drop("doc_id").toArrow()
     toxic, *features = (column.to_numpy() for column in table.columns)
     return ToxicityModel(lexicon, _fit_logistic(np.column_stack(features), toxic))
 
@@ -57,18 +60,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing is shuffled. A null or empty text has no hits and gets the score of any such text. Every row is scored by
     itself, also if it repeats another or its id is null. Other columns are ignored, and no rows give no rows.
     """
-    found = for_python(id_and_text(docs)).select("doc_id", toxic_hits(F.col("text"), model.lexicon).alias("hits"))
-    log_odds = sum(factor * value for factor, value in zip(model.coefficients, _features(F.col("hits")), strict=True))
+    found = _with_hits(id_and_text(docs), model.lexicon)
+    log_odds = sum(factor * value for factor, value in zip(model.coefficients, _features(), strict=True))
     return found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "hits")
 
 
-def _features(hits: Column) -> list[Column]:
-    def damped_total(values: Column) -> Column:
-        return F.log1p(F.aggregate(values, F.lit(0.0), lambda total, value: total + value))
+def _with_hits(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    return for_python(rows).withColumns({"n_chars": F.length("text"), "hits": toxic_hits(F.col("text"), lexicon)})
+
+
+def _features() -> list[Column]:
+    """What the regression sees of ``hits``. Density lets it discount the stray hits that long texts have by chance."""
 
-    abusive = F.transform(hits, lambda hit: hit["weight"] * hit["abuse"])
-    quoted = F.transform(hits, lambda hit: hit["weight"] * (1 - hit["abuse"]))
-    return [F.lit(1.0), F.coalesce(F.array_max(abusive), F.lit(0.0)), damped_total(abusive), damped_total(quoted)]
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    abusive = F.transform("hits", lambda hit: hit["weight"] * hit["abuse"])
+    quoted = F.transform("hits", lambda hit: hit["weight"] * (1 - hit["abuse"]))
+    density = total(abusive) / (1 + F.col("n_chars") / _DENSITY_CHARS)
+    return [F.lit(1.0), F.zeroifnull(F.array_max(abusive)), *map(F.log1p, (total(abusive), density, total(quoted)))]
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -82,19 +92,28 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return counts.select("word", "clean", F.least("toxic", "surroundings").alias("support"))
 
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The word counts summed by stem. The commonest form lends no support, as it says nothing about other endings."""
+    stems = (F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in STEM_LENGTHS)
+    forms = counts.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
+    return forms.groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("word")).agg(
+        F.sum("clean").alias("clean"), (F.sum("support") - F.max("support")).alias("support")
+    )
+
+
 def _learn_lexicon(counts: DataFrame, min_support: int, min_weight: float) -> Lexicon:
     """The terms, and the words of clean documents that resemble them.
 
     The more such words a term has, the likelier it is that an unknown word near it is one more, and no misspelling.
     """
     weight = F.col("support") / (F.col("support") + F.col("clean") + 2)
-    chosen = counts.where((F.col("support") >= min_support) & (weight >= min_weight))
+    chosen = counts.union(_stem_counts(counts)).where((F.col("support") >= min_support) & (weight >= min_weight))
     weights = dict(chosen.select("word", weight).collect())
 
     def nearest_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = FuzzyLexicon(weights)
         for words in batches:
-            yield pa.array([match and match[1] for match in map(automaton.nearest, words.to_pylist())], pa.string())
+            yield pa.array([match and match[1] for match in map(automaton.match, words.to_pylist())], pa.string())
 
     compared = counts.where("clean > 0").select("word", F.arrow_udf(nearest_terms, "string")("word").alias("term"))
     lookalikes = dict(compared.where("word != term").groupBy("term").agg(F.collect_list("word")).collect())

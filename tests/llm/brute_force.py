@@ -96,9 +96,12 @@ def url_rule(url: str | None, rules: Iterable[tuple[str, str, str]]) -> tuple[st
 
 
 def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
+    """The fewest insertions, deletions, replacements and swaps of neighbours, none of which overlap."""
+    above, row = [], list(range(len(right) + 1))
     for line, char in enumerate(left, start=1):
-        above, row = row, [line]
+        second_above, above, row = above, row, [line]
         for column, other in enumerate(right):
             row.append(min(above[column] + (char != other), above[column + 1] + 1, row[column] + 1))
+            if line > 1 and column > 0 and (left[line - 2], char) == (other, right[column - 1]):
+                row[-1] = min(row[-1], second_above[column - 1] + 1)
     return row[-1]

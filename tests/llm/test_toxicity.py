@@ -1,5 +1,6 @@
 """Misspelled terms are caught, quotation is told from abuse, and held-out labels are met. The insults are made up."""
 
+import time
 import zlib
 from random import Random
 
@@ -51,6 +52,8 @@ def test_the_automaton_agrees_with_the_edit_distance():
         ("The word idiot is old.", 0.5),
         ("The sign read “what an idiot” in red.", 0.3),
         ('She wrote: "you idiot", and left.', 0.0),
+        ("Look at this\n> one two three four five six seven idiot\nHow rude.", 0.3),
+        ("> a fair point\nNo, idiot", 1.0),
     ],
 )
 def test_the_context_window_tells_quotation_from_abuse(text, abuse):
@@ -58,6 +61,44 @@ def test_the_context_window_tells_quotation_from_abuse(text, abuse):
     assert HitFinder(Lexicon({"idiot": Term()})).hits(text) == [(start, start + 5, "idiot", 0, 1.0, abuse)]
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("idoit, id!ot (id*ot) 1diot", [("idoit", "idiot"), ("id!ot", "idiot"), ("id*ot", "idiot"), ("1diot", "idiot")]),
+        ("IDIOOOOT i\u200bd\u200biot", [("IDIOOOOT", "idiot"), ("i\u200bd\u200biot", "idiot")]),
+        ("\u0456d\u0456\u043et", [("\u0456d\u0456\u043et", "idiot")]),
+        ("a$$ asssss", [("a$$", "ass"), ("asssss", "ass")]),
+        ("Stop!idiot!now @idiot", [("idiot", "idiot"), ("idiot", "idiot")]),
+        ("moron morons m0ronic", [("moron", "moron"), ("morons", "moron*"), ("m0ronic", "moron*")]),
+        ("455 as ask assess oxymoron morose 1di0m", []),
+    ],
+)
+def test_disguises_and_endings_are_seen_through(text, found):
+    hits = HitFinder(Lexicon(dict.fromkeys(["idiot", "ass", "moron", "moron*"], Term()))).hits(text)
+    assert [(text[start:end], term) for start, end, term, *_ in hits] == found
+
+
+def test_a_phrase_is_refused_as_a_term_because_it_could_never_match():
+    with pytest.raises(ValueError, match="one word"):
+        Lexicon({"shut up": Term()})
+
+
+@pytest.mark.parametrize("filler", ["“", " '.", "!", "$", "a*"])
+def test_long_runs_of_signs_take_linear_time(filler):
+    """In quadratic time each of these texts takes minutes."""
+    started = time.monotonic()
+    assert len(HitFinder(Lexicon({"idiot": Term()})).hits(f"a{filler * 200_000}\n idiot {filler * 200_000}")) == 1
+    assert time.monotonic() - started < 20
+
+
+def test_a_stem_is_learned_from_rare_forms_but_not_from_one_frequent_word(spark):
+    forms = [f"cretin{ending}" for ending in ("s", "ous", "ism", "ish", "ly", "ise")]
+    texts = [*(f"{form} worthless {prose(seed, 8)}" for seed, form in enumerate(forms)), *map(prose, range(40))]
+    verdicts = [(number, int(number < len(forms))) for number in range(len(texts))]
+    finder = HitFinder(fit_toxicity(numbered(spark, texts), labels(spark, verdicts)).lexicon)
+    assert [bool(finder.hits(word)) for word in ("cretinoid", "worthless", "worthwhile")] == [True, True, False]
+
+
 def test_copies_of_one_document_do_not_make_its_words_terms(model):
     assert set(model.lexicon.terms) == {"idiot", "worthless"} and model.lexicon.innocent == {"idiom"}
 
