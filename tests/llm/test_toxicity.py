@@ -64,7 +64,8 @@ def test_the_context_window_tells_quotation_from_abuse(text, abuse):
 @pytest.mark.parametrize(
     ("text", "found"),
     [
-        ("idoit, id!ot (id*ot) 1diot", [("idoit", "idiot"), ("id!ot", "idiot"), ("id*ot", "idiot"), ("1diot", "idiot")]),
+        ("idoit, 1diot", [("idoit", "idiot"), ("1diot", "idiot")]),
+        ("id!ot (id*ot)", [("id!ot", "idiot"), ("id*ot", "idiot")]),
         ("IDIOOOOT i\u200bd\u200biot", [("IDIOOOOT", "idiot"), ("i\u200bd\u200biot", "idiot")]),
         ("\u0456d\u0456\u043et", [("\u0456d\u0456\u043et", "idiot")]),
         ("a$$ asssss", [("a$$", "ass"), ("asssss", "ass")]),
