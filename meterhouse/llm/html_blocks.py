@@ -35,7 +35,14 @@ _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings above reader comments in English, German, French and Spanish. Without a count it may be a chapter's title.
+_COMMENTS = "(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+_BARE_COMMENTS = re.compile(_COMMENTS, re.IGNORECASE)
+_SURE_COMMENTS = re.compile(rf"\d+ {_COMMENTS}|{_COMMENTS} ?\(\d+\)|leave a (?:comment|reply)", re.IGNORECASE)
+
 _MAX_LINK_SHARE = 0.7
+# Comments follow at least this much content. A count of them that comes earlier is part of the byline.
+_MIN_CHARS_BEFORE_COMMENTS = 200
 
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
@@ -77,6 +84,7 @@ class _BlockParser(HTMLParser):
         self._furniture_texts: list[str] = []
         self._link_chars = 0
         self._zone = UNMARKED
+        self._chars_in_zone: Counter[int] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -92,12 +100,17 @@ class _BlockParser(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        comments_follow = tag in _HEADINGS and self._announces_comments("".join(self._texts).strip())
+        if comments_follow:
+            self._zone = FURNITURE
         if tag in _BLOCKS:
             self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+        if comments_follow:
+            self._open[-1] = self._open[-1]._replace(in_furniture=True)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -119,10 +132,18 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(self._texts).split()):
             is_menu = self._zone != ARTICLE and self._link_chars > _MAX_LINK_SHARE * len(text)
             self.blocks.append(Block(text, FURNITURE if is_menu else self._zone))
+            self._chars_in_zone[self.blocks[-1].zone] += len(text)
         if text := " ".join("".join(self._furniture_texts).split()):
             self.blocks.append(Block(text, FURNITURE))
         self._texts, self._furniture_texts, self._link_chars = [], [], 0
 
+    def _announces_comments(self, heading: str) -> bool:
+        """Whether the rest of the element that a heading stands in holds reader comments."""
+        if self._chars_in_zone[ARTICLE] and self._zone != ARTICLE and _BARE_COMMENTS.fullmatch(heading):
+            return True
+        content_chars = self._chars_in_zone.total() - self._chars_in_zone[FURNITURE]
+        return content_chars >= _MIN_CHARS_BEFORE_COMMENTS and bool(_SURE_COMMENTS.fullmatch(heading))
+
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     if parent.invisible or tag in _INVISIBLE:

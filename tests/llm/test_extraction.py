@@ -75,6 +75,22 @@ def test_markup_is_read_as_a_browser_would(markup, texts):
     assert [block.text for block in visible_blocks(markup) if block.zone != FURNITURE] == texts
 
 
+@pytest.mark.parametrize(
+    ("markup", "texts"),
+    [
+        ("<p>{body}<h3>3 Comments</h3><p>first!<p>nice post", ["{body}"]),
+        ("<p>{body}<div><h3>Kommentare (2)</h3><p>toll</div><p>postscript", ["{body}", "postscript"]),
+        ("<article>{body}</article><section><h2>Comments</h2><article>first!</article></section>", ["{body}"]),
+        ("<article>{body}<h2>Comments</h2><p>begin with #</article>", ["{body}", "Comments", "begin with #"]),
+        ("<p>{body}<h2>Comments</h2><p>begin with #", ["{body}", "Comments", "begin with #"]),
+        ("<h1>title</h1><h6>3 comments</h6><p>{body}", ["title", "3 comments", "{body}"]),
+    ],
+)
+def test_a_heading_gives_comments_away_unless_it_may_be_a_chapter_or_byline(markup, texts):
+    blocks = visible_blocks(markup.format(body=prose(0)))
+    assert [block.text.replace(prose(0), "{body}") for block in blocks if block.zone != FURNITURE] == texts
+
+
 def test_a_template_without_telling_markup_is_found_by_repetition_alone(spark):
     articles = [f"The {prose(seed, 40)}" for seed in range(6)]
     assert extracted(spark, map(unmarked, articles)) == articles
