@@ -16,13 +16,10 @@ from meterhouse.sources.frames import small_frame
 # A sketch of 2 ** 14 registers has a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-# Approximate quantiles are off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 5_000
+# A quantile's rank is off by at most one part in the first number for the sketch, plus one in the second for its steps.
+QUANTILE_ACCURACY, QUANTILE_STEPS = 5_000, 2_000
 
-# One task merges all quantile summaries of a delivery, so beyond this many input splits a task summarizes several.
-MAX_SKETCHING_TASKS = 10_000
-
-# Distinct-value sketches are merged in two levels, first those of so many tasks at a time.
+# Sketches are merged in two levels, first those of so many tasks at a time.
 SKETCHES_PER_MERGE = 1_000
 
 
@@ -95,22 +92,34 @@ def pickup_months_by_delivery(raw: DataFrame) -> DataFrame:
     )
 
 
-def measure_quantiles(trips: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Approximate quantiles of each measure per delivery, from mergeable sketches. Nulls and NaN are left out."""
+def measure_quantiles(
+    trips: DataFrame, measures: Sequence[str], percents: Sequence[int], tasks_per_merge: int = SKETCHES_PER_MERGE
+) -> DataFrame:
+    """Approximate quantiles of each measure per delivery, from mergeable sketches. Nulls and NaN are left out.
+
+    The sketches of each ``tasks_per_merge`` tasks are merged and reduced to evenly spaced quantiles, which weigh as
+    much as the values behind them. The estimates are picked from those, so no task merges all sketches.
+    """
+    fractions = F.expr(f"array({', '.join(f'{(step + 1) / QUANTILE_STEPS}D' for step in range(QUANTILE_STEPS))})")
 
     def summary(measure: str) -> Column:
         value = F.when(~F.isnan(measure), F.col(measure).cast("double"))
-        estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-        return F.struct(F.lit(measure).alias("measure"), F.count(value).alias("value_count"), estimates.alias("values"))
+        steps = F.percentile_approx(value, fractions, QUANTILE_ACCURACY)
+        return F.struct(F.lit(measure).alias("measure"), F.count(value).alias("weight"), steps.alias("steps"))
 
-    by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "values")
+    of_measure = Window.partitionBy(DELIVERY, "measure")
+    reached, total = (F.sum("weight").over(window) for window in (of_measure.orderBy("step"), of_measure))
     return (
-        trips.coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(DELIVERY)
+        trips.withColumn("_tasks", _merge_group(tasks_per_merge))
+        .groupBy(DELIVERY, "_tasks")
         .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select(DELIVERY, F.inline("summaries"))
-        .select(DELIVERY, "measure", "value_count", F.explode(by_percent).alias("percent", "estimate"))
-        .select(DELIVERY, "measure", "percent", "value_count", "estimate")
+        .select(DELIVERY, "measure", "weight", F.explode("steps").alias("step"))
+        .withColumns({"reached": reached, "total": total})
+        .withColumn("percent", F.explode(F.lit(list(percents)).cast("array<bigint>")))
+        .where("100 * reached >= percent * total")
+        .groupBy(DELIVERY, "measure", "percent")
+        .agg(F.expr(f"max(total) div {QUANTILE_STEPS} AS value_count"), F.min("step").alias("estimate"))
     )
 
 
@@ -125,7 +134,7 @@ def distinct_estimates(trips: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
         return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_BITS)
 
     sketches = (
-        trips.withColumn("_tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        trips.withColumn("_tasks", _merge_group(SKETCHES_PER_MERGE))
         .groupBy(DELIVERY, "_tasks")
         .agg(F.count("*").alias("row_count"), *(sketch(columns).alias(name) for name, columns in keys.items()))
         .groupBy(DELIVERY)
@@ -137,3 +146,7 @@ def distinct_estimates(trips: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
         *(F.hll_union_agg(name).alias(name) for name in keys),
     )
     return sketches.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in keys})
+
+
+def _merge_group(tasks_per_merge: int) -> Column:
+    return F.floor(F.spark_partition_id() / tasks_per_merge)

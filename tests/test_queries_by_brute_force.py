@@ -10,6 +10,7 @@ from meterhouse.catalog import queries as catalog
 from meterhouse.ingest import queries as ingest
 from meterhouse.learning import queries as learning
 from meterhouse.quality import queries as quality
+from meterhouse.quality.profiles import measure_quantiles
 from meterhouse.reports import queries as reports
 from meterhouse.sources.datasets import DROPOFF, PICKUP, read_trips
 from meterhouse.sqltext import resolve_uses
@@ -80,6 +81,18 @@ def test_quantile_estimates_keep_their_rank_error(spark, data_dir):
     assert not estimates
 
 
+def test_quantiles_merged_in_two_levels_weigh_unequal_tasks_by_their_rows(spark):
+    uneven = spark.range(0, 240_000, numPartitions=12).selectExpr(
+        "'2025-01' AS load_month", "if(id < 60000 OR id % 50 = 0, id, NULL) AS fare_amount"
+    )
+    amounts = np.array([fare for fare in range(240_000) if fare < 60_000 or fare % 50 == 0])
+    estimates = measure_quantiles(uneven, ["fare_amount"], range(101), tasks_per_merge=2).collect()
+    assert sorted(row.percent for row in estimates) == list(range(101))
+    for row in estimates:
+        assert row.value_count == len(amounts) and row.estimate in amounts
+        assert abs((amounts <= row.estimate).mean() - row.percent / 100) <= 0.001
+
+
 def test_distinct_estimates_are_close(spark, data_dir):
     exact = select(
         data_dir,
