@@ -140,11 +140,15 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, and the ``lengths`` of its pieces in order."""
+    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, and the ``lengths`` of its pieces in order.
+
+    A sequence whose length is a power of two is not padded, as it can be batched with others of that length.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    sequences = pieces.groupBy("sequence_id").agg(in_order)
+    n_padded = F.when(F.bit_count("n_ids") == 1, F.col("n_ids")).otherwise(capacity).cast("int")
+    padded = F.rpad(ids, n_padded * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_ids"))
     return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 

@@ -124,3 +124,10 @@ def test_sequences_are_assembled_and_padded(spark, ids_of):
     sequence = assemble_sequences(pieces, pad_id=70_000, capacity=5).first()
     assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*ids_of("Hello world"), 1, 70_000, 70_000]
     assert sequence.lengths == [3]
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, ids_of):
+    pieces = pack_documents(numbered(spark, ["Hello big world"]), end_id=1, capacity=16)
+    sequence = assemble_sequences(pieces, pad_id=70_000, capacity=16).first()
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*ids_of("Hello big world"), 1]
+    assert sequence.lengths == [4]
