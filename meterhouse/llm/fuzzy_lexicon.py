@@ -3,11 +3,13 @@
 import re
 from collections.abc import Iterable
 
+import numpy as np
+
 # A term that ends in this is a stem: it stands for all words that begin with it.
 ANY_ENDING = "*"
 
-# Soft hyphen and characters of no width, which break a word for a filter but not for a reader.
-INVISIBLE = "\u00ad\u200b\u200c\u200d"
+# The soft hyphen, a second dot on an i, and characters of no width break a word for a filter but not for a reader.
+INVISIBLE = "\u00ad\u0307\u200b\u200c\u200d"
 
 # Digits, signs and Cyrillic letters that are written for the Latin letters they resemble. A 1 may be an i or an l.
 _STAND_INS = str.maketrans("03457@$!аеіорсху", "oeastasiaeiopcxy", INVISIBLE)
@@ -20,6 +22,7 @@ _State = frozenset[tuple[int, int, str]]
 
 _START: _State = frozenset([(0, 0, "")])
 _REMEMBERED_STEPS = 50_000
+_CODE_POINTS = 0x110000
 
 
 def edits_allowed(term: str) -> int:
@@ -35,6 +38,11 @@ def plain_readings(word: str) -> set[str]:
     return {_STRETCHED.sub(run, spelling) for spelling in in_letters for run in (r"\1", r"\1\1")}
 
 
+def signs_of_disguise(codes: np.ndarray) -> np.ndarray:
+    """Which code points of a text would give a word ``plain_readings``."""
+    return np.isin(codes, [ord("1"), *_STAND_INS]) | ((codes == np.roll(codes, 1)) & (codes == np.roll(codes, 2)))
+
+
 class FuzzyLexicon:
     """The intersection of a trie with the Levenshtein automata of its terms, made deterministic as it is used.
 
@@ -49,6 +57,7 @@ class FuzzyLexicon:
         self._budget = [0]
         self._term_at: dict[int, str] = {}
         self._endings: set[int] = set()
+        self._longest_spelling = 1
         self._steps: dict[tuple[_State, str], _State] = {}
         for term in terms:
             self._add(term)
@@ -65,13 +74,36 @@ class FuzzyLexicon:
         """The number of edits and the term that is closest to a word, or None. Whole terms go before stems."""
         state = _START
         for char in word:
-            following = self._steps.get((state, char))
-            if following is None:
-                if len(self._steps) >= _REMEMBERED_STEPS:
-                    self._steps.clear()
-                following = self._steps[state, char] = self._step(state, char)
-            if not (state := following):
+            if not (state := self._following(state, char)):
                 return None
+        return self._closest(state)
+
+    def accepts(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each word ``codes[start:stop]`` of one code point or more, whether it has a ``nearest`` term.
+
+        All words take each step together, and those that began alike take it once.
+        """
+        accepted, alive = np.zeros(len(starts), bool), np.arange(len(starts))
+        states, state_of = [_START], np.zeros_like(alive)
+        for offset in range(self._longest_spelling):
+            steps, state_of = np.unique(state_of * _CODE_POINTS + codes[starts[alive] + offset], return_inverse=True)
+            states = [self._following(states[key // _CODE_POINTS], chr(key % _CODE_POINTS)) for key in steps.tolist()]
+            in_reach = np.array([bool(state) for state in states], bool)[state_of]
+            accepted[alive] = np.array([bool(state and self._closest(state)) for state in states], bool)[state_of]
+            goes_on = in_reach & (starts[alive] + offset + 1 < stops[alive])
+            alive, state_of = alive[goes_on], state_of[goes_on]
+        accepted[alive] = [any(node in self._endings for node, _, _ in states[number]) for number in state_of]
+        return accepted
+
+    def _following(self, state: _State, char: str) -> _State:
+        following = self._steps.get((state, char))
+        if following is None:
+            if len(self._steps) >= _REMEMBERED_STEPS:
+                self._steps.clear()
+            following = self._steps[state, char] = self._step(state, char)
+        return following
+
+    def _closest(self, state: _State) -> tuple[int, str] | None:
         ends = ((edits, self._term_at[node]) for node, edits, due in state if node in self._term_at and not due)
         return min((end for end in ends if end[0] <= edits_allowed(end[1])), key=_closeness, default=None)
 
@@ -85,6 +117,7 @@ class FuzzyLexicon:
             node = self._children[node][char]
             self._budget[node] = max(self._budget[node], edits_allowed(term))
         self._term_at[node] = term
+        self._longest_spelling = max(self._longest_spelling, len(term) + edits_allowed(term))
         if term.endswith(ANY_ENDING):
             self._endings.add(node)
 

@@ -5,12 +5,15 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from meterhouse.llm.fuzzy_lexicon import INVISIBLE, FuzzyLexicon
+from meterhouse.llm.batches import bounded_runs
+from meterhouse.llm.fuzzy_lexicon import INVISIBLE, FuzzyLexicon, signs_of_disguise
 
 # Words of English, German, French and Spanish that report or discuss speech, and words that address someone.
 REPORTING_WORDS = frozenset(
@@ -22,14 +25,16 @@ ADDRESSING_WORDS = frozenset("you your yourself dich dein euch toi vous tú eres
 # A context window reaches so many words to each side, but no further than so many characters.
 CONTEXT_WORDS, CONTEXT_CHARS = 6, 200
 
-_TOKEN = re.compile(r"\S+")
+_TOKEN = re.compile(r"\S+", re.ASCII)
 _WORD = re.compile(r"[^\W_]+")
 _MASKED_WORD = re.compile(rf"[$@]?[^\W_]++(?:[!$*@{INVISIBLE}]++[^\W_]++)*\$*")
 _NEXT_WORDS = re.compile(rf"[\W_]*+(?:[^\W_]++[\W_]*+){{0,{CONTEXT_WORDS}}}")
 _BLOCK_QUOTE = "> "
 _OPENING_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))[^"”»\n]*\Z""")
 _CLOSING_QUOTE = re.compile(r"""[^"„«\n]*?(?:[”“»]|(?<!\s)["'’](?!\w))""")
-_REMEMBERED_CHARS = 3_000_000
+_BATCH_BYTES = 4 * 2**20
+
+_Hit = tuple[int, int, str, int, float, float]
 _HITS = pa.list_(
     pa.struct(
         [("start", pa.int32()), ("end", pa.int32()), ("term", pa.string()), ("edits", pa.int32())]
@@ -73,7 +78,9 @@ def toxic_hits(text: Column, lexicon: Lexicon) -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = HitFinder(lexicon)
         for texts in batches:
-            yield pa.array([finder.hits(text.as_py()) for text in texts], _HITS)
+            runs = bounded_runs(pc.binary_length(texts).to_numpy(), _BATCH_BYTES)
+            yield pa.array([hits for run in runs for hits in finder.hits(texts[run])], _HITS)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(of_batches, from_arrow_type(_HITS))(text)
 
@@ -88,7 +95,7 @@ def abuse_score(before: str, after: str, in_block_quote: bool = False) -> float:
 
 
 class HitFinder:
-    """Runs the automaton once for each distinct token, and looks at positions only in texts that have a hit.
+    """Runs the automaton once over the distinct tokens of many texts, and looks at positions only in those with a hit.
 
     A token is what stands between white space, so that it holds a word whole even if signs stand for some letters.
     """
@@ -96,15 +103,33 @@ class HitFinder:
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
         self._automaton = FuzzyLexicon(lexicon.terms)
-        self._forget()
 
-    def hits(self, text: str) -> list[tuple[int, int, str, int, float, float]]:
-        """The hits of a text in order."""
-        if not self._has_match(set(text.split())):
-            return []
+    def hits(self, texts: pa.Array) -> list[list[_Hit]]:
+        """The hits of each text, in order."""
+        tokens = pc.ascii_split_whitespace(texts)
+        numbered = tokens.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        matches, is_match = {}, np.zeros(len(distinct), bool)
+        for number in self._suspects(distinct):
+            if found := self._matches_in(distinct[number]):
+                matches[distinct[number]], is_match[number] = found, True
+        with_hits = set(tokens.value_parent_indices().to_numpy()[is_match[numbered.indices.to_numpy()]].tolist())
+        return [self._located(texts[row].as_py(), matches) if row in with_hits else [] for row in range(len(texts))]
+
+    def _suspects(self, tokens: np.ndarray) -> list[int]:
+        """The numbers of the tokens with a word that the automaton accepts, or with one that may be disguised."""
+        codes = np.frombuffer(f" {' '.join(tokens).lower()} ".encode("utf-32-le"), "<u4")
+        in_word, is_gap = np.strings.isalnum(codes.view("<U1")), codes == ord(" ")
+        starts, stops = (np.flatnonzero(np.diff(in_word)) + 1).reshape(-1, 2).T
+        # These two signs are punctuation unless the word goes on after them.
+        telling = np.where(np.isin(codes, list(b"!*")), np.roll(in_word, -1), signs_of_disguise(codes) & ~is_gap)
+        telling[starts[self._automaton.accepts(codes, starts, stops)]] = True
+        return np.unique(np.searchsorted(np.flatnonzero(is_gap), np.flatnonzero(telling)) - 1).tolist()
+
+    def _located(self, text: str, matches: Mapping[str, list[_Match]]) -> list[_Hit]:
         found, line_start, end = [], 0, 0
         for token in _TOKEN.finditer(text):
-            for match in self._matches.get(token[0], ()):
+            for match in matches.get(token[0], ()):
                 line_start = text.rfind("\n", end, token.start()) + 1 or line_start
                 start, end = token.start() + match.start, token.start() + match.end
                 weight, per_edit = self._lexicon.terms[match.term]
@@ -112,19 +137,8 @@ class HitFinder:
                 found.append((start, end, match.term, match.edits, weight * per_edit**match.edits, abuse))
         return found
 
-    def _has_match(self, tokens: set[str]) -> bool:
-        if self._seen_chars > _REMEMBERED_CHARS:
-            self._forget()
-        new = tokens - self._seen
-        self._seen |= new
-        self._seen_chars += sum(map(len, new))
-        self._matches.update((token, matches) for token in new if (matches := self._matches_in(token)))
-        return not self._matches.keys().isdisjoint(tokens)
-
     def _matches_in(self, token: str) -> list[_Match]:
         """Signs between letters are taken for punctuation first, and for a mask only if that finds nothing."""
-        if token.isalnum():
-            return self._matches_at(token, [(0, len(token))])
         found = []
         for masked in _MASKED_WORD.finditer(token):
             parts = [word.span() for word in _WORD.finditer(token, *masked.span())]
@@ -140,11 +154,6 @@ class HitFinder:
                 found.append(_Match(start, end, *match))
         return found
 
-    def _forget(self) -> None:
-        self._seen: set[str] = set()
-        self._seen_chars = 0
-        self._matches: dict[str, list[_Match]] = {}
-
 
 def _context(text: str, start: int, end: int) -> tuple[str, str]:
     """The context window before and after a stretch of text."""

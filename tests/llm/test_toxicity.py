@@ -4,6 +4,8 @@ import time
 import zlib
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ def labels(spark, rows):
     return small_frame(spark, rows, "doc_id long, toxic int")
 
 
+def hits_in(text: str, *terms: str) -> list[tuple]:
+    return HitFinder(Lexicon(dict.fromkeys(terms, Term()))).hits(pa.array([text]))[0]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned from twenty insults, twenty copies of one more, and clean texts of which one has a similar word."""
@@ -41,6 +47,22 @@ def test_the_automaton_agrees_with_the_edit_distance():
         assert lexicon.nearest(word) == min(allowed, default=None)
 
 
+@pytest.mark.parametrize("terms", [[], ["ab", "abcab", "bacbacbac", "cab*", "cc"]])
+def test_words_that_step_together_are_accepted_as_they_are_one_by_one(terms):
+    random, lexicon = Random(1), FuzzyLexicon(terms)
+    words = ["".join(random.choices("abcé", [4, 4, 4, 1], k=random.randint(1, 14))) for _ in range(5000)]
+    words += ["bacbacbac" + "a" * extra for extra in range(5)]
+    lengths, codes = np.array(list(map(len, words))), np.array(list(map(ord, "".join(words))))
+    accepted = lexicon.accepts(codes, lengths.cumsum() - lengths, lengths.cumsum())
+    assert accepted.tolist() == [lexicon.nearest(word) is not None for word in words]
+
+
+def test_the_hits_of_a_text_do_not_depend_on_its_batch():
+    texts = ["idiot", "", "  ", "no\u00a0İDIOT\x00", "clean", "id!ot idiot", " idoit\n"]
+    found = HitFinder(Lexicon({"idiot": Term()})).hits(pa.array(texts)[1:])
+    assert found == [hits_in(text, "idiot") for text in texts[1:]] and list(map(len, found)) == [0, 0, 1, 0, 2, 1]
+
+
 @pytest.mark.parametrize(
     ("text", "abuse"),
     [
@@ -58,7 +80,7 @@ def test_the_automaton_agrees_with_the_edit_distance():
 )
 def test_the_context_window_tells_quotation_from_abuse(text, abuse):
     start = text.index("idiot")
-    assert HitFinder(Lexicon({"idiot": Term()})).hits(text) == [(start, start + 5, "idiot", 0, 1.0, abuse)]
+    assert hits_in(text, "idiot") == [(start, start + 5, "idiot", 0, 1.0, abuse)]
 
 
 @pytest.mark.parametrize(
@@ -75,7 +97,7 @@ def test_the_context_window_tells_quotation_from_abuse(text, abuse):
     ],
 )
 def test_disguises_and_endings_are_seen_through(text, found):
-    hits = HitFinder(Lexicon(dict.fromkeys(["idiot", "ass", "moron", "moron*"], Term()))).hits(text)
+    hits = hits_in(text, "idiot", "ass", "moron", "moron*")
     assert [(text[start:end], term) for start, end, term, *_ in hits] == found
 
 
@@ -88,7 +110,7 @@ def test_a_phrase_is_refused_as_a_term_because_it_could_never_match():
 def test_long_runs_of_signs_take_linear_time(filler):
     """In quadratic time each of these texts takes minutes."""
     started = time.monotonic()
-    assert len(HitFinder(Lexicon({"idiot": Term()})).hits(f"a{filler * 200_000}\n idiot {filler * 200_000}")) == 1
+    assert len(hits_in(f"a{filler * 200_000}\n idiot {filler * 200_000}", "idiot")) == 1
     assert time.monotonic() - started < 20
 
 
@@ -97,7 +119,7 @@ def test_a_stem_is_learned_from_rare_forms_but_not_from_one_frequent_word(spark)
     texts = [*(f"{form} worthless {prose(seed, 8)}" for seed, form in enumerate(forms)), *map(prose, range(40))]
     verdicts = [(number, int(number < len(forms))) for number in range(len(texts))]
     finder = HitFinder(fit_toxicity(numbered(spark, texts), labels(spark, verdicts)).lexicon)
-    assert [bool(finder.hits(word)) for word in ("cretinoid", "worthless", "worthwhile")] == [True, True, False]
+    assert list(map(len, finder.hits(pa.array(["cretinoid", "worthless", "worthwhile"])))) == [1, 1, 0]
 
 
 def test_copies_of_one_document_do_not_make_its_words_terms(model):
