@@ -1,5 +1,6 @@
 """Scoring documents for toxicity by the terms of a learned lexicon, misspelled or not, and by their context."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +42,7 @@ def fit_toxicity(
     becomes a term if toxic documents have it in ``min_support`` different surroundings, so that copies of one document
     count once, and if its smoothed share of toxic documents, which is its weight, reaches ``min_weight``. The
     common beginning of several words becomes a stem by the same test, and then also catches forms never labelled.
+    Among very many words some pass by chance, so the support needed rises with their number.
 
     Labels with a null in either column are ignored, and of conflicting ones toxic wins. Rows that repeat id and text
     count once. Without toxic examples the lexicon is empty and every score is low.
@@ -48,7 +50,8 @@ def fit_toxicity(
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     examples = materialize(id_and_text(docs).join(broadcast_if_small(sample, max_training_rows), "doc_id"))
-    lexicon = _learn_lexicon(materialize(_word_counts(examples)), min_support, min_weight)
+    counts = materialize(_word_counts(examples))
+    lexicon = _learn_lexicon(counts, _support_needed(examples, counts, min_support), min_weight)
     table = _with_hits(examples, lexicon).select("doc_id", "toxic", *_features()).distinct().drop("doc_id").toArrow()
     toxic, *features = (column.to_numpy() for column in table.columns)
     return ToxicityModel(lexicon, _fit_logistic(np.column_stack(features), toxic))
@@ -92,6 +95,13 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return counts.select("word", "clean", F.least("toxic", "surroundings").alias("support"))
 
 
+def _support_needed(examples: DataFrame, counts: DataFrame, min_support: int) -> float:
+    """So many documents that, of all words in question, only one is expected to have them all toxic by chance."""
+    toxic_share = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    n_words = counts.where(F.col("clean") + F.col("support") >= min_support).count()
+    return max(min_support, math.log(n_words + 1, 1 / toxic_share))
+
+
 def _stem_counts(counts: DataFrame) -> DataFrame:
     """The word counts summed by stem. The commonest form lends no support, as it says nothing about other endings."""
     stems = (F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in STEM_LENGTHS)
@@ -101,7 +111,7 @@ def _stem_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _learn_lexicon(counts: DataFrame, min_support: int, min_weight: float) -> Lexicon:
+def _learn_lexicon(counts: DataFrame, min_support: float, min_weight: float) -> Lexicon:
     """The terms, and the words of clean documents that resemble them.
 
     The more such words a term has, the likelier it is that an unknown word near it is one more, and no misspelling.
