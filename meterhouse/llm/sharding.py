@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm.documents import computed_once, id_and_text
 from meterhouse.operators.joins import lookup_join
 from meterhouse.sources.frames import union_all
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import LoopState, materialize
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -81,13 +81,14 @@ def propagate_labels(
     ).first()
     capacity = (total_size or 0) / shards * (1 + slack)
 
-    placed = materialize(_poured(nodes.where(is_linked), linked_size or 0, [0] * shards))
+    stored_places, stored_moves = LoopState(), LoopState()
+    placed = stored_places.replace(_poured(nodes.where(is_linked), linked_size or 0, [0] * shards))
     loads = _loads(placed, shards)
     for _ in range(max_steps):
         rooms = _quotas(loads, capacity)
-        moves = materialize(_admitted(_wishes(placed, ties, rooms), rooms))
+        moves = stored_moves.replace(_admitted(_wishes(placed, ties, rooms), rooms))
         moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = materialize(moved.drop("target"))
+        placed = stored_places.replace(moved.drop("target"))
         loads = _loads(placed, shards)
         if moves.count() <= min_moving_share * n_linked:
             break
