@@ -3,34 +3,40 @@
 The token streams of a host's pages are joined, and a suffix array over them shows the long runs that distinct pages
 share. Those are the site's template, whatever its markup looks like, and are removed. Reader comments and rare adverts
 are as unique as the article, so the runs that are left are finally checked against their markup.
+
+A host that is too large for one task is dealt into parts, and the counts of every run are summed over all of them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import compress, groupby
-from typing import NamedTuple
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
 from meterhouse.llm.batches import batch_of, bounded_batches
-from meterhouse.llm.documents import for_python, text_or_empty
+from meterhouse.llm.documents import broadcast_if_small, for_python, text_or_empty
 from meterhouse.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, visible_blocks
+from meterhouse.llm.run_counts import counted_sharing, distinct_owners, hashed_runs, summed_counts
 from meterhouse.llm.suffix_array import pages_sharing
 from meterhouse.llm.urls import url_host
+from meterhouse.sources.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
-# Fewer hosts than this are large enough to be split, which bounds the table of them that is broadcast.
-MAX_SPLIT_HOSTS = 100_000
-
 _PAGE = [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]
-_PARSED = pa.schema([*_PAGE, ("zones", pa.binary()), ("host_part", pa.int64())])
+_PARSED = pa.schema([*_PAGE, ("zones", pa.binary()), ("host", pa.int64()), ("content", pa.int64())])
+# The runs of a part that fall into one bucket, and the distinct pages that have each. Copies that are spread over
+# several parts are tallied apart, with their content in ``copy_of``, so that they count once in the sum.
+_TALLIES = pa.schema(
+    [(name, pa.int64()) for name in ("host", "part", "bucket", "copy_of")]
+    + [(name, pa.list_(pa.int64())) for name in ("runs", "counts")]
+)
 _EXTRACTED = pa.schema([*_PAGE, ("n_chars", pa.int64()), ("n_template_words", pa.int64())])
 _BATCH_BYTES = 4 * 2**20
 _BLOCK_END = " \n"
@@ -52,12 +58,12 @@ class Repetition:
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """What counts as a site's template, and how many pages are compared at once.
+    """What counts as a site's template, and how many pages a task holds at once.
 
     A run has at least ``min_run`` tokens, which are words and ends of blocks. Around an article, any run that two pages
     share is template. Articles also quote each other, so inside one a run must be ``site_wide``, and where the markup
-    does not tell it must be ``frequent``. A host is dealt into parts of about ``part_pages`` pages or more, and one
-    suffix array covers about ``cohort_chars`` characters of a part.
+    does not tell it must be ``frequent``. A host is dealt into parts of about ``part_pages`` pages or
+    ``cohort_chars`` characters, whichever is less. These two bound memory and have no effect on the result.
     """
 
     min_run: int = 8
@@ -67,93 +73,139 @@ class TemplateSettings:
     cohort_chars: int = 2 * 2**20
 
 
-class _Page(NamedTuple):
-    page_id: int | None
-    url: str | None
-    text: str
-    zones: bytes
-    host_part: int
-
-    def blocks(self) -> list[Block]:
-        """The blocks that ``text`` and ``zones`` stand for."""
-        return list(map(Block, self.text.split(BLOCK_SEPARATOR), self.zones))
-
-
 def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The main text of each page's ``html``: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_template_words``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an empty
-    line. ``n_template_words`` counts the words that were removed for being repeated. Only the visible text is
-    shuffled, once. A large host is spread over many tasks, each of which sees enough pages to find its template.
+    line. ``n_template_words`` counts the words that were removed for being repeated. Repeats are counted over the
+    whole host. The visible text is shuffled once, and so is a hash of each run of the hosts that have several parts.
 
     Null or empty HTML gives an empty text. Pages without a host are compared with no others. Pages with equal content
     count as one, so copies and repeated rows each keep their text; ids may be null. Other columns are ignored, and no
     rows give no rows.
     """
-    hosted = for_python(_with_host_parts(pages, settings.part_pages))
-    parsed = hosted.mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
-    by_host = parsed.repartition("host_part").sortWithinPartitions("host_part", F.xxhash64("page_id", "url"))
-    return by_host.mapInArrow(partial(_extract_partition, settings), from_arrow_schema(_EXTRACTED))
 
+    def tally(part: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_tallies(part, settings.min_run), _TALLIES)
+
+    def extract(part: pa.Table, totals: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_extract_part(part, totals, settings)])
 
-def _with_host_parts(pages: DataFrame, part_pages: int) -> DataFrame:
+    parsed = for_python(_with_hosts(pages)).mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
+    parts = _with_parts(parsed, settings).groupBy("host", "part")
+    tallies = parts.applyInArrow(tally, from_arrow_schema(_TALLIES))
+    repeats = tallies.groupBy("host", "bucket").applyInArrow(_host_wide_repeats, from_arrow_schema(_TALLIES))
+    return parts.cogroup(repeats.groupBy("host", "part")).applyInArrow(extract, from_arrow_schema(_EXTRACTED))
+
+
+def _with_hosts(pages: DataFrame) -> DataFrame:
     hosted = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         text_or_empty(F.col("html")).alias("text"),
         url_host(F.col("url")).alias("host"),
     )
-    part_size = max(part_pages, hosted.count() / MAX_SPLIT_HOSTS)
-    split_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("url", "page_id"), F.coalesce("parts", F.lit(1)))
-    host_part = F.when(F.col("host") == "", F.xxhash64("page_id", "text")).otherwise(F.xxhash64("host", part))
-    with_parts = hosted.join(F.broadcast(split_hosts), "host", "left")
-    return with_parts.select("page_id", "url", "text", host_part.alias("host_part"))
+    host = F.when(F.col("host") == "", F.xxhash64("page_id", "text")).otherwise(F.xxhash64("host"))
+    return hosted.withColumn("host", host)
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         rows = []
-        for page_id, url, html, host_part in zip(*batch.to_pydict().values(), strict=True):
+        for page_id, url, html, host in zip(*batch.to_pydict().values(), strict=True):
             blocks = visible_blocks(html)
-            rows.append((page_id, url, _joined(blocks), bytes(block.zone for block in blocks), host_part))
+            content = _joined([block for block in blocks if block.zone != FURNITURE]).encode()
+            zones = bytes(block.zone for block in blocks)
+            rows.append((page_id, url, _joined(blocks), zones, host, xxh3_64_intdigest(content) - 2**63))
         yield batch_of(rows, _PARSED)
 
 
-def _extract_partition(settings: TemplateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (_Page(**row) for batch in bounded_batches(batches, _BATCH_BYTES) for row in batch.to_pylist())
-    for _, host_pages in groupby(pages, lambda page: page.host_part):
-        for cohort in _cohorts(host_pages, settings.cohort_chars):
-            sharings, compared = _sharing_in(cohort, settings.min_run)
-            rows = []
-            for page, sharing in zip(cohort, sharings, strict=True):
-                text, removed = _main_text(page.blocks(), sharing, compared, settings)
-                rows.append((page.page_id, page.url, text, len(text), removed))
-            yield batch_of(rows, _EXTRACTED)
-
-
-def _cohorts(pages: Iterable[_Page], cohort_chars: int) -> Iterator[list[_Page]]:
-    """Groups of consecutive pages. A short rest joins the group before it, where it has pages to be compared with."""
-    complete, current, chars = [], [], 0
-    for page in pages:
-        current.append(page)
-        chars += len(page.text) + len(page.url or "") + 1
-        if chars >= cohort_chars:
-            if complete:
-                yield complete
-            complete, current, chars = current, [], 0
-    yield complete + current
-
-
-def _sharing_in(cohort: list[_Page], min_run: int) -> tuple[list[np.ndarray], int]:
-    """For each token of each page, the distinct pages that share a run around it; and the number of distinct pages."""
-    contents = [_joined([block for block in page.blocks() if block.zone != FURNITURE]) for page in cohort]
-    originals = pa.array(contents).dictionary_encode()
-    streams = pa.array([page.text.replace(BLOCK_SEPARATOR, f"{_BLOCK_END} ") + _BLOCK_END for page in cohort])
-    tokens = pc.split_pattern(streams, " ")
-    token_ids = tokens.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(token_ids, tokens.value_parent_indices().to_numpy(), originals.indices.to_numpy(), min_run)
-    return np.split(sharing, tokens.offsets.to_numpy()[1:-1]), len(originals.dictionary)
+def _with_parts(parsed: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Add each page's ``part`` and, if its host is split, the host's ``parts`` and distinct pages, ``compared``.
+
+    Copies share a part, unless they fill more than one; then ``copy_of`` is their content. The sizes come from a pass
+    of their own over the HTML, which spares storing all visible text a second time.
+    """
+
+    def needed(pages: Column, chars: Column) -> Column:
+        return F.ceil(F.greatest(pages / settings.part_pages, chars / settings.cohort_chars))
+
+    def lookup(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        return broadcast_if_small(stored, stored.count())
+
+    length = F.length("text") + F.zeroifnull(F.length("url"))
+    sizes = materialize(parsed.groupBy("host", "content").agg(F.count("*").alias("n"), F.sum(length).alias("chars")))
+    copies = sizes.select("host", "content", needed(F.col("n"), F.col("chars")).alias("spread"))
+    hosts = sizes.groupBy("host").agg(needed(F.sum("n"), F.sum("chars")).alias("parts"), F.count("*").alias("compared"))
+    sized = parsed.join(lookup(hosts.where("parts > 1")), "host", "left")
+    sized = sized.join(lookup(copies.where("spread > 1")), ["host", "content"], "left")
+    parts, spread = (F.coalesce(name, F.lit(1)) for name in ("parts", "spread"))
+    part = (F.pmod("content", parts) + F.pmod(F.xxhash64("url", "page_id", "text"), spread)) % parts
+    return sized.withColumns({"part": part, "copy_of": F.when(spread > 1, F.col("content"))}).drop("spread")
+
+
+def _tallies(part: pa.Table, min_run: int) -> Iterator[pa.RecordBatch]:
+    """All runs of a part of a split host, in as many buckets as the host has parts."""
+    host, number, parts = (part[name][0].as_py() for name in ("host", "part", "parts"))
+    if parts is None:
+        return
+    for copy_of in part["copy_of"].unique().to_pylist():
+        pages = part.filter(pc.is_null(part["copy_of"]) if copy_of is None else pc.equal(part["copy_of"], copy_of))
+        tokens = _tokens(pages)
+        starts, hashes = hashed_runs(tokens, min_run)
+        runs, counts = distinct_owners(hashes, _originals(pages)[tokens.value_parent_indices().to_numpy()[starts]])
+        order = np.argsort(runs % parts)
+        buckets, firsts = np.unique(runs[order] % parts, return_index=True)
+        offsets = pa.array(np.append(firsts, len(runs)), pa.int32())
+        keys = {"host": host, "part": number, "copy_of": copy_of}
+        columns = {name: pa.repeat(pa.scalar(key, pa.int64()), len(buckets)) for name, key in keys.items()}
+        runs, counts = (pa.ListArray.from_arrays(offsets, values[order]) for values in (runs, counts))
+        yield pa.RecordBatch.from_pydict({**columns, "bucket": buckets, "runs": runs, "counts": counts}, _TALLIES)
+
+
+def _host_wide_repeats(tallies: pa.Table) -> pa.Table:
+    """The tallies of one bucket with the counts of the whole host, less the runs that only one page has."""
+    runs, counts, copies = (tallies[name].combine_chunks() for name in ("runs", "counts", "copy_of"))
+    hashes, row_of = runs.flatten().to_numpy(), runs.value_parent_indices().to_numpy()
+    copy_of = copies.dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+    totals = summed_counts(hashes, counts.flatten().to_numpy(), copy_of[row_of])
+    offsets = pa.array(np.searchsorted(row_of[totals > 1], np.arange(len(tallies) + 1)), pa.int32())
+    repeats = [pa.ListArray.from_arrays(offsets, values[totals > 1]) for values in (hashes, totals)]
+    summed = pa.Table.from_arrays([*tallies.select(_TALLIES.names[:-2]).columns, *repeats], schema=_TALLIES)
+    return summed.filter(np.diff(offsets) > 0)
+
+
+def _extract_part(part: pa.Table, totals: pa.Table, settings: TemplateSettings) -> pa.RecordBatch:
+    sharings, compared = _sharing_in(part, totals, settings.min_run)
+    columns = part.select(["page_id", "url", "text", "zones"]).to_pydict().values()
+    rows = []
+    for page_id, url, visible, zones, sharing in zip(*columns, sharings, strict=True):
+        text, removed = _main_text(list(map(Block, visible.split(BLOCK_SEPARATOR), zones)), sharing, compared, settings)
+        rows.append((page_id, url, text, len(text), removed))
+    return batch_of(rows, _EXTRACTED)
+
+
+def _sharing_in(part: pa.Table, totals: pa.Table, min_run: int) -> tuple[list[np.ndarray], int]:
+    """For each token of each page, the host's distinct pages that share a run around it; and how many the host has."""
+    tokens, compared = _tokens(part), part["compared"][0].as_py()
+    if compared is None:
+        token_ids, originals = tokens.flatten().dictionary_encode().indices.to_numpy(), _originals(part)
+        sharing = pages_sharing(token_ids, tokens.value_parent_indices().to_numpy(), originals, min_run)
+        compared = int(originals.max()) + 1
+    else:
+        runs, counts = (totals[name].combine_chunks().flatten() for name in ("runs", "counts"))
+        sharing = counted_sharing(tokens, min_run, runs, counts.to_numpy())
+    return np.split(sharing, tokens.offsets.to_numpy()[1:-1]), compared
+
+
+def _tokens(pages: pa.Table) -> pa.ListArray:
+    streams = [text.replace(BLOCK_SEPARATOR, f"{_BLOCK_END} ") + _BLOCK_END for text in pages["text"].to_pylist()]
+    return pc.split_pattern(pa.array(streams), " ")
+
+
+def _originals(pages: pa.Table) -> np.ndarray:
+    return pages["content"].combine_chunks().dictionary_encode().indices.to_numpy()
 
 
 def _main_text(blocks: list[Block], sharing: np.ndarray, compared: int, settings: TemplateSettings) -> tuple[str, int]:

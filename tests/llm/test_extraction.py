@@ -119,6 +119,29 @@ def test_a_large_host_is_split_and_still_cleaned(spark):
     assert tasks.agg(F.max("count")).first()[0] < 100
 
 
+def test_pages_that_each_fill_a_part_are_compared_with_the_whole_host(spark):
+    articles = [prose(seed, 60) for seed in range(8)]
+    assert extracted(spark, [f"<article>{TOP} {text}</article>" for text in articles], cohort_chars=100) == articles
+
+
+def test_a_host_made_mostly_of_copies_loses_its_template_on_every_page(spark):
+    articles = [*[prose(0, 60)] * 2000, *(prose(seed, 60) for seed in range(1, 6))]
+    assert extracted(spark, [f"<article>{TOP} {text}</article>" for text in articles]) == articles
+
+
+def test_a_split_host_gives_the_same_rows_as_an_unsplit_one(spark):
+    bodies = [
+        *(f"<nav>{prose(500 + seed // 2, 12)}</nav>{unmarked(prose(seed, 40))}" for seed in range(30)),
+        *(f"<nav>{prose(510 + seed, 12)}</nav>{unmarked(prose(seed % 2, 40))}" for seed in range(30)),
+        *(unmarked(f"{prose(seed, 40)} {prose(600, 10)}") for seed in range(30, 35)),
+        *["", "short"] * 6,
+    ]
+    rows = [(number, f"http://a.example.org/{number}", body) for number, body in enumerate(bodies)]
+    rows += [(seed, f"http://b.example.org/{seed}", prose(seed, 40)) for seed in range(10)]
+    unsplit = extract_main_text(pages(spark, rows)).collect()
+    assert_same_rows(extract_main_text(pages(spark, rows), TemplateSettings(part_pages=4)), unsplit)
+
+
 def test_awkward_pages(spark, awkward_rows):
     urls = [None, "no scheme", "http://a.example.org/"]
     rows = [(page_id, url, text and html.escape(text)) for page_id, text in awkward_rows for url in urls]
