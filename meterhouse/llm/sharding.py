@@ -4,15 +4,16 @@ Links are given as groups: all members of a group are neighbours, and a plain li
 group's members per shard tells each of them where its neighbours are, so no group is ever expanded into pairs.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from heapq import heapreplace
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.documents import computed_once, id_and_text
 from meterhouse.operators.joins import lookup_join
-from meterhouse.sources.frames import union_all
+from meterhouse.sources.frames import small_frame, union_all
 from meterhouse.sources.scratch import LoopState, materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -22,7 +23,7 @@ _LOTS = 4096
 
 
 def shard_documents(
-    docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.0, max_steps: int = 8
+    docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.0, max_steps: int | None = None
 ) -> DataFrame:
     """Give each row a ``shard`` and a ``slot`` in it, gapless from 0, beside ``doc_id``, ``size`` and ``text_crc32``.
 
@@ -53,46 +54,109 @@ def shard_documents(
 
 
 def propagate_labels(
-    nodes: DataFrame,
-    memberships: DataFrame,
-    shards: int,
-    slack: float = 0.0,
-    max_steps: int = 8,
-    min_moving_share: float = 0.01,
+    nodes: DataFrame, memberships: DataFrame, shards: int, slack: float = 0.0, max_steps: int | None = None
 ) -> DataFrame:
     """Add a ``shard`` to ``nodes`` (unique ``node``, ``size``) that cuts few ``memberships`` (``node``, ``group``).
 
-    The linked nodes are first dealt out evenly. In each step they then ask for the shard with most of their
-    neighbours, and each shard admits those that gain most, as far as its capacity allows: the mean size times
-    ``1 + slack``. A group that exceeds it thus ends in several shards. The steps stop when at most
-    ``min_moving_share`` of the linked nodes move. Nodes without neighbours can go anywhere, and finally level the
-    shards out. No shard exceeds the capacity by more than one node. If nearly all nodes are linked, some slack is
-    needed for any to move.
+    The linked nodes are first laid out group by group, so a group larger than a shard gets all the shards it needs at
+    once. In each step they then ask for the shard with most of their neighbours, and each shard admits those that gain
+    most, as far as its capacity allows: the mean size times ``1 + slack``. Full shards exchange equal amounts. Every
+    step leaves fewer neighbours apart, and the steps go on until no such move is admitted, unless the caller sets
+    ``max_steps``. Nodes without neighbours can go anywhere, and finally level the shards out. No shard exceeds the
+    capacity by more than about one node.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     distinct = memberships.dropna().distinct()
-    shared = distinct.groupBy("group").count().where("count > 1").select("group")
-    ties = materialize(lookup_join(distinct, shared, ["group"], "left_semi"))
-    nodes = materialize(nodes.join(ties.groupBy("node").agg(F.count("*").alias("groups")), "node", "left"))
+    shared = distinct.groupBy("group").count().where("count > 1")
+    counted = materialize(lookup_join(distinct, shared, ["group"], "inner"))
+    ties, largest_group = counted.drop("count"), F.max(F.struct("count", "group"))["group"]
+    homes = counted.groupBy("node").agg(F.count("*").alias("groups"), largest_group.alias("home"))
+    nodes = materialize(nodes.join(homes, "node", "left"))
     is_linked = F.col("groups").isNotNull()
-    n_linked, linked_size, total_size = nodes.agg(
-        F.count_if(is_linked), F.sum(F.when(is_linked, F.col("size"))), F.sum("size")
-    ).first()
-    capacity = (total_size or 0) / shards * (1 + slack)
-
-    stored_places, stored_moves = LoopState(), LoopState()
-    placed = stored_places.replace(_poured(nodes.where(is_linked), linked_size or 0, [0] * shards))
-    loads = _loads(placed, shards)
-    for _ in range(max_steps):
-        rooms = _quotas(loads, capacity)
-        moves = stored_moves.replace(_admitted(_wishes(placed, ties, rooms), rooms))
-        moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = stored_places.replace(moved.drop("target"))
-        loads = _loads(placed, shards)
-        if moves.count() <= min_moving_share * n_linked:
+    capacity = (nodes.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
+
+    stored_places, stored_trial, stored_wishes, stored_moves = (LoopState() for _ in range(4))
+    placed = stored_places.replace(_laid_out(nodes.where(is_linked), shards, capacity))
+    loads, apart = _loads(placed, shards), _pairs_apart(placed, ties)
+    for _ in repeat(None) if max_steps is None else range(max_steps):
+        for moves in _proposals(placed, ties, loads, capacity, stored_wishes, stored_moves) if apart else ():
+            moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+            trial = stored_trial.replace(moved.drop("target"))
+            if (still_apart := _pairs_apart(trial, ties)) < apart:
+                break
+        else:
             break
-    return union_all([placed, *_levelled(nodes.where(~is_linked), loads, capacity)]).drop("groups")
+        stored_places, stored_trial = stored_trial, stored_places
+        placed, loads, apart = trial, _loads(trial, shards), still_apart
+    return union_all([placed, *_levelled(nodes.where(~is_linked), loads, capacity)]).drop("groups", "home")
+
+
+def _laid_out(nodes: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """Add a first ``shard``. The nodes of one ``home`` are a bundle, which is cut only where a shard is full.
+
+    Bundles lie end to end on a line whose stretches belong to shards. The bulky ones, at most eight for each shard,
+    come first and take the emptiest shards. The others then raise the lightest shards to one level.
+    """
+    sizes = F.sum("size").alias("bundle"), F.max("size").alias("unit")
+    bundles = materialize(nodes.groupBy(F.col("home").alias("node")).agg(*sizes))
+    is_bulky = F.col("bundle") > capacity / 8
+    emptiest, starts, ends, owners = [(0, shard) for shard in range(shards)], [], [0], []
+    for home, left, unit in sorted(bundles.where(is_bulky).collect(), key=lambda row: (-row.bundle, row.node)):
+        starts.append((home, left, ends[-1]))
+        while left:
+            load, shard = emptiest[0]
+            taken = left if load + left <= capacity else min(left, max(int((capacity - load) // unit), 1) * unit)
+            heapreplace(emptiest, (load + taken, shard))
+            ends.append(ends[-1] + taken)
+            owners.append(shard)
+            left -= taken
+    small = bundles.where(~is_bulky).drop("unit")
+    behind_bulky = _with_total_before(small, [], F.col("bundle")).withColumn("before", F.col("before") + ends[-1])
+    level = _level(small.agg(F.sum("bundle")).first()[0] or 0, [load for load, _ in emptiest])
+    for load, shard in emptiest:
+        ends.append(ends[-1] + max(level - load, 0))
+        owners.append(shard)
+
+    bulky = small_frame(nodes.sparkSession, starts, "home long, bundle long, start long")
+    lined_up = lookup_join(_with_total_before(nodes, ["home"], F.col("size")), bulky.union(behind_bulky), ["home"])
+    stays_whole = ~is_bulky & (F.col("bundle") <= capacity - level)
+    middle = F.col("start") + F.when(stays_whole, F.col("bundle") / 2).otherwise(F.col("before") + F.col("size") / 2)
+    stretch = F.least(F.size(F.filter(_constant(ends[1:]), lambda end: end <= middle)), F.lit(len(owners) - 1))
+    return lined_up.select(*nodes.columns, _constant(owners)[stretch].cast("int").alias("shard"))
+
+
+def _pairs_apart(placed: DataFrame, ties: DataFrame) -> int:
+    """How many pairs of neighbours lie in different shards."""
+    members = F.col("count").cast("decimal(18, 0)")
+    per_shard = ties.join(placed, "node").groupBy("group", "shard").count()
+    per_group = per_shard.groupBy("group").agg(F.sum("count").alias("count"), F.sum(members * members).alias("near"))
+    return int(per_group.agg(F.sum(members * members - F.col("near"))).first()[0] or 0) // 2
+
+
+def _proposals(
+    placed: DataFrame,
+    ties: DataFrame,
+    loads: Sequence[int],
+    capacity: float,
+    stored_wishes: LoopState,
+    stored_moves: LoopState,
+) -> Iterator[DataFrame]:
+    """Sets of moves to try in turn: into roomy shards, into any with room, and exchanges.
+
+    Neighbours that move at once can miss each other, so each set is followed by ever smaller ones, down to a single
+    move, which always gains.
+    """
+    quotas, rooms = _quotas(loads, capacity), _constant([capacity - load for load in loads])
+    anywhere = _constant([sum(loads)] * len(loads))
+    for offered, admit, limits in ((quotas, _admitted, quotas), (rooms, _admitted, rooms), (anywhere, _swaps, rooms)):
+        wishes = stored_wishes.replace(_wishes(placed, ties, offered))
+        while True:
+            n_wishes, first, last = wishes.agg(F.count("*"), F.min("node"), F.max("node")).first()
+            if not n_wishes or (moves := stored_moves.replace(admit(wishes, limits))).isEmpty():
+                break
+            yield moves
+            wishes = wishes.where(F.col("node") > (first + last) // 2)
 
 
 def _quotas(loads: Sequence[int], capacity: float) -> Column:
@@ -126,7 +190,8 @@ def _wishes(placed: DataFrame, ties: DataFrame, rooms: Column) -> DataFrame:
         F.max(F.when(stays, F.col("pull") - 1)).alias("neighbours"),
     )
     wishing = choices.where(F.col("best.target") != F.col("shard"))
-    return wishing.select("node", "size", "best.target", (F.col("best.pull") - F.col("neighbours")).alias("gain"))
+    gain = F.col("best.pull") - F.col("neighbours")
+    return wishing.select("node", "size", "shard", "best.target", gain.alias("gain"))
 
 
 def _worth_weighing(rooms: Column) -> Column:
@@ -152,6 +217,28 @@ def _admitted(wishes: DataFrame, rooms: Column) -> DataFrame:
     return queued.where(F.col("before") + F.col("size") <= rooms[F.col("target")]).select("node", "target")
 
 
+def _swaps(wishes: DataFrame, rooms: Column) -> DataFrame:
+    """The wishes that are made up for by wishes in the opposite direction, taken by the magnitude of their gain.
+
+    Sizes seldom match exactly. Two shards exchange only if the surplus fits the room, give or take one node.
+    """
+    route = ["shard", "target"]
+
+    def both_ways(moves: DataFrame) -> DataFrame:
+        flows = moves.groupBy(*route).agg(F.sum("size").alias("forth"), F.max("size").alias("unit"))
+        return flows.join(flows.selectExpr("target AS shard", "shard AS target", "forth AS back"), route)
+
+    queued = _with_total_before(wishes, route, F.col("size"), rank=-F.floor(F.log2("gain")))
+    offered = lookup_join(queued, both_ways(wishes), route, "inner")
+    matched = offered.where(F.col("before") < F.col("back")).select("node", "size", *route)
+    surplus = F.greatest(F.col("forth") - F.col("back"), F.lit(0))
+    taken_in = F.sum(surplus).over(Window.partitionBy("target").orderBy(surplus, "shard"))
+    fits = (surplus == 0) | (taken_in <= rooms[F.col("target")] + F.col("unit"))
+    pair = Window.partitionBy(F.least(*route), F.greatest(*route))
+    agreed = both_ways(matched).withColumn("fits", fits).withColumn("fits", F.min("fits").over(pair)).where("fits")
+    return lookup_join(matched, agreed.select(*route), route, "left_semi").select("node", "target")
+
+
 def _levelled(nodes: DataFrame, loads: list[int], capacity: float) -> list[DataFrame]:
     """Place nodes so that the loads become even. Bulky ones go first, and the small ones make up for them."""
     tier = F.when(F.col("size") > capacity / 8, 0).when(F.col("size") > capacity / 64, 1).otherwise(2)
@@ -164,13 +251,18 @@ def _levelled(nodes: DataFrame, loads: list[int], capacity: float) -> list[DataF
 
 def _poured(nodes: DataFrame, size: int, loads: Sequence[int]) -> DataFrame:
     """Lay nodes of a total ``size`` end to end, and cut that line so that the lightest shards rise to one level."""
-    level = min((size + held) / count for count, held in enumerate(accumulate(sorted(loads)), start=1))
+    level = _level(size, loads)
     ends = _constant(list(accumulate(max(level - load, 0) for load in loads)))
     middle = F.col("before") + F.col("size") / 2
     shard = F.least(F.size(F.filter(ends, lambda end: end <= middle)), F.lit(len(loads) - 1))
     return _with_total_before(nodes, [], F.col("size")).select(*nodes.columns, shard.alias("shard"))
 
 
+def _level(size: int, loads: Sequence[int]) -> float:
+    """The load to which the lightest shards rise when they take in ``size``."""
+    return min((size + held) / count for count, held in enumerate(accumulate(sorted(loads)), start=1))
+
+
 def _with_total_before(rows: DataFrame, keys: list[str], weight: Column, rank: Column | int = 0) -> DataFrame:
     """Add ``before``: the weight of the earlier rows with equal ``keys``, by ``rank`` and then in a scrambled order."""
     lots = rows.withColumns({"lot": rank * _LOTS + F.pmod(F.xxhash64("node"), F.lit(_LOTS)), "weight": weight})

@@ -4,7 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from meterhouse.llm.queries import document_shards
+from meterhouse.llm.queries import SHARDS, document_shards
 from meterhouse.llm.sharding import shard_documents
 from meterhouse.sources.frames import small_frame
 from tests.comparison import assert_same_rows
@@ -43,6 +43,31 @@ def test_small_groups_do_not_keep_asking_for_a_shard_that_a_large_one_fills(spar
     assert shard_sizes(rows) == [100 * 20] * 10
 
 
+def test_a_large_group_gets_just_the_shards_it_needs(spark):
+    texts = ["same" if number % 3 == 0 else f"{number:04d}" for number in range(2400)]
+    rows = shard_documents(numbered(spark, texts), SHARDS).collect()
+    spread = len({row.shard for row in rows if row.doc_id % 3 == 0})
+    assert spread == 14
+    assert shard_sizes(rows) == [60 * 20] * SHARDS
+
+
+def test_a_corpus_loaded_twice_keeps_its_pairs_together(spark):
+    rows = shard_documents(numbered(spark, [f"{number % 1000:04d}" for number in range(2000)]), SHARDS).collect()
+    split_pairs = len({(row.doc_id % 1000, row.shard) for row in rows}) - 1000
+    assert split_pairs == 0
+    assert shard_sizes(rows) == [50 * 20] * SHARDS
+
+
+def test_full_shards_exchange_linked_documents(spark):
+    inside = [pair for first in range(0, 120, 4) for pair in combinations(range(first, first + 4), 2)]
+    links = small_frame(spark, inside, "source long, target long")
+    rows = shard_documents(numbered(spark, map("{:04d}".format, range(120))), shards=2, links=links).collect()
+    shard_of = {row.doc_id: row.shard for row in rows}
+    cut = sum(shard_of[left] != shard_of[right] for left, right in inside)
+    assert cut < 0.15 * len(inside)
+    assert shard_sizes(rows) == [60 * 20] * 2
+
+
 def test_links_pull_communities_together(spark):
     inside = [pair for first in range(0, 200, 5) for pair in combinations(range(first, first + 5), 2)]
     across = [(first, first + 7) for first in range(0, 190, 10)]
