@@ -1,8 +1,8 @@
 """Finding and removing credentials in text.
 
 Some strings are secrets on sight. Others, such as forty random characters, a user name or a database address, are
-harmless alone and dangerous together. Such weak candidates are reported only if an interval join finds a complementary
-part of a credential near them.
+harmless alone and dangerous together. Such weak candidates are reported only if a complementary part of a credential
+lies in the same scope.
 """
 
 import math
@@ -81,12 +81,12 @@ _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[|---)")
 _PARTS = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "detector", "end", "scope")]))
 
 
-def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 250) -> DataFrame:
+def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """For each row ``doc_id``, ``text_hash`` and the ``spans`` to report, by start and then in order of detectors.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``role``, and the roles of the parts
-    that it is ``linked_to``. Two parts are linked if they lie in one scope, do not overlap, are at most ``reach``
-    characters apart, and exactly one of them is a secret. The texts are read once, and only the parts are shuffled.
+    that it is ``linked_to``. Two parts are linked if they lie in one scope, however far apart, do not
+    overlap, and exactly one of them is a secret. The texts are read once, and only the parts are shuffled.
 
     A null or empty text has no spans. Every row is scanned by itself, also if it repeats another or its id is null.
     Other columns are ignored, and no rows give no rows.
@@ -102,7 +102,8 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
         trait: F.lit([getattr(detector, trait) for detector in detectors])[F.col("detector")]
         for trait in ("kind", "role", "weak")
     }
-    linked = _with_links(rows.select("row", F.inline("parts")).withColumns(traits), reach)
+    roles = {detector.role for detector in detectors}
+    linked = _with_links(rows.select("row", F.inline("parts")).withColumns(traits), roles)
     reported = linked.where(~F.col("weak") | (F.size("linked_to") > 0))
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind", "role", "linked_to")))
     found = reported.groupBy("row").agg(F.transform(in_order, lambda span: span.dropFields("detector")).alias("spans"))
@@ -111,7 +112,7 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
 
 
 def redact_credentials(
-    docs: DataFrame, placeholder: str = "[REDACTED]", detectors: Sequence[Detector] = DETECTORS, reach: int = 250
+    docs: DataFrame, placeholder: str = "[REDACTED]", detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
     """All rows and columns of ``docs``, with each reported stretch of ``text`` replaced by ``placeholder``.
 
@@ -119,7 +120,7 @@ def redact_credentials(
     length. Null texts stay null, and rows that share an id or lack one are told apart by their texts. Texts are
     shuffled only if the stretches are too many to broadcast.
     """
-    stretches = materialize(_stretches(scan_credentials(docs, detectors, reach)))
+    stretches = materialize(_stretches(scan_credentials(docs, detectors)))
     n_stretches = stretches.agg(F.sum(F.size("stretches"))).first()[0] or 0
     text = text_or_empty(docs["text"])
     same_row = docs["doc_id"].eqNullSafe(stretches["doc_id"]) & (F.xxhash64(text) == stretches["text_hash"])
@@ -132,21 +133,18 @@ def redact_credentials(
     )
 
 
-def _with_links(parts: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked_to``. Parts meet only in the bins of ``reach`` characters that they touch, which hold few each."""
+def _with_links(parts: DataFrame, roles: set[str]) -> DataFrame:
+    """Add ``linked_to``. A role's first end and last start in a scope tell if it has a part clear of a given one."""
+    scope = Window.partitionBy("row", "scope")
 
-    def bins(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(F.floor(start / max(reach, 1)), F.floor(end / max(reach, 1)))).alias("bin")
+    def if_linked(role: str) -> Column:
+        first_end = F.min(F.when(F.col("role") == role, F.col("end"))).over(scope)
+        last_start = F.max(F.when(F.col("role") == role, F.col("start"))).over(scope)
+        complements = (F.col("role") == SECRET) != F.lit(role == SECRET)
+        return F.when(complements & ((first_end <= F.col("start")) | (last_start >= F.col("end"))), role)
 
-    own = parts.select("*", bins(F.col("start") - reach, F.col("end") + reach)).alias("own")
-    other = parts.select("row", "scope", "start", "end", "role", bins(F.col("start"), F.col("end"))).alias("other")
-    linked = F.expr(f"""
-        own.row = other.row AND own.scope = other.scope AND own.bin = other.bin
-        AND (own.role = '{SECRET}') != (other.role = '{SECRET}')
-        AND greatest(own.start - other.end, other.start - own.end) BETWEEN 0 AND {reach}
-    """)
-    by_part = own.join(other, linked, "left").groupBy(*(f"own.{name}" for name in parts.columns))
-    return by_part.agg(F.sort_array(F.collect_set("other.role")).alias("linked_to"))
+    by_role = parts.withColumn("linked_to", F.array(*map(if_linked, sorted(roles))))
+    return by_role.withColumn("linked_to", F.array_compact("linked_to"))
 
 
 def _stretches(scanned: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def test_certain_secrets_at_the_edges_of_their_patterns(spark):
     assert list(map(listed, certain)) == list(map(certain_secrets, texts))
 
 
-def test_weak_parts_need_a_complement_nearby_and_in_their_scope(spark):
+def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         f"the checksum is {RANDOM}": [],
         "user = alice\nhost = db.example.org": [],
@@ -40,7 +40,7 @@ def test_weak_parts_need_a_complement_nearby_and_in_their_scope(spark):
         f"{ACCESS_KEY}\n\n{RANDOM}": [("access", [])],
         "[one]\nuser = alice\n[two]\npwd = hunter22": [],
         f"{RANDOM}{' ' * 250}{ACCESS_KEY}": [("random", ["identifier"]), ("access", ["secret"])],
-        f"{RANDOM}{' ' * 251}{ACCESS_KEY}": [("access", [])],
+        f"{RANDOM}{' ' * 251}{ACCESS_KEY}": [("random", ["identifier"]), ("access", ["secret"])],
         f"client_id = {RANDOM[:32]}": [],
         "DB_HOST=db.example.org:5432 DB_PASS=hunter22": [("host", ["secret"]), ("short_key", ["endpoint"])],
         "postgres://alice:hunter22@db.example.org/x": [
@@ -53,6 +53,14 @@ def test_weak_parts_need_a_complement_nearby_and_in_their_scope(spark):
     assert [[(span.kind, span.linked_to) for span in row.spans] for row in found] == list(cases.values())
 
 
+def test_a_weak_secret_far_from_its_identifier_is_redacted_within_its_section_only(spark):
+    # A configuration file made up for the test.
+    comments = "# rotate this every month\n" * 200
+    text = f"[one]\n{ACCESS_KEY}\n{comments}aws_secret_access_key = {RANDOM}\n[two]\nchecksum {RANDOM}"
+    redacted = redact_credentials(numbered(spark, [text]), placeholder="?").first().text
+    assert redacted == f"[one]\n?\n{comments}aws_secret_access_key = ?\n[two]\nchecksum {RANDOM}"
+
+
 def test_a_text_full_of_credentials_is_linked_and_redacted_whole(spark):
     redacted = redact_credentials(numbered(spark, ["é user=alice pwd=hunter22 " * 5000]), placeholder="?")
     assert redacted.first().text == "é user=? pwd=? " * 5000
