@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -16,17 +17,20 @@ _STAND_INS = str.maketrans("03457@$!аеіорсху", "oeastasiaeiopcxy", INVIS
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _DISGUISE = re.compile(f"[1{''.join(map(chr, _STAND_INS))}]|{_STRETCHED.pattern}")
 
+# Signs that hide a letter, whichever it is.
+_MASKS = "*@$!"
+
 # A state is the set of trie nodes that the input so far could mean. Each comes with the fewest edits that it takes
 # and, halfway through a swap, with the character that has to come next.
 _State = frozenset[tuple[int, int, str]]
 
-_START: _State = frozenset([(0, 0, "")])
+_ENDING = "ending"
 _REMEMBERED_STEPS = 50_000
 _CODE_POINTS = 0x110000
 
 
 def edits_allowed(term: str) -> int:
-    """Stems and short terms lie close to too many other words to allow any edit, and only long terms allow two."""
+    """Edits of any kind. Stems and short terms lie close to too many other words, and allow only a mask or a swap."""
     return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
 
 
@@ -38,6 +42,14 @@ def plain_readings(word: str) -> set[str]:
     return {_STRETCHED.sub(run, spelling) for spelling in in_letters for run in (r"\1", r"\1\1")}
 
 
+def disguised_edits(word: str, term: str, edits: int) -> int:
+    """How many of the ``edits`` between a word and its term are a disguise, which no ordinary word has by chance."""
+    if not edits:
+        return 0
+    readings = (found[0] for found in map(_lexicon_of(term).nearest, plain_readings(word)) if found)
+    return min(edits, max(edits - min(readings, default=edits), sum(map(word.count, _MASKS))))
+
+
 def signs_of_disguise(codes: np.ndarray) -> np.ndarray:
     """Which code points of a text would give a word ``plain_readings``."""
     return np.isin(codes, [ord("1"), *_STAND_INS]) | ((codes == np.roll(codes, 1)) & (codes == np.roll(codes, 2)))
@@ -47,20 +59,24 @@ class FuzzyLexicon:
     """The intersection of a trie with the Levenshtein automata of its terms, made deterministic as it is used.
 
     Terms with a common prefix share their states, and a word is given up at the first character after which no term is
-    in reach. An edit inserts, deletes or replaces one character, or swaps two neighbours (Schulz and Mihov, 2002). The
-    first character must be right: misspellings hardly ever touch it, and unrelated words such as "crash" and "trash"
-    often differ in nothing else.
+    in reach. An edit inserts, deletes or replaces one character, or swaps two neighbours (Schulz and Mihov, 2002). Any
+    character may be edited, also the first. Terms that allow no free edit are entered with their masked and swapped
+    spellings as well.
     """
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
         self._budget = [0]
         self._term_at: dict[int, str] = {}
+        self._slips_at: dict[int, list[str]] = {}
         self._endings: set[int] = set()
         self._longest_spelling = 1
         self._steps: dict[tuple[_State, str], _State] = {}
         for term in terms:
-            self._add(term)
+            self._term_at[self._add(term, edits_allowed(term), term.endswith(ANY_ENDING))] = term
+            for spelling in () if edits_allowed(term) else _slips(term):
+                self._slips_at.setdefault(self._add(spelling, 0, term.endswith(ANY_ENDING)), []).append(term)
+        self._start = self._with_omissions([(0, 0)])
 
     def match(self, word: str) -> tuple[int, str] | None:
         """Like ``nearest``, but a disguised word is also read plainly. That is one edit, which every term allows."""
@@ -72,7 +88,7 @@ class FuzzyLexicon:
 
     def nearest(self, word: str) -> tuple[int, str] | None:
         """The number of edits and the term that is closest to a word, or None. Whole terms go before stems."""
-        state = _START
+        state = self._start
         for char in word:
             if not (state := self._following(state, char)):
                 return None
@@ -84,7 +100,7 @@ class FuzzyLexicon:
         All words take each step together, and those that began alike take it once.
         """
         accepted, alive = np.zeros(len(starts), bool), np.arange(len(starts))
-        states, state_of = [_START], np.zeros_like(alive)
+        states, state_of = [self._start], np.zeros_like(alive)
         for offset in range(self._longest_spelling):
             steps, state_of = np.unique(state_of * _CODE_POINTS + codes[starts[alive] + offset], return_inverse=True)
             states = [self._following(states[key // _CODE_POINTS], chr(key % _CODE_POINTS)) for key in steps.tolist()]
@@ -105,21 +121,25 @@ class FuzzyLexicon:
 
     def _closest(self, state: _State) -> tuple[int, str] | None:
         ends = ((edits, self._term_at[node]) for node, edits, due in state if node in self._term_at and not due)
-        return min((end for end in ends if end[0] <= edits_allowed(end[1])), key=_closeness, default=None)
+        allowed = [end for end in ends if end[0] <= edits_allowed(end[1])]
+        slips = [(1, term) for node, edits, _ in state if not edits for term in self._slips_at.get(node, ())]
+        return min(allowed + slips, key=_closeness, default=None)
 
-    def _add(self, term: str) -> None:
+    def _add(self, spelling: str, budget: int, is_stem: bool) -> int:
+        """Enter a spelling and return its node. A stem's ending gets a label of its own, to tell it from a mask."""
         node = 0
-        for char in term:
-            if char not in self._children[node]:
-                self._children[node][char] = len(self._children)
+        self._budget[node] = max(self._budget[node], budget)
+        for label in [*spelling[:-1], _ENDING] if is_stem else spelling:
+            if label not in self._children[node]:
+                self._children[node][label] = len(self._children)
                 self._children.append({})
                 self._budget.append(0)
-            node = self._children[node][char]
-            self._budget[node] = max(self._budget[node], edits_allowed(term))
-        self._term_at[node] = term
-        self._longest_spelling = max(self._longest_spelling, len(term) + edits_allowed(term))
-        if term.endswith(ANY_ENDING):
+            node = self._children[node][label]
+            self._budget[node] = max(self._budget[node], budget)
+        self._longest_spelling = max(self._longest_spelling, len(spelling) + budget)
+        if is_stem:
             self._endings.add(node)
+        return node
 
     def _step(self, state: _State, char: str) -> _State:
         reached, swapping = [(node, edits) for node, edits, due in state if due == char], []
@@ -129,8 +149,6 @@ class FuzzyLexicon:
                 reached.append((child, edits + (label != char)))
                 if (below := self._children[child].get(char)) and edits < self._budget[below]:
                     swapping.append((below, edits + 1, label))
-        if state == _START:
-            return self._with_omissions([(node, edits) for node, edits in reached if edits == 0])
         return self._with_omissions(reached).union(swapping)
 
     def _with_omissions(self, pending: list[tuple[int, int]]) -> _State:
@@ -144,6 +162,19 @@ class FuzzyLexicon:
         return frozenset((node, edits, "") for node, edits in fewest.items())
 
 
+@lru_cache(maxsize=256)
+def _lexicon_of(term: str) -> FuzzyLexicon:
+    return FuzzyLexicon([term])
+
+
+def _slips(term: str) -> list[str]:
+    """The spellings of a term or stem with one letter masked, or with two neighbours swapped."""
+    letters = len(term.removesuffix(ANY_ENDING))
+    masked = {term[:at] + mask + term[at + 1 :] for at in range(letters) for mask in _MASKS}
+    swapped = {term[:at] + term[at + 1] + term[at] + term[at + 2 :] for at in range(letters - 1)}
+    return sorted((masked | swapped) - {term})
+
+
 def _closeness(found: tuple[int, str]) -> tuple[int, bool, str]:
     edits, term = found
     return edits, term.endswith(ANY_ENDING), term

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from meterhouse.llm.batches import bounded_runs
-from meterhouse.llm.fuzzy_lexicon import INVISIBLE, FuzzyLexicon, signs_of_disguise
+from meterhouse.llm.fuzzy_lexicon import INVISIBLE, FuzzyLexicon, disguised_edits, signs_of_disguise
 
 # Words of English, German, French and Spanish that report or discuss speech, and words that address someone.
 REPORTING_WORDS = frozenset(
@@ -44,10 +44,15 @@ _HITS = pa.list_(
 
 
 class Term(NamedTuple):
-    """How surely a term marks toxicity, from 0 to 1, when spelled right and for each edit when misspelled."""
+    """How surely a term marks toxicity, from 0 to 1, when spelled right, for each typo and for each disguise.
+
+    A typo in the first letter also costs the factor ``first_letter``, as unrelated words often differ in nothing else.
+    """
 
     weight: float = 1.0
     per_edit: float = 0.8
+    per_disguise: float = 0.8
+    first_letter: float = 1.0
 
 
 class _Match(NamedTuple):
@@ -55,6 +60,7 @@ class _Match(NamedTuple):
     end: int
     edits: int
     term: str
+    weight: float
 
 
 @dataclass(frozen=True)
@@ -132,18 +138,19 @@ class HitFinder:
             for match in matches.get(token[0], ()):
                 line_start = text.rfind("\n", end, token.start()) + 1 or line_start
                 start, end = token.start() + match.start, token.start() + match.end
-                weight, per_edit = self._lexicon.terms[match.term]
                 abuse = abuse_score(*_context(text, start, end), text.startswith(_BLOCK_QUOTE, line_start))
-                found.append((start, end, match.term, match.edits, weight * per_edit**match.edits, abuse))
+                found.append((start, end, match.term, match.edits, match.weight, abuse))
         return found
 
     def _matches_in(self, token: str) -> list[_Match]:
-        """Signs between letters are taken for punctuation first, and for a mask only if that finds nothing."""
+        """Signs between letters are taken for punctuation if that finds a closer match, and else for a mask."""
         found = []
         for masked in _MASKED_WORD.finditer(token):
             parts = [word.span() for word in _WORD.finditer(token, *masked.span())]
             in_parts = [] if parts == [masked.span()] else self._matches_at(token, parts)
-            found += in_parts or self._matches_at(token, [masked.span()])
+            fewest = min((match.edits for match in in_parts), default=len(token))
+            whole = self._matches_at(token, [masked.span()]) if fewest else []
+            found += [match for match in whole if match.edits <= fewest] or in_parts
         return found
 
     def _matches_at(self, token: str, spans: list[tuple[int, int]]) -> list[_Match]:
@@ -151,9 +158,16 @@ class HitFinder:
         for start, end in spans:
             word = token[start:end].lower()
             if word not in self._lexicon.innocent and (match := self._automaton.match(word)):
-                found.append(_Match(start, end, *match))
+                found.append(_Match(start, end, *match, self._weight(word, *match)))
         return found
 
+    def _weight(self, word: str, edits: int, term: str) -> float:
+        weight, per_edit, per_disguise, first_letter = self._lexicon.terms[term]
+        disguised = disguised_edits(word, term, edits)
+        if edits > disguised and word[0] != term[0]:
+            weight *= first_letter
+        return weight * per_edit ** (edits - disguised) * per_disguise**disguised
+
 
 def _context(text: str, start: int, end: int) -> tuple[str, str]:
     """The context window before and after a stretch of text."""

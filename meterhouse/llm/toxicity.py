@@ -115,6 +115,7 @@ def _learn_lexicon(counts: DataFrame, min_support: float, min_weight: float) ->
     """The terms, and the words of clean documents that resemble them.
 
     The more such words a term has, the likelier it is that an unknown word near it is one more, and no misspelling.
+    That does not hold for a disguised spelling, which keeps its weight.
     """
     weight = F.col("support") / (F.col("support") + F.col("clean") + 2)
     chosen = counts.union(_stem_counts(counts)).where((F.col("support") >= min_support) & (weight >= min_weight))
@@ -127,13 +128,17 @@ def _learn_lexicon(counts: DataFrame, min_support: float, min_weight: float) ->
 
     compared = counts.where("clean > 0").select("word", F.arrow_udf(nearest_terms, "string")("word").alias("term"))
     lookalikes = dict(compared.where("word != term").groupBy("term").agg(F.collect_list("word")).collect())
-    terms = {
-        term: Term(weights[term], Term().per_edit / (1 + len(lookalikes.get(term, ()))) ** 2)
-        for term in sorted(weights)
-    }
+    terms = {term: _discounted(term, weights[term], lookalikes.get(term, [])) for term in sorted(weights)}
     return Lexicon(terms, frozenset(word for words in lookalikes.values() for word in words))
 
 
+def _discounted(term: str, weight: float, lookalikes: list[str]) -> Term:
+    """Lookalikes that begin with another letter cast doubt only on the typos that do so too."""
+    beginning_alike = 1 + sum(word[0] == term[0] for word in lookalikes)
+    first_letter = (beginning_alike / (1 + len(lookalikes))) ** 2
+    return Term(weight, Term().per_edit / beginning_alike**2, first_letter=first_letter)
+
+
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """The most probable coefficients under a normal prior around the defaults, by Newton steps of limited length."""
     prior = np.array(DEFAULT_COEFFICIENTS)

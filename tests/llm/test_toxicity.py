@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm.fuzzy_lexicon import FuzzyLexicon, edits_allowed
 from meterhouse.llm.queries import TOXIC_FROM, toxicity_scores
 from meterhouse.llm.toxic_terms import HitFinder, Lexicon, Term
-from meterhouse.llm.toxicity import fit_toxicity, score_toxicity
+from meterhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from meterhouse.sources.datasets import read_input
 from meterhouse.sources.frames import small_frame
 from tests.comparison import assert_same_rows
@@ -42,8 +42,9 @@ def test_the_automaton_agrees_with_the_edit_distance():
     terms = {"".join(random.choices("abc", k=random.randint(1, 11))) for _ in range(40)}
     lexicon = FuzzyLexicon(terms)
     for word in ("".join(random.choices("abcé", [4, 4, 4, 1], k=random.randint(0, 12))) for _ in range(1500)):
-        distances = ((edit_distance(word[1:], term[1:]), term) for term in terms if term[0] == word[:1])
+        distances = [(edit_distance(word, term), term) for term in terms]
         allowed = [(edits, term) for edits, term in distances if edits <= edits_allowed(term)]
+        allowed += [(edits, term) for edits, term in distances if edits == 1 and sorted(word) == sorted(term)]
         assert lexicon.nearest(word) == min(allowed, default=None)
 
 
@@ -101,6 +102,36 @@ def test_disguises_and_endings_are_seen_through(text, found):
     assert [(text[start:end], term) for start, end, term, *_ in hits] == found
 
 
+@pytest.mark.parametrize(
+    ("term", "spellings"),
+    [
+        ("idiot", ["ydiot", "diot", "diiot", "xidiot"]),
+        ("shit", ["sh*t", "sh@t"]),
+        ("jerk", ["jrek", "ejrk"]),
+        ("moron*", ["m*rons", "moro*ic", "mroonic"]),
+        ("worthless", ["w*rthless", "vorthles"]),
+    ],
+)
+def test_first_letters_short_terms_and_stems_may_be_misspelled(term, spellings):
+    # Misspellings made up for the test.
+    text = " ".join([*spellings, "shot", "perk", "morose"])
+    hits = hits_in(text, "idiot", "shit", "jerk", "moron*", "worthless")
+    assert [(text[start:end], found) for start, end, found, *_ in hits] == [(word, term) for word in spellings]
+
+
+def test_a_known_word_that_differs_in_its_first_letter_is_spared():
+    finder = HitFinder(Lexicon({"trash": Term()}, innocent=frozenset({"crash"})))
+    assert list(map(len, finder.hits(pa.array(["crash", "yrash"])))) == [0, 1]
+
+
+def test_a_lookalike_discounts_typos_but_not_disguises(spark, model):
+    # Misspellings made up for the test.
+    docs = numbered(spark, ["1diot", "id*ot", "idiooot", "idios"])
+    scored = sorted(score_toxicity(docs, ToxicityModel(model.lexicon)).collect())
+    weight = model.lexicon.terms["idiot"].weight
+    assert [row.hits[0].weight / weight for row in scored] == pytest.approx([0.8, 0.8, 0.8, 0.2])
+
+
 def test_a_phrase_is_refused_as_a_term_because_it_could_never_match():
     with pytest.raises(ValueError, match="one word"):
         Lexicon({"shut up": Term()})
