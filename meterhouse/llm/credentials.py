@@ -31,6 +31,7 @@ class Detector:
 
     Matches are leftmost and do not overlap. Those whose value is shorter than ``min_length``, or has fewer bits of
     entropy per character than ``min_entropy``, are dropped. A ``weak`` part needs a complementary one to be reported.
+    The span of a part ``with_key`` starts where its match does, so that it also covers the name of the value.
     """
 
     kind: str
@@ -39,6 +40,7 @@ class Detector:
     min_length: int = 1
     min_entropy: float = 0.0
     weak: bool = False
+    with_key: bool = False
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -46,7 +48,13 @@ _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _SCHEME = r"(?:[a-z:+]{1,40}://)?"
 
 DETECTORS = (
-    Detector("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}(?P<value>[\w+/.=-]+)", 6),
+    Detector(
+        "assign",
+        SECRET,
+        rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}(?P<value>[\w+/.=-]+)",
+        6,
+        with_key=True,
+    ),
     Detector("access", IDENTIFIER, r"(?P<value>AKIA[A-Z0-9]+)", 20),
     Detector("hex", SECRET, r"(?P<value>[0-9a-f]{24,})"),
     Detector("url_password", SECRET, r"://[^\s/:@]+:(?P<value>[^\s/@]+)@", 3, weak=True),
@@ -78,15 +86,16 @@ DETECTORS = (
 
 # A scope is a paragraph, a section of a configuration file, or one of several YAML documents.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[|---)")
-_PARTS = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "detector", "end", "scope")]))
+_PARTS = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "detector", "end", "value_start", "scope")]))
 
 
 def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """For each row ``doc_id``, ``text_hash`` and the ``spans`` to report, by start and then in order of detectors.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``role``, and the roles of the parts
-    that it is ``linked_to``. Two parts are linked if they lie in one scope, however far apart, do not
-    overlap, and exactly one of them is a secret. The texts are read once, and only the parts are shuffled.
+    that it is ``linked_to``. The span of an assignment starts at its key, and ``value_start`` tells where the value
+    does. Two parts are linked if they lie in one scope, however far apart, their values do not overlap, and exactly
+    one of them is a secret. The texts are read once, and only the parts are shuffled.
 
     A null or empty text has no spans. Every row is scanned by itself, also if it repeats another or its id is null.
     Other columns are ignored, and no rows give no rows.
@@ -105,7 +114,8 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS)
     roles = {detector.role for detector in detectors}
     linked = _with_links(rows.select("row", F.inline("parts")).withColumns(traits), roles)
     reported = linked.where(~F.col("weak") | (F.size("linked_to") > 0))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind", "role", "linked_to")))
+    fields = F.struct("start", "detector", "end", "kind", "role", "linked_to", "value_start")
+    in_order = F.sort_array(F.collect_list(fields))
     found = reported.groupBy("row").agg(F.transform(in_order, lambda span: span.dropFields("detector")).alias("spans"))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     return rows.join(found, "row", "left").select("doc_id", "text_hash", spans.alias("spans"))
@@ -116,9 +126,9 @@ def redact_credentials(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with each reported stretch of ``text`` replaced by ``placeholder``.
 
-    Spans that overlap or touch are one stretch. In a changed row ``n_chars``, if there is such a column, is the new
-    length. Null texts stay null, and rows that share an id or lack one are told apart by their texts. Texts are
-    shuffled only if the stretches are too many to broadcast.
+    Values that overlap or touch are one stretch, and their keys stay. In a changed row ``n_chars``, if there is such a
+    column, is the new length. Null texts stay null, and rows that share an id or lack one are told apart by their
+    texts. Texts are shuffled only if the stretches are too many to broadcast.
     """
     stretches = materialize(_stretches(scan_credentials(docs, detectors)))
     n_stretches = stretches.agg(F.sum(F.size("stretches"))).first()[0] or 0
@@ -139,18 +149,18 @@ def _with_links(parts: DataFrame, roles: set[str]) -> DataFrame:
 
     def if_linked(role: str) -> Column:
         first_end = F.min(F.when(F.col("role") == role, F.col("end"))).over(scope)
-        last_start = F.max(F.when(F.col("role") == role, F.col("start"))).over(scope)
+        last_start = F.max(F.when(F.col("role") == role, F.col("value_start"))).over(scope)
         complements = (F.col("role") == SECRET) != F.lit(role == SECRET)
-        return F.when(complements & ((first_end <= F.col("start")) | (last_start >= F.col("end"))), role)
+        return F.when(complements & ((first_end <= F.col("value_start")) | (last_start >= F.col("end"))), role)
 
     by_role = parts.withColumn("linked_to", F.array(*map(if_linked, sorted(roles))))
     return by_role.withColumn("linked_to", F.array_compact("linked_to"))
 
 
 def _stretches(scanned: DataFrame) -> DataFrame:
-    """For each distinct text of a ``doc_id`` that has spans, those spans merged into ordered, separate stretches."""
+    """For each distinct text of a ``doc_id`` that has spans, their values merged into ordered, separate stretches."""
     keys = ["doc_id", "text_hash"]
-    spans = scanned.select(*keys, F.inline("spans")).select(*keys, "start", "end").distinct()
+    spans = scanned.select(*keys, F.inline("spans")).selectExpr(*keys, "value_start AS start", "end").distinct()
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
@@ -186,13 +196,14 @@ def _parts(text: Column, detectors: Sequence[Detector]) -> Column:
     return F.arrow_udf(of_batch, from_arrow_type(_PARTS))(text)
 
 
-def _find(text: str, detectors: Sequence[Detector]) -> Iterator[tuple[int, int, int, int]]:
+def _find(text: str, detectors: Sequence[Detector]) -> Iterator[tuple[int, int, int, int, int]]:
     scope_starts = [found.end() for found in _SCOPE_BREAK.finditer(text)]
     for number, detector in enumerate(detectors):
         for found in re.finditer(detector.pattern, text, re.ASCII):
             start, end = found.span("value")
             if end - start >= detector.min_length and _entropy(found["value"]) >= detector.min_entropy:
-                yield start, number, end, bisect_right(scope_starts, start)
+                span_start = found.start() if detector.with_key else start
+                yield span_start, number, end, start, bisect_right(scope_starts, start)
 
 
 def _entropy(value: str) -> float:

@@ -74,7 +74,7 @@ def smallest_reachable(ids: Sequence[int], fingerprints: Sequence[int], max_dist
 
 def certain_secrets(text: str | None) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, shortest) in enumerate(CERTAIN_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

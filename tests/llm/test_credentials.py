@@ -31,6 +31,15 @@ def test_certain_secrets_at_the_edges_of_their_patterns(spark):
     assert list(map(listed, certain)) == list(map(certain_secrets, texts))
 
 
+def test_an_assignment_is_reported_from_its_key_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = numbered(spark, [f'\U0001f600 Token = "{HEX}" passwd=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    expected = [(0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert_same_rows(credential_spans(spark, str(tmp_path)), expected)
+    assert redact_credentials(docs, placeholder="?").first().text == '\U0001f600 Token = "?" passwd=short'
+
+
 def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         f"the checksum is {RANDOM}": [],
