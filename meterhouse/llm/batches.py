@@ -47,6 +47,16 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` in Zstandard, which leaves less to shuffle than Spark's own codec does."""
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def decompressed(packed: bytes) -> bytes:
+    """The bytes that ``compressed`` was given."""
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+
+
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """A batch of the given rows, of which there may be none."""
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

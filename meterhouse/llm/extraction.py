@@ -4,9 +4,11 @@ The token streams of a host's pages are joined, and a suffix array over them sho
 share. Those are the site's template, whatever its markup looks like, and are removed. Reader comments and rare adverts
 are as unique as the article, so the runs that are left are finally checked against their markup.
 
-A host that is too large for one task is dealt into parts, and the counts of every run are summed over all of them.
+A host that is too large for one task is dealt into parts. Each part names the runs whose count can decide anything, and
+sketches all that it has. The named runs are then counted in every part that may have them, and the counts are summed.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -19,27 +21,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from meterhouse.llm.batches import batch_of, bounded_batches
+from meterhouse.llm.batches import batch_of, bounded_batches, compressed, decompressed
 from meterhouse.llm.documents import broadcast_if_small, for_python, text_or_empty
-from meterhouse.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, visible_blocks
+from meterhouse.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, Block, visible_blocks
 from meterhouse.llm.run_counts import counted_sharing, distinct_owners, hashed_runs, summed_counts
+from meterhouse.llm.run_sketches import possible_repeats, sketch_of
 from meterhouse.llm.suffix_array import pages_sharing
 from meterhouse.llm.urls import url_host
 from meterhouse.sources.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
-_PAGE = [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]
-_PARSED = pa.schema([*_PAGE, ("zones", pa.binary()), ("host", pa.int64()), ("content", pa.int64())])
+_PAGE = [("page_id", pa.int64()), ("url", pa.string())]
+_CONTENT = [("host", pa.int64()), ("content", pa.int64())]
+_PARSED = pa.schema([*_PAGE, ("packed_text", pa.binary()), ("zones", pa.binary()), *_CONTENT])
+_SIZES = pa.schema([*_CONTENT, ("chars", pa.int64())])
+# Runs that a part is to count.
+_QUESTIONS = pa.schema([("host", pa.int64()), ("part", pa.int64()), ("runs", pa.list_(pa.int64()))])
+# Of the runs of a part that fall into one bucket, those that it needs counted, and a sketch of all.
+_SKETCHES = pa.schema([*_QUESTIONS, ("bucket", pa.int64()), ("sketch", pa.binary())])
 # The runs of a part that fall into one bucket, and the distinct pages that have each. Copies that are spread over
 # several parts are tallied apart, with their content in ``copy_of``, so that they count once in the sum.
 _TALLIES = pa.schema(
     [(name, pa.int64()) for name in ("host", "part", "bucket", "copy_of")]
     + [(name, pa.list_(pa.int64())) for name in ("runs", "counts")]
 )
-_EXTRACTED = pa.schema([*_PAGE, ("n_chars", pa.int64()), ("n_template_words", pa.int64())])
+_EXTRACTED = pa.schema([*_PAGE, ("text", pa.string()), ("n_chars", pa.int64()), ("n_template_words", pa.int64())])
 _BATCH_BYTES = 4 * 2**20
-_BLOCK_END = " \n"
+_BLOCK_END = b"\n"
+_PARTS_PER_BUCKET = 8
 # Marked content counts as the article if it holds this share of the text that is left.
 _MIN_MARKED_SHARE = 0.25
 
@@ -78,22 +88,30 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an empty
     line. ``n_template_words`` counts the words that were removed for being repeated. Repeats are counted over the
-    whole host. The visible text is shuffled once, and so is a hash of each run of the hosts that have several parts.
+    whole host. The visible text is shuffled once, compressed. Hosts that have several parts also shuffle sketches of
+    their runs, and the hashes of those that may be template.
 
     Null or empty HTML gives an empty text. Pages without a host are compared with no others. Pages with equal content
     count as one, so copies and repeated rows each keep their text; ids may be null. Other columns are ignored, and no
     rows give no rows.
     """
 
-    def tally(part: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_tallies(part, settings.min_run), _TALLIES)
+    def sketch(part: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(list(_sketches(part, settings)), _SKETCHES)])
+
+    def tally(part: pa.Table, questions: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(list(_tallies(part, questions, settings.min_run)), _TALLIES)])
 
     def extract(part: pa.Table, totals: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_extract_part(part, totals, settings)])
 
-    parsed = for_python(_with_hosts(pages)).mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
-    parts = _with_parts(parsed, settings).groupBy("host", "part")
-    tallies = parts.applyInArrow(tally, from_arrow_schema(_TALLIES))
+    hosted = for_python(_with_hosts(pages))
+    parsed = hosted.mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
+    page_sizes = hosted.mapInArrow(_measure_pages, from_arrow_schema(_SIZES))
+    parts = _with_parts(parsed, page_sizes, settings).groupBy("host", "part")
+    sketches = parts.applyInArrow(sketch, from_arrow_schema(_SKETCHES))
+    questions = sketches.groupBy("host", "bucket").applyInArrow(_questions, from_arrow_schema(_QUESTIONS))
+    tallies = parts.cogroup(questions.groupBy("host", "part")).applyInArrow(tally, from_arrow_schema(_TALLIES))
     repeats = tallies.groupBy("host", "bucket").applyInArrow(_host_wide_repeats, from_arrow_schema(_TALLIES))
     return parts.cogroup(repeats.groupBy("host", "part")).applyInArrow(extract, from_arrow_schema(_EXTRACTED))
 
@@ -111,16 +129,25 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        rows = []
-        for page_id, url, html, host in zip(*batch.to_pydict().values(), strict=True):
-            blocks = visible_blocks(html)
-            content = _joined([block for block in blocks if block.zone != FURNITURE]).encode()
-            zones = bytes(block.zone for block in blocks)
-            rows.append((page_id, url, _joined(blocks), zones, host, xxh3_64_intdigest(content) - 2**63))
+        rows = [(page_id, url, compressed(text.encode()), *rest) for page_id, url, text, *rest in _visible(batch)]
         yield batch_of(rows, _PARSED)
 
 
-def _with_parts(parsed: DataFrame, settings: TemplateSettings) -> DataFrame:
+def _measure_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, _BATCH_BYTES):
+        rows = [(host, content, len(text) + len(url or "")) for _, url, text, _, host, content in _visible(batch)]
+        yield batch_of(rows, _SIZES)
+
+
+def _visible(pages: pa.RecordBatch) -> Iterator[tuple]:
+    for page_id, url, html, host in zip(*pages.to_pydict().values(), strict=True):
+        blocks = visible_blocks(html)
+        content = _joined([block for block in blocks if block.zone != FURNITURE]).encode()
+        zones = bytes(block.zone for block in blocks)
+        yield page_id, url, _joined(blocks), zones, host, xxh3_64_intdigest(content) - 2**63
+
+
+def _with_parts(parsed: DataFrame, page_sizes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add each page's ``part`` and, if its host is split, the host's ``parts`` and distinct pages, ``compared``.
 
     Copies share a part, unless they fill more than one; then ``copy_of`` is their content. The sizes come from a pass
@@ -134,34 +161,68 @@ def _with_parts(parsed: DataFrame, settings: TemplateSettings) -> DataFrame:
         stored = materialize(rows)
         return broadcast_if_small(stored, stored.count())
 
-    length = F.length("text") + F.zeroifnull(F.length("url"))
-    sizes = materialize(parsed.groupBy("host", "content").agg(F.count("*").alias("n"), F.sum(length).alias("chars")))
+    contents = page_sizes.groupBy("host", "content")
+    sizes = materialize(contents.agg(F.count("*").alias("n"), F.sum("chars").alias("chars")))
     copies = sizes.select("host", "content", needed(F.col("n"), F.col("chars")).alias("spread"))
     hosts = sizes.groupBy("host").agg(needed(F.sum("n"), F.sum("chars")).alias("parts"), F.count("*").alias("compared"))
     sized = parsed.join(lookup(hosts.where("parts > 1")), "host", "left")
     sized = sized.join(lookup(copies.where("spread > 1")), ["host", "content"], "left")
     parts, spread = (F.coalesce(name, F.lit(1)) for name in ("parts", "spread"))
-    part = (F.pmod("content", parts) + F.pmod(F.xxhash64("url", "page_id", "text"), spread)) % parts
+    part = (F.pmod("content", parts) + F.pmod(F.xxhash64("url", "page_id", "packed_text"), spread)) % parts
     return sized.withColumns({"part": part, "copy_of": F.when(spread > 1, F.col("content"))}).drop("spread")
 
 
-def _tallies(part: pa.Table, min_run: int) -> Iterator[pa.RecordBatch]:
-    """All runs of a part of a split host, in as many buckets as the host has parts."""
+def _sketches(part: pa.Table, settings: TemplateSettings) -> Iterator[tuple]:
+    """The sketches of a part of a split host, with the runs that have to be counted over the whole host.
+
+    Around a page's own text one more page decides, so all runs there are named. Inside it only a run with a share of
+    the host's pages matters. Such a run has at least that share in some part, which names it, or is in spread copies.
+    """
     host, number, parts = (part[name][0].as_py() for name in ("host", "part", "parts"))
     if parts is None:
         return
+    tokens, originals = _tokens(_texts(part)), _originals(part)
+    starts, hashes = hashed_runs(tokens, settings.min_run)
+    page_of, is_spread = tokens.value_parent_indices().to_numpy()[starts], part["copy_of"].is_valid().to_numpy()
+    runs, counts = distinct_owners(hashes, originals[page_of])
+    least_share = min(settings.frequent.share, settings.site_wide.share)
+    named = counts >= np.floor(least_share * len(set(originals[~is_spread])))
+    outside = np.append(0, np.cumsum(~_own_tokens(part, tokens)))
+    reaches_outside = outside[starts + settings.min_run] > outside[starts]
+    named[np.searchsorted(runs, hashes[reaches_outside | is_spread[page_of]])] = True
+    for bucket, at in _buckets(runs, parts):
+        yield host, number, runs[at[named[at]]], bucket, sketch_of(runs[at], counts[at])
+
+
+def _questions(sketches: pa.Table) -> pa.Table:
+    """For each part, the runs of one bucket that any part has named and that this one may share with another page."""
+    asked = possible_repeats(sketches["runs"].combine_chunks().flatten().to_numpy(), sketches["sketch"].to_pylist())
+    rows = zip(sketches["host"].to_pylist(), sketches["part"].to_pylist(), asked, strict=True)
+    return pa.Table.from_batches([batch_of([row for row in rows if len(row[-1])], _QUESTIONS)])
+
+
+def _tallies(part: pa.Table, questions: pa.Table, min_run: int) -> Iterator[tuple]:
+    """The counts of those runs of a part that it is asked about."""
+    if not len(questions):
+        return
+    host, number, parts = (part[name][0].as_py() for name in ("host", "part", "parts"))
+    asked = questions["runs"].combine_chunks().flatten()
     for copy_of in part["copy_of"].unique().to_pylist():
         pages = part.filter(pc.is_null(part["copy_of"]) if copy_of is None else pc.equal(part["copy_of"], copy_of))
-        tokens = _tokens(pages)
+        tokens = _tokens(_texts(pages))
         starts, hashes = hashed_runs(tokens, min_run)
-        runs, counts = distinct_owners(hashes, _originals(pages)[tokens.value_parent_indices().to_numpy()[starts]])
-        order = np.argsort(runs % parts)
-        buckets, firsts = np.unique(runs[order] % parts, return_index=True)
-        offsets = pa.array(np.append(firsts, len(runs)), pa.int32())
-        keys = {"host": host, "part": number, "copy_of": copy_of}
-        columns = {name: pa.repeat(pa.scalar(key, pa.int64()), len(buckets)) for name, key in keys.items()}
-        runs, counts = (pa.ListArray.from_arrays(offsets, values[order]) for values in (runs, counts))
-        yield pa.RecordBatch.from_pydict({**columns, "bucket": buckets, "runs": runs, "counts": counts}, _TALLIES)
+        is_asked = pc.is_in(hashes, value_set=asked).to_numpy(zero_copy_only=False)
+        page_of = tokens.value_parent_indices().to_numpy()[starts[is_asked]]
+        runs, counts = distinct_owners(hashes[is_asked], _originals(pages)[page_of])
+        for bucket, at in _buckets(runs, parts):
+            yield host, number, bucket, copy_of, runs[at], counts[at]
+
+
+def _buckets(runs: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that any of ``runs`` fall into, with their places in ascending order."""
+    buckets = runs % math.ceil(parts / _PARTS_PER_BUCKET)
+    places = np.split(np.argsort(buckets, kind="stable"), np.cumsum(np.bincount(buckets)))
+    return ((bucket, at) for bucket, at in enumerate(places) if len(at))
 
 
 def _host_wide_repeats(tallies: pa.Table) -> pa.Table:
@@ -177,18 +238,23 @@ def _host_wide_repeats(tallies: pa.Table) -> pa.Table:
 
 
 def _extract_part(part: pa.Table, totals: pa.Table, settings: TemplateSettings) -> pa.RecordBatch:
-    sharings, compared = _sharing_in(part, totals, settings.min_run)
-    columns = part.select(["page_id", "url", "text", "zones"]).to_pydict().values()
+    texts = _texts(part)
+    sharings, compared = _sharing_in(part, _tokens(texts), totals, settings.min_run)
+    columns = part.select(["page_id", "url", "zones"]).to_pydict().values()
     rows = []
-    for page_id, url, visible, zones, sharing in zip(*columns, sharings, strict=True):
-        text, removed = _main_text(list(map(Block, visible.split(BLOCK_SEPARATOR), zones)), sharing, compared, settings)
+    for page_id, url, zones, visible, sharing in zip(*columns, texts, sharings, strict=True):
+        blocks = list(map(Block, visible.decode().split(BLOCK_SEPARATOR), zones))
+        text, removed = _main_text(blocks, sharing, compared, settings)
         rows.append((page_id, url, text, len(text), removed))
     return batch_of(rows, _EXTRACTED)
 
 
-def _sharing_in(part: pa.Table, totals: pa.Table, min_run: int) -> tuple[list[np.ndarray], int]:
-    """For each token of each page, the host's distinct pages that share a run around it; and how many the host has."""
-    tokens, compared = _tokens(part), part["compared"][0].as_py()
+def _sharing_in(part: pa.Table, tokens: pa.ListArray, totals: pa.Table, min_run: int) -> tuple[list[np.ndarray], int]:
+    """For each token of each page, the host's distinct pages that share a run around it; and how many the host has.
+
+    In a split host, a run that is too rare to be template where it stands may count as unique.
+    """
+    compared = part["compared"][0].as_py()
     if compared is None:
         token_ids, originals = tokens.flatten().dictionary_encode().indices.to_numpy(), _originals(part)
         sharing = pages_sharing(token_ids, tokens.value_parent_indices().to_numpy(), originals, min_run)
@@ -199,9 +265,25 @@ def _sharing_in(part: pa.Table, totals: pa.Table, min_run: int) -> tuple[list[np
     return np.split(sharing, tokens.offsets.to_numpy()[1:-1]), compared
 
 
-def _tokens(pages: pa.Table) -> pa.ListArray:
-    streams = [text.replace(BLOCK_SEPARATOR, f"{_BLOCK_END} ") + _BLOCK_END for text in pages["text"].to_pylist()]
-    return pc.split_pattern(pa.array(streams), " ")
+def _texts(pages: pa.Table) -> list[bytes]:
+    return list(map(decompressed, pages["packed_text"].to_pylist()))
+
+
+def _tokens(texts: list[bytes]) -> pa.ListArray:
+    separator, end = BLOCK_SEPARATOR.encode(), b" " + _BLOCK_END
+    return pc.split_pattern(pa.array([text.replace(separator, end + b" ") + end for text in texts], pa.binary()), " ")
+
+
+def _own_tokens(pages: pa.Table, tokens: pa.ListArray) -> np.ndarray:
+    """Which of the ``tokens`` of all pages are their page's own text. A page without blocks has one empty block."""
+    blocks = [_is_own(np.frombuffer(zones or bytes([UNMARKED]), np.uint8)) for zones in pages["zones"].to_pylist()]
+    ends = np.flatnonzero(pc.equal(tokens.flatten(), _BLOCK_END).to_numpy(zero_copy_only=False))
+    return np.repeat(np.concatenate(blocks), np.diff(ends, prepend=-1))
+
+
+def _is_own(zones: np.ndarray) -> np.ndarray:
+    """A page's own text is its marked article, or else all but its furniture."""
+    return zones == ARTICLE if ARTICLE in zones else zones != FURNITURE
 
 
 def _originals(pages: pa.Table) -> np.ndarray:
@@ -227,10 +309,10 @@ def _main_text(blocks: list[Block], sharing: np.ndarray, compared: int, settings
 def _template_tokens(zones: np.ndarray, sharing: np.ndarray, compared: int, settings: TemplateSettings) -> np.ndarray:
     """Which tokens are template. If most of a page's own text is shared, it is a near copy and that text stays."""
     frequent, site_wide = (sharing >= rule.among(compared) for rule in (settings.frequent, settings.site_wide))
-    if (own := zones == ARTICLE).any():
+    own = _is_own(zones)
+    if ARTICLE in zones:
         is_copy = site_wide[own].mean() > 0.5
         return np.where(own, site_wide & ~is_copy, sharing > 1)
-    own = zones != FURNITURE
     is_copy = (own & frequent & ~site_wide).sum() > 4 * (own & ~frequent).sum()
     return np.where(own, site_wide if is_copy else frequent, sharing > 1)
 

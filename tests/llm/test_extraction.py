@@ -142,6 +142,32 @@ def test_a_split_host_gives_the_same_rows_as_an_unsplit_one(spark):
     assert_same_rows(extract_main_text(pages(spark, rows), TemplateSettings(part_pages=4)), unsplit)
 
 
+def test_runs_that_are_rare_in_a_part_still_get_the_count_of_the_whole_host(spark):
+    """Each teaser recurs only deep inside one article, and the notice is on just enough pages to be frequent."""
+    teasers = [" ".join(prose(seed).split()[30:45]) for seed in range(200)]
+    bodies = [
+        f"<p>{teasers[seed + 100]}<article>{prose(seed)}</article>"
+        if seed < 60
+        else f"<p>{prose(seed)} {TOP if seed >= 180 else BOTTOM if seed > 160 else ''} {prose(seed + 300, 20)}"
+        for seed in range(200)
+    ]
+    rows = pages(spark, [(number, f"http://a.example.org/{number}", body) for number, body in enumerate(bodies)])
+    split = sorted(extract_main_text(rows, TemplateSettings(part_pages=50)).collect())
+    assert [row.n_template_words for row in split] == [15] * 60 + [0] * 120 + [20] * 20
+    assert_same_rows(extract_main_text(rows), split)
+
+
+def test_a_split_host_shuffles_fewer_bytes_than_its_text_has(spark, capsys):
+    articles = [prose(seed, 600) for seed in range(300)]
+    rows = [(number, f"http://a.example.org/{number}", unmarked(text)) for number, text in enumerate(articles)]
+    result = extract_main_text(pages(spark, rows), TemplateSettings(part_pages=100))
+    assert [row.text for row in sorted(result.collect())] == articles
+    result.explain("formatted")
+    # A shuffle is listed once for each step that reads it.
+    shuffles = set(re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w)", capsys.readouterr().out))
+    assert 0 < sum(float(size) * 1024 ** "BKM".index(unit) for size, unit in shuffles) < sum(map(len, articles))
+
+
 def test_awkward_pages(spark, awkward_rows):
     urls = [None, "no scheme", "http://a.example.org/"]
     rows = [(page_id, url, text and html.escape(text)) for page_id, text in awkward_rows for url in urls]
