@@ -89,7 +89,7 @@ def test_a_rewritten_folder_is_listed_once_no_version_reads_it(spark, table):
     merge_nothing = MaintenancePolicy(target_file_bytes=1)
     assert maintain(table, merge_nothing).removable_files.isEmpty()
     listed = maintain(table, merge_nothing, now=datetime(2999, 1, 1)).removable_files
-    assert list(map(local_path, values(listed, "object_path"))) == list(files - live_files(table))
+    assert list(map(local_path, values(listed, "object_path"))) == sorted(files - live_files(table))
 
 
 def test_a_table_under_another_path_is_refused_rather_than_taken_for_orphans(spark, tmp_path, table):
